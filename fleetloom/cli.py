@@ -1,0 +1,412 @@
+"""The command line: `python -m fleetloom JOB ...`, or the same arguments after `spark-submit`.
+
+Every job takes its folders and its run time as arguments. Errors aren't caught, so a failed job
+exits with a non-zero status.
+"""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import cached_property
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetloom.plans import daily, gold, merges, silver
+from fleetloom.plans.intake import IntakeError, land_files, landed_feed
+from fleetloom.plans.lake import Lake, Run
+from fleetloom.policy import DEFAULT_POLICY, Policy
+from fleetloom.queries.catalog import QUERIES
+from fleetloom.session import build_session
+from fleetloom.sources import topic
+from fleetloom.sources.calendar import read_calendar
+from fleetloom.sources.deliveries import Feed
+from fleetloom.sources.schemas import FEED_COLUMNS, feed_schema
+from fleetloom.storage.scratch import scratch_scope
+from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.warehouse import Warehouse
+from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
+from fleetloom.streaming.runner import StreamRun
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _policy_file(path: str) -> Policy:
+    return Policy(**{name: tuple(value) if isinstance(value, list) else value for name, value in _json_file(path).items()})
+
+
+_OPTIONS = {
+    "lake": {"required": True, "help": "root folder of all stored tables"},
+    "run-time": {"type": _utc_time, "help": "the moment that the run stands for, in UTC (default: now)"},
+    "policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "JSON file of rules that differ from the defaults"},
+    "inbox": {"required": True, "help": "folder with one subfolder of delivered files per feed"},
+    "single-line-csv": {"action": "store_true", "help": "no value holds a line break, so large files can be split"},
+    "feed": {"required": True, "choices": list(FEED_COLUMNS)},
+    "calendar": {"required": True, "help": "the date dimension as CSV with a header"},
+    "warehouse-url": {"help": "JDBC URL of the database that gets a copy of the results"},
+    "warehouse-properties": {"type": _json_file, "default": {}, "help": "JSON file with the login and JDBC options"},
+    "streamed-telemetry": {"action": "store_true", "help": "a stream keeps the clean telemetry current; don't rebuild it"},
+    "first": {"required": True, "type": date.fromisoformat, "help": "first date"},
+    "last": {"required": True, "type": date.fromisoformat, "help": "last date"},
+    "out": {"required": True, "help": "folder for the result"},
+    "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
+    "interval": {"help": "time between batches, such as '10 seconds' (default: work off what is there and stop)"},
+    "batch-limit": {"type": int, "help": "most messages, or files, per batch"},
+    "kafka": {"help": "bootstrap servers of the topic"},
+    "topic": {"default": "telemetry"},
+    "messages": {"help": "folder of messages exported to Parquet, read in place of the topic"},
+    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY"},
+    "tables": {"required": True, "help": "folder of raw Parquet tables"},
+}
+
+_BATCH = ("lake", "run-time", "policy")
+_FILES = (*_BATCH, "inbox", "single-line-csv")
+_WAREHOUSE = ("warehouse-url", "warehouse-properties")
+_STREAM = ("lake", "policy", "checkpoint", "interval", "batch-limit")
+_TOPIC = (*_STREAM, "kafka", "topic", "messages")
+
+
+class Invocation:
+    """The arguments of one call, turned into what the jobs take."""
+
+    def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
+        self.spark = spark
+        self.arguments = arguments
+
+    @cached_property
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.arguments.lake)
+
+    @cached_property
+    def run(self) -> Run:
+        url = getattr(self.arguments, "warehouse_url", None)
+        warehouse = Warehouse(url, self.arguments.warehouse_properties) if url else None
+        return Run(self.lake, self.arguments.run_time or datetime.now(UTC), self.arguments.policy, warehouse)
+
+    def feed(self, name: str) -> Feed:
+        """Land the feed's new files and return all of it."""
+        inbox = f"{self.arguments.inbox}/{name}"
+        land_files(self.lake, name, inbox, self.run.as_of.isoformat(), multi_line=not self.arguments.single_line_csv)
+        return landed_feed(self.lake, name)
+
+    def load(self, name: str, job: Callable[[Run, Feed], None]) -> None:
+        """Land a feed and load it. A file that can't be landed fails the job only after the others are in."""
+        try:
+            feed = self.feed(name)
+        except IntakeError:
+            job(self.run, landed_feed(self.lake, name))
+            raise
+        job(self.run, feed)
+
+    def calendar(self) -> DataFrame:
+        return read_calendar(self.spark, self.arguments.calendar)
+
+    def landed_readings(self) -> DataFrame:
+        return topic.landed_readings(self.spark, self.lake.telemetry_landing)
+
+    @property
+    def stream(self) -> StreamRun:
+        return StreamRun(self.arguments.checkpoint, self.arguments.interval)
+
+    def message_stream(self) -> DataFrame:
+        given = self.arguments
+        if bool(given.kafka) == bool(given.messages):
+            raise SystemExit("give either --kafka or --messages")
+        if given.messages:
+            return topic.archived_messages(self.spark, given.messages, given.batch_limit)
+        return topic.kafka_messages(self.spark, topic.kafka_options(given.kafka, given.topic, given.batch_limit))
+
+    def reading_stream(self) -> DataFrame:
+        return topic.landed_reading_stream(self.spark, self.lake.telemetry_landing, self.arguments.batch_limit)
+
+    def receipt_stream(self) -> DataFrame:
+        files = f"{self.lake.landing['fuel_transactions'].path}/version=*"
+        return topic.file_stream(self.spark, files, feed_schema("fuel_transactions"), "parquet", self.arguments.batch_limit)
+
+
+_JOBS: dict[str, tuple[Callable[[Invocation], object], Sequence[str]]] = {}
+
+
+def _job(*options: str) -> Callable:
+    """Offer a function as the job of the same name. Its docstring is the help text."""
+
+    def register(function: Callable[[Invocation], object]) -> Callable:
+        _JOBS[function.__name__.replace("_", "-")] = function, options
+        return function
+
+    return register
+
+
+@_job(*_FILES, *_WAREHOUSE, "streamed-telemetry")
+def safety_run(call: Invocation) -> dict:
+    """The midnight run, from the feeds to safety status, fleet snapshot and monthly reports."""
+    landed = None if call.arguments.streamed_telemetry else call.landed_readings()
+    return dict(daily.safety_run(call.run, call.feed, landed).collect())
+
+
+@_job(*_FILES, *_WAREHOUSE, "calendar")
+def fuel_run(call: Invocation) -> dict:
+    """The morning run, from the feeds to the fuel audit."""
+    return dict(daily.fuel_run(call.run, call.feed, call.calendar()).collect())
+
+
+@_job(*_FILES, "feed")
+def land(call: Invocation) -> list[str]:
+    """Land a feed's new and changed files without cleaning them."""
+    return sorted(call.feed(call.arguments.feed).files)
+
+
+@_job(*_FILES)
+def load_registry(call: Invocation) -> None:
+    """Clean the vehicle registry."""
+    call.load("vehicle_registry", silver.load_registry)
+
+
+@_job(*_FILES)
+def load_registry_by_file(call: Invocation) -> None:
+    """Clean the registry one file at a time, never revising stored vehicles."""
+    call.load("vehicle_registry", merges.load_registry_file_by_file)
+
+
+@_job(*_FILES)
+def load_assignments(call: Invocation) -> None:
+    """Merge new driver assignments into the history."""
+    call.load("vehicle_assignment", silver.load_assignments)
+
+
+@_job(*_FILES)
+def load_maintenance(call: Invocation) -> None:
+    """Clean new workshop schedules."""
+    call.load("maintenance_schedules", silver.load_maintenance)
+
+
+@_job(*_FILES)
+def load_fuel(call: Invocation) -> None:
+    """Clean new fuel receipts."""
+    call.load("fuel_transactions", silver.load_fuel)
+
+
+@_job(*_FILES)
+def upsert_fuel(call: Invocation) -> None:
+    """Keep one current row per fuel transaction."""
+    call.load("fuel_transactions", merges.upsert_fuel_transactions)
+
+
+@_job(*_FILES)
+def load_zones(call: Invocation) -> None:
+    """Clean the restricted zones."""
+    call.load("restricted_zones", silver.load_zones)
+
+
+@_job(*_BATCH)
+def load_telemetry(call: Invocation) -> dict:
+    """Rebuild the clean telemetry from all landed readings."""
+    return silver.rebuild_telemetry(call.run, call.landed_readings())
+
+
+@_job("lake", "out")
+def merge_readings(call: Invocation) -> None:
+    """Add landed readings to the monthly table of distinct readings, and report the counts per month."""
+    merges.merge_readings(call.lake, call.landed_readings()).write.csv(call.arguments.out, mode="overwrite", header=True)
+
+
+@_job(*_BATCH, *_WAREHOUSE)
+def violation_events(call: Invocation) -> None:
+    """Flag clean readings for speeding and restricted zones."""
+    gold.build_violation_events(call.run)
+
+
+@_job(*_BATCH, *_WAREHOUSE)
+def safety_status(call: Invocation) -> dict:
+    """Work out each driver's monthly strikes, pay and status."""
+    return gold.build_safety_status(call.run)
+
+
+@_job(*_BATCH, *_WAREHOUSE)
+def asset_history(call: Invocation) -> None:
+    """Close the open assignments of suspended drivers."""
+    gold.build_asset_history(call.run)
+
+
+@_job(*_BATCH, *_WAREHOUSE)
+def fleet_snapshot(call: Invocation) -> None:
+    """Count the vehicles in transit per model."""
+    gold.build_fleet_snapshot(call.run)
+
+
+@_job(*_BATCH, "first", "last")
+def backfill_snapshots(call: Invocation) -> None:
+    """Rebuild the fleet snapshots of past dates."""
+    gold.backfill_fleet_snapshots(call.run, call.arguments.first, call.arguments.last)
+
+
+@_job(*_BATCH, *_WAREHOUSE, "calendar")
+def fuel_audit(call: Invocation) -> None:
+    """Judge each vehicle's daily fuel economy."""
+    gold.build_fuel_audit(call.run, call.calendar())
+
+
+@_job(*_BATCH)
+def monthly_reports(call: Invocation) -> int:
+    """Write one text report per driver and month."""
+    return gold.write_monthly_reports(call.run)
+
+
+@_job(*_BATCH, *_WAREHOUSE)
+def publish(call: Invocation) -> dict:
+    """Replace the five warehouse tables."""
+    return gold.publish_warehouse(call.run)
+
+
+@_job(*_BATCH)
+def driver_dimension(call: Invocation) -> None:
+    """Rebuild the table of drivers."""
+    gold.build_driver_dimension(call.run)
+
+
+@_job(*_BATCH, "out")
+def payroll_export(call: Invocation) -> None:
+    """Export the safety status as numbered, sorted CSV."""
+    gold.export_payroll(call.run, call.arguments.out)
+
+
+@_job(*_BATCH)
+def gather_rejects(call: Invocation) -> None:
+    """Store all quarantines as one table."""
+    gold.gather_rejects(call.run)
+
+
+@_job(*_BATCH)
+def summarise_activity(call: Invocation) -> None:
+    """Store daily sketches of the vehicles and drivers that reported."""
+    gold.summarise_activity(call.run, call.landed_readings())
+
+
+@_job(*_BATCH, "calendar", "out")
+def complete_calendar(call: Invocation) -> None:
+    """Write the calendar with its missing days added."""
+    gold.complete_calendar(call.run, call.calendar(), call.arguments.out)
+
+
+@_job("lake")
+def superseded(call: Invocation) -> list[str]:
+    """List the folders of old table versions, which nothing reads any more."""
+    return [folder for table in call.lake.versioned_tables() for folder in table.superseded_folders()]
+
+
+@_job("name", "tables", "out")
+def query(call: Invocation) -> None:
+    """Run a ready-made query on raw tables and store its result in a new folder."""
+    with scratch_scope():
+        QUERIES[call.arguments.name](call.spark, call.arguments.tables).write.parquet(call.arguments.out)
+
+
+@_job(*_TOPIC)
+def stream_landing(call: Invocation) -> None:
+    """Decode the topic into the landing folder."""
+    ingest.land_messages(call.message_stream(), call.lake.telemetry_landing, call.stream).awaitTermination()
+
+
+@_job(*_TOPIC)
+def stream_telemetry(call: Invocation) -> None:
+    """Land the topic and keep the clean telemetry and its quarantine current."""
+    ingest.run_telemetry(call.message_stream(), call.lake, call.stream, call.arguments.policy)
+
+
+@_job(*_STREAM, "out")
+def stream_distinct_readings(call: Invocation) -> None:
+    """Store each landed reading once."""
+    table = VersionedTable(call.spark, call.arguments.out, ["month"])
+    ingest.deduplicate_readings(call.reading_stream(), table, call.stream).awaitTermination()
+
+
+def _watch_zones(call: Invocation, job_type: type[safety.ViolationAlerts]) -> None:
+    job = job_type(call.spark, call.arguments.out, call.arguments.policy)
+    job.start(call.reading_stream(), call.lake.zones.read(), call.stream).awaitTermination()
+
+
+@_job(*_STREAM, "out")
+def stream_violations(call: Invocation) -> None:
+    """Raise an alert for speeding and for entering a restricted zone."""
+    _watch_zones(call, safety.ViolationAlerts)
+
+
+@_job(*_STREAM, "out")
+def stream_strikes(call: Invocation) -> None:
+    """Keep each driver's monthly strike count current."""
+    _watch_zones(call, safety.MonthlyStrikes)
+
+
+@_job(*_STREAM, "out")
+def stream_suspensions(call: Invocation) -> None:
+    """Announce suspensions, and correct them after late readings."""
+    _watch_zones(call, safety.SuspensionAlerts)
+
+
+@_job(*_STREAM, "out")
+def stream_speeds(call: Invocation) -> None:
+    """Keep rolling speed figures per vehicle."""
+    job = tracking.SpeedWindows(call.spark, call.arguments.out, call.arguments.policy)
+    job.start(call.reading_stream(), call.stream).awaitTermination()
+
+
+@_job(*_STREAM, "out")
+def stream_positions(call: Invocation) -> None:
+    """Keep each vehicle's last position."""
+    tracking.LastPositions(call.spark, call.arguments.out).start(call.reading_stream(), call.stream).awaitTermination()
+
+
+@_job(*_STREAM, "out")
+def stream_sessions(call: Invocation) -> None:
+    """Track each driver's stretches at the wheel."""
+    job = tracking.DrivingSessions(call.spark, call.arguments.out, call.arguments.policy)
+    job.start(call.reading_stream(), call.stream).awaitTermination()
+
+
+@_job(*_STREAM, "out")
+def stream_refuel_gaps(call: Invocation) -> None:
+    """Alert when a landed receipt follows the vehicle's previous one too soon."""
+    job = refuelling.RefuelGapAlerts(call.spark, call.arguments.out, call.arguments.policy)
+    job.start(call.receipt_stream(), call.stream).awaitTermination()
+
+
+@_job(*_TOPIC, "out")
+def stream_lateness(call: Invocation) -> None:
+    """Watch how late readings reach the topic."""
+    monitoring.LatenessMonitor(call.spark, call.arguments.out).start(call.message_stream(), call.stream).awaitTermination()
+
+
+@_job(*_TOPIC, "out")
+def stream_quality(call: Invocation) -> None:
+    """Split the topic into good rows, rejected payloads and hourly counts."""
+    job = monitoring.QualityFanout(call.spark, call.arguments.out, call.arguments.policy)
+    job.start(call.message_stream(), call.stream).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fleetloom", description="Fleet analytics on Spark.")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, (function, options) in _JOBS.items():
+        job = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for option in options:
+            job.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("fleetloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"fleetloom {arguments.job}")
+    report = _JOBS[arguments.job][0](Invocation(spark, arguments))
+    if report is not None:
+        print(json.dumps(report, indent=2))

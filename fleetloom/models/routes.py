@@ -100,8 +100,9 @@ def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
         exits, destinations, found = defaultdict(list), defaultdict(set), []
         for y, x, to_y, to_x, km, seconds in rows(area_roads, "from_y", "from_x", "to_y", "to_x", "km", "seconds"):
             exits[y, x].append(((to_y, to_x), km, seconds))
+        entered = set(rows(area_roads, "to_y", "to_x"))
         for y, x, to_y, to_x in rows(pairs, "from_y", "from_x", "to_y", "to_x"):
-            if (y, x) in exits and (to_y, to_x) in exits:
+            if (to_y, to_x) in entered:
                 destinations[y, x].add((to_y, to_x))
         for origin, waiting in destinations.items():
             frontier, best, came_from = [(0.0, 0.0, origin)], {origin: 0.0}, {}

@@ -29,9 +29,9 @@ def load_registry_file_by_file(run: Run, feed: Feed) -> None:
         table.replace_where("source_file", [name], vehicles, marking(table, delivery))
 
 
-def upsert_fuel_transactions(lake: Lake, feed: Feed) -> None:
+def upsert_fuel_transactions(run: Run, feed: Feed) -> None:
     """Keep one row per transaction: its first line in the latest file that has it, nulls and all."""
-    table = lake.fuel_transactions
+    table = run.lake.fuel_transactions
     if is_current(table, feed):
         return
     merging = can_merge(table, feed)

@@ -2,16 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.queries.definitions import sql_definition
 from fleetloom.sources.schemas import RAW_SCHEMAS
+from fleetloom.storage.files import Folder
 
 
 def data_folder(scale: str) -> str:
@@ -22,6 +27,12 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def feed_rows(spark: SparkSession, feed: str, files: Mapping[str, Sequence[tuple]]) -> DataFrame:
+    """A landed feed made of the given files' records."""
+    records = [(name, *record) for name, rows in files.items() for record in rows]
+    return spark.createDataFrame([(line, *record) for line, record in enumerate(records)], RAW_SCHEMAS[feed])
+
+
 def run_sql(sql: str, folder: str) -> pyarrow.Table:
     """Run DuckDB SQL with the folder's raw tables as views."""
     with duckdb.connect() as connection:
@@ -74,3 +85,24 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
             f"found {row}, expected {wanted_row} ({len(found)} rows, expected {len(wanted)})"
         )
     assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] or wanted[len(found):])[:3]}"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(table_path: str, after_commits: int = 0) -> Iterator[None]:
+    """Let the block write a table's data, but kill it before that table's commit makes the data visible."""
+    create_text, allowed = Folder.create_text, [after_commits]
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.startswith(table_path):
+            allowed[0] -= 1
+            if allowed[0] < 0:
+                raise Stopped(table_path)
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+    assert allowed[0] < 0
