@@ -11,8 +11,10 @@ from fleetloom.functions.text import normal_id
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, lookup
-from fleetloom.operators.ordered import following, is_even, latest, running_sum, scan
-from fleetloom.operators.rivals import settle_claims, with_rivals
+from fleetloom.operators.ordered import following, latest, running_sum, scan
+from fleetloom.operators.rivals import with_rivals
+from fleetloom.operators.settlement import settle_claims
+from fleetloom.operators.skew import measure_skew
 from fleetloom.storage.scratch import materialize
 
 
@@ -71,7 +73,8 @@ def booked_drivers(readings: DataFrame, assignments: DataFrame) -> DataFrame:
         "vin", "start_date", "line_id", "upper(driver_id) AS driver_id", "daily_rate", "end_date AS expiry"
     )
     bookings = last_per_key(named, ["vin", "start_date"], ["line_id"])
-    chained = scan(bookings, ["vin"], ["start_date"], {"_next": following("start_date")})
+    skew = measure_skew(assignments, ["vin"])
+    chained = scan(bookings, ["vin"], ["start_date"], {"_next": following("start_date")}, skew)
     periods = materialize(chained.withColumn("end_date", F.col("_next.start_date")).drop("_next", "line_id"))
     rows = with_interval(readings.select(*READING_KEY, "driver_id"), periods, ["vin"], TIME, "booking")
     moments = rows.groupBy(*READING_KEY).agg(
@@ -95,12 +98,12 @@ def double_bookings(history: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy("driver_id", "moment")
         .agg(F.sum("change").alias("change"))
     )
-    even = is_even(history, ["driver_id"])
-    levels = scan(changes, ["driver_id"], ["moment"], {"held": running_sum("change")}, even)
+    skew = measure_skew(history, ["driver_id"])
+    levels = scan(changes, ["driver_id"], ["moment"], {"held": running_sum("change")}, skew)
     busy = levels.where("held >= 2 OR held - change >= 2")
     began = latest(F.expr("if(held - change < 2, moment, NULL)"))
     return (
-        scan(busy, ["driver_id"], ["moment"], {"booked_from": began}, even)
+        scan(busy, ["driver_id"], ["moment"], {"booked_from": began}, skew)
         .groupBy("driver_id", "booked_from")
         .agg(F.max("moment").alias("booked_until"), F.expr("int(max(held)) AS peak_vehicles"))
     )

@@ -8,7 +8,7 @@ from fleetloom.functions.geo import great_circle_km, has_position
 from fleetloom.functions.rules import unless
 from fleetloom.functions.times import seconds_between
 from fleetloom.operators.components import connected_components
-from fleetloom.operators.tracks import collapse_runs, merge_sessions, with_neighbours
+from fleetloom.operators.tracks import collapse_runs, merge_sessions, near, with_neighbours
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
@@ -29,7 +29,9 @@ def trips(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def speeding_episodes(readings: DataFrame, max_gap_seconds: int = 300, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Runs of speeding readings that neither a slower reading nor a pause interrupts."""
-    moments = with_speed_from(readings, 0, policy).groupBy(*READING_KEY).agg(F.max("speed").alias("speed"))
+    plausible = with_speed_from(readings, 0, policy)
+    relevant = near(plausible, with_speed_from(readings, policy.speed_limit + 1, policy), "vin", TIME, max_gap_seconds)
+    moments = relevant.groupBy(*READING_KEY).agg(F.max("speed").alias("speed"))
     fast = with_neighbours(moments, "vin", TIME, ["speed"], max_gap_seconds).where(is_speeding(policy))
     marked = fast.withColumns(
         {
@@ -73,7 +75,10 @@ def daily_distance(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def speeding_hotspots(
-    raw: DataFrame, cells_per_degree: int = 32, min_speeding: int = 2, min_percent: int = 3,
+    raw: DataFrame,
+    cells_per_degree: int = 32,
+    min_speeding: int = 2,
+    min_percent: int = 3,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Connected grid cells in which speeding is common, each area named by its least cell."""

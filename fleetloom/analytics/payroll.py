@@ -30,6 +30,7 @@ def _paid_spans(ledger: DataFrame, history: DataFrame, as_of: datetime, policy:
         F.to_date("start_date").alias("first"),
         F.least(F.coalesce(F.to_date("end_date"), F.lit(as_of.date())), "suspended_on").alias("until"),
         F.col("daily_rate").cast(MONEY).alias("rate"),
+        "suspended_on",
     )
     return spans.where(f"datediff(until, first) BETWEEN 1 AND {policy.max_paid_days - 1}")
 
@@ -113,10 +114,18 @@ def shown_as_suspended(status: DataFrame) -> DataFrame:
     return status.where(F.col("status") == SUSPENDED).select("driver_id").distinct()
 
 
-def suspension_register(ledger: DataFrame, status: DataFrame) -> DataFrame:
-    """Every suspension, and whether the monthly status table shows it."""
-    shown = shown_as_suspended(status).withColumn("shown_in_status", F.lit(True))
-    return suspensions(ledger).join(shown, "driver_id", "left").fillna({"shown_in_status": False})
+def paid_in_month_of_suspension(
+    ledger: DataFrame, history: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The drivers of `shown_as_suspended`, found without working out everyone's pay."""
+    spans = _paid_spans(ledger, history, as_of, policy)
+    return spans.where(F.col("until") > F.trunc("suspended_on", "MM")).select("driver_id").distinct()
+
+
+def suspension_register(ledger: DataFrame, shown: DataFrame) -> DataFrame:
+    """Every suspension, and whether its driver is among those that the monthly status shows as suspended."""
+    marks = shown.withColumn("shown_in_status", F.lit(True))
+    return suspensions(ledger).join(marks, "driver_id", "left").fillna({"shown_in_status": False})
 
 
 def payroll_export(status: DataFrame) -> DataFrame:

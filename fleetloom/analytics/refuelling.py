@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.cleaning.fuel import parse_fuel, vins_are_even
+from fleetloom.cleaning.fuel import parse_fuel, vin_skew
 from fleetloom.cleaning.telemetry import TIME, positions
 from fleetloom.functions.times import month_of
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, lookup
 from fleetloom.operators.ordered import exact_median, previous, scan
 from fleetloom.operators.spacing import with_blocker
-from fleetloom.operators.tracks import nearest
+from fleetloom.operators.tracks import near, nearest
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ def refuel_legs(raw: DataFrame) -> DataFrame:
     """Each receipt with the time and distance since the vehicle's previous one."""
     fills = timed_fills(raw).where("odometer_reading IS NOT NULL").drop("source_file", "transaction_id")
     steps = {"before": previous("fill_time", "odometer_reading")}
-    return scan(fills, ["vin"], ["fill_time", "line_id"], steps, vins_are_even(raw)).selectExpr(
+    return scan(fills, ["vin"], ["fill_time", "line_id"], steps, vin_skew(raw)).selectExpr(
         "line_id",
         "vin",
         "fill_time",
@@ -56,16 +56,18 @@ def consumption_outliers(legs: DataFrame, min_legs: int = 5, share_of_usual: flo
     )
 
 
-def gap_acceptance(fills: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def gap_acceptance(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The minimum gap measured from the last accepted fill, so a rejected one blocks nothing."""
-    judged = with_blocker(fills.select("line_id", "vin", "fill_time"), "vin", "fill_time", policy.min_refuel_gap_seconds)
-    return judged.selectExpr("line_id", "vin", "fill_time", "blocked_by IS NULL AS accepted", "blocked_by")
+    fills = timed_fills(raw).select("line_id", "vin", "fill_time")
+    judged = with_blocker(fills, "vin", "fill_time", policy.min_refuel_gap_seconds, vin_skew(raw))
+    return judged.selectExpr(*fills.columns, "blocked_by IS NULL AS accepted", "blocked_by")
 
 
 def refuel_positions(fills: DataFrame, readings: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Each fill with the vehicle's position that is nearest in time, if one is near enough."""
     moments = materialize(fills.select("line_id", "vin", F.col("fill_time").alias(TIME)))
-    found = nearest(moments, positions(readings), "vin", TIME, max_gap_seconds).where("nearest IS NOT NULL")
+    candidates = positions(near(readings, moments, "vin", TIME, max_gap_seconds))
+    found = nearest(moments, candidates, "vin", TIME, max_gap_seconds).where("nearest IS NOT NULL")
     return lookup(moments, found, ["vin", TIME]).selectExpr(
         "line_id", "vin", f"{TIME} AS fill_time", f"nearest.{TIME} AS reading_time", "nearest.lat", "nearest.long"
     )

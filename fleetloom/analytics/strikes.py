@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.cleaning.telemetry import READING_KEY, TIME, is_speeding, with_known_driver
+from fleetloom.functions.parsing import reading_time
+from fleetloom.functions.text import normal_id
 from fleetloom.functions.times import month_of
 from fleetloom.operators.geofence import BoxGrid
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import lookup, with_computed_once
 from fleetloom.policy import DEFAULT_POLICY, Policy
+from fleetloom.storage.scratch import materialize
 
 _DRIVER_DAY = ["driver_id", "violation_date"]
 
@@ -24,11 +27,15 @@ _FLAG_TOTALS = {
 }
 
 
-def violation_events(readings: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def enforced_zones(zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> BoxGrid:
+    """The clean zones in which a reading earns a strike."""
+    return BoxGrid(zones.where(~F.col("zone_name").isin(*policy.unenforced_zones)))
+
+
+def violation_events(readings: DataFrame, zones: BoxGrid, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per clean reading and zone that holds it, or one without a zone, with 0/1 flags."""
-    enforced = BoxGrid(zones.where(~F.col("zone_name").isin(*policy.unenforced_zones)))
     speeding, in_zone = is_speeding(policy), F.isnotnull("zone_name")
-    return enforced.locate(readings, "left").select(
+    return zones.locate(readings, "left").select(
         "driver_id",
         *READING_KEY,
         F.to_date(TIME).alias("violation_date"),
@@ -43,6 +50,18 @@ def violation_events(readings: DataFrame, zones: DataFrame, policy: Policy = DEF
     )
 
 
+def rows_deciding_strikes(raw: DataFrame, zones: BoxGrid, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The raw rows that are too fast or in a zone, and all that compete with one for the same vin and time.
+
+    Cleaning just these yields the same strikes as cleaning everything. Readings are matched by a
+    hash, which keeps the list of suspects small; a chance match only lets a harmless reading through.
+    """
+    reading = F.xxhash64(normal_id("vin"), reading_time(TIME))
+    suspects = zones.locate(raw, "left").where(is_speeding(policy) | F.isnotnull("zone_name"))
+    wanted = materialize(suspects.select(reading.alias("_reading")).distinct())
+    return with_computed_once(raw, "_reading", reading).join(wanted, "_reading", "left_semi").drop("_reading")
+
+
 def only_strikes(events: DataFrame) -> DataFrame:
     return events.where("strike_flag = 1")
 
@@ -59,7 +78,7 @@ def strike_ledger(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     reached = F.when(F.col("running_strikes") >= policy.suspension_strikes, F.col("violation_date"))
     return (
         days.repartition("driver_id")
-        .withColumn("month", month_of("violation_date"))
+        .select(*_DRIVER_DAY, month_of("violation_date").alias("month"), *_FLAG_TOTALS.values())
         .withColumn("running_strikes", F.sum("daily_strikes").over(this_month))
         .withColumn("suspended_on", F.min(reached).over(Window.partitionBy("driver_id")))
         .withColumn("counted", F.expr("suspended_on IS NULL OR violation_date <= suspended_on"))
@@ -72,14 +91,14 @@ def suspensions(ledger: DataFrame) -> DataFrame:
     )
 
 
-def driving_after_suspension(events: DataFrame, suspended: DataFrame) -> DataFrame:
-    """What suspended drivers drove on later days, per vehicle."""
-    dated = lookup(events, suspended.select("driver_id", "suspended_on"), ["driver_id"], "inner")
+def driving_after_suspension(readings: DataFrame, suspended: DataFrame) -> DataFrame:
+    """The clean readings of suspended drivers on later days, summed up per vehicle."""
+    dated = lookup(readings, suspended.select("driver_id", "suspended_on"), ["driver_id"], "inner")
     pair = ["driver_id", "vin", "suspended_on"]
     days = (
-        dated.where("violation_date > suspended_on")
-        .groupBy(*pair, "violation_date")
-        .agg(F.count_distinct(TIME).alias("readings"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
+        dated.where(F.to_date(TIME) > F.col("suspended_on"))
+        .groupBy(*pair, F.to_date(TIME))
+        .agg(F.count("*").alias("readings"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
     )
     return days.groupBy(*pair).agg(
         F.sum("readings").alias("readings"),

@@ -10,7 +10,7 @@ from fleetloom.functions.rules import unless
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.geofence import BOUNDS, BoxGrid
 from fleetloom.operators.keyed import lookup
-from fleetloom.operators.tracks import collapse_runs, with_neighbours
+from fleetloom.operators.tracks import collapse_runs, near, with_neighbours
 from fleetloom.storage.scratch import materialize
 
 
@@ -37,7 +37,9 @@ def zone_traffic(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_visits(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a vehicle in a zone, and when it was next seen outside."""
-    track = with_neighbours(positions(readings), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)
+    grid = BoxGrid(zones)
+    relevant = near(readings, grid.locate(readings, "left_semi"), "vin", TIME, TRIP_GAP_SECONDS)
+    track = with_neighbours(positions(relevant), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)
     leaves = unless(in_box("next.lat", "next.long"))
     marks = {
         "opens": unless(in_box("previous.lat", "previous.long")),
@@ -45,7 +47,7 @@ def zone_visits(readings: DataFrame, zones: DataFrame) -> DataFrame:
         "left_at": F.when(leaves, F.col(f"next.{TIME}")),
         "readings": F.lit(1),
     }
-    inside = BoxGrid(zones).locate(track).withColumns(marks)
+    inside = grid.locate(track).withColumns(marks)
     visits = collapse_runs(inside, ["vin", "zone_name"], TIME, {"readings": F.sum, "left_at": F.max})
     return visits.withColumnsRenamed({"run_start": "entered_at", "run_end": "last_inside_at"})
 

@@ -11,6 +11,7 @@ from fleetloom.functions.text import VIN_LENGTH, is_driver_id, tidy, tidy_vin
 from fleetloom.operators.keyed import groups_larger_than, last_per_key, lookup, union_all
 from fleetloom.operators.ordered import following, scan
 from fleetloom.operators.rivals import small_group_limit, with_rivals
+from fleetloom.operators.skew import EVEN, Skew
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
@@ -55,9 +56,9 @@ def _validate(raw: DataFrame, registry: DataFrame, policy: Policy) -> DataFrame:
     return reject_unregistered(parse_assignments(raw).withColumn(REASON, all_reasons(rules)), registry)
 
 
-def _end_dated(terms: DataFrame, even: bool) -> DataFrame:
+def _end_dated(terms: DataFrame, skew: Skew | None) -> DataFrame:
     """End every term where the vehicle's next begins, and reject those left without any length."""
-    chained = scan(terms, ["vin"], ["start_date", "daily_rate", "driver_id"], {"_next": following("start_date")}, even)
+    chained = scan(terms, ["vin"], ["start_date", "daily_rate", "driver_id"], {"_next": following("start_date")}, skew)
     ended = chained.withColumn("end_date", F.coalesce("_next.start_date", "end_date")).drop("_next")
     return ended.withColumn(REASON, F.when(F.expr("end_date <= start_date"), _EMPTY_TERM))
 
@@ -96,7 +97,7 @@ def screen_assignments(
     if stored is not None:
         kept = stored.select(*terms.columns).withColumn("_delivered", F.lit(False))
         terms = last_per_key(kept.unionByName(terms.withColumn("_delivered", F.lit(True))), TERM_KEY, ["_delivered"])
-    verdicts = [_end_dated(terms, even=small and stored is None), outbid_lines, rejected(validated)]
+    verdicts = [_end_dated(terms, EVEN if small and stored is None else None), outbid_lines, rejected(validated)]
     return union_all([part.select("line_id", *TERM_COLUMNS, REASON) for part in verdicts])
 
 

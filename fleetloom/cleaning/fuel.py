@@ -9,7 +9,8 @@ from fleetloom.functions.parsing import amount, fuel_time, number
 from fleetloom.functions.rules import REASON, all_reasons, unless
 from fleetloom.functions.text import VIN_LENGTH, matches, tidy, tidy_vin
 from fleetloom.operators.keyed import first_per_key, with_computed_once
-from fleetloom.operators.ordered import is_even, previous, scan
+from fleetloom.operators.ordered import previous, scan
+from fleetloom.operators.skew import Skew, measure_skew
 from fleetloom.policy import DEFAULT_POLICY, Policy
 
 FUEL_COLUMNS = ["line_id", "transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp"]
@@ -27,9 +28,9 @@ def parse_fuel(raw: DataFrame) -> DataFrame:
     return with_computed_once(values, "timestamp", fuel_time(F.trim("timestamp")))
 
 
-def vins_are_even(raw: DataFrame) -> bool:
-    """Whether no vehicle has too many receipts for one task. Reads only the vin column."""
-    return is_even(raw, [tidy_vin()])
+def vin_skew(raw: DataFrame) -> Skew:
+    """The vehicles with too many receipts for one task. Reads only the vin column."""
+    return measure_skew(raw.select(tidy_vin().alias("vin")), ["vin"])
 
 
 def screen_fuel(raw: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -37,9 +38,9 @@ def screen_fuel(raw: DataFrame, registry: DataFrame, policy: Policy = DEFAULT_PO
 
     The gap rule looks at the vehicle's previous receipt whether or not that one is good.
     """
-    firsts = first_per_key(parse_fuel(raw), ["source_file", "transaction_id"], ["line_id"])
+    firsts = first_per_key(parse_fuel(raw), ["transaction_id", "source_file"], ["line_id"])
     paired = scan(
-        firsts, ["source_file", "vin"], ["timestamp", "line_id"], {"_before": previous("timestamp")}, vins_are_even(raw)
+        firsts, ["vin", "source_file"], ["timestamp", "line_id"], {"_before": previous("timestamp")}, vin_skew(raw)
     )
     liters, odometer = F.col("fuel_liters"), F.col("odometer_reading")
     most_liters, min_gap = policy.liters[1], policy.min_refuel_gap_seconds

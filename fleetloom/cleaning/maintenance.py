@@ -10,7 +10,7 @@ from fleetloom.functions.parsing import leading_day
 from fleetloom.functions.rules import REASON, all_reasons, unless
 from fleetloom.functions.text import VIN_LENGTH, is_vin, service_title, tidy, tidy_vin
 from fleetloom.functions.times import day_text, is_weekend
-from fleetloom.operators.keyed import groups_larger_than, lookup
+from fleetloom.operators.keyed import lookup
 from fleetloom.policy import DEFAULT_POLICY, Policy
 
 MAINTENANCE_COLUMNS = ["line_id", "vin", "service_date", "service_type", "is_weekend", "is_holiday"]
@@ -24,7 +24,7 @@ def parse_maintenance(raw: DataFrame) -> DataFrame:
         {
             "vin": tidy_vin(),
             "service_date": leading_day(F.trim("service_date")),
-            "service_type": F.translate(service_title(tidy("service_type")), " ", "_"),
+            "service_type": F.replace(service_title(tidy("service_type")), F.lit(" "), F.lit("_")),
         }
     )
 
@@ -45,15 +45,17 @@ def screen_maintenance(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         .withColumn("_year", F.year("service_date"))
     )
     vehicle_year = ["source_file", "vin", "_year"]
-    counted = lookup(visits, groups_larger_than(visits, vehicle_year, policy.max_services_per_year), vehicle_year)
+    # Counting line ids makes both sides of the join need the same columns, so they share one shuffle.
+    sizes = visits.groupBy(*vehicle_year).agg(F.count("line_id").alias("_lines"))
+    counted = lookup(visits, sizes.where(F.col("_lines") > policy.max_services_per_year), vehicle_year)
     taken = [name for name in policy.service_types if name not in policy.refused_service_types]
     rules = {
         "Invalid VIN": unless(is_vin("vin") & (F.col("vin") != _PLACEHOLDER_VIN)),
         "Invalid Service Date": unless(F.col("_year").between(*policy.service_years)),
         "Invalid Service Type": unless(is_service_type(taken)),
-        f"Exceeds {policy.max_services_per_year} services/year": F.isnotnull("group_size"),
+        f"Exceeds {policy.max_services_per_year} services/year": F.isnotnull("_lines"),
     }
-    return counted.withColumn(REASON, all_reasons(rules)).drop("_year", "group_size")
+    return counted.withColumn(REASON, all_reasons(rules)).drop("_year", "_lines")
 
 
 def clean_maintenance(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

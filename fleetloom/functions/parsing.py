@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.text import matches
 
-_INTEGER = "[+-]?[0-9]+"
-_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_OFFSET = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_INTEGER = r"[+-]?\d+"
+_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 # The first second of the year 1 and the last of the year 9999, counted from 1970.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -36,7 +36,7 @@ def number(text: Column) -> Column:
 
 def amount(text: Column) -> Column:
     """A number with a decimal point or comma, rounded half-up to two decimals."""
-    return F.round(number(F.translate(text, ",", ".")), 2)
+    return F.round(number(F.replace(text, F.lit(","), F.lit("."))), 2)
 
 
 def number_without_unit(text: Column | str) -> Column:
@@ -57,7 +57,7 @@ def leading_day(text: Column) -> Column:
 
 def reading_time(text: Column | str) -> Column:
     """A tracker's time: a date, optionally with a clock, a fraction and an offset that is applied."""
-    return _read(F.trim(text), rf"{_DAY}(?:[ T]{_CLOCK}(?:\.[0-9]{{1,6}})?{_OFFSET}?)?", "timestamp")
+    return _read(F.trim(text), rf"{_DAY}(?:[ T]{_CLOCK}(?:\.\d{{1,6}})?{_OFFSET}?)?", "timestamp")
 
 
 def fuel_time(text: Column) -> Column:
@@ -65,10 +65,16 @@ def fuel_time(text: Column) -> Column:
 
     An offset is dropped rather than applied.
     """
-    plain = F.translate(F.regexp_replace(text, rf"{_OFFSET}\z", ""), "T", " ")
+
+    def written_as(form: str) -> Column:
+        return matches(text, f"{form}{_OFFSET}?")
+
+    def first(characters: int) -> Column:
+        return F.substring(text, 1, characters)
+
     return (
-        F.when(matches(plain, f"{_DAY} {_CLOCK}"), plain.try_cast("timestamp"))
-        .when(matches(plain, _DAY), F.concat(plain, F.lit(f" {_DEFAULT_FUEL_CLOCK}")).try_cast("timestamp"))
-        .when(matches(plain, "[0-9]{10}"), F.timestamp_seconds(plain.try_cast("bigint")))
-        .when(matches(plain, "[0-9]{13}"), F.timestamp_millis(plain.try_cast("bigint")))
+        F.when(written_as(f"{_DAY}[ T]{_CLOCK}"), first(19).try_cast("timestamp"))
+        .when(written_as(_DAY), F.concat(first(10), F.lit(f" {_DEFAULT_FUEL_CLOCK}")).try_cast("timestamp"))
+        .when(written_as(r"\d{10}"), F.timestamp_seconds(first(10).try_cast("bigint")))
+        .when(written_as(r"\d{13}"), F.timestamp_millis(first(13).try_cast("bigint")))
     )

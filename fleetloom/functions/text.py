@@ -43,5 +43,5 @@ def is_driver_id(text: Column | str, min_digits: int = 1) -> Column:
 
 def service_title(text: Column | str) -> Column:
     """A workshop job without punctuation or doubled spaces, in upper case."""
-    plain = F.trim(F.regexp_replace(text, "[^A-Za-z0-9 ]", ""))
+    plain = F.trim(F.regexp_replace(text, r"[^\p{Alnum} ]+", ""))
     return F.upper(F.regexp_replace(plain, " {2,}", " "))

@@ -1,5 +1,7 @@
 """Calendar and clock arithmetic."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,18 @@ SECONDS_PER_DAY = 86_400
 _SUNDAY, _SATURDAY = 1, 7
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO date or time as a moment in UTC, which is also what it means without an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def month_start(moment: datetime, months_back: int = 0) -> datetime:
+    """The first instant of the moment's month, or of an earlier one."""
+    year, month = divmod(moment.year * 12 + moment.month - 1 - months_back, 12)
+    return datetime(year, month + 1, 1, tzinfo=UTC)
+
+
 def month_of(time: Column | str) -> Column:
     return F.date_format(time, "yyyy-MM")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetloom.cleaning.registry import one_row_per_vehicle
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, lookup
-from fleetloom.operators.ordered import is_even, running_sum, scan
+from fleetloom.operators.ordered import running_sum, scan
+from fleetloom.operators.skew import Skew, measure_skew
 from fleetloom.storage.scratch import materialize
 
 # A short record counts as having this many more days that were average, or free of strikes.
@@ -86,9 +87,9 @@ def candidates(
     return drivers, vehicles
 
 
-def _ranked(rows: DataFrame, by: str, tiebreak: str, even: bool) -> DataFrame:
+def _ranked(rows: DataFrame, by: str, tiebreak: str, skew: Skew) -> DataFrame:
     ordered = rows.withColumn("_by", F.expr(by)).drop("rank")
-    return scan(ordered, ["region"], ["_by", tiebreak], {"rank": running_sum(F.lit(1))}, even).drop("_by")
+    return scan(ordered, ["region"], ["_by", tiebreak], {"rank": running_sum(F.lit(1))}, skew).drop("_by")
 
 
 def pair_up(drivers: DataFrame, vehicles: DataFrame, costs: Costs = Costs()) -> DataFrame:
@@ -103,15 +104,15 @@ def pair_up(drivers: DataFrame, vehicles: DataFrame, costs: Costs = Costs()) ->
     )
     regions = supply.join(drivers.groupBy("region").count(), "region")
     regions = materialize(regions.selectExpr("region", "mean_thirst", "least(vehicles, count) AS pairs"))
-    even = is_even(drivers.select("region").unionByName(vehicles.select("region")), ["region"])
+    skew = measure_skew(drivers.select("region").unionByName(vehicles.select("region")), ["region"])
 
     def day_cost(thirst: str) -> str:
         fuel = f"fuel_factor * {thirst} * {costs.km_per_day * costs.fuel_per_liter}"
         return f"daily_rate + strikes_per_day * {costs.per_strike} + {fuel}"
 
-    hired = _ranked(lookup(drivers, regions, ["region"], "inner"), day_cost("mean_thirst"), "driver_id", even)
-    hired = _ranked(hired.where("rank <= pairs"), "-fuel_factor", "driver_id", even)
-    return hired.join(_ranked(vehicles, "liters_per_km", "vin", even), ["region", "rank"]).selectExpr(
+    hired = _ranked(lookup(drivers, regions, ["region"], "inner"), day_cost("mean_thirst"), "driver_id", skew)
+    hired = _ranked(hired.where("rank <= pairs"), "-fuel_factor", "driver_id", skew)
+    return hired.join(_ranked(vehicles, "liters_per_km", "vin", skew), ["region", "rank"]).selectExpr(
         *vehicles.columns,
         *(name for name in drivers.columns if name != "region"),
         f"{day_cost('liters_per_km')} AS expected_daily_cost",

@@ -2,151 +2,134 @@
 
 Positions are snapped to a grid. Two cells are joined by a road if some vehicle went from one to the
 other between two readings, and the speeds seen there give its travel time. Roads that come near a
-restricted zone are closed. A route is the fastest within its search area, which reaches one tile
-beyond the box around its two ends, so the roads that a task holds depend on geography and not on
-the number of readings.
+restricted zone are closed. A route is the fastest within its search area, which reaches at least one
+tile beyond the box around its two ends, so the roads that a task holds depend on geography and not
+on the number of readings.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.movement import legs
-from fleetloom.cleaning.telemetry import TIME
-from fleetloom.functions.geo import great_circle_km
+from fleetloom.cleaning.telemetry import READING_KEY, TIME
+from fleetloom.functions.geo import MAX_LAT, MAX_LONG, great_circle_km
+from fleetloom.functions.times import seconds_between
 from fleetloom.operators.geofence import BoxGrid
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import lookup, union_all
+from fleetloom.operators.paths import cheapest_paths
 from fleetloom.operators.tracks import collapse_runs
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
 CELLS_PER_DEGREE = 64
 
-_CELLS_PER_TILE = 64
+_CELLS_PER_ROW = 2 * MAX_LONG * CELLS_PER_DEGREE + 1
+_CELLS_PER_TILE = 32
 _LONGEST_ROAD_SECONDS = 300
 # Every road counts as having been driven for one more minute at this speed, which steadies rare ones.
 _PRIOR_KMH, _PRIOR_SECONDS = 50, 60
-_ORIGINS_PER_TASK = 32
 
-_ENDS = ["from_y", "from_x", "to_y", "to_x"]
-_AREA = ["south", "west", "north", "east", "part"]
+_ENDS = ["source", "target"]
+_AREA = ["origin_row", "origin_column"]
+_TILE = ["tile_row", "tile_column"]
 
 
-def _cells(start: str, end: str) -> dict[str, Column]:
-    degrees = (f"{start}lat", f"{start}long", f"{end}lat", f"{end}long")
-    return {name: F.expr(f"int(floor({value} * {CELLS_PER_DEGREE}))") for name, value in zip(_ENDS, degrees, strict=True)}
+def cell_at(lat: str, long: str) -> Column:
+    """The number of the cell that holds a position, counted row by row from the south-west."""
+    row = F.floor((F.col(lat) + MAX_LAT) * CELLS_PER_DEGREE)
+    return row * _CELLS_PER_ROW + F.floor((F.col(long) + MAX_LONG) * CELLS_PER_DEGREE)
 
 
-def _centre(cell: str) -> str:
-    return f"({cell} + 0.5D) / {CELLS_PER_DEGREE}"
+def _row_and_column(cell: Column) -> tuple[Column, Column]:
+    return F.floor(cell / _CELLS_PER_ROW), cell % _CELLS_PER_ROW
 
 
-def learn_roads(track: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def _centre(cell: Column) -> Column:
+    row, column = _row_and_column(cell)
+    lat, long = (row + 0.5) / CELLS_PER_DEGREE - MAX_LAT, (column + 0.5) / CELLS_PER_DEGREE - MAX_LONG
+    return F.struct(lat.alias("lat"), long.alias("long"))
+
+
+def _tile(cell: str) -> list[Column]:
+    return [F.floor(line / _CELLS_PER_TILE) for line in _row_and_column(F.col(cell))]
+
+
+def learn_roads(track: DataFrame, zones: BoxGrid, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The open roads in both directions, with `km` and `seconds` between the centres of their cells."""
-    moves = track.where(f"is_sound AND seconds <= {_LONGEST_ROAD_SECONDS}").withColumns(_cells("previous.", ""))
-    both_ways = moves.where("from_y != to_y OR from_x != to_x").selectExpr(
-        f"stack(2, from_y, from_x, to_y, to_x, to_y, to_x, from_y, from_x) AS ({', '.join(_ENDS)})",
-        "bigint(km * 1000) AS metres",
-        "bigint(seconds * 1000) AS millis",
+    left, reached = cell_at("previous.lat", "previous.long"), cell_at("lat", "long")
+    # Sums of whole metres and milliseconds don't depend on the order of the rows.
+    km, hours = "sum(bigint(km * 1000)) / 1000", "sum(bigint(seconds * 1000)) / 3600000"
+    prior_hours = _PRIOR_SECONDS / 3600
+    seen_kmh = f"({km} + {_PRIOR_KMH * prior_hours}D) / ({hours} + {prior_hours}D)"
+    speeds = (
+        track.where(F.col("is_sound") & (F.col("seconds") <= _LONGEST_ROAD_SECONDS) & (left != reached))
+        .groupBy(F.least(left, reached).alias("source"), F.greatest(left, reached).alias("target"))
+        .agg(F.expr(f"least({seen_kmh}, {policy.speed_limit}) AS kmh"))
     )
-    seen_kmh = f"(sum(metres) * 3.6D + {_PRIOR_KMH * _PRIOR_SECONDS}) / (sum(millis) / 1000 + {_PRIOR_SECONDS})"
-    roads = both_ways.groupBy(*_ENDS).agg(F.expr(f"least({seen_kmh}, {policy.speed_limit}) AS kmh"))
-    roads = materialize(roads.withColumns({f"{name}_degrees": F.expr(_centre(name)) for name in _ENDS}))
-
+    roads = materialize(speeds).withColumns({"a": _centre(F.col("source")), "b": _centre(F.col("target"))})
     boxes = roads.selectExpr(
         *_ENDS,
-        *(
-            f"{pick}(from_{axis}_degrees, to_{axis}_degrees) AS {edge}_{name}"
-            for axis, name in (("y", "lat"), ("x", "long"))
-            for pick, edge in (("least", "min"), ("greatest", "max"))
-        ),
+        "least(a.lat, b.lat) AS min_lat",
+        "greatest(a.lat, b.lat) AS max_lat",
+        "least(a.long, b.long) AS min_long",
+        "greatest(a.long, b.long) AS max_long",
+    )
+    closed = zones.touching(boxes).select("other.source", "other.target")
+    length = great_circle_km("a.lat", "a.long", "b.lat", "b.long")
+    return (
+        roads.join(closed, _ENDS, "left_anti")
+        .withColumn("km", length)
+        .selectExpr("stack(2, source, target, target, source) AS (source, target)", "km", "km / kmh * 3600 AS seconds")
     )
-    closed = BoxGrid(zones).touching(boxes).select(*(f"other.{name}" for name in _ENDS))
-    length = great_circle_km(*(f"{name}_degrees" for name in _ENDS))
-    measured = roads.join(closed, _ENDS, "left_anti").withColumn("km", length)
-    return measured.selectExpr(*_ENDS, "km", "km / kmh * 3600 AS seconds")
 
 
-def _past_trips(track: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each trip's two ends, length, duration and zone entries, all taken from its sound legs."""
-    located = BoxGrid(zones).locate(track, "left").groupBy(*track.columns).agg(F.count("zone_name").alias("zones"))
-    marked = located.selectExpr(
-        "vin",
-        TIME,
+def _past_trips(track: DataFrame, zones: BoxGrid) -> DataFrame:
+    """Each trip's two ends, length and duration, all taken from its sound legs, and whether it entered a zone."""
+    moves = track.selectExpr(
+        *READING_KEY,
         "previous IS NULL AS opens",
         "next IS NULL AS closes",
         "if(is_sound, previous, NULL) AS origin",
         f"if(is_sound, struct({TIME}, lat, long), NULL) AS destination",
         "if(is_sound, km, 0) AS driven_km",
-        "zones > 0 AS entered_zone",
+        "false AS entered_zone",
     )
+    entries = zones.locate(track, "left_semi").selectExpr(*READING_KEY, "true AS entered_zone")
     measures = {"origin": F.min, "destination": F.max, "driven_km": F.sum, "entered_zone": F.max}
-    trips = collapse_runs(marked, ["vin"], TIME, measures).where("origin IS NOT NULL")
-    return trips.withColumns(_cells("origin.", "destination.")).where("from_y != to_y OR from_x != to_x")
+    trips = collapse_runs(union_all([moves, entries]), ["vin"], TIME, measures)
+    return trips.select(
+        "vin",
+        F.col("run_start").alias("trip_start"),
+        "driven_km",
+        seconds_between(f"origin.{TIME}", f"destination.{TIME}").alias("driven_seconds"),
+        "entered_zone",
+        cell_at("origin.lat", "origin.long").alias("source"),
+        cell_at("destination.lat", "destination.long").alias("target"),
+    ).where("source != target")
 
 
 def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
-    """For each distinct pair of cells that open roads connect, the fastest way and its cell centres."""
-    cells_per_degree = CELLS_PER_DEGREE
-
-    def search(pairs, area_roads):
-        import heapq
-        from collections import defaultdict
-
-        import pyarrow
-
-        def rows(table, *names):
-            return zip(*(table[name].to_pylist() for name in names), strict=True)
-
-        exits, destinations, found = defaultdict(list), defaultdict(set), []
-        for y, x, to_y, to_x, km, seconds in rows(area_roads, "from_y", "from_x", "to_y", "to_x", "km", "seconds"):
-            exits[y, x].append(((to_y, to_x), km, seconds))
-        entered = set(rows(area_roads, "to_y", "to_x"))
-        for y, x, to_y, to_x in rows(pairs, "from_y", "from_x", "to_y", "to_x"):
-            if (to_y, to_x) in entered:
-                destinations[y, x].add((to_y, to_x))
-        for origin, waiting in destinations.items():
-            frontier, best, came_from = [(0.0, 0.0, origin)], {origin: 0.0}, {}
-            while frontier and waiting:
-                seconds, km, cell = heapq.heappop(frontier)
-                if seconds > best[cell]:
-                    continue
-                if cell in waiting:
-                    waiting.remove(cell)
-                    way = [cell]
-                    while way[-1] != origin:
-                        way.append(came_from[way[-1]])
-                    centres = (f"{(y + 0.5) / cells_per_degree},{(x + 0.5) / cells_per_degree}" for y, x in reversed(way))
-                    found.append((*origin, *cell, km, seconds, " ".join(centres)))
-                for onward, more_km, more_seconds in exits[cell]:
-                    if seconds + more_seconds < best.get(onward, float("inf")):
-                        best[onward], came_from[onward] = seconds + more_seconds, cell
-                        heapq.heappush(frontier, (best[onward], km + more_km, onward))
-        columns = {name: pyarrow.int32() for name in ("from_y", "from_x", "to_y", "to_x")}
-        columns |= {"route_km": pyarrow.float64(), "route_seconds": pyarrow.float64(), "route": pyarrow.string()}
-        return pyarrow.table([[route[place] for route in found] for place in range(7)], schema=pyarrow.schema(columns))
-
-    def tile(cell: str) -> str:
-        return f"int(floor({cell} / {_CELLS_PER_TILE}))"
-
-    pairs = wanted.select(*_ENDS).distinct().selectExpr(
-        *_ENDS,
-        f"{tile('least(from_y, to_y)')} - 1 AS south",
-        f"{tile('least(from_x, to_x)')} - 1 AS west",
-        f"{tile('greatest(from_y, to_y)')} + 1 AS north",
-        f"{tile('greatest(from_x, to_x)')} + 1 AS east",
-        f"pmod(from_y, {_CELLS_PER_TILE}) DIV {_ORIGINS_PER_TASK} AS part",
+    """For each distinct pair of cells that open roads connect, the fastest way and its cell centres.
+
+    Pairs that start in the same tile are searched together.
+    """
+    pairs = wanted.select(*_ENDS).distinct().withColumns(dict(zip(_AREA, _tile("source"), strict=True)))
+    reaches = (
+        F.sequence(F.least(first, last) - 1, F.greatest(first, last) + 1).alias(name)
+        for name, first, last in zip(_TILE, _tile("source"), _tile("target"), strict=True)
     )
-    tiles = (
-        pairs.select(*_AREA)
-        .distinct()
-        .withColumn("tile_y", F.expr("explode(sequence(south, north))"))
-        .withColumn("tile_x", F.expr("explode(sequence(west, east))"))
+    tiles = pairs.select(*_AREA, *reaches)
+    for name in _TILE:
+        tiles = tiles.withColumn(name, F.explode(name))
+    links = roads.withColumnsRenamed({"seconds": "cost", "km": "length"})
+    nearby = lookup(links.withColumns(dict(zip(_TILE, _tile("source"), strict=True))), tiles.distinct(), _TILE, "inner")
+    centres = F.transform("path", lambda cell: F.concat_ws(",", _centre(cell).lat, _centre(cell).long))
+    return cheapest_paths(pairs, nearby, _AREA).select(
+        *_ENDS,
+        F.col("length").alias("route_km"),
+        F.col("cost").alias("route_seconds"),
+        F.array_join(centres, " ").alias("route"),
     )
-    tiled_roads = roads.selectExpr("*", f"{tile('from_y')} AS tile_y", f"{tile('from_x')} AS tile_x")
-    area_roads = tiled_roads.join(tiles, ["tile_y", "tile_x"]).select(*_AREA, *roads.columns)
-    area_roads = area_roads.toDF(*area_roads.columns)
-    schema = f"{', '.join(f'{name} int' for name in _ENDS)}, route_km double, route_seconds double, route string"
-    return pairs.groupBy(*_AREA).cogroup(area_roads.groupBy(*_AREA)).applyInArrow(search, schema)
 
 
 def propose_routes(readings: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -155,19 +138,15 @@ def propose_routes(readings: DataFrame, zones: DataFrame, policy: Policy = DEFAU
     `advice` is REROUTE if the trip entered a zone, FASTER if the route saves time, KEEP if it
     doesn't, and NO_ROUTE if the known open roads don't connect the ends.
     """
-    track = materialize(legs(readings, policy).withColumn("is_sound", F.expr("coalesce(km > 0 AND NOT is_jump, false)")))
-    trips = materialize(_past_trips(track, zones))
-    routed = lookup(trips, fastest_routes(trips, learn_roads(track, zones, policy)), _ENDS)
-    driven = f"(unix_micros(destination.{TIME}) - unix_micros(origin.{TIME})) / 1e6"
-    return routed.selectExpr(
-        "vin",
-        "run_start AS trip_start",
-        "driven_km",
-        f"{driven} AS driven_seconds",
-        "entered_zone",
-        "route_km",
-        "route_seconds",
-        "route",
-        "CASE WHEN route IS NULL THEN 'NO_ROUTE' WHEN entered_zone THEN 'REROUTE'"
-        f" WHEN route_seconds < {driven} THEN 'FASTER' ELSE 'KEEP' END AS advice",
+    grid = BoxGrid(zones)
+    is_sound = F.expr("coalesce(km > 0 AND NOT is_jump, false)")
+    track = materialize(legs(readings, policy).withColumn("is_sound", is_sound))
+    trips = materialize(_past_trips(track, grid))
+    advice = (
+        F.when(F.isnull("route"), "NO_ROUTE")
+        .when(F.col("entered_zone"), "REROUTE")
+        .when(F.col("route_seconds") < F.col("driven_seconds"), "FASTER")
+        .otherwise("KEEP")
     )
+    routes = fastest_routes(trips, learn_roads(track, grid, policy))
+    return lookup(trips, routes, _ENDS).withColumn("advice", advice).drop(*_ENDS)

@@ -1,55 +1,66 @@
 """Connected components of a graph given as links."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
+from fleetloom.session import ship_with_tasks
 from fleetloom.storage.scratch import materialize
 
+ship_with_tasks(__name__)
+
 CHUNK_LINKS_SETTING = "spark.fleetloom.chunkLinks"
 
 _DEFAULT_CHUNK_LINKS = 1_000_000
+_ENDS = ("source", "target")
 
 
-def _local_leaders(links: DataFrame, node_type: str, seed: int) -> DataFrame:
-    """For each chunk of links and node in it, the node of least hash that the chunk connects it to."""
-    chunk_links = int(links.sparkSession.conf.get(CHUNK_LINKS_SETTING, str(_DEFAULT_CHUNK_LINKS)))
+def _chunk_leaders(batches: list[pyarrow.RecordBatch]) -> pyarrow.RecordBatch:
+    """For each node of these links, the node of least hash that they connect it to."""
+    links = pyarrow.Table.from_batches(batches)
+    ends = pyarrow.chunked_array(links["source"].chunks + links["target"].chunks).combine_chunks().dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+    hashes = numpy.empty(len(nodes), numpy.int64)
+    hashes[numbers] = numpy.concatenate([links["source_hash"].to_numpy(), links["target_hash"].to_numpy()])
+    by_hash = numpy.argsort(hashes)
+    rank = numpy.argsort(by_hash)
+    left, right = numpy.split(rank[numbers], 2)
+    parent = numpy.arange(len(nodes))
+    while (parent[left] != parent[right]).any():
+        roots = parent[left], parent[right]
+        numpy.minimum.at(parent, numpy.maximum(*roots), numpy.minimum(*roots))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    leader = by_hash[parent[rank]]
+    return pyarrow.record_batch({"node": nodes, "leader": nodes.take(leader), "leader_hash": hashes[leader]})
 
-    def contract(batches):
-        import numpy
-        import pyarrow
-
-        def leaders(chunk):
-            ends = pyarrow.chunked_array(chunk["source"].chunks + chunk["target"].chunks)
-            encoded = ends.combine_chunks().dictionary_encode()
-            nodes, numbers = encoded.dictionary, encoded.indices.to_numpy()
-            hashes = numpy.empty(len(nodes), numpy.int64)
-            hashes[numbers] = numpy.concatenate([chunk["source_hash"].to_numpy(), chunk["target_hash"].to_numpy()])
-            by_hash = numpy.argsort(hashes)
-            rank = numpy.argsort(by_hash)
-            left, right = numpy.split(rank[numbers], 2)
-            parent = numpy.arange(len(nodes))
-            while (parent[left] != parent[right]).any():
-                roots = parent[left], parent[right]
-                numpy.minimum.at(parent, numpy.maximum(*roots), numpy.minimum(*roots))
-                while (parent[parent] != parent).any():
-                    parent = parent[parent]
-            leader = by_hash[parent[rank]]
-            return pyarrow.record_batch({"node": nodes, "leader": nodes.take(leader), "leader_hash": hashes[leader]})
-
-        held, size = [], 0
-        for batch in batches:
-            for offset in range(0, len(batch), chunk_links):
-                held.append(batch.slice(offset, chunk_links))
-                size += len(held[-1])
-                if size >= chunk_links:
-                    yield leaders(pyarrow.Table.from_batches(held))
-                    held, size = [], 0
-        if held:
-            yield leaders(pyarrow.Table.from_batches(held))
-
-    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    return hashed.mapInArrow(contract, f"node {node_type}, leader {node_type}, leader_hash long")
+
+def _leaders_by_chunk(batches: Iterator[pyarrow.RecordBatch], chunk_links: int) -> Iterator[pyarrow.RecordBatch]:
+    held = []
+    for batch in batches:
+        for offset in range(0, len(batch), chunk_links):
+            held.append(batch.slice(offset, chunk_links))
+            if sum(map(len, held)) >= chunk_links:
+                yield _chunk_leaders(held)
+                held = []
+    if held:
+        yield _chunk_leaders(held)
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `leader` of least hash that any one chunk of links connects it to."""
+    chunk_links = int(links.sparkSession.conf.get(CHUNK_LINKS_SETTING, str(_DEFAULT_CHUNK_LINKS)))
+    node_type = links.schema["source"].dataType.simpleString()
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    proposals = hashed.mapInArrow(
+        partial(_leaders_by_chunk, chunk_links=chunk_links), f"node {node_type}, leader {node_type}, leader_hash long"
+    )
+    return proposals.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("leader"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,14 +71,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     however long the chains. Tasks also merge everything that their own chunk of links connects,
     which settles most graphs in a few passes. The links of a hub may lie in any number of chunks.
     """
-    node_type = links.schema["source"].dataType.simpleString()
-    remaining = links.select("source", "target").distinct()
+    remaining = links.select(*_ENDS).distinct()
     passes: list[DataFrame] = []
     while not passes or not remaining.isEmpty():
-        proposals = _local_leaders(remaining, node_type, seed=len(passes))
-        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("leader")))
+        leaders = materialize(_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
-        for end in ("source", "target"):
+        for end in _ENDS:
             renamed = leaders.withColumnRenamed("node", end)
             remaining = remaining.join(renamed, end).drop(end).withColumnRenamed("leader", end)
         ordered = remaining.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")

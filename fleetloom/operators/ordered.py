@@ -1,9 +1,8 @@
 """Window functions that don't need a key's rows to fit in one task.
 
-`scan` first counts rows per bucket of keys. If no bucket stands out it is a plain window.
-Otherwise the hot buckets are cut into slices along the sort order, at points drawn from a sample;
-the window runs per slice, and a second one over a one-row summary of each slice supplies what a
-slice needs to know of the others. Cuts follow the data, so they also split a run of copies.
+Ordinary keys go through a plain window. The rows of hot keys are range-partitioned into slices along
+the sort order; the window runs per slice, and a second one over a one-row summary of each slice
+supplies what a slice needs to know of the others. Ranges follow the data, so they also split a run of copies.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,18 +13,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
+from fleetloom.operators.skew import EVEN, Skew, measure_skew
 from fleetloom.storage.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.fleetloom.minSliceRows"
-
-_DEFAULT_SLICE_ROWS = 20_000
-_MIN_BUCKETS = 256
-_SAMPLES_PER_SLICE = 16
-
 
 @dataclass(frozen=True)
 class Step:
-    """One column of a scan, in the parts needed to compute it slice by slice."""
+    """One column of a scan, in the parts needed to compute it slice by slice.
+
+    `inside` is the window function within a slice, and `summary` reduces a slice to one value, given
+    each row's place in the order. `outside` makes of the summaries what the other slices contribute,
+    and `combine` joins that to the value from inside.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -97,78 +96,46 @@ def group_sum(value: Column | str) -> Step:
     )
 
 
-@dataclass(frozen=True)
-class _Skew:
-    bucket: Column
-    hot_buckets: dict[int, int]
-    slice_rows: int
-
-
-def _measure_skew(rows: DataFrame, keys: Sequence[Column | str]) -> _Skew:
-    conf = rows.sparkSession.conf
-    buckets = max(_MIN_BUCKETS, 2 * int(conf.get("spark.sql.shuffle.partitions")))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    slice_rows = max(int(conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))), sum(sizes.values()) // buckets)
-    return _Skew(bucket, {number: size for number, size in sizes.items() if size > 2 * slice_rows}, slice_rows)
-
-
-def is_even(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
-    """Whether every key is small enough for one task. Runs a job that shuffles only a few counts."""
-    return not _measure_skew(rows, keys).hot_buckets
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], skew: _Skew) -> DataFrame:
-    """Add `_slice`, which never falls along the order, and is null outside the hot buckets."""
-    placed = rows.withColumns({"_bucket": skew.bucket, "_at": F.struct(*order)})
-    sample_every = max(1, skew.slice_rows // _SAMPLES_PER_SLICE)
-    cut_every = skew.slice_rows // sample_every
-    sampled = F.pmod(F.xxhash64(*order, *keys), F.lit(sample_every)) == 0
-    # A slice holds at least a bucket's share of all rows, so there are about as many cuts as buckets at most.
-    cuts = (
-        placed.where(F.col("_bucket").isin(*skew.hot_buckets) & sampled)
-        .groupBy("_bucket")
-        .agg(F.expr(f"filter(sort_array(collect_list(_at)), (cut, i) -> (i + 1) % {cut_every} = 0) AS _cuts"))
-    )
-    sliced = placed.join(F.broadcast(materialize(cuts)), "_bucket", "left")
-    sliced = sliced.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
-    most_cuts = 2 * max(skew.hot_buckets.values()) // skew.slice_rows
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"_slice + {1 << bit}"
-        sliced = sliced.withColumn("_slice", F.expr(f"if(try_element_at(_cuts, {further}) <= _at, {further}, _slice)"))
-    return sliced.drop("_bucket", "_at", "_cuts")
-
-
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step], even: bool = False
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step], slices: int
 ) -> DataFrame:
-    """Add a column per step, computed along each key's rows in ascending order.
-
-    The order columns must identify a row within its key. Pass `even=True` if `is_even` has already
-    vouched for the keys, typically on a cheaper frame further upstream.
-    """
-    skew = None if even else _measure_skew(rows, keys)
-    if skew is None or not skew.hot_buckets:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: step.inside(window) for name, step in steps.items()})
-
-    sliced = _with_slices(materialize(rows), keys, order, skew)
+    # Range bounds come from a sample, so the slices are stored before they are read twice.
+    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     carried = {name: f"_carried_{name}" for name in steps}
     across = Window.partitionBy(*keys).orderBy("_slice")
     carries = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(*(step.summary(F.struct(*order)).alias(carried[name]) for name, step in steps.items()))
         .withColumns({carried[name]: step.outside(carried[name], across) for name, step in steps.items()})
+        .withColumn("_is_cut", F.count("*").over(_whole(across)) > 1)
     )
+    # A bound between two ranges cuts one key at most, which leaves at most two carries per slice.
+    of_cut_keys = F.broadcast(carries.where("_is_cut").drop("_is_cut"))
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
-        lookup(sliced, materialize(carries), [*keys, "_slice"])
+        lookup(sliced, of_cut_keys, [*keys, "_slice"])
         .withColumns({name: step.combine(step.inside(within), F.col(carried[name])) for name, step in steps.items()})
         .drop("_slice", *carried.values())
     )
 
 
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step], skew: Skew | None = None
+) -> DataFrame:
+    """Add a column per step, computed along each key's rows in ascending order.
+
+    The order columns must identify a row within its key. The skew is measured unless it is given.
+    """
+    skew = skew or measure_skew(rows, keys)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    plain = {name: step.inside(window) for name, step in steps.items()}
+    if skew == EVEN:
+        return rows.withColumns(plain)
+    stored = materialize(rows)
+    hot = _scan_in_slices(stored.where(skew.is_hot()), keys, order, steps, skew.slices)
+    return stored.where(~skew.is_hot()).withColumns(plain).unionByName(hot)
+
+
 def as_of(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: Column, fact_at: Column, tiebreak: Column, name: str
 ) -> DataFrame:
@@ -178,6 +145,7 @@ def as_of(
     into one sequence, along which the latest fact is carried.
     """
     fact = F.struct(*(column for column in facts.columns if column not in keys))
+    # The number only lets copies of a probe be spread over slices; no result depends on it.
     merged = probes.withColumns({"_when": at, "_is_probe": F.lit(True), "_tie": F.monotonically_increasing_id()})
     merged = merged.unionByName(
         facts.select(
@@ -189,11 +157,11 @@ def as_of(
     return carried.where("_is_probe").select(*probes.columns, name)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, even: bool = False) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's `median` and the number of `observations` behind it, without gathering its values."""
     tally = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     steps = {"_through": running_sum("_copies"), "observations": group_sum("_copies")}
-    middle = scan(tally, keys, [value], steps, even).where(
+    middle = scan(tally, keys, [value], steps, measure_skew(rows, keys)).where(
         "2 * _through >= observations AND 2 * (_through - _copies) <= observations"
     )
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("observations").alias("observations"))

@@ -1,4 +1,4 @@
-"""Competing claims on one thing, settled without listing the pairs that compete.
+"""Competing claims on one thing, compared without listing the pairs that compete.
 
 A claim has a unique `line_id`, a `driver_id`, a `daily_rate`, and runs from `start_date` to
 `end_date`, null meaning for ever. Two claims with the same keys are rivals if their drivers differ
@@ -7,19 +7,17 @@ and each starts before the other ends. That also defines claims that end before
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fleetloom.operators.keyed import groups_larger_than, lookup, union_all
 from fleetloom.operators.ordered import highest_before, running_sum, scan
+from fleetloom.operators.skew import measure_skew
 from fleetloom.storage.scratch import materialize
 
 SMALL_GROUP_SETTING = "spark.fleetloom.maxComparedClaims"
-BLOCK_SETTING = "spark.fleetloom.settledClaimsPerTask"
 
 _DEFAULT_SMALL_GROUP = 512
-_DEFAULT_BLOCK = 50_000
 _FOR_EVER = 2**62
 
 
@@ -28,19 +26,14 @@ def small_group_limit(claims: DataFrame) -> int:
     return int(claims.sparkSession.conf.get(SMALL_GROUP_SETTING, str(_DEFAULT_SMALL_GROUP)))
 
 
-def _with_bounds(claims: DataFrame, competes: Column) -> DataFrame:
-    # Bids order by rate, and at equal rates the earlier line is the greater.
-    bid = F.expr("named_struct('daily_rate', daily_rate, 'seniority', -line_id, 'driver_id', driver_id)")
-    return claims.withColumns(
-        {
-            "_from": F.unix_micros("start_date"),
-            "_until": F.coalesce(F.unix_micros("end_date"), F.lit(_FOR_EVER)),
-            "_bid": F.when(competes, bid),
-        }
-    )
+def with_bounds(claims: DataFrame) -> DataFrame:
+    """Add `_from` and `_until`, the claim's ends as numbers that are never null."""
+    until = F.coalesce(F.unix_micros("end_date"), F.lit(_FOR_EVER))
+    return claims.withColumns({"_from": F.unix_micros("start_date"), "_until": until})
 
 
 def _compared_directly(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each claim looks through its group, which was checked to be within `small_group_limit`."""
     competitor = F.when(F.isnotnull("_bid"), F.struct("_bid", "_from", "_until"))
     rivals = "filter(_group, c -> c._from < _until AND _from < c._until AND c._bid.driver_id != driver_id)"
     return (
@@ -70,17 +63,19 @@ def _compared_by_halving(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
         ranked.withColumn("_rank", F.expr("_seen - _offers"))
         .withColumn("_level", F.expr("explode(sequence(0, length(bin(group_size)) - 1))"))
         .where("getbit(_rank, _level) != _offers")
-        .selectExpr(*keys, "line_id", "driver_id", "_bid", "_offers", "_ends", "_level", "shiftright(_rank, _level + 1) AS _node")
+        .withColumn("_node", F.expr("shiftright(_rank, _level + 1)"))
+        .select(*keys, "line_id", "driver_id", "_bid", "_offers", "_ends", "_level", "_node")
     )
     block, order = [*keys, "_level", "_node"], ["_ends", "_offers", "line_id"]
-    swept = scan(blocks, block, order, {"_all": running_sum("_offers"), "_top": highest_before("_bid")})
+    skew = measure_skew(blocks, block)
+    swept = scan(blocks, block, order, {"_all": running_sum("_offers"), "_top": highest_before("_bid")}, skew)
     # Whenever two drivers' bids meet the lower is set aside. The highest bid set aside is the best of
     # any driver but the leader, which is what the leader's own claims have to face.
     set_aside = F.expr("if(_bid.driver_id != _top.driver_id, least(_bid, _top), NULL)")
-    swept = scan(swept, block, order, {"_second": highest_before(set_aside)})
+    swept = scan(swept, block, order, {"_second": highest_before(set_aside)}, skew)
     best = F.expr("max(if(_top.driver_id = driver_id, _second, _top)) AS _best")
     answers = swept.where("_offers = 0").groupBy("line_id").agg(F.sum("_all").alias("_all"), best)
-    own = scan(blocks, [*block, "driver_id"], order, {"_own": running_sum("_offers")})
+    own = scan(blocks, [*block, "driver_id"], order, {"_own": running_sum("_offers")}, skew)
     own = own.where("_offers = 0").groupBy("line_id").agg(F.sum("_own").alias("_own"))
     answered = claims.join(answers, "line_id", "left").join(own, "line_id", "left")
     return answered.withColumn("rivals", F.expr("coalesce(_all - _own, 0)"))
@@ -95,7 +90,9 @@ def with_rivals(
     to exceed `small_group_limit`; otherwise a job checks that.
     """
     result = [*claims.columns, "rivals", "_best.daily_rate AS best_rival_rate", "-_best.seniority AS best_rival_line"]
-    bounded = _with_bounds(claims, F.lit(True) if competes is None else competes)
+    # Bids order by rate, and at equal rates the earlier line is the greater.
+    bid = F.expr("named_struct('daily_rate', daily_rate, 'seniority', -line_id, 'driver_id', driver_id)")
+    bounded = with_bounds(claims).withColumn("_bid", bid if competes is None else F.when(competes, bid))
     large = groups_larger_than(claims, keys, small_group_limit(claims))
     if all_small or large.isEmpty():
         return _compared_directly(bounded, keys).selectExpr(*result)
@@ -103,68 +100,3 @@ def with_rivals(
     directly = _compared_directly(sized.where("group_size IS NULL"), keys)
     by_halving = _compared_by_halving(sized.where("group_size IS NOT NULL"), keys)
     return directly.selectExpr(*result).unionByName(by_halving.selectExpr(*result))
-
-
-def _settle_blocks(block: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each group's claims stand in order of rate, unless one that stands has displaced them."""
-
-    def settle(batches):
-        import numpy
-        import pyarrow
-
-        def settled(table):
-            line, rate, start, end = (table[name].to_numpy() for name in ("line_id", "daily_rate", "_from", "_until"))
-            driver = table["driver_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-            firsts = numpy.flatnonzero(table["_place"].to_numpy() == 1)
-            stands = numpy.ones(len(line), bool)
-            displaced_by = numpy.zeros(len(line), numpy.int64)
-            for first, stop in zip(firsts, [*firsts[1:], len(line)], strict=True):
-                for claim in range(first, stop - 1):
-                    if stands[claim]:
-                        rest = slice(claim + 1, stop)
-                        beaten = (start[rest] < end[claim]) & (start[claim] < end[rest]) & stands[rest]
-                        beaten &= (rate[rest] < rate[claim]) & (driver[rest] != driver[claim])
-                        displaced_by[rest][beaten] = line[claim]
-                        stands[rest] &= ~beaten
-            return pyarrow.record_batch({"line_id": line, "displaced_by": pyarrow.array(displaced_by, mask=stands)})
-
-        unfinished = None
-        for batch in batches:
-            table = pyarrow.Table.from_batches([batch])
-            table = table if unfinished is None else pyarrow.concat_tables([unfinished, table])
-            last_group = numpy.flatnonzero(table["_place"].to_numpy() == 1)[-1]
-            if last_group:
-                yield settled(table.slice(0, last_group))
-            unfinished = table.slice(last_group)
-        if unfinished is not None:
-            yield settled(unfinished)
-
-    arranged = _with_bounds(block, F.lit(True)).repartition(*keys).sortWithinPartitions(*keys, "_place")
-    needed = arranged.select("line_id", "driver_id", "daily_rate", "_from", "_until", "_place")
-    return needed.mapInArrow(settle, "line_id long, displaced_by long")
-
-
-def settle_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each `line_id` with `displaced_by`: its best-paid standing rival above its rate, else null.
-
-    A claim depends only on claims with higher rates, so each group is settled from the top down,
-    one bounded block per task and pass. After a pass the claims that stand remove all they beat
-    from the rest of the group. Only groups larger than a block need a second pass.
-    """
-    block_size = int(claims.sparkSession.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK)))
-    columns = [*keys, "line_id", "driver_id", "daily_rate", "start_date", "end_date"]
-    undecided, outcomes = claims.select(*columns), []
-    while True:
-        cheapest_last = undecided.withColumn("_cheapness", -F.col("daily_rate"))
-        placed = materialize(scan(cheapest_last, keys, ["_cheapness", "line_id"], {"_place": running_sum(F.lit(1))}))
-        block, rest = placed.where(f"_place <= {block_size}"), placed.where(f"_place > {block_size}")
-        settled = _settle_blocks(block, keys)
-        if rest.isEmpty():
-            return union_all([*outcomes, settled])
-        settled = materialize(settled)
-        standing = block.join(settled.where("displaced_by IS NULL"), "line_id", "left_semi")
-        challenged = with_rivals(standing.unionByName(rest), keys, competes=F.col("_place") <= block_size)
-        challenged = materialize(challenged.where(f"_place > {block_size}"))
-        beaten = F.expr("coalesce(best_rival_rate > daily_rate, false)")
-        outcomes += [settled, challenged.where(beaten).selectExpr("line_id", "best_rival_line AS displaced_by")]
-        undecided = challenged.where(~beaten).select(*columns)

@@ -1,48 +1,66 @@
-"""Accepting events only if they keep a distance from the last accepted one."""
+"""Accepting events only if they keep a distance from the last accepted one.
 
-from pyspark.sql import DataFrame
+The rule is sequential, but an event after a long enough pause is accepted whatever came before it.
+Within a burst, each event points to the first one that it would allow next, and the accepted ones are
+those reached from the burst's opener. Pointers double their stride with every pass, so even a key
+that never pauses takes only logarithmically many passes.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import MICROS_PER_SECOND, seconds_between
+from fleetloom.functions.rules import unless
+from fleetloom.functions.times import MICROS_PER_SECOND, period_number, seconds_between
 from fleetloom.operators.ordered import as_of, following, previous, scan
+from fleetloom.operators.skew import Skew
 from fleetloom.storage.scratch import materialize
 
 
-def with_blocker(events: DataFrame, key: str, time: str, min_gap_seconds: int) -> DataFrame:
-    """Add `blocked_by`: the `line_id` of the accepted event that came too shortly before, else null.
-
-    The rule is sequential, but an event after a long enough pause is accepted whatever came before
-    it. Within a burst, each event points to the first one that it would allow next, and the accepted
-    ones are those reached from the burst's opener. Pointers double their stride with every pass, so
-    even a key that never pauses takes only logarithmically many passes.
-    """
-    around = scan(events, [key], [time, "line_id"], {"_before": previous(time), "_after": following(time)})
+def _is_pause(earlier: str, later: str, min_gap_seconds: int) -> Column:
+    return unless(seconds_between(earlier, later) < min_gap_seconds)
 
-    def is_pause(earlier: str, later: str):
-        return F.coalesce(seconds_between(earlier, later) >= min_gap_seconds, F.lit(True))
 
-    marked = materialize(
-        around.select(
-            *events.columns,
-            is_pause(f"_before.{time}", time).alias("_opens"),
-            is_pause(time, f"_after.{time}").alias("_closes"),
-        )
-    )
-    bursts = marked.where("NOT (_opens AND _closes)").select(key, time, "line_id", "_opens")
+def _pointers(bursts: DataFrame, key: str, time: str, min_gap_seconds: int) -> DataFrame:
+    """Each event with the `target` that it would allow next in its burst; only openers are `accepted` yet."""
     # Looking ahead is an as-of join with time and line order reversed.
     backwards = -F.unix_micros(time)
-    allowed = as_of(
-        bursts, bursts, [key], backwards - min_gap_seconds * MICROS_PER_SECOND, backwards, -F.col("line_id"), "_next"
+    earliest = backwards - min_gap_seconds * MICROS_PER_SECOND
+    allowed = as_of(bursts, bursts, [key], earliest, backwards, -F.col("line_id"), "_next")
+    return allowed.selectExpr("line_id", "_opens AS accepted", "if(_next._opens, NULL, _next.line_id) AS target")
+
+
+def _accepted_lines(pointers: DataFrame) -> DataFrame:
+    pointers = materialize(pointers)
+    while not pointers.where("accepted AND target IS NOT NULL").isEmpty():
+        aiming = pointers.where("target IS NOT NULL")
+        onward = aiming.selectExpr("line_id AS target", "target AS further")
+        doubled = aiming.join(onward, "target").selectExpr("line_id", "further AS target")
+        # An event that is neither accepted nor pointed to can't be reached any more, so passes get smaller.
+        alive = pointers.where("accepted").select("line_id", "accepted")
+        alive = alive.unionByName(aiming.selectExpr("target AS line_id", "accepted"))
+        alive = alive.groupBy("line_id").agg(F.bool_or("accepted").alias("accepted"))
+        pointers = materialize(alive.join(doubled, "line_id", "left"))
+    return pointers.where("accepted").select("line_id")
+
+
+def with_blocker(events: DataFrame, key: str, time: str, min_gap_seconds: int, skew: Skew | None = None) -> DataFrame:
+    """Add `blocked_by`: the `line_id` of the accepted event that came too shortly before, else null."""
+    around = scan(events, [key], [time, "line_id"], {"_before": previous(time), "_after": following(time)}, skew)
+    opens = _is_pause(f"_before.{time}", time, min_gap_seconds)
+    alone = opens & _is_pause(time, f"_after.{time}", min_gap_seconds)
+    marked = materialize(around.select(*events.columns, opens.alias("_opens"), alone.alias("_alone")))
+    bursts = marked.where("NOT _alone")
+    accepted = _accepted_lines(_pointers(bursts.select(key, time, "line_id", "_opens"), key, time, min_gap_seconds))
+
+    # Accepted events are a gap apart, so each period of that length has two possible blockers at most.
+    period = period_number(time, min_gap_seconds)
+    blockers = bursts.join(accepted, "line_id", "left_semi").select(
+        F.col(key).alias("_key"),
+        F.col(time).alias("_since"),
+        F.col("line_id").alias("blocked_by"),
+        F.explode(F.array(period, period + 1)).alias("_period"),
     )
-    jumps = materialize(allowed.where("NOT _next._opens").selectExpr("line_id", "_next.line_id AS target"))
-    accepted = bursts.where("_opens").select("line_id")
-    while not jumps.isEmpty():
-        reached = jumps.join(accepted, "line_id", "left_semi").selectExpr("target AS line_id")
-        accepted = materialize(accepted.unionByName(reached))
-        onward = jumps.selectExpr("line_id AS target", "target AS further")
-        jumps = materialize(jumps.join(onward, "target").selectExpr("line_id", "further AS target"))
-
-    blockers = bursts.join(accepted, "line_id", "left_semi").select(key, time, "line_id")
-    traced = as_of(bursts, blockers, [key], F.col(time), F.col(time), F.col("line_id"), "_last")
-    blocked = traced.where("_last.line_id != line_id").selectExpr("line_id", "_last.line_id AS blocked_by")
-    return marked.join(blocked, "line_id", "left").select(*events.columns, "blocked_by")
+    waited = seconds_between("_since", time)
+    blocks = (waited >= 0) & (waited < min_gap_seconds) & (F.col("blocked_by") != F.col("line_id"))
+    judged = bursts.join(blockers, F.equal_null(key, "_key") & (period == F.col("_period")) & blocks, "left")
+    return judged.unionByName(marked.where("_alone"), allowMissingColumns=True).select(*events.columns, "blocked_by")

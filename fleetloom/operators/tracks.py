@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import period_number, seconds_between
+from fleetloom.storage.scratch import materialize
 
 # An aggregate per column that can be applied to its own results: sum, min or max.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -31,6 +32,20 @@ def _in_blocks(rows: DataFrame, time: str, reach_seconds: int) -> DataFrame:
     )
 
 
+def near(rows: DataFrame, anchors: DataFrame, key: str, time: str, reach_seconds: int) -> DataFrame:
+    """All rows within reach of an anchor of their key, and some more; rows of one key and time stay together.
+
+    Where anchors are rare, this spares most rows the sorting that the other operators need.
+    """
+
+    def stretch(shift_seconds: int) -> Column:
+        return F.xxhash64(key, period_number(time, 2 * reach_seconds, shift_seconds))
+
+    reached = F.explode(F.array(stretch(-reach_seconds), stretch(reach_seconds)))
+    wanted = materialize(anchors.select(reached.alias("_stretch")).distinct())
+    return rows.join(wanted, stretch(0) == F.col("_stretch"), "left_semi")
+
+
 def with_neighbours(rows: DataFrame, key: str, time: str, columns: Sequence[str], max_gap_seconds: int) -> DataFrame:
     """Add the `previous` and `next` row of the key as structs, null if further away than the gap.
 
@@ -105,11 +120,12 @@ def nearest(moments: DataFrame, facts: DataFrame, key: str, time: str, max_gap_s
     merged = _in_blocks(facts.select(key, time, fact), time, max_gap_seconds).unionByName(
         asked.withColumn("_block", period_number(time, _GAPS_PER_BLOCK * max_gap_seconds)), allowMissingColumns=True
     )
-    block = Window.partitionBy(key, "_block")
+    # A fact at the very instant of a moment counts as the earlier one.
+    along = Window.partitionBy(key, "_block").orderBy(time, F.isnull("_fact"))
     sides = merged.withColumns(
         {
-            "_earlier": F.max("_fact").over(block.orderBy(time)),
-            "_later": F.min("_fact").over(block.orderBy(F.desc(time))),
+            "_earlier": F.expr("lag(_fact) IGNORE NULLS").over(along),
+            "_later": F.expr("lead(_fact) IGNORE NULLS").over(along),
         }
     )
     behind, ahead = seconds_between(f"_earlier.{time}", time), seconds_between(time, f"_later.{time}")

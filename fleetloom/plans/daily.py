@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import union_all
 from fleetloom.plans import gold, silver
-from fleetloom.plans.lake import Run, side_by_side
+from fleetloom.plans.lake import Run
+from fleetloom.session import side_by_side
 from fleetloom.sources.deliveries import Feed
 
 # Gives the landed files of the feed with that name. It is asked only for feeds that a run needs.
@@ -19,8 +20,8 @@ Feeds = Callable[[str], Feed]
 
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
-    return union_all(list(counts))
+    count = F.count("*").alias("row_count")
+    return union_all([rows.agg(F.lit(name).alias("table_name"), count) for name, rows in tables.items()])
 
 
 def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> DataFrame:

@@ -5,9 +5,9 @@ marked in the very commit that stores its rows, and a changed file replaces its
 """
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping
 
+import pyarrow
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -40,50 +40,63 @@ def landed_feed(lake: Lake, feed: str) -> Feed:
     return Feed(rows, {name: record["content"] for name, record in handled_files(lake, feed).items()})
 
 
-def land_files(lake: Lake, feed: str, inbox: str, run_label: str, multi_line: bool = True) -> list[str]:
+def _outlines(inbox: Folder, feed: str) -> dict[str, list[int]]:
+    """The size and time of each of the feed's files. Hidden files and other kinds are ignored."""
+    suffix = ".csv" if feed in CSV_FEEDS else ".json"
+    return {
+        entry.name: [entry.size, entry.modified]
+        for entry in inbox.entries()
+        if entry.name.lower().endswith(suffix) and not entry.name.startswith((".", "_")) and not entry.is_folder
+    }
+
+
+@scratch_scope()
+def _land(
+    lake: Lake, feed: str, inbox: Folder, outlines: Mapping[str, list[int]], arrivals: list[str], run_label: str
+) -> list[str]:
+    """Store those of the outlined files whose content is new, and mark them all, in one commit."""
+    read, columns = read_csv_files if feed in CSV_FEEDS else read_json_files, FEED_COLUMNS[feed]
+    places = pyarrow.table({"source_file": arrivals, "_file_number": range(1, len(arrivals) + 1)})
+    records = read(lake.spark, inbox, list(outlines), columns).join(lake.spark.createDataFrame(places), "source_file")
+    line_id = F.col("_file_number") * _LINES_PER_FILE + F.col("position")
+    rows = records.select(line_id.alias("line_id"), "source_file", *columns)
+    delivery = Feed(rows, dict.fromkeys(outlines, "empty") | dict(Feed.of(rows).files))
+
+    files = handled_files(lake, feed)
+    changed = delivery.not_in({name: record["content"] for name, record in files.items()})
+    for name in changed:
+        loads = files.get(name, {}).get("loads", 0) + 1
+        files[name] = {"content": delivery.files[name], "run": run_label, "loads": loads}
+    for name, outline in outlines.items():
+        files[name]["outline"] = outline
+    lake.landing[feed].replace_where(changed, delivery.only(changed).rows, {"files": files, "arrivals": arrivals})
+    return changed
+
+
+def land_files(lake: Lake, feed: str, inbox: str, run_label: str) -> list[str]:
     """Land the inbox's new and changed files of a feed, and return their names.
 
-    Only files whose size or time differs from the record are read, all in one Spark job. If that
-    fails they are tried one by one, so that a bad file doesn't hold up the rest.
+    Only files whose size or time differs from the record are read, all at once. If that fails they
+    are tried one by one, so that a bad file doesn't hold up the rest.
     """
-    landing, folder = lake.landing[feed], Folder(lake.spark, inbox)
-    is_csv = feed in CSV_FEEDS
-    read = partial(read_csv_files, multi_line=multi_line) if is_csv else read_json_files
-    outlines = {
-        entry.name: [entry.size, entry.modified]
-        for entry in folder.entries()
-        if entry.name.lower().endswith(".csv" if is_csv else ".json") and entry.name[0] not in "._" and not entry.is_folder
+    folder, known = Folder(lake.spark, inbox), handled_files(lake, feed)
+    candidates = {
+        name: outline
+        for name, outline in _outlines(folder, feed).items()
+        if known.get(name, {}).get("outline") != outline
     }
-    known = handled_files(lake, feed)
-    candidates = [name for name, outline in outlines.items() if known.get(name, {}).get("outline") != outline]
     # A file's place in this list fixes its line ids for good.
-    arrivals = landing.note("arrivals", [])
-    arrivals = arrivals + sorted(set(candidates) - set(arrivals))
-
-    @scratch_scope()
-    def land(names: Sequence[str]) -> list[str]:
-        line_id = F.array_position(F.lit(arrivals), F.col("source_file")) * _LINES_PER_FILE + F.col("position")
-        records = read(lake.spark, folder, names, FEED_COLUMNS[feed])
-        rows = records.select(line_id.alias("line_id"), "source_file", *FEED_COLUMNS[feed])
-        delivery = Feed(rows, dict.fromkeys(names, "empty") | dict(Feed.of(rows).files))
-        files = dict(handled_files(lake, feed))
-        changed = delivery.not_in({name: record["content"] for name, record in files.items()})
-        for name in changed:
-            loads = files.get(name, {}).get("loads", 0) + 1
-            files[name] = {"content": delivery.files[name], "run": run_label, "loads": loads}
-        files |= {name: files[name] | {"outline": outlines[name]} for name in names}
-        landing.replace_where("source_file", changed, delivery.only(changed).rows, {"files": files, "arrivals": arrivals})
-        return changed
-
+    arrivals = lake.landing[feed].note("arrivals", [])
+    arrivals += sorted(candidates.keys() - set(arrivals))
     try:
-        return land(candidates) if candidates else []
+        return _land(lake, feed, folder, candidates, arrivals, run_label) if candidates else []
     except _FILE_FAILURES as failure:
         log.warning("landing %s file by file after: %s", feed, failure)
 
     landed, failures = [], {}
-    for name in candidates:
+    for name, outline in candidates.items():
         try:
-            landed += land([name])
+            landed += _land(lake, feed, folder, {name: outline}, arrivals, run_label)
         except _FILE_FAILURES as failure:
             failures[name] = failure
     if failures:

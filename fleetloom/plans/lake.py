@@ -1,12 +1,8 @@
 """The stored tables, and what a job needs to know about the run it is part of."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,56 +10,62 @@ from fleetloom.functions.rules import REASON
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.session import prepare
 from fleetloom.sources.schemas import FEED_COLUMNS
-from fleetloom.storage.tables import PlainTable, VersionedTable
+from fleetloom.storage.files import Folder
+from fleetloom.storage.tables import Table
 from fleetloom.storage.warehouse import Warehouse
 
 STAMP = "ingestion_time"
 
-Result = TypeVar("Result")
+
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    return Folder(spark, str(folder)).has("silver")
 
 
 class Lake:
-    """All tables under one root: raw in `bronze`, trusted in `silver`, results in `gold`."""
+    """All tables under one root: raw in `bronze`, trusted in `silver`, results in `gold`, and a `quarantine`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
-        self.root = root = str(root).rstrip("/")
-
-        def silver(name: str, *partition_by: str) -> VersionedTable:
-            return VersionedTable(spark, f"{root}/silver/{name}", partition_by)
-
-        def gold(name: str, *partition_by: str) -> PlainTable:
-            return PlainTable(spark, f"{root}/gold/{name}", partition_by)
-
-        self.landing = {feed: VersionedTable(spark, f"{root}/bronze/{feed}") for feed in FEED_COLUMNS}
-        self.telemetry_landing = f"{root}/bronze/telemetry"
-
-        self.registry = silver("registry_clean", "mfg_year")
-        self.registry_by_file = silver("registry_by_file", "mfg_year")
-        self.history = silver("assignment_history")
-        self.maintenance = silver("maintenance_clean", "service_type")
-        self.fuel = silver("fuel_clean")
-        self.fuel_transactions = silver("fuel_transactions")
-        self.zones = silver("zones_clean")
-        self.telemetry = silver("telemetry_clean", "month", "speed_flag")
-        self.readings = silver("readings", "month")
-
-        self.quarantine = {feed: VersionedTable(spark, f"{root}/quarantine/{feed}") for feed in FEED_COLUMNS}
-        self.quarantine["telemetry"] = VersionedTable(spark, f"{root}/quarantine/telemetry", ["run_date", REASON])
-
-        self.violations = gold("violation_events", "month")
-        self.safety = gold("driver_safety_status", "month")
-        self.assets = gold("asset_history")
-        self.snapshots = gold("active_fleet_snapshot", "snapshot_date")
-        self.fuel_audit = gold("fuel_efficiency_audit")
-        self.drivers = gold("driver_dimension")
-        self.rejects = gold("rejects", "feed")
-        self.activity = gold("daily_activity")
-        self.reports = f"{root}/gold/driver_monthly_reports"
-
-    def versioned_tables(self) -> list[VersionedTable]:
-        named = [table for table in vars(self).values() if isinstance(table, VersionedTable)]
-        return [*self.landing.values(), *named, *self.quarantine.values()]
+        self.root = str(root).rstrip("/")
+        self.tables: dict[str, Table] = {}
+        table = self._add_table
+
+        self.landing = {feed: table(f"bronze/{feed}", replace_by="source_file") for feed in FEED_COLUMNS}
+        self.telemetry_landing = f"{self.root}/bronze/telemetry"
+
+        self.registry = table("silver/registry_clean", "mfg_year")
+        self.registry_by_file = table("silver/registry_by_file", "mfg_year", replace_by="source_file")
+        self.history = table("silver/assignment_history")
+        self.maintenance = table("silver/maintenance_clean", "service_type", replace_by="source_file")
+        self.fuel = table("silver/fuel_clean", replace_by="source_file")
+        self.fuel_transactions = table("silver/fuel_transactions")
+        self.zones = table("silver/zones_clean")
+        self.telemetry = table("silver/telemetry_clean", "month", "speed_flag")
+        self.readings = table("silver/readings", "month")
+        self.calendar = table("silver/dim_date")
+
+        self.quarantine = {
+            "telemetry": table("quarantine/telemetry", "run_date", REASON),
+            "vehicle_registry": table("quarantine/vehicle_registry"),
+            "vehicle_assignment": table("quarantine/vehicle_assignment", replace_by="rejected_with"),
+            "fuel_transactions": table("quarantine/fuel_transactions", replace_by="source_file"),
+            "maintenance_schedules": table("quarantine/maintenance_schedules", replace_by="source_file"),
+            "restricted_zones": table("quarantine/restricted_zones"),
+        }
+
+        self.violations = table("gold/violation_events", "month")
+        self.safety = table("gold/driver_safety_status", "month")
+        self.assets = table("gold/asset_history")
+        self.snapshots = table("gold/active_fleet_snapshot", "snapshot_date", replace_by="snapshot_date")
+        self.fuel_audit = table("gold/fuel_efficiency_audit")
+        self.drivers = table("gold/driver_dimension")
+        self.rejects = table("gold/rejects", "feed")
+        self.activity = table("gold/daily_activity")
+        self.reports = f"{self.root}/gold/driver_monthly_reports"
+
+    def _add_table(self, name: str, *partition_by: str, replace_by: str | None = None) -> Table:
+        self.tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, replace_by)
+        return self.tables[name]
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,3 @@ class Run:
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(STAMP, F.lit(self.as_of))
-
-
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run independent jobs at the same time. All run to their end before the first failure is raised."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]

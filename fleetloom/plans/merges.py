@@ -26,7 +26,7 @@ def load_registry_file_by_file(run: Run, feed: Feed) -> None:
         delivery = feed.only([name])
         earlier = table.read().where(F.col("source_file") < name) if table.exists() else None
         vehicles = clean_registry(screen_registry(delivery.rows, run.as_of, run.policy, earlier))
-        table.replace_where("source_file", [name], vehicles, marking(table, delivery))
+        table.replace_where([name], vehicles, marking(table, delivery))
 
 
 def upsert_fuel_transactions(run: Run, feed: Feed) -> None:
@@ -37,7 +37,8 @@ def upsert_fuel_transactions(run: Run, feed: Feed) -> None:
     merging = can_merge(table, feed)
     taken = feed.only(pending_files(table, feed)) if merging else feed
     receipts = parse_fuel(taken.rows).where("transaction_id IS NOT NULL")
-    versions = first_per_key(receipts, ["source_file", "transaction_id"], ["line_id"]).withColumn("deliveries", F.lit(1))
+    firsts = first_per_key(receipts, ["transaction_id", "source_file"], ["line_id"])
+    versions = firsts.withColumn("deliveries", F.lit(1))
     if merging:
         versions = union_all([versions, table.read()])
     current = versions.groupBy("transaction_id").agg(
@@ -61,12 +62,9 @@ def merge_readings(lake: Lake, raw: DataFrame) -> DataFrame:
     table = lake.readings
     incoming = materialize(distinct_readings(raw))
     table.append(unseen_rows(incoming, table, READING_KEY))
-    offered = incoming.groupBy("month").agg(F.count("*").alias("incoming"))
-    stored = table.read(with_version=True).groupBy("month").agg(
-        F.count_if(F.col("version") == table.version()).alias("added"), F.count("*").alias("stored_after")
-    )
-    months = stored.join(offered, "month", "left").selectExpr(
-        "month", "stored_after - added AS stored_before", "coalesce(incoming, 0) AS incoming", "added", "stored_after"
-    )
+    sides = {"incoming": incoming, "added": table.added_in(table.version()), "stored_after": table.read()}
+    counts = union_all([rows.select("month", F.lit(side).alias("side")) for side, rows in sides.items()])
+    totals = counts.groupBy("month").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    months = totals.selectExpr("month", "stored_after - added AS stored_before", *sides)
     # One row per month, so the report can outlive the scratch copy that it was computed from.
     return lake.spark.createDataFrame(months.toArrow(), months.schema)

@@ -1,5 +1,6 @@
 """The business rules that a fleet may want to change, in one place."""
 
+import json
 from dataclasses import dataclass
 
 # Workshop jobs, under their standard names.
@@ -87,5 +88,11 @@ class Policy:
     tolerated_kmpl_drop_percent: int = 12
     skip_all_days_off: bool = False
 
+    @classmethod
+    def from_json(cls, text: str) -> "Policy":
+        """The defaults, changed by the fields of a JSON object. An unknown field is an error."""
+        changes = json.loads(text)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
+
 
 DEFAULT_POLICY = Policy()

@@ -1,5 +1,6 @@
-"""Ready-made queries: functions of a session and a folder of raw Parquet tables that return a DataFrame.
+"""Ready-made queries: functions of a session and a folder that return a DataFrame.
 
-They need no lake. Those that stand for a stateful job or a stream run it in fresh scratch space and
-read back what it stored. The folder `sql` restates the exact ones in plain, single-machine SQL.
+The folder holds raw Parquet tables, or is a lake whose stored tables are then used. Queries that stand
+for a stateful job or a stream need raw tables; they run it in fresh scratch space and read back what it
+stored. The folder `sql` restates the exact queries in plain, single-machine SQL.
 """

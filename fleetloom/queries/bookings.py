@@ -1,67 +1,66 @@
 """Drivers, their bookings and the vehicles in use."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import bookings, dashboards
 from fleetloom.analytics import fleet as vehicles
-from fleetloom.queries.lineage import RUN_TIME, Fleet
-
-_FIRST_SNAPSHOT = date(2025, 1, 1)
-# Readings from this moment on are still in the topic, so later silence would mean nothing.
-_LANDED_UNTIL = datetime(2026, 5, 1, tzinfo=UTC)
+from fleetloom.functions.times import month_start
+from fleetloom.queries.lineage import open_fleet
 
 
 def driver_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per driver, with their counts and latest term."""
-    return bookings.driver_dimension(Fleet(spark, folder).history)
+    return bookings.driver_dimension(open_fleet(spark, folder).history)
 
 
 def latest_open_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's newest delivered term without an end."""
-    return bookings.latest_open_assignments(Fleet(spark, folder).delivered_assignments())
+    return bookings.latest_open_assignments(open_fleet(spark, folder).delivered_assignments())
 
 
 def assignment_overlap_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered terms that overlap another driver's, and whether they lose on rate."""
-    return bookings.overlap_conflicts(Fleet(spark, folder).delivered_assignments())
+    return bookings.overlap_conflicts(open_fleet(spark, folder).delivered_assignments())
 
 
 def assignment_conflict_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Outbid terms, settled so that a driver loses only to a rival who keeps the vehicle."""
-    return bookings.conflict_resolution(Fleet(spark, folder).delivered_assignments())
+    return bookings.conflict_resolution(open_fleet(spark, folder).delivered_assignments())
 
 
 def reading_driver_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The driver and rate that were booked at the moment of each reading."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return bookings.booked_drivers(fleet.readings(), fleet.delivered_assignments())
 
 
 def driver_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which one driver holds two or more vehicles."""
-    return bookings.double_bookings(Fleet(spark, folder).history, RUN_TIME)
+    fleet = open_fleet(spark, folder)
+    return bookings.double_bookings(fleet.history, fleet.as_of)
 
 
 def driver_vehicle_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The pools of drivers and vehicles that shared assignments tie together."""
-    return bookings.driver_vehicle_pools(Fleet(spark, folder).history)
+    return bookings.driver_vehicle_pools(open_fleet(spark, folder).history)
 
 
 def assignment_history_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Terms begun, handovers, lengths and rates by region and month."""
-    return dashboards.assignment_activity(Fleet(spark, folder).history)
+    return dashboards.assignment_activity(open_fleet(spark, folder).history)
 
 
 def active_fleet_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicles assigned per model at the start of each past day."""
-    fleet = Fleet(spark, folder)
-    yesterday = RUN_TIME.date() - timedelta(days=1)
-    return vehicles.active_fleet_by_day(fleet.history, fleet.registry, _FIRST_SNAPSHOT, yesterday)
+    """Vehicles assigned per model at the start of each day since the beginning of last year."""
+    fleet = open_fleet(spark, folder)
+    first, yesterday = date(fleet.as_of.year - 1, 1, 1), fleet.as_of.date() - timedelta(days=1)
+    return vehicles.active_fleet_by_day(fleet.history, fleet.registry, first, yesterday)
 
 
 def silent_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Assigned vehicles whose tracker has been quiet for two weeks."""
-    fleet = Fleet(spark, folder)
-    return vehicles.silent_vehicles(fleet.readings(), fleet.history, _LANDED_UNTIL)
+    fleet = open_fleet(spark, folder)
+    # Last month's readings may still be in the topic, so silence is judged at its beginning.
+    return vehicles.silent_vehicles(fleet.readings(), fleet.history, month_start(fleet.as_of, months_back=1))

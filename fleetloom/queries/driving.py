@@ -3,58 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import estimates, movement, zones
-from fleetloom.queries.lineage import Fleet
+from fleetloom.queries.lineage import open_fleet
 from fleetloom.storage.scratch import materialize
 
 
 def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's readings cut into trips at pauses of more than fifteen minutes."""
-    return movement.trips(Fleet(spark, folder).readings())
+    fleet = open_fleet(spark, folder)
+    return movement.trips(fleet.readings(), fleet.policy)
 
 
 def speeding_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive speeding readings merged into one offence."""
-    return movement.speeding_episodes(Fleet(spark, folder).readings())
+    fleet = open_fleet(spark, folder)
+    return movement.speeding_episodes(fleet.readings(), policy=fleet.policy)
 
 
 def daily_vehicle_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres per vehicle and day, without impossible position jumps."""
-    return movement.daily_distance(Fleet(spark, folder).readings())
+    fleet = open_fleet(spark, folder)
+    return movement.daily_distance(fleet.readings(), fleet.policy)
 
 
 def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Connected areas in which speeding is common."""
-    return movement.speeding_hotspots(Fleet(spark, folder).raw["telemetry"])
+    fleet = open_fleet(spark, folder)
+    return movement.speeding_hotspots(fleet.raw("telemetry"), policy=fleet.policy)
 
 
 def zone_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and vehicles in each restricted zone."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return zones.zone_traffic(fleet.readings(), fleet.zones)
 
 
 def zone_visits(spark: SparkSession, folder: str) -> DataFrame:
     """When each vehicle entered and left each restricted zone."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return zones.zone_visits(fleet.readings(), fleet.zones)
 
 
 def zone_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Restricted zones joined into the areas that they form by overlapping or touching."""
-    return zones.zone_overlap_groups(Fleet(spark, folder).zones)
+    return zones.zone_overlap_groups(open_fleet(spark, folder).zones)
 
 
 def approx_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of vehicles and drivers per day, per month and overall."""
-    return estimates.activity_by_period(materialize(estimates.daily_activity_sketches(Fleet(spark, folder).readings())))
+    sketches = estimates.daily_activity_sketches(open_fleet(spark, folder).readings())
+    return estimates.activity_by_period(materialize(sketches))
 
 
 def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The 50th, 85th and 99th percentile of speed by model and month."""
-    fleet = Fleet(spark, folder)
-    return estimates.speed_percentiles(fleet.readings(), fleet.registry)
+    fleet = open_fleet(spark, folder)
+    return estimates.speed_percentiles(fleet.readings(), fleet.registry, policy=fleet.policy)
 
 
 def approx_chatty_trackers(spark: SparkSession, folder: str) -> DataFrame:
     """The vins that send more than a thousandth of all rows."""
-    return estimates.chatty_trackers(Fleet(spark, folder).raw["telemetry"])
+    return estimates.chatty_trackers(open_fleet(spark, folder).raw("telemetry"))

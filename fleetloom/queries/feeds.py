@@ -3,155 +3,115 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import calendar, quality
-from fleetloom.cleaning import assignments, fuel, maintenance, registry, telemetry, zones
+from fleetloom.cleaning.assignments import HISTORY_COLUMNS
+from fleetloom.cleaning.registry import REGISTRY_COLUMNS, kmpl_baselines
 from fleetloom.functions.rules import REASON
-from fleetloom.plans.lake import side_by_side
-from fleetloom.queries.lineage import Fleet
-from fleetloom.sources.raw_tables import RawTables
+from fleetloom.queries.lineage import FEEDS, open_fleet
 from fleetloom.sources.schemas import CSV_FEEDS
-from fleetloom.storage.scratch import materialize
 
 
 def registry_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The trusted vehicles, each with the agreed fuel economy of its model and fuel type."""
-    return registry.clean_registry(Fleet(spark, folder).registry_verdicts()).select(*registry.REGISTRY_COLUMNS)
+    return open_fleet(spark, folder).clean("vehicle_registry").select(*REGISTRY_COLUMNS)
 
 
 def assignment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's drivers as a type-2 history without overlaps."""
-    history = assignments.assignment_history(Fleet(spark, folder).assignment_verdicts())
-    return history.select(*assignments.HISTORY_COLUMNS)
+    return open_fleet(spark, folder).clean("vehicle_assignment").select(*HISTORY_COLUMNS)
 
 
 def maintenance_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The trusted workshop visits, under standard job names."""
-    return maintenance.clean_maintenance(Fleet(spark, folder).maintenance_verdicts()).drop("source_file")
+    return open_fleet(spark, folder).clean("maintenance_schedules").drop("source_file")
 
 
 def fuel_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The trusted fuel receipts."""
-    return fuel.clean_fuel(Fleet(spark, folder).fuel_verdicts()).drop("source_file")
+    return open_fleet(spark, folder).clean("fuel_transactions").drop("source_file")
 
 
 def zones_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The trusted restricted zones."""
-    return zones.clean_zones(Fleet(spark, folder).zone_verdicts())
+    return open_fleet(spark, folder).clean("restricted_zones")
 
 
 def telemetry_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Each well-formed reading of an assigned driver, once."""
-    return telemetry.clean_telemetry(Fleet(spark, folder).telemetry_verdicts())
+    return open_fleet(spark, folder).clean("telemetry")
 
 
 def registry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected registry rows with all the rules they break."""
-    fleet = Fleet(spark, folder)
-    rejects = registry.registry_quarantine(fleet.raw["vehicle_registry"], fleet.registry_verdicts())
-    return rejects.select("line_id", "vin", REASON)
+    return open_fleet(spark, folder).quarantine("vehicle_registry").select("line_id", "vin", REASON)
 
 
 def assignment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected assignments with the reason given by the first stage that refused them."""
-    fleet = Fleet(spark, folder)
-    rejects = assignments.assignment_quarantine(fleet.raw["vehicle_assignment"], fleet.assignment_verdicts())
-    return rejects.select("line_id", "vin", "driver_id", REASON)
+    return open_fleet(spark, folder).quarantine("vehicle_assignment").select("line_id", "vin", "driver_id", REASON)
 
 
 def maintenance_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected workshop entries with all the rules they break."""
-    fleet = Fleet(spark, folder)
-    rejects = maintenance.maintenance_quarantine(fleet.raw["maintenance_schedules"], fleet.maintenance_verdicts())
-    return rejects.drop("source_file")
+    return open_fleet(spark, folder).quarantine("maintenance_schedules").drop("source_file")
 
 
 def fuel_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected fuel receipts with all the rules they break."""
-    fleet = Fleet(spark, folder)
-    rejects = fuel.fuel_quarantine(fleet.raw["fuel_transactions"], fleet.fuel_verdicts())
-    return rejects.select("line_id", "transaction_id", "vin", REASON)
+    return open_fleet(spark, folder).quarantine("fuel_transactions").select("line_id", "transaction_id", "vin", REASON)
 
 
 def zones_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected zone records with all the rules they break."""
-    fleet = Fleet(spark, folder)
-    rejects = zones.zones_quarantine(fleet.raw["restricted_zones"], fleet.zone_verdicts())
-    return rejects.select("line_id", "zone_name", REASON)
+    return open_fleet(spark, folder).quarantine("restricted_zones").select("line_id", "zone_name", REASON)
 
 
 def telemetry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected readings with the first rule they break."""
-    return telemetry.telemetry_quarantine(Fleet(spark, folder).telemetry_verdicts())
-
-
-def _screened_feeds(fleet: Fleet) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The clean rows and the quarantine of every feed, by its name. Each feed is screened once."""
-    raw = fleet.raw
-    vehicles = materialize(fleet.registry_verdicts())
-    known = registry.clean_registry(vehicles)
-    terms, receipts, visits, boxes = side_by_side(
-        fleet.spark,
-        lambda: materialize(assignments.screen_assignments(raw["vehicle_assignment"], known)),
-        lambda: materialize(fuel.screen_fuel(raw["fuel_transactions"], known)),
-        lambda: materialize(fleet.maintenance_verdicts()),
-        lambda: materialize(fleet.zone_verdicts()),
-    )
-    history = assignments.assignment_history(terms)
-    readings = telemetry.screen_telemetry(raw["telemetry"], history)
-    clean = {
-        "telemetry": telemetry.clean_telemetry(readings),
-        "vehicle_registry": known,
-        "vehicle_assignment": history,
-        "fuel_transactions": fuel.clean_fuel(receipts),
-        "maintenance_schedules": maintenance.clean_maintenance(visits),
-        "restricted_zones": zones.clean_zones(boxes),
-    }
-    quarantines = {
-        "telemetry": telemetry.telemetry_quarantine(readings),
-        "vehicle_registry": registry.registry_quarantine(raw["vehicle_registry"], vehicles),
-        "vehicle_assignment": assignments.assignment_quarantine(raw["vehicle_assignment"], terms),
-        "fuel_transactions": fuel.fuel_quarantine(raw["fuel_transactions"], receipts),
-        "maintenance_schedules": maintenance.maintenance_quarantine(raw["maintenance_schedules"], visits),
-        "restricted_zones": zones.zones_quarantine(raw["restricted_zones"], boxes),
-    }
-    return clean, quarantines
+    return open_fleet(spark, folder).quarantine("telemetry")
 
 
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule rejects a row of each feed."""
-    _, quarantines = _screened_feeds(Fleet(spark, folder))
-    return quality.reason_summary(quality.all_rejects(quarantines))
+    fleet = open_fleet(spark, folder)
+    fleet.screen_file_feeds()
+    return quality.reason_summary(quality.all_rejects({feed: fleet.quarantine(feed) for feed in FEEDS}))
 
 
 def feed_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row of each feed accounted for as stored, quarantined or merged away."""
-    fleet = Fleet(spark, folder)
-    clean, quarantines = _screened_feeds(fleet)
-    return quality.row_reconciliation({feed: fleet.raw[feed] for feed in clean}, clean, quarantines)
+    fleet = open_fleet(spark, folder)
+    fleet.screen_file_feeds()
+    return quality.row_reconciliation(
+        raw={feed: fleet.raw(feed) for feed in FEEDS},
+        clean={feed: fleet.clean(feed) for feed in FEEDS},
+        quarantines={feed: fleet.quarantine(feed) for feed in FEEDS},
+    )
 
 
 def feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, disguised and padded values per delivered file and column."""
-    raw = RawTables(spark, folder)
-    return quality.null_profile({feed: raw[feed] for feed in CSV_FEEDS})
+    fleet = open_fleet(spark, folder)
+    return quality.null_profile({feed: fleet.raw(feed) for feed in CSV_FEEDS})
 
 
 def unregistered_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Vins that the operating feeds name and the registry doesn't, with their rows per feed."""
-    raw = RawTables(spark, folder)
+    fleet = open_fleet(spark, folder)
     feeds = {
-        "telemetry": raw["telemetry"],
-        "assignment": raw["vehicle_assignment"],
-        "fuel": raw["fuel_transactions"],
-        "maintenance": raw["maintenance_schedules"],
+        "telemetry": fleet.raw("telemetry"),
+        "assignment": fleet.raw("vehicle_assignment"),
+        "fuel": fleet.raw("fuel_transactions"),
+        "maintenance": fleet.raw("maintenance_schedules"),
     }
-    return quality.unregistered_vehicles(feeds, raw["vehicle_registry"])
+    return quality.unregistered_vehicles(feeds, fleet.raw("vehicle_registry"))
 
 
 def kmpl_baseline_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The agreed fuel economy of each model and fuel type, and how many rows differ or lack it."""
-    return registry.kmpl_baselines(RawTables(spark, folder)["vehicle_registry"])
+    return kmpl_baselines(open_fleet(spark, folder).raw("vehicle_registry"))
 
 
 def calendar_extension(spark: SparkSession, folder: str) -> DataFrame:
     """The days that the date dimension lacks."""
-    return calendar.missing_days(RawTables(spark, folder)["dim_date"])
+    fleet = open_fleet(spark, folder)
+    return calendar.missing_days(fleet.raw("dim_date"), fleet.policy)

@@ -1,50 +1,57 @@
 """Predictions, shown beside what then happened, and proposals."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics.refuelling import plausible_legs
 from fleetloom.analytics.strikes import strike_ledger
 from fleetloom.analytics.workshop import workshop_visits
+from fleetloom.functions.times import month_start
 from fleetloom.models import crewing, driving, fuel_use, routes, service_interval
-from fleetloom.plans.lake import side_by_side
-from fleetloom.queries.lineage import Fleet
+from fleetloom.queries.lineage import open_fleet
+from fleetloom.session import side_by_side
 
-# What lies after these moments is held out, to be compared with the predictions.
-_APRIL = datetime(2026, 4, 1, tzinfo=UTC)
-_NEW_YEAR = date(2026, 1, 1)
+# Fuel use and speeding are learned up to this many months before the run's, and compared with what followed.
+_HELD_OUT_MONTHS = 2
 
 
 def fuel_use_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted and actual litres of each refuelling from April 2026 on."""
-    fleet = Fleet(spark, folder)
-    return fuel_use.predict_fuel_use(plausible_legs(fleet.raw["fuel_transactions"]), fleet.registry, _APRIL)
+    """Predicted and actual litres of each refuelling of the last two months."""
+    fleet = open_fleet(spark, folder)
+    legs = plausible_legs(fleet.raw("fuel_transactions"), fleet.policy)
+    return fuel_use.predict_fuel_use(legs, fleet.registry, month_start(fleet.as_of, _HELD_OUT_MONTHS))
 
 
 def driver_speeding_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each driver's risk of repeated speeding in April 2026, and whether it came true."""
-    return driving.speeding_risk(Fleet(spark, folder).readings(), _APRIL.date()).withColumnRenamed("sped", "sped_in_april")
+    """Each driver's risk of repeated speeding in the month before last, and whether it came true."""
+    fleet = open_fleet(spark, folder)
+    month = month_start(fleet.as_of, _HELD_OUT_MONTHS).date()
+    scored = driving.speeding_risk(fleet.readings(), month, fleet.policy)
+    return scored.withColumnRenamed("sped", f"sped_in_{month:%B}".lower())
 
 
 def next_service_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted and actual days from each vehicle's last visit before 2026 to its next."""
-    return service_interval.predict_next_service(workshop_visits(Fleet(spark, folder).schedule()), _NEW_YEAR)
+    """Predicted and actual days from each vehicle's last visit before this year to its next."""
+    fleet = open_fleet(spark, folder)
+    return service_interval.predict_next_service(workshop_visits(fleet.schedule()), date(fleet.as_of.year, 1, 1))
 
 
 def driver_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers in four styles by pace, speeding and night driving."""
-    return driving.behaviour_segments(Fleet(spark, folder).readings())
+    fleet = open_fleet(spark, folder)
+    return driving.behaviour_segments(fleet.readings(), policy=fleet.policy)
 
 
 def route_optimisation(spark: SparkSession, folder: str) -> DataFrame:
     """Each past trip beside the fastest route between its ends that avoids restricted zones."""
-    fleet = Fleet(spark, folder)
-    return routes.propose_routes(fleet.readings(), fleet.zones)
+    fleet = open_fleet(spark, folder)
+    return routes.propose_routes(fleet.readings(), fleet.zones, fleet.policy)
 
 
 def assignment_optimisation(spark: SparkSession, folder: str) -> DataFrame:
     """The proposed driver of each vehicle, weighing rates, strikes and fuel."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     events, audit = side_by_side(spark, fleet.events, fleet.audit)
-    return crewing.pair_up(*crewing.candidates(fleet.history, fleet.registry, strike_ledger(events), audit))
+    ledger = strike_ledger(events, fleet.policy)
+    return crewing.pair_up(*crewing.candidates(fleet.history, fleet.registry, ledger, audit))

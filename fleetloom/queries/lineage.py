@@ -1,23 +1,46 @@
-"""The way from raw tables to every result that several queries share."""
+"""Where queries get the results that several of them share: from raw tables, or from a lake."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import fleet, fuel_audit, payroll, refuelling, strikes
 from fleetloom.cleaning import assignments, fuel, maintenance, registry, telemetry, zones
-from fleetloom.plans.lake import side_by_side
+from fleetloom.functions.times import utc_time
+from fleetloom.operators.geofence import BoxGrid
+from fleetloom.plans.intake import landed_feed
+from fleetloom.plans.lake import STAMP, Lake, is_lake
+from fleetloom.policy import Policy
+from fleetloom.session import side_by_side
 from fleetloom.sources.raw_tables import RawTables
+from fleetloom.sources.schemas import FEED_COLUMNS
+from fleetloom.sources.topic import landed_readings
 from fleetloom.storage.scratch import materialize
 
-# The moment at which the ready-made queries look at the fleet.
+RUN_TIME_SETTING = "spark.fleetloom.runTime"
+POLICY_SETTING = "spark.fleetloom.policy"
+
+# The moment at which queries look at the fleet, unless the session names another.
 RUN_TIME = datetime(2026, 6, 1, tzinfo=UTC)
 
+# For each feed, how its verdicts become the clean table and, with the raw rows, the quarantine.
+_SPLITS = {
+    "telemetry": (telemetry.clean_telemetry, lambda raw, verdicts: telemetry.telemetry_quarantine(verdicts)),
+    "vehicle_registry": (registry.clean_registry, registry.registry_quarantine),
+    "vehicle_assignment": (assignments.assignment_history, assignments.assignment_quarantine),
+    "fuel_transactions": (fuel.clean_fuel, fuel.fuel_quarantine),
+    "maintenance_schedules": (maintenance.clean_maintenance, maintenance.maintenance_quarantine),
+    "restricted_zones": (zones.clean_zones, zones.zones_quarantine),
+}
+
+FEEDS = tuple(_SPLITS)
+
 
 class Fleet:
-    """Results derived from one folder of raw tables.
+    """Results derived from one folder of raw tables, at the session's run time and under its policy.
 
     Methods return a plan. Properties hold a result that is computed on first use and kept in
     scratch space, because whatever is built on it reads it more than once.
@@ -25,26 +48,48 @@ class Fleet:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.raw = RawTables(spark, folder)
+        self.tables = RawTables(spark, folder)
+        self.as_of = utc_time(spark.conf.get(RUN_TIME_SETTING, RUN_TIME.isoformat()))
+        self.policy = Policy.from_json(spark.conf.get(POLICY_SETTING, "{}"))
+        self._kept_verdicts: Mapping[str, DataFrame] = {}
         self._registry_lock = Lock()
 
-    def registry_verdicts(self) -> DataFrame:
-        return registry.screen_registry(self.raw["vehicle_registry"], RUN_TIME)
-
-    def assignment_verdicts(self) -> DataFrame:
-        return assignments.screen_assignments(self.raw["vehicle_assignment"], self.registry)
-
-    def fuel_verdicts(self) -> DataFrame:
-        return fuel.screen_fuel(self.raw["fuel_transactions"], self.registry)
-
-    def maintenance_verdicts(self) -> DataFrame:
-        return maintenance.screen_maintenance(self.raw["maintenance_schedules"])
-
-    def zone_verdicts(self) -> DataFrame:
-        return zones.screen_zones(self.raw["restricted_zones"])
-
-    def telemetry_verdicts(self) -> DataFrame:
-        return telemetry.screen_telemetry(self.raw["telemetry"], self.history)
+    def raw(self, table: str) -> DataFrame:
+        return self.tables[table]
+
+    def clean(self, feed: str) -> DataFrame:
+        accept, _ = _SPLITS[feed]
+        if feed in ("telemetry", "maintenance_schedules"):
+            return accept(self._verdicts(feed), self.policy)
+        return accept(self._verdicts(feed))
+
+    def quarantine(self, feed: str) -> DataFrame:
+        _, reject = _SPLITS[feed]
+        return reject(self.raw(feed), self._verdicts(feed))
+
+    def screen_file_feeds(self) -> None:
+        """Judge all file feeds at once and keep the verdicts, for queries that look at every feed."""
+        screenings = (partial(self._kept_verdicts_of, feed) for feed in FEED_COLUMNS)
+        self._kept_verdicts = dict(zip(FEED_COLUMNS, side_by_side(self.spark, *screenings), strict=True))
+
+    def _kept_verdicts_of(self, feed: str) -> DataFrame:
+        return materialize(self._verdicts(feed))
+
+    def _kept_clean(self, feed: str) -> DataFrame:
+        return materialize(self.clean(feed))
+
+    def _verdicts(self, feed: str) -> DataFrame:
+        if feed in self._kept_verdicts:
+            return self._kept_verdicts[feed]
+        screen = {
+            "telemetry": lambda raw: telemetry.screen_telemetry(raw, self.history, self.policy),
+            "vehicle_registry": lambda raw: registry.screen_registry(raw, self.as_of, self.policy),
+            "vehicle_assignment": lambda raw: assignments.screen_assignments(raw, self.registry, self.policy),
+            "fuel_transactions": lambda raw: fuel.screen_fuel(raw, self.registry, self.policy),
+            "maintenance_schedules": lambda raw: maintenance.screen_maintenance(raw, self.policy),
+            "restricted_zones": lambda raw: zones.screen_zones(raw, self.policy),
+        }
+        return screen[feed](self.raw(feed))
 
     @property
     def registry(self) -> DataFrame:
@@ -54,55 +99,128 @@ class Fleet:
 
     @cached_property
     def _registry(self) -> DataFrame:
-        return materialize(registry.clean_registry(self.registry_verdicts()))
+        return self._kept_clean("vehicle_registry")
 
     @cached_property
     def history(self) -> DataFrame:
-        return materialize(assignments.assignment_history(self.assignment_verdicts()))
+        return self._kept_clean("vehicle_assignment")
 
     @cached_property
     def fuel(self) -> DataFrame:
-        return materialize(fuel.clean_fuel(self.fuel_verdicts()))
+        return self._kept_clean("fuel_transactions")
 
     @cached_property
     def maintenance(self) -> DataFrame:
-        return materialize(maintenance.clean_maintenance(self.maintenance_verdicts()))
+        return self._kept_clean("maintenance_schedules")
 
     @cached_property
     def zones(self) -> DataFrame:
-        return materialize(zones.clean_zones(self.zone_verdicts()))
+        return self._kept_clean("restricted_zones")
+
+    @cached_property
+    def _enforced_zones(self) -> BoxGrid:
+        return strikes.enforced_zones(self.zones, self.policy)
 
     def readings(self) -> DataFrame:
-        return telemetry.usable_readings(self.raw["telemetry"])
+        return telemetry.usable_readings(self.raw("telemetry"))
 
     def delivered_assignments(self) -> DataFrame:
-        return assignments.parse_assignments(self.raw["vehicle_assignment"])
+        return assignments.parse_assignments(self.raw("vehicle_assignment"))
 
     def fills(self) -> DataFrame:
-        return refuelling.timed_fills(self.raw["fuel_transactions"])
+        return refuelling.timed_fills(self.raw("fuel_transactions"))
 
     def schedule(self) -> DataFrame:
-        return maintenance.parse_maintenance(self.raw["maintenance_schedules"])
+        return maintenance.parse_maintenance(self.raw("maintenance_schedules"))
 
     def events(self) -> DataFrame:
-        verdicts, boxes = side_by_side(self.spark, self.telemetry_verdicts, lambda: self.zones)
-        return strikes.violation_events(telemetry.clean_telemetry(verdicts), boxes)
+        readings, boxes = side_by_side(self.spark, lambda: self.clean("telemetry"), lambda: self._enforced_zones)
+        return strikes.violation_events(readings, boxes, self.policy)
+
+    def strikes(self) -> DataFrame:
+        """The events that earn a strike, found without cleaning the many readings that have no bearing on one."""
+
+        def deciding_rows() -> DataFrame:
+            return materialize(strikes.rows_deciding_strikes(self.raw("telemetry"), self._enforced_zones, self.policy))
+
+        rows, history = side_by_side(self.spark, deciding_rows, lambda: self.history)
+        readings = telemetry.clean_telemetry(telemetry.screen_telemetry(rows, history, self.policy), self.policy)
+        return strikes.only_strikes(strikes.violation_events(readings, self._enforced_zones, self.policy))
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The days with a strike."""
-        return materialize(strikes.strike_ledger(strikes.only_strikes(self.events())))
+        return materialize(strikes.strike_ledger(self.strikes(), self.policy))
 
     def pay_periods(self) -> DataFrame:
-        return payroll.pay_periods(self.ledger, self.history, RUN_TIME)
+        return payroll.pay_periods(self.ledger, self.history, self.as_of, self.policy)
 
     def status(self) -> DataFrame:
         return payroll.safety_status(self.pay_periods())
 
+    def shown_as_suspended(self) -> DataFrame:
+        return payroll.paid_in_month_of_suspension(self.ledger, self.history, self.as_of, self.policy)
+
     def assets(self) -> DataFrame:
-        suspended = payroll.shown_as_suspended(self.status())
-        return fleet.asset_history(self.history, suspended, RUN_TIME)
+        suspended = self.shown_as_suspended()
+        return fleet.asset_history(self.history, suspended, self.as_of)
 
     def audit(self) -> DataFrame:
         receipts, visits = side_by_side(self.spark, lambda: self.fuel, lambda: self.maintenance)
-        return fuel_audit.fuel_efficiency_audit(receipts, self.registry, visits, self.raw["dim_date"])
+        return fuel_audit.fuel_efficiency_audit(receipts, self.registry, visits, self.raw("dim_date"), self.policy)
+
+
+class StoredFleet(Fleet):
+    """The same results taken from a lake, so that nothing the daily runs have stored is computed again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.lake = Lake(spark, folder)
+
+    def raw(self, table: str) -> DataFrame:
+        if table == "telemetry":
+            return landed_readings(self.spark, self.lake.telemetry_landing)
+        return self.lake.calendar.read() if table == "dim_date" else landed_feed(self.lake, table).rows
+
+    def clean(self, feed: str) -> DataFrame:
+        tables = {
+            "telemetry": self.lake.telemetry,
+            "vehicle_registry": self.lake.registry,
+            "vehicle_assignment": self.lake.history,
+            "fuel_transactions": self.lake.fuel,
+            "maintenance_schedules": self.lake.maintenance,
+            "restricted_zones": self.lake.zones,
+        }
+        return tables[feed].read().drop(STAMP)
+
+    def quarantine(self, feed: str) -> DataFrame:
+        return self.lake.quarantine[feed].read().drop("run_date", "rejected_with")
+
+    def screen_file_feeds(self) -> None:
+        """The loads have done so already."""
+
+    def _kept_clean(self, feed: str) -> DataFrame:
+        return self.clean(feed)
+
+    def events(self) -> DataFrame:
+        return self.lake.violations.read().drop(STAMP)
+
+    def strikes(self) -> DataFrame:
+        return strikes.only_strikes(self.events())
+
+    def status(self) -> DataFrame:
+        return self.lake.safety.read()
+
+    def shown_as_suspended(self) -> DataFrame:
+        return payroll.shown_as_suspended(self.status())
+
+    def assets(self) -> DataFrame:
+        return self.lake.assets.read()
+
+    def audit(self) -> DataFrame:
+        return self.lake.fuel_audit.read()
+
+
+def open_fleet(spark: SparkSession, folder: str) -> Fleet:
+    """The fleet behind a folder, which is either a lake or holds raw tables."""
+    return StoredFleet(spark, folder) if is_lake(spark, folder) else Fleet(spark, folder)

@@ -4,91 +4,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import dashboards, payroll, strikes
 from fleetloom.analytics import fleet as vehicles
-from fleetloom.plans.lake import side_by_side
-from fleetloom.queries.lineage import RUN_TIME, Fleet
+from fleetloom.queries.lineage import open_fleet
+from fleetloom.session import side_by_side
 from fleetloom.storage.scratch import materialize
 
 
 def violation_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean reading, flagged for speeding and once for each restricted zone it lies in."""
-    return Fleet(spark, folder).events()
+    return open_fleet(spark, folder).events()
 
 
 def driver_running_strikes(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's strikes per day driven, with the month's running total."""
-    return strikes.strike_ledger(Fleet(spark, folder).events()).select(
-        "driver_id",
-        "violation_date",
-        "month",
-        "daily_strikes",
-        "speed_violations",
-        "zone_violations",
-        "running_strikes",
-        "counted",
-    )
+    fleet = open_fleet(spark, folder)
+    return strikes.strike_ledger(fleet.events(), fleet.policy).drop("suspended_on")
 
 
 def driver_suspensions(spark: SparkSession, folder: str) -> DataFrame:
     """Every driver who reached the strike limit, and whether the monthly status shows it."""
-    fleet = Fleet(spark, folder)
-    return payroll.suspension_register(fleet.ledger, fleet.status())
+    fleet = open_fleet(spark, folder)
+    return payroll.suspension_register(fleet.ledger, fleet.shown_as_suspended())
 
 
 def driver_daily_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's pay, strikes and deduction per paid day."""
-    return payroll.daily_pay(Fleet(spark, folder).pay_periods())
+    return payroll.daily_pay(open_fleet(spark, folder).pay_periods())
 
 
 def driver_safety_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's strikes, pay, deductions and status per month."""
-    return Fleet(spark, folder).status()
+    return open_fleet(spark, folder).status()
 
 
 def driver_monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each driver's report for each month."""
-    return payroll.monthly_reports(Fleet(spark, folder).status())
+    return payroll.monthly_reports(open_fleet(spark, folder).status())
 
 
 def safety_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly status with line numbers in driver and month order."""
-    return payroll.payroll_export(Fleet(spark, folder).status())
+    return payroll.payroll_export(open_fleet(spark, folder).status())
 
 
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
     """The assignment history with the open terms of suspended drivers closed."""
-    return Fleet(spark, folder).assets()
+    return open_fleet(spark, folder).assets()
 
 
 def active_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles in transit per model at the run time."""
-    fleet = Fleet(spark, folder)
-    return vehicles.active_fleet_snapshot(fleet.assets(), fleet.registry, RUN_TIME)
+    fleet = open_fleet(spark, folder)
+    return vehicles.active_fleet_snapshot(fleet.assets(), fleet.registry, fleet.as_of)
 
 
 def driving_after_suspension(spark: SparkSession, folder: str) -> DataFrame:
     """Suspended drivers who kept driving, per vehicle."""
-    events = Fleet(spark, folder).events().drop("speed", "lat", "long", "zone_name", "month")
-    events = materialize(events)
-    return strikes.driving_after_suspension(events, strikes.suspensions(strikes.strike_ledger(strikes.only_strikes(events))))
+    fleet = open_fleet(spark, folder)
+    suspended = strikes.suspensions(fleet.ledger)
+    return strikes.driving_after_suspension(fleet.clean("telemetry"), suspended)
 
 
 def strike_policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Which suspensions rest on a reading being counted once per overlapping zone."""
-    return strikes.strike_policy_comparison(materialize(strikes.only_strikes(Fleet(spark, folder).events())))
+    fleet = open_fleet(spark, folder)
+    return strikes.strike_policy_comparison(materialize(fleet.strikes()), fleet.policy)
 
 
 def top_speeders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's ten drivers with the most speeding readings."""
-    return strikes.top_speeders(Fleet(spark, folder).readings())
+    fleet = open_fleet(spark, folder)
+    return strikes.top_speeders(fleet.readings(), policy=fleet.policy)
 
 
 def safety_penalty_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Strikes, suspensions and deductions by region and month, with subtotals."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return dashboards.safety_penalties(fleet.status(), fleet.history)
 
 
 def monitoring_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One line per day of activity, violations and fuel flags."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return dashboards.daily_kpis(*side_by_side(spark, fleet.events, fleet.audit))

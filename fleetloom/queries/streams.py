@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.cleaning.telemetry import READING_KEY
 from fleetloom.plans.lake import Lake
-from fleetloom.queries.lineage import RUN_TIME, Fleet
-from fleetloom.sources.raw_tables import RawTables
+from fleetloom.queries.lineage import Fleet
 from fleetloom.sources.topic import landed_readings
 from fleetloom.storage.scratch import scratch_path
-from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
+from fleetloom.streaming.live_table import LiveTable
 from fleetloom.streaming.runner import StreamRun
 
 _VALUES = ["driver_id", "speed", "lat", "long"]
@@ -19,74 +19,90 @@ def _once(spark: SparkSession) -> StreamRun:
     return StreamRun(checkpoint=scratch_path(spark))
 
 
-def _drained(job_type: type, spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
-    job = job_type(spark, scratch_path(spark))
-    job.start(RawTables(spark, folder).stream(table), stream=_once(spark), **options).awaitTermination()
+def _drained(job: LiveTable | safety.ViolationAlerts, rows: DataFrame, **inputs) -> DataFrame:
+    job.start(rows, stream=_once(rows.sparkSession), **inputs).awaitTermination()
     return job.current()
 
 
+def _watching_zones(job_type: type[safety.ViolationAlerts], fleet: Fleet) -> DataFrame:
+    job = job_type(fleet.spark, scratch_path(fleet.spark), fleet.policy)
+    return _drained(job, fleet.tables.stream("telemetry"), zones=fleet.zones)
+
+
 def telemetry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the topic, decoded and landed as JSON lines."""
-    landing = scratch_path(spark)
-    ingest.land_messages(RawTables(spark, folder).stream("telemetry_messages"), landing, _once(spark)).awaitTermination()
+    messages, landing = Fleet(spark, folder).tables.stream("telemetry_messages"), scratch_path(spark)
+    ingest.land_messages(messages, landing, _once(spark)).awaitTermination()
     return landed_readings(spark, landing)
 
 
 def telemetry_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """The clean readings that landing and cleaning make of the topic."""
     fleet, lake = Fleet(spark, folder), Lake(spark, scratch_path(spark))
-    lake.history.replace(fleet.history)
-    ingest.run_telemetry(fleet.raw.stream("telemetry_messages"), lake, _once(spark), run_date=RUN_TIME.date())
+    lake.history.replace(fleet.clean("vehicle_assignment"))
+    messages = fleet.tables.stream("telemetry_messages")
+    ingest.run_telemetry(messages, lake, _once(spark), fleet.policy, fleet.as_of.date())
     return lake.telemetry.read().select(*READING_KEY, *_VALUES, "speed_flag", "event_date", "month")
 
 
 def stream_reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable reading exactly once."""
-    table = VersionedTable(spark, scratch_path(spark), ["month"])
-    ingest.deduplicate_readings(RawTables(spark, folder).stream("telemetry"), table, _once(spark)).awaitTermination()
+    readings, table = Fleet(spark, folder).tables.stream("telemetry"), Table(spark, scratch_path(spark), ["month"])
+    ingest.deduplicate_readings(readings, table, _once(spark)).awaitTermination()
     return table.read().select(*READING_KEY, *_VALUES)
 
 
 def stream_violation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per speeding reading, and per reading and restricted zone."""
-    return _drained(safety.ViolationAlerts, spark, folder, "telemetry", zones=Fleet(spark, folder).zones)
+    return _watching_zones(safety.ViolationAlerts, Fleet(spark, folder))
 
 
 def stream_monthly_strikes(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's strikes per month."""
-    return _drained(safety.MonthlyStrikes, spark, folder, "telemetry", zones=Fleet(spark, folder).zones)
+    return _watching_zones(safety.MonthlyStrikes, Fleet(spark, folder))
 
 
 def stream_suspension_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The moment at which each suspended driver reached the strike limit."""
-    return _drained(safety.SuspensionAlerts, spark, folder, "telemetry", zones=Fleet(spark, folder).zones)
+    return _watching_zones(safety.SuspensionAlerts, Fleet(spark, folder))
 
 
 def stream_speed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's speed figures over ten minutes, every five minutes."""
-    return _drained(tracking.SpeedWindows, spark, folder, "telemetry")
+    fleet = Fleet(spark, folder)
+    job = tracking.SpeedWindows(spark, scratch_path(spark), fleet.policy)
+    return _drained(job, fleet.tables.stream("telemetry"))
 
 
 def stream_last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Where each vehicle was last seen before the run time."""
-    return _drained(tracking.LastPositions, spark, folder, "telemetry", before=RUN_TIME)
+    fleet = Fleet(spark, folder)
+    job = tracking.LastPositions(spark, scratch_path(spark))
+    return _drained(job, fleet.tables.stream("telemetry"), before=fleet.as_of)
 
 
 def stream_driving_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's stretches at the wheel."""
-    return _drained(tracking.DrivingSessions, spark, folder, "telemetry")
+    fleet = Fleet(spark, folder)
+    job = tracking.DrivingSessions(spark, scratch_path(spark), fleet.policy)
+    return _drained(job, fleet.tables.stream("telemetry"))
 
 
 def stream_refuel_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Fills that come within an hour of the vehicle's previous one."""
-    return _drained(refuelling.RefuelGapAlerts, spark, folder, "fuel_transactions")
+    fleet = Fleet(spark, folder)
+    job = refuelling.RefuelGapAlerts(spark, scratch_path(spark), fleet.policy)
+    return _drained(job, fleet.tables.stream("fuel_transactions"))
 
 
 def stream_lateness_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """How late readings reach the topic, per partition and day."""
-    return _drained(monitoring.LatenessMonitor, spark, folder, "telemetry_messages")
+    job = monitoring.LatenessMonitor(spark, scratch_path(spark))
+    return _drained(job, Fleet(spark, folder).tables.stream("telemetry_messages"))
 
 
 def stream_quality_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per hour and outcome, from the stream that also stores good rows and rejects."""
-    return _drained(monitoring.QualityFanout, spark, folder, "telemetry_messages")
+    fleet = Fleet(spark, folder)
+    job = monitoring.QualityFanout(spark, scratch_path(spark), fleet.policy)
+    return _drained(job, fleet.tables.stream("telemetry_messages"))

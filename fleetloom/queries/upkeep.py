@@ -3,72 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.analytics import dashboards, fuel_audit, refuelling, workshop
-from fleetloom.plans.lake import side_by_side
-from fleetloom.queries.lineage import RUN_TIME, Fleet
+from fleetloom.queries.lineage import open_fleet
+from fleetloom.session import side_by_side
 from fleetloom.storage.scratch import materialize
 
 
 def fuel_efficiency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's kilometres per litre by day, flagged when too far under its baseline."""
-    return Fleet(spark, folder).audit()
+    return open_fleet(spark, folder).audit()
 
 
 def audit_exclusion_days(spark: SparkSession, folder: str) -> DataFrame:
     """Workshop days and days off, and which of them the audit skips."""
-    fleet = Fleet(spark, folder)
-    return fuel_audit.exclusion_days(fleet.maintenance, fleet.raw["dim_date"])
+    fleet = open_fleet(spark, folder)
+    return fuel_audit.exclusion_days(fleet.maintenance, fleet.raw("dim_date"), fleet.policy)
 
 
 def persistent_fuel_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles flagged at least three times running."""
-    return fuel_audit.persistent_flags(Fleet(spark, folder).audit())
+    return fuel_audit.persistent_flags(open_fleet(spark, folder).audit())
 
 
 def fuel_audit_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Flag rates and median fuel economy by model and month."""
-    return dashboards.fuel_flags(materialize(Fleet(spark, folder).audit()))
+    return dashboards.fuel_flags(materialize(open_fleet(spark, folder).audit()))
 
 
 def refuel_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Time and distance between each vehicle's consecutive refuellings."""
-    return refuelling.refuel_legs(Fleet(spark, folder).raw["fuel_transactions"])
+    return refuelling.refuel_legs(open_fleet(spark, folder).raw("fuel_transactions"))
 
 
 def fuel_consumption_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Refuellings that took far more fuel than the vehicle usually needs."""
-    return refuelling.consumption_outliers(refuelling.plausible_legs(Fleet(spark, folder).raw["fuel_transactions"]))
+    fleet = open_fleet(spark, folder)
+    return refuelling.consumption_outliers(refuelling.plausible_legs(fleet.raw("fuel_transactions"), fleet.policy))
 
 
 def refuel_gap_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hour rule applied against the last accepted fill."""
-    return refuelling.gap_acceptance(Fleet(spark, folder).fills())
+    fleet = open_fleet(spark, folder)
+    return refuelling.gap_acceptance(fleet.raw("fuel_transactions"), fleet.policy)
 
 
 def refuel_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each refuelling at the vehicle's position that is nearest in time."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return refuelling.refuel_positions(fleet.fills(), fleet.readings())
 
 
 def fuel_use_by_driver(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel per month, charged to the driver who had the vehicle."""
-    fleet = Fleet(spark, folder)
+    fleet = open_fleet(spark, folder)
     return refuelling.fuel_use_by_driver(*side_by_side(spark, lambda: fleet.fuel, lambda: fleet.history))
 
 
 def driven_on_service_days(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles that moved on a day they were due at the workshop."""
-    fleet = Fleet(spark, folder)
-    return workshop.driven_on_service_days(fleet.readings(), fleet.schedule())
+    fleet = open_fleet(spark, folder)
+    return workshop.driven_on_service_days(fleet.readings(), fleet.schedule(), fleet.policy)
 
 
 def vehicle_service_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's last and next visit, usual interval and fuel used since."""
-    fleet = Fleet(spark, folder)
-    return workshop.service_status(fleet.schedule(), fleet.fills(), RUN_TIME)
+    fleet = open_fleet(spark, folder)
+    return workshop.service_status(fleet.schedule(), fleet.fills(), fleet.as_of, fleet.policy)
 
 
 def service_mix_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Workshop jobs per model, year and type."""
-    fleet = Fleet(spark, folder)
-    return workshop.service_mix(fleet.schedule(), fleet.registry)
+    fleet = open_fleet(spark, folder)
+    return workshop.service_mix(fleet.schedule(), fleet.registry, fleet.policy)

@@ -1,7 +1,12 @@
-"""Creating a Spark session, or making an existing one fit for these jobs."""
+"""Creating a Spark session or making an existing one fit for these jobs, and running work in it."""
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Dates and months are UTC throughout, and joins count on Spark splitting the partition of a hot key.
@@ -26,9 +31,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(
-    app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without a master, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**PREFERRED_SETTINGS, **(settings or {})})
     if master:
@@ -38,3 +41,15 @@ def build_session(
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the module's functions along with the tasks that call them, so executors needn't have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at the same time. All run to their end before the first failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

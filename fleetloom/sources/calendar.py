@@ -14,4 +14,5 @@ def read_calendar(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_calendar(days: DataFrame, path: str) -> None:
-    days.orderBy("full_date").write.csv(path, mode="overwrite", header=True)
+    """Write the days in order to a new folder."""
+    days.orderBy("full_date").write.csv(path, header=True)

@@ -49,21 +49,26 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
 
-def read_csv_files(
-    spark: SparkSession, folder: Folder, names: Sequence[str], columns: Sequence[str], multi_line: bool = True
-) -> DataFrame:
+def _with_line_breaks_in_values(spark: SparkSession, folder: Folder, names: Sequence[str]) -> set[str]:
+    """The files in which some line leaves a quote open."""
+    lines = spark.read.text(_paths(folder, names))
+    unbalanced = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+    return {row.source_file for row in unbalanced.select(_file_name()).distinct().collect()}
+
+
+def read_csv_files(spark: SparkSession, folder: Folder, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Header CSV files as text. Header names match in any order, case and padding.
 
-    Values may hold line breaks only with `multi_line`; without it Spark can split a large file.
+    A large file is split over many tasks, unless a value in it holds a line break.
     """
-    by_header = defaultdict(list)
+    unsplittable, by_form = _with_line_breaks_in_values(spark, folder, names), defaultdict(list)
     for name in names:
         header = tuple(field.strip().lower() for field in next(csv.reader([folder.first_line(name)]), []))
         if missing := [column for column in columns if column not in header]:
             raise BadDeliveryError(f"{name} lacks the columns {', '.join(missing)}")
-        by_header[header].append(name)
+        by_form[header, name in unsplittable].append(name)
 
-    def records(header: Sequence[str], files: Sequence[str]) -> DataFrame:
+    def records(header: Sequence[str], multi_line: bool, files: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"field_{place} string" for place in range(len(header)))
         text = spark.read.csv(_paths(folder, files), schema, header=True, escape='"', multiLine=multi_line)
         return text.select(
@@ -73,7 +78,7 @@ def read_csv_files(
             *(F.col(f"field_{header.index(column)}").alias(column) for column in columns),
         )
 
-    counted = materialize(union_all([records(header, files) for header, files in by_header.items()]))
+    counted = materialize(union_all([records(*form, files) for form, files in by_form.items()]))
     firsts = counted.groupBy("source_file", "_block").agg(F.min("_counter").alias("_first"))
     # A record takes at least a byte, so counting on from a block's offset never reaches the next block.
     position = F.expr("_block + _counter - _first AS position")

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -22,16 +23,26 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._hadoop_path(self.path)
-        self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark = spark
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _location(self):
+        return self._hadoop_path(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._location.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
-        return self._fs.makeQualified(self._location).toString()
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

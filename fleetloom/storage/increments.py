@@ -1,4 +1,4 @@
-"""Adding to a versioned table without repeating rows."""
+"""Adding to a table without repeating rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from fleetloom.functions.times import day_text, month_of
 from fleetloom.operators.keyed import lookup
 from fleetloom.storage.scratch import materialize
-from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.tables import Table
+
+COMPACTION_SETTING = "spark.fleetloom.batchesPerCompaction"
+
+_DEFAULT_BATCHES_PER_COMPACTION = 64
 
 
 def with_dates(rows: DataFrame, time: str) -> DataFrame:
@@ -16,14 +20,14 @@ def with_dates(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({"event_date": day_text(time), "month": month_of(time)})
 
 
-def stored_on_same_days(table: VersionedTable, rows: DataFrame) -> DataFrame:
+def stored_on_same_days(table: Table, rows: DataFrame) -> DataFrame:
     """The table's rows on the days of the given ones. Other months' files aren't opened."""
     days = rows.select("month", "event_date").distinct().collect()
     months, dates = {day.month for day in days}, {day.event_date for day in days}
     return table.read().where(F.col("month").isin(*months) & F.col("event_date").isin(*dates))
 
 
-def unseen_rows(rows: DataFrame, table: VersionedTable, key: Sequence[str]) -> DataFrame:
+def unseen_rows(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """Those rows, unique by key and dated by `with_dates`, whose key the table doesn't hold.
 
     The table is first cut down to the offered keys, so a small batch makes Spark scan it but not shuffle it.
@@ -35,8 +39,17 @@ def unseen_rows(rows: DataFrame, table: VersionedTable, key: Sequence[str]) -> D
     return lookup(offered, seen, key, "left_anti")
 
 
-def append_once(table: VersionedTable, batch: str, rows: Callable[[], DataFrame]) -> DataFrame:
-    """Append a stream's batch unless it is a replay of the last one, and return what the batch added."""
-    if table.note("batch", {}).get("name") != batch:
+def holds_batch(table: Table, batch: str) -> bool:
+    """Whether the batch is a replay of the last one that the table took."""
+    return table.note("batch", {}).get("name") == batch
+
+
+def append_once(table: Table, batch: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """Append a stream's batch unless it is a replay, and return what the batch added.
+
+    The small folders of earlier batches are compacted on the way.
+    """
+    if not holds_batch(table, batch):
+        table.compact(max(2, int(table.spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_BATCHES_PER_COMPACTION)))))
         table.append(rows(), {"batch": {"name": batch, "version": table.version() + 1}})
     return table.added_in(table.note("batch")["version"])

@@ -1,191 +1,188 @@
-"""Parquet tables: plain ones that are rebuilt, and versioned ones that are changed atomically."""
+"""Parquet tables whose contents change all at once.
+
+Every write goes to a new folder and becomes visible when a small commit file names it. Readers see
+the table before or after a write, a stop in between changes nothing, and nothing is ever deleted.
+A commit also carries the writer's notes, such as the files it has handled, so rows and the record of
+having stored them can't get out of step. A table has one writer at a time.
+"""
 
 import json
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from fleetloom.storage.files import Folder
 
+# The column that says which write a row came from. Later writes have greater values.
 VERSION = "version"
 
-_SCHEMA_FILE = "_schema.json"
+Notes = Mapping[str, Any]
+Fold = Callable[[DataFrame], DataFrame]
 
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
 
 
-class PlainTable:
-    """An ordinary Parquet folder, for results that can be rebuilt from other tables.
-
-    The schema is noted after the data. That marks the table as complete, and keeps the types of
-    partition columns and of empty tables.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.partition_by = list(partition_by)
-        self._folder = Folder(spark, path)
-
-    def exists(self) -> bool:
-        return self._folder.has(_SCHEMA_FILE)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise MissingTableError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        _write_parquet(rows, self.path, self.partition_by)
-        self._note_schema(rows)
+@dataclass(frozen=True)
+class _Part:
+    """The folder of one write, with the `replace_by` values it was written for and those rewritten since."""
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in and keep all others."""
-        _write_parquet(rows.hint("rebalance", *self.partition_by), self.path, self.partition_by, "dynamic")
-        self._note_schema(rows)
+    name: str
+    holds: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+    compactions: int = 0
 
-    def overwrite_partition(self, value: str, rows: DataFrame) -> None:
-        """Replace one partition of a table with one partition column, even by no rows at all."""
-        (column,) = self.partition_by
-        _write_parquet(rows.drop(column), f"{self.path}/{column}={value}", [])
-        self._note_schema(rows)
 
-    def _note_schema(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self._folder.create_text(_SCHEMA_FILE, rows.schema.json())
+@dataclass(frozen=True)
+class _Commit:
+    action: str = "none"
+    schema: Mapping[str, Any] = field(default_factory=dict)
+    parts: Sequence[_Part] = ()
+    notes: Notes = field(default_factory=dict)
 
 
-class VersionedTable:
-    """A table that a job adds to or merges into, with one writer at a time.
+class Table:
+    """A table that jobs replace, add to or merge into.
 
-    Each write goes to a new `version=N` folder and becomes visible when a small commit file names
-    it, so readers see the table before or after a write and a stop in between changes nothing.
-    A commit also carries the writer's notes, such as the files it has handled: rows and the record
-    of having stored them can't get out of step.
+    With `replace_by`, the rows for some values of that column can be replaced on their own. With a
+    `fold`, rows are updated by appending: reading folds each key's rows into its current one, so an
+    update costs as much as the change. The fold gets the rows with their `version` and must give the
+    same result when applied to its own output.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        replace_by: str | None = None,
+        fold: Fold | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.replace_by = replace_by
+        self.fold = fold or (lambda rows: rows)
         self._commits = Folder(spark, f"{path}/_commits")
         self._version = 0
-        self._commit: dict[str, Any] = {"parts": [], "notes": {}}
 
     def version(self) -> int:
         """The number of the latest commit, 0 for a table that was never written."""
-        known = self._version
-        stride = 1
+        # Streams commit every few seconds, so probing in growing strides is far cheaper than listing.
+        version, stride = self._version, 1
         while stride:
-            if self._commits.has(_commit_name(self._version + stride)):
-                self._version += stride
-                stride *= 2
+            if self._commits.has(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if self._version != known:
-            self._commit = json.loads(self._commits.read_text(_commit_name(self._version)))
-        return self._version
+        self._version = version
+        return version
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def note(self, name: str, default: Any = None) -> Any:
-        return self._latest()["notes"].get(name, default)
+        return self._commit().notes.get(name, default)
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows, optionally with the version that added each."""
-        parts = self._latest()["parts"]
-        rows = self._scan([part[VERSION] for part in parts])
-        for part in parts:
-            for column, values in part["hidden"].items():
-                rows = rows.where((F.col(VERSION) != part[VERSION]) | ~F.col(column).isin(values))
-        return rows if with_version else rows.drop(VERSION)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were at an earlier version."""
+        commit = self._commit(version)
+        return self.fold(self._scan(commit, commit.parts)).drop(VERSION)
 
     def added_in(self, version: int) -> DataFrame:
-        return self._scan([version]).drop(VERSION)
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        commit = self._commit(version)
+        return self._scan(commit, commit.parts[-1:]).drop(VERSION)
+
+    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows gained from one version to another, or None if more than appending has happened."""
+        commits = [self._commit(version) for version in range(earlier + 1, later + 1)]
+        if any(commit.action == "replace" for commit in commits):
+            return None
+        parts = [commit.parts[-1] for commit in commits if commit.action == "append"]
+        folder = Folder(self.spark, self.path)
+        if not all(folder.has(part.name) for part in parts):
+            return None
+        return self._scan(self._commit(later), parts).drop(VERSION) if parts else self.read(later).limit(0)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole table. They may be computed from its current contents."""
-        self._write(rows, [], notes)
-
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        self._write(rows, self._latest()["parts"], notes)
-
-    def replace_where(
-        self, column: str, values: Collection[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Append the rows in place of those that earlier calls stored for these values of a column."""
-        parts = []
-        for part in self._latest()["parts"]:
-            outdated = set(part["holds"].get(column, ())) & set(values)
-            hidden = sorted(outdated.union(part["hidden"].get(column, ())))
-            parts.append({**part, "hidden": {**part["hidden"], column: hidden}} if hidden else part)
-        self._write(rows, parts, notes, holds={column: sorted(values)})
+        self._write("replace", self.version(), [], rows, notes)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        version = self.version()
+        self._write("append", version, self._commit(version).parts, rows, notes)
+
+    def replace_where(self, values: Collection[str], rows: DataFrame, notes: Notes | None = None) -> None:
+        """Store the rows, even none, in place of those stored earlier for these values of `replace_by`."""
+        version, kept = self.version(), []
+        for part in self._commit(version).parts:
+            replaced = {*part.replaced, *values}.intersection(part.holds)
+            if len(replaced) < len(part.holds):
+                kept.append(replace(part, replaced=sorted(replaced)))
+        self._write("replace", version, kept, rows, notes, holds=sorted(values))
+
+    def compact(self, at_parts: int) -> None:
+        """Rewrite the newest appended folders as one, for as long as there are that many of equal standing.
+
+        The number of folders, and of times that a row is rewritten, thus grows with the logarithm
+        of the number of appends.
+        """
+        while True:
+            version = self.version()
+            commit = self._commit(version)
+            older, newest = commit.parts[:-at_parts], commit.parts[-at_parts:]
+            if len(newest) < at_parts or newest[0].compactions != newest[-1].compactions:
+                return
+            rows = self.fold(self._scan(commit, newest)).drop(VERSION).hint("rebalance", *self.partition_by)
+            self._write("compact", version, older, rows, None, compactions=newest[0].compactions + 1)
+
+    def current_folders(self) -> list[str]:
+        return [f"{self.path}/{part.name}" for part in self._commit().parts]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the latest version no longer reads, for a retention rule to expire."""
-        live = {part[VERSION] for part in self._latest()["parts"]}
-        return [self._folder_of(version) for version in range(1, self._version) if version not in live]
-
-    def _latest(self) -> dict[str, Any]:
-        self.version()
-        return self._commit
-
-    def _folder_of(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        if not self.exists():
+        """Folders of old versions and stopped writes, for a retention rule to expire."""
+        version = self.version()
+        live = {part.name for part in self._commit(version).parts}
+        names = (entry.name for entry in Folder(self.spark, self.path).entries() if entry.name not in live)
+        return [f"{self.path}/{name}" for name in names if _part_prefix(1) <= name < _part_prefix(version + 1)]
+
+    def _commit(self, version: int | None = None) -> _Commit:
+        version = self.version() if version is None else version
+        if version == 0:
+            return _Commit()
+        stored = json.loads(self._commits.read_text(_commit_name(version)))
+        return _Commit(**stored | {"parts": [_Part(**part) for part in stored["parts"]]})
+
+    def _scan(self, commit: _Commit, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             raise MissingTableError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(self._commit["schema"]).add(VERSION, IntegerType())
+        schema = StructType.fromJson(commit.schema).add(VERSION, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder_of, versions)).select(*schema.names)
+        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).select(*schema.names)
+        for part in parts:
+            if part.replaced:
+                elsewhere = F.col(VERSION) != part.name.removeprefix(f"{VERSION}=")
+                rows = rows.where(elsewhere | ~F.col(self.replace_by).cast("string").isin(part.replaced))
+        return rows
 
     def _write(
-        self,
-        rows: DataFrame,
-        kept_parts: list[dict[str, Any]],
-        notes: Mapping[str, Any] | None,
-        holds: Mapping[str, list[str]] | None = None,
+        self, action: str, after: int, kept: Sequence[_Part], rows: DataFrame, notes: Notes | None, **details: Any
     ) -> None:
-        version = self.version() + 1
-        _write_parquet(rows, self._folder_of(version), self.partition_by)
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*kept_parts, {VERSION: version, "holds": holds or {}, "hidden": {}}],
-            "notes": {**self._commit["notes"], **(notes or {})},
-        }
-        self._commits.create_text(_commit_name(version), json.dumps(commit))
-        self._version, self._commit = version, commit
-
-
-class MergedTable(VersionedTable):
-    """A table that is updated by appending: reading folds each key's rows into its current one.
-
-    An update therefore costs as much as the change, not as the table. The fold gets the rows with
-    their `version` and must give the same result when applied to its own output.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
-        self._fold = fold
-
-    def current(self) -> DataFrame:
-        return self._fold(self.read(with_version=True)).drop(VERSION)
-
-    def compact(self) -> None:
-        self.replace(self.current())
-
-
-def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str = "static") -> None:
-    rows.write.option("partitionOverwriteMode", overwrite).parquet(path, mode="overwrite", partitionBy=partition_by)
+        part = _Part(f"{_part_prefix(after + 1)}-{uuid.uuid4().hex[:8]}", **details)
+        rows.write.parquet(f"{self.path}/{part.name}", partitionBy=self.partition_by)
+        commit = _Commit(action, rows.schema.jsonValue(), [*kept, part], {**self._commit(after).notes, **(notes or {})})
+        self._commits.create_text(_commit_name(after + 1), json.dumps(asdict(commit)))
 
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
+
+
+def _part_prefix(version: int) -> str:
+    return f"{VERSION}={version:012d}"

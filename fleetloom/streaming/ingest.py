@@ -19,7 +19,7 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.sources.topic import decode_messages, landed_reading_stream
 from fleetloom.storage.increments import append_once, unseen_rows
 from fleetloom.storage.scratch import materialize
-from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.tables import Table
 from fleetloom.streaming.runner import StreamRun, await_all
 
 
@@ -63,7 +63,7 @@ def run_telemetry(
         landing.stop()
 
 
-def deduplicate_readings(raw: DataFrame, table: VersionedTable, stream: StreamRun) -> StreamingQuery:
+def deduplicate_readings(raw: DataFrame, table: Table, stream: StreamRun) -> StreamingQuery:
     """Store each usable vin and time once, however often and however late it arrives."""
 
     def store(rows: DataFrame, batch: str) -> None:

@@ -1,40 +1,43 @@
 """A stored result that a stream keeps current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetloom.operators.keyed import last_per_key
-from fleetloom.storage.increments import append_once
-from fleetloom.storage.tables import VERSION, MergedTable
+from fleetloom.storage.increments import append_once, holds_batch
+from fleetloom.storage.tables import VERSION, Fold, Table
 from fleetloom.streaming.runner import StreamRun
 
 
-def latest_version(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def latest_version(key: Sequence[str]) -> Fold:
     """The fold of an upserted table: each key's most recently written row."""
     return lambda rows: last_per_key(rows, key, [VERSION])
 
 
 class LiveTable:
-    """A merged table together with the two ways in which a stream can feed it."""
+    """A folded table together with the two ways in which a stream can feed it."""
 
-    def __init__(self, spark: SparkSession, folder: str, fold: Callable[[DataFrame], DataFrame]):
-        self.table = MergedTable(spark, folder, fold)
-        self._fold = fold
+    def __init__(self, spark: SparkSession, folder: str, fold: Fold):
+        self.table = Table(spark, folder, fold=fold)
 
     def current(self) -> DataFrame:
-        return self.table.current()
+        return self.table.read()
 
     def add_partial_results(self, parts: DataFrame, stream: StreamRun) -> StreamingQuery:
         """Fold each batch on its own and append the result. The stream holds no state."""
-        return stream.for_each_batch(parts, lambda rows, batch: append_once(self.table, batch, lambda: self._fold(rows)))
+
+        def store(rows: DataFrame, batch: str) -> None:
+            append_once(self.table, batch, lambda: self.table.fold(rows))
+
+        return stream.for_each_batch(parts, store)
 
     def upsert_updates(self, aggregate: DataFrame, stream: StreamRun) -> StreamingQuery:
         """Store the rows of a streaming aggregate that each batch changes."""
 
         def store(rows: DataFrame, batch: str) -> None:
-            if self.table.note("batch", {}).get("name") == batch:
+            if holds_batch(self.table, batch):
                 # Spark saves a batch's state only while its rows are computed, also in a replay.
                 rows.write.format("noop").mode("append").save()
             append_once(self.table, batch, lambda: rows)

@@ -14,7 +14,7 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.sources.topic import decode_messages
 from fleetloom.storage.increments import append_once
 from fleetloom.storage.scratch import materialize
-from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.tables import Table
 from fleetloom.streaming.live_table import LiveTable, latest_version
 from fleetloom.streaming.runner import StreamRun
 
@@ -57,8 +57,8 @@ class QualityFanout(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, f"{folder}/hourly_counts", _add_up_outcomes)
-        self.well_formed = VersionedTable(spark, f"{folder}/well_formed")
-        self.rejects = VersionedTable(spark, f"{folder}/rejects")
+        self.well_formed = Table(spark, f"{folder}/well_formed")
+        self.rejects = Table(spark, f"{folder}/rejects")
         self.policy = policy
 
     def start(self, messages: DataFrame, stream: StreamRun) -> StreamingQuery:

@@ -9,7 +9,7 @@ from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.keyed import first_per_key, lookup
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.increments import append_once, unseen_rows, with_dates
-from fleetloom.storage.tables import MergedTable, VersionedTable
+from fleetloom.storage.tables import Table
 from fleetloom.streaming.runner import StreamRun
 
 ALERT_COLUMNS = ["driver_id", "vin", TIME, "zone_name", "speeding"]
@@ -22,7 +22,7 @@ class ViolationAlerts:
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         self.policy = policy
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", ["month"])
+        self.alerts = Table(spark, f"{folder}/alerts", ["month"])
 
     def start(self, raw: DataFrame, zones: DataFrame, stream: StreamRun) -> StreamingQuery:
         located = BoxGrid(zones).locate(with_known_driver(usable_readings(raw)), "left")
@@ -48,7 +48,7 @@ class MonthlyStrikes(ViolationAlerts):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, folder, policy)
-        self.table = MergedTable(spark, f"{folder}/counts", _add_up_strikes)
+        self.table = Table(spark, f"{folder}/counts", fold=_add_up_strikes)
 
     def store(self, flagged: DataFrame, batch: str) -> DataFrame:
         new = super().store(flagged, batch).selectExpr(
@@ -61,7 +61,7 @@ class MonthlyStrikes(ViolationAlerts):
         return append_once(self.table, batch, lambda: _add_up_strikes(new))
 
     def current(self) -> DataFrame:
-        return self.table.current()
+        return self.table.read()
 
 
 def _earliest_suspension(announced: DataFrame) -> DataFrame:
@@ -78,14 +78,14 @@ class SuspensionAlerts(ViolationAlerts):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, folder, policy)
-        self.table = MergedTable(spark, f"{folder}/suspensions", _earliest_suspension)
+        self.table = Table(spark, f"{folder}/suspensions", fold=_earliest_suspension)
 
     def store(self, flagged: DataFrame, batch: str) -> DataFrame:
         new = super().store(flagged, batch)
         return append_once(self.table, batch, lambda: self._announcements(new))
 
     def current(self) -> DataFrame:
-        return self.table.current()
+        return self.table.read()
 
     def _announcements(self, new: DataFrame) -> DataFrame:
         limit = self.policy.suspension_strikes

@@ -2,8 +2,9 @@ import pytest
 
 from fleetloom.operators.components import CHUNK_LINKS_SETTING
 from fleetloom.operators.intervals import MAX_INTERVALS_SETTING
-from fleetloom.operators.ordered import SLICE_ROWS_SETTING
-from fleetloom.operators.rivals import BLOCK_SETTING, SMALL_GROUP_SETTING
+from fleetloom.operators.rivals import SMALL_GROUP_SETTING
+from fleetloom.operators.settlement import BLOCK_SETTING
+from fleetloom.operators.skew import SLICE_ROWS_SETTING
 from fleetloom.plans.lake import Lake, Run
 from fleetloom.queries.lineage import RUN_TIME
 from fleetloom.session import build_session

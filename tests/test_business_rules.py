@@ -78,7 +78,9 @@ def test_a_suspension_on_the_first_shows_only_in_the_register(spark):
     history, days = terms(spark, ("2026-01-30", None, 500.0)), {"2026-02-01": 10}
     ledger, status = ledger_of(spark, days), status_of(spark, history, days)
     assert rows_of(status, "month", "status") == [("2026-01", "ACTIVE")]
-    assert rows_of(payroll.suspension_register(ledger, status), "suspended_on", "shown_in_status") == [(date(2026, 2, 1), False)]
+    register = payroll.suspension_register(ledger, payroll.shown_as_suspended(status))
+    assert rows_of(register, "suspended_on", "shown_in_status") == [(date(2026, 2, 1), False)]
+    assert payroll.paid_in_month_of_suspension(ledger, history, RUN_TIME).isEmpty()
     by_status = fleet.asset_history(history, payroll.shown_as_suspended(status), RUN_TIME)
     by_register = fleet.asset_history(history, strikes.suspensions(ledger), RUN_TIME)
     assert rows_of(by_status, "end_date", "status") == [(None, "IN-TRANSIT")]

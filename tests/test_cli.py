@@ -2,6 +2,8 @@
 
 import csv
 import json
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow.parquet
 import pytest
@@ -9,8 +11,12 @@ import pytest
 from fleetloom.cli import main
 from fleetloom.plans.intake import IntakeError
 from fleetloom.plans.lake import Lake
+from fleetloom.queries.catalog import QUERIES
+from fleetloom.queries.lineage import POLICY_SETTING, RUN_TIME_SETTING
 from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS
 from fleetloom.streaming.refuelling import RefuelGapAlerts
+from fleetloom.streaming.safety import MonthlyStrikes
+from fleetloom.streaming.tracking import DrivingSessions
 from tests.support import assert_same_rows, data_folder, defined_result, rows_of
 
 FOLDER = data_folder("sf0.001")
@@ -48,20 +54,71 @@ def site(spark, tmp_path_factory):
     return root
 
 
-def test_from_delivered_files_to_both_daily_runs(spark, site, capsys):
-    lake = f"--lake={site}/lake"
-    files = [lake, f"--inbox={site}/inbox", "--run-time=2026-06-01T05:30:00+05:30"]
-    main(["stream-landing", lake, f"--messages={site}/messages", f"--checkpoint={site}/landing"])
-    main(["safety-run", *files])
-    assert json.loads(capsys.readouterr().out) == dict(rows_of(defined_result("daily_safety_run", FOLDER)))
-    main(["fuel-run", *files, f"--calendar={site}/calendar.csv"])
-    assert json.loads(capsys.readouterr().out) == dict(rows_of(defined_result("fuel_audit_run", FOLDER)))
+def call(*arguments):
+    """Run a job and return what it reports."""
+    with redirect_stdout(StringIO()) as printed:
+        main(arguments)
+    return json.loads(printed.getvalue() or "null")
 
-    stored = Lake(spark, f"{site}/lake")
+
+@pytest.fixture(scope="module")
+def daily_counts(site):
+    """What both daily runs report when they fill the site's lake from the delivered files."""
+    files = [f"--lake={site}/lake", f"--inbox={site}/inbox", "--run-time=2026-06-01T05:30:00+05:30"]
+    call("stream-landing", f"--lake={site}/lake", f"--messages={site}/messages", f"--checkpoint={site}/landing")
+    return {
+        "daily_safety_run": call("safety-run", *files),
+        "fuel_audit_run": call("fuel-run", *files, f"--calendar={site}/calendar.csv"),
+    }
+
+
+@pytest.fixture
+def lake(site, daily_counts):
+    return f"{site}/lake"
+
+
+def test_from_delivered_files_to_both_daily_runs(spark, lake, daily_counts):
+    assert daily_counts == {name: dict(rows_of(defined_result(name, FOLDER))) for name in daily_counts}
+    stored = Lake(spark, lake)
     assert_same_rows(stored.safety.read(), defined_result("driver_safety_status", FOLDER))
     assert_same_rows(stored.fuel_audit.read(), defined_result("fuel_efficiency_audit", FOLDER))
-    main(["stream-refuel-gaps", lake, f"--checkpoint={site}/gaps", f"--out={site}/gap-alerts"])
-    assert_same_rows(RefuelGapAlerts(spark, f"{site}/gap-alerts").current(), defined_result("stream_refuel_gap_alerts", FOLDER))
+    listed = call("tables", f"--lake={lake}")["gold/asset_history"]
+    assert_same_rows(spark.read.parquet(*listed["current"]), defined_result("asset_history", FOLDER))
+
+
+# Between them, these read everything that a lake offers in place of raw tables.
+FROM_THE_LAKE = [
+    "active_fleet_snapshot",
+    "audit_exclusion_days",
+    "driver_suspensions",
+    "feed_row_reconciliation",
+    "fuel_use_by_driver",
+    "monitoring_daily_kpis",
+    "quarantine_reason_summary",
+    "safety_penalty_dashboard",
+    "telemetry_quarantine",
+    "violation_events",
+    "zone_visits",
+]
+
+
+@pytest.mark.parametrize("name", FROM_THE_LAKE)
+def test_queries_give_the_same_rows_from_the_lake(spark, lake, name):
+    assert_same_rows(QUERIES[name](spark, lake), defined_result(name, FOLDER))
+
+
+STREAMS = {
+    "stream-refuel-gaps": (RefuelGapAlerts, "stream_refuel_gap_alerts"),
+    "stream-strikes": (MonthlyStrikes, "stream_monthly_strikes"),
+    "stream-sessions": (DrivingSessions, "stream_driving_sessions"),
+}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_streams_follow_what_lands_in_the_lake(spark, lake, tmp_path, job):
+    job_type, name = STREAMS[job]
+    call(job, f"--lake={lake}", f"--checkpoint={tmp_path}/checkpoint", f"--out={tmp_path}/out")
+    assert_same_rows(job_type(spark, f"{tmp_path}/out").current(), defined_result(name, FOLDER))
 
 
 def test_a_policy_file_applies_and_a_bad_file_fails_the_job_after_the_good_ones(spark, tmp_path):
@@ -75,6 +132,12 @@ def test_a_policy_file_applies_and_a_bad_file_fails_the_job_after_the_good_ones(
     assert rows_of(Lake(spark, f"{tmp_path}/lake").maintenance.read(), "service_type") == [("AC_SERVICE",)]
 
 
-def test_a_ready_made_query_is_stored(spark, tmp_path):
-    main(["query", "--name=zones_clean", f"--tables={FOLDER}", f"--out={tmp_path}/zones"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/zones"), defined_result("zones_clean", FOLDER))
+def test_a_ready_made_query_follows_the_run_time_and_policy(spark, tmp_path, settings):
+    settings({RUN_TIME_SETTING: "2000-01-01", POLICY_SETTING: "{}"})
+    (tmp_path / "policy.json").write_text('{"first_mfg_year": 2015}')
+    options = ["--run-time=2020-07-01", f"--policy={tmp_path}/policy.json"]
+    call("query", "--name=registry_clean", f"--tables={FOLDER}", f"--out={tmp_path}/vehicles", *options)
+    vehicles = rows_of(defined_result("registry_clean", FOLDER))
+    expected = [vehicle for vehicle in vehicles if 2015 <= vehicle[3] <= 2020]
+    assert 0 < len(expected) < len(vehicles)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/vehicles"), expected)

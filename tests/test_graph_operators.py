@@ -1,12 +1,17 @@
-"""Rivals, settled claims, spacing and components, against brute force."""
+"""Rivals, settled claims, spacing, components and paths, against brute force."""
 
+import itertools
+import math
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 
 from fleetloom.operators.components import connected_components
-from fleetloom.operators.rivals import settle_claims, with_rivals
+from fleetloom.operators.paths import cheapest_paths
+from fleetloom.operators.rivals import with_rivals
+from fleetloom.operators.settlement import BLOCK_SETTING, settle_claims
 from fleetloom.operators.spacing import with_blocker
 from fleetloom.queries import bookings
 from tests.support import assert_same_rows, defined_result, rows_of, utc
@@ -61,6 +66,12 @@ def test_claims_settle_as_they_would_one_by_one(spark, either_path):
     assert_same_rows(settle_claims(spark.createDataFrame(claims, CLAIMS), ["vin"]), settle_by_hand(claims).items())
 
 
+def test_copies_of_claims_that_outnumber_a_block_are_settled(spark, settings):
+    settings({BLOCK_SETTING: "5"})
+    claims = [(vin, 100 * copy + line, *rest) for copy in range(12) for vin, line, *rest in random_claims(12)]
+    assert_same_rows(settle_claims(spark.createDataFrame(claims, CLAIMS), ["vin"]), settle_by_hand(claims).items())
+
+
 def test_a_long_chain_of_claims_alternates_across_arrow_batches(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     day = timedelta(days=1)
@@ -125,3 +136,22 @@ def test_pools_hold_both_ends_of_every_assignment(spark, sample):
         vins = [name for kind, name in pool if kind == "VEHICLE"]
         expected += [(*member, min(vins), len(vins), len(pool) - len(vins)) for member in pool]
     assert_same_rows(bookings.driver_vehicle_pools(spark, sample), expected)
+
+
+def test_paths_are_as_cheap_as_brute_force_finds(spark):
+    chance, nodes = random.Random(9), range(40)
+    costs = {link: float(chance.randint(1, 9)) for link in itertools.permutations(nodes, 2) if chance.random() < 0.05}
+    best = defaultdict(lambda: math.inf, costs)
+    for via, a, b in itertools.product(nodes, repeat=3):
+        best[a, b] = min(best[a, b], best[a, via] + best[via, b])
+    wanted = chance.sample(list(itertools.permutations(nodes, 2)), 300)
+    pairs = [("whole", *pair) for pair in wanted] + [("no links", 1, 2)]
+    links = [("whole", *link, cost, 1.0) for link, cost in costs.items()] + [("no pairs", 1, 2, 1.0, 1.0)]
+    ends = "area string, source long, target long"
+    found = cheapest_paths(
+        spark.createDataFrame(pairs, ends), spark.createDataFrame(links, f"{ends}, cost double, length double"), ["area"]
+    ).toArrow()
+    assert_same_rows(found.drop(["length", "path"]), [(*pair, best[pair]) for pair in wanted if best[pair] < math.inf])
+    for source, target, cost, length, path in rows_of(found):
+        assert (path[0], path[-1], len(path) - 1) == (source, target, length)
+        assert sum(costs[link] for link in itertools.pairwise(path)) == cost

@@ -18,8 +18,8 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def land(run, inbox, label="run", feed=FEED, **options):
-    return land_files(run.lake, feed, str(inbox), label, **options)
+def land(run, inbox, label="run", feed=FEED):
+    return land_files(run.lake, feed, str(inbox), label)
 
 
 def landed(run, *columns, feed=FEED):
@@ -77,10 +77,17 @@ def test_a_stop_between_storing_and_marking_repeats_nothing(run, inbox):
 def test_a_file_that_is_split_over_tasks_keeps_its_line_order(run, inbox, settings):
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     (inbox / "a.csv").write_text(HEADER + "".join(f"{number},,\n" for number in range(600)))
-    land(run, inbox, multi_line=False)
+    land(run, inbox)
     assert landed(run, "vin") == [(str(number),) for number in range(600)]
 
 
+def test_a_file_with_line_breaks_in_its_values_is_not_split(run, inbox, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    (inbox / "a.csv").write_text(HEADER + "".join(f'{number},,"one\ntwo"\n' for number in range(200)))
+    land(run, inbox)
+    assert landed(run, "vin", "service_type") == [(str(number), "one\ntwo") for number in range(200)]
+
+
 def test_json_files_with_mixed_types_and_stray_fields(run, inbox):
     records = [{" Zone_Name ": "A", "MIN_LAT": 34.05, "max_lat": "34.1x", "stray": {"a": 1}}, {}, {"zone_name": None, "priority": 3}]
     (inbox / "a.json").write_text(json.dumps(records, indent=2))

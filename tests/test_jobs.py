@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fleetloom.analytics.estimates import activity_between
 from fleetloom.cleaning.registry import clean_registry, screen_registry
@@ -148,6 +149,31 @@ def test_side_tables_are_built_from_the_stored_ones(finished, tmp_path, settings
     assert len(files) > 1 and numbers == list(range(1, finished.lake.safety.read().count() + 1))
 
 
+def test_only_new_readings_are_flagged_until_zones_or_rules_change(finished, run):
+    readings, lake = finished.lake.telemetry.read(), run.lake
+    next_day = replace(run, as_of=utc("2026-06-02"))
+
+    def days_stamped():
+        return {stamp.day for (stamp,) in rows_of(lake.violations.read(), "ingestion_time")}
+
+    lake.zones.replace(finished.lake.zones.read())
+    lake.telemetry.append(readings.where("month != '2026-02'"))
+    gold.build_violation_events(run)
+    lake.telemetry.append(readings.where("month = '2026-02'"))
+    with stopped_before_commit(lake.violations.path):
+        gold.build_violation_events(next_day)
+    for _ in range(2):
+        gold.build_violation_events(next_day)
+        assert_holds(lake.violations.read(), "violation_events")
+    assert days_stamped() == {1, 2}
+
+    lake.zones.replace(lake.zones.read().limit(0))
+    gold.build_violation_events(next_day)
+    assert days_stamped() == {2} and set(rows_of(lake.violations.read(), "zone_name")) == {(None,)}
+    gold.build_violation_events(replace(run, policy=replace(run.policy, speed_limit=200)))
+    assert days_stamped() == {1} and set(rows_of(lake.violations.read(), "strike_flag")) == {(0,)}
+
+
 def test_other_days_keep_their_snapshots_and_get_no_reports(finished, raw, run):
     for table in ("registry", "history", "zones", "telemetry"):
         getattr(run.lake, table).replace(getattr(finished.lake, table).read(), {"files": getattr(finished.lake, table).note("files")})
@@ -241,9 +267,11 @@ def test_merging_the_same_messages_again_touches_no_month(run, raw):
 
 
 def test_the_completed_calendar_reads_back_with_its_types(spark, run, raw, tmp_path):
-    folder = str(tmp_path / "calendar")
-    gold.complete_calendar(run, raw["dim_date"], folder)
-    gold.complete_calendar(run, read_calendar(spark, folder), folder)
+    first_folder, folder = str(tmp_path / "completed"), str(tmp_path / "completed again")
+    gold.complete_calendar(run, raw["dim_date"], first_folder)
+    gold.complete_calendar(run, read_calendar(spark, first_folder), folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        gold.complete_calendar(run, raw["dim_date"], folder)
     expected = rows_of(raw["dim_date"]) + rows_of(defined_result("calendar_extension", FOLDER))
     assert read_calendar(spark, folder).dtypes == raw["dim_date"].dtypes
     assert_same_rows(read_calendar(spark, folder), expected)

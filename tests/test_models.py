@@ -55,7 +55,7 @@ def test_fuel_predictions_beat_one_economy_for_all(spark, sample):
 
 def test_fuel_predictions_ignore_held_out_litres_and_partitioning(spark, awkward):
     fleet = Fleet(spark, awkward)
-    legs = plausible_legs(fleet.raw["fuel_transactions"])
+    legs = plausible_legs(fleet.raw("fuel_transactions"))
     altered = legs.withColumn("fuel_liters", F.when(F.col("fill_time") < APRIL, F.col("fuel_liters")).otherwise(77.0))
     first, second = (
         rows_of(fuel_use.predict_fuel_use(rows, fleet.registry, APRIL), "line_id", "predicted_liters")
@@ -125,10 +125,16 @@ def test_routes_are_as_fast_as_brute_force_finds(spark):
     for via, a, b in itertools.product(cells, repeat=3):
         best[a, b] = min(best[a, b], best[a, via] + best[via, b])
     pairs = [(a, b) for a, b in itertools.permutations(cells, 2) if chance.random() < 0.2]
-    ends = "from_y int, from_x int, to_y int, to_x int"
-    roads = spark.createDataFrame([(*a, *b, 1.0, seconds) for (a, b), seconds in links.items()], f"{ends}, km double, seconds double")
-    found = routes.fastest_routes(spark.createDataFrame([(*a, *b) for a, b in pairs] * 2, ends), roads)
-    expected = [(*a, *b, best[a, b]) for a, b in pairs if best[a, b] < math.inf]
+
+    def between_cells(rows, more_columns=""):
+        degrees = [(*(line / routes.CELLS_PER_DEGREE for line in (*a, *b)), *rest) for a, b, *rest in rows]
+        frame = spark.createDataFrame(degrees, f"y double, x double, to_y double, to_x double{more_columns}")
+        source, target = routes.cell_at("y", "x").alias("source"), routes.cell_at("to_y", "to_x").alias("target")
+        return frame.select(source, target, *frame.columns[4:])
+
+    roads = between_cells([(*link, 1.0, seconds) for link, seconds in links.items()], ", km double, seconds double")
+    found = routes.fastest_routes(between_cells(pairs * 2), roads)
+    expected = between_cells([(*pair, best[pair]) for pair in pairs if best[pair] < math.inf], ", route_seconds double")
     assert_same_rows(found.drop("route_km", "route"), expected)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators import ordered
 from fleetloom.operators.keyed import first_per_key, last_per_key, lookup, most_frequent
+from fleetloom.operators.skew import EVEN, SLICE_ROWS_SETTING, measure_skew
 from tests.support import assert_same_rows, rows_of
 
 
@@ -53,10 +54,10 @@ def test_every_step_equals_a_loop(spark, either_path):
 
 
 def test_a_mass_of_copies_is_cut_into_even_slices(spark, settings):
-    settings({ordered.SLICE_ROWS_SETTING: "500"})
+    settings({SLICE_ROWS_SETTING: "500"})
     copies = spark.range(20_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "7 AS time", "id AS line")
-    assert not ordered.is_even(copies, ["key"])
-    assert ordered.is_even(copies, ["line"])
+    assert measure_skew(copies, ["key"]) != EVEN
+    assert measure_skew(copies, ["line"]) == EVEN
     # A step whose parts combine to just the count inside the slice shows how large the slices are.
     slice_size = ordered.Step(lambda w: F.row_number().over(w), lambda at: F.count("*"), lambda s, w: F.col(s))
     largest = ordered.scan(copies, ["key"], ["time", "line"], {"place": slice_size}).agg(F.max("place")).first()[0]

@@ -1,6 +1,7 @@
 """Tables, text files, scratch space and the warehouse."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,11 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetloom.storage.increments import append_once
+from fleetloom.session import side_by_side
+from fleetloom.storage.increments import COMPACTION_SETTING, append_once
 from fleetloom.storage.scratch import materialize, scratch_path, scratch_scope
-from fleetloom.storage.tables import MergedTable, MissingTableError, PlainTable, VersionedTable
-from fleetloom.storage.text_files import read_text_files, write_text_files
+from fleetloom.storage.tables import MissingTableError, Table
+from fleetloom.storage.text_files import existing_files, write_text_files
 from fleetloom.storage.warehouse import URL_SETTING, Warehouse
+from fleetloom.streaming.live_table import latest_version
 from tests.support import assert_same_rows, rows_of, stopped_before_commit, utc
 
 
@@ -21,60 +24,77 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "part string, value int")
 
 
-@pytest.mark.parametrize("table_type", [PlainTable, VersionedTable])
-def test_a_missing_table_is_an_error_but_an_empty_one_keeps_its_schema(spark, tmp_path, table_type):
-    table = table_type(spark, str(tmp_path / "table"), ["part"])
+def test_a_missing_table_is_an_error_but_an_empty_one_keeps_its_schema(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ["part"])
     with pytest.raises(MissingTableError):
         table.read()
-    write = table.overwrite if table_type is PlainTable else table.replace
-    write(pairs(spark))
+    table.replace(pairs(spark))
     assert table.read().dtypes == [("part", "string"), ("value", "int")] and table.read().isEmpty()
-    write(pairs(spark, ("007", 1)))
+    table.replace(pairs(spark, ("007", 1)))
     assert rows_of(table.read()) == [("007", 1)]
 
 
-def test_overwriting_partitions_keeps_the_others(spark, tmp_path):
-    table = PlainTable(spark, str(tmp_path / "table"), ["part"])
-    table.overwrite_partitions(pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
-    table.overwrite_partitions(pairs(spark, ("b", 2)))
-    table.overwrite_partition("c", pairs(spark))
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-
-
 def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "table"))
+    table = Table(spark, str(tmp_path / "table"))
     table.replace(pairs(spark, ("a", 1)), {"step": 1})
     before = table.read()
     with stopped_before_commit(table.path):
         table.replace(before.withColumn("value", F.lit(2)), {"step": 2})
-    reopened = VersionedTable(spark, table.path)
+    reopened = Table(spark, table.path)
     assert rows_of(reopened.read()) == [("a", 1)] and reopened.note("step") == 1
+    assert table.superseded_folders() == []
     reopened.replace(before.withColumn("value", F.lit(3)))
-    assert rows_of(table.read()) == [("a", 3)] and rows_of(before) == [("a", 1)]
-    assert table.superseded_folders() == [f"{table.path}/version=1"]
-
-
-def test_replace_where_takes_back_only_the_named_values(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "table"))
-    table.replace_where("part", ["a", "b", "c"], pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
-    table.replace_where("part", ["a", "b"], pairs(spark, ("a", 2)))
-    table.replace_where("part", ["a"], pairs(spark, ("a", 3)))
-    assert rows_of(VersionedTable(spark, table.path).read()) == [("a", 3), ("c", 1)]
-
-
-def test_a_replayed_batch_is_skipped_even_after_compaction(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path / "table"), lambda rows: rows.groupBy("part").agg(F.sum("value").cast("int").alias("value")))
-    for batch in ("1", "2", "2"):
-        append_once(table, batch, lambda: pairs(spark, ("a", 5)))
-    table.compact()
-    append_once(table, "2", lambda: pairs(spark, ("a", 5)))
-    assert rows_of(table.current()) == rows_of(table.read()) == [("a", 10)]
+    assert rows_of(table.read()) == [("a", 3)] and rows_of(before) == rows_of(table.read(version=1)) == [("a", 1)]
+    assert [rows_of(spark.read.parquet(folder)) for folder in table.superseded_folders()] == [[("a", 1)], [("a", 2)]]
+    assert rows_of(spark.read.parquet(*table.current_folders())) == [("a", 3)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_replace_where_takes_back_only_the_named_values(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "table"), partition_by, replace_by="part")
+    table.replace_where(["a", "b", "c"], pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
+    table.replace_where(["a", "b"], pairs(spark, ("a", 2)))
+    table.replace_where(["a"], pairs(spark, ("a", 3)))
+    assert rows_of(table.read()) == [("a", 3), ("c", 1)]
+    first_folder = table.current_folders()[0]
+    table.replace_where(["c"], pairs(spark))
+    assert rows_of(table.read()) == [("a", 3)] and table.superseded_folders() == [first_folder]
+
+
+FOLDS = {
+    "appended": (None, [("a", value) for value in range(1, 8)]),
+    "summed": (lambda rows: rows.groupBy("part").agg(F.sum("value").cast("int").alias("value")), [("a", 28)]),
+    "upserted": (latest_version(["part"]), [("a", 7)]),
+}
+
+
+@pytest.mark.parametrize("kind", FOLDS)
+def test_batches_are_compacted_and_their_replays_skipped(spark, tmp_path, settings, kind):
+    settings({COMPACTION_SETTING: "2"})
+    fold, expected = FOLDS[kind]
+    table = Table(spark, str(tmp_path / "table"), fold=fold)
+    for number in (1, 2, 2, 3, 3, 4, 5, 5, 6, 7):
+        added = append_once(table, str(number), partial(pairs, spark, ("a", number)))
+        assert rows_of(added) == [("a", number)]
+    assert rows_of(table.read()) == expected and len(table.current_folders()) == 3
+
+
+def test_appended_rows_are_found_across_compactions_but_not_across_a_replacement(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ["part"])
+    for value in (1, 2, 3):
+        table.append(pairs(spark, ("a", value)))
+        table.compact(at_parts=2)
+    assert rows_of(table.appended_between(1, table.version())) == [("a", 2), ("a", 3)]
+    assert rows_of(table.appended_between(table.version(), table.version())) == []
+    table.replace(table.read())
+    assert table.appended_between(1, table.version()) is None
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_discards_only_its_own(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
-        inside = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        (copy,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        inside = Path(urlparse(copy.inputFiles()[0]).path)
         assert inside.exists()
     assert not inside.exists() and kept.count() == 3
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -90,8 +110,8 @@ def test_text_files_round_trip_and_are_replaced_by_name(spark, tmp_path):
     write_text_files(files(("2026-01/a.txt", "a much longer text"), ("2026-02/a.txt", "")), str(folder))
     write_text_files(files(("2026-01/a.txt", "zwei\nZeilen – é")), str(folder))
     assert (folder / "2026-01" / "a.txt").read_text(encoding="utf-8") == "zwei\nZeilen – é"
-    stored = read_text_files(files(("2026-02/a.txt", None), ("2026-03/a.txt", None)), str(folder))
-    assert rows_of(stored) == [("2026-02/a.txt", "")]
+    stored = existing_files(files(("2026-02/a.txt", None), ("2026-03/a.txt", None)), str(folder))
+    assert rows_of(stored) == [("2026-02/a.txt",)] and (folder / "2026-02" / "a.txt").read_text() == ""
     with pytest.raises((PySparkException, Py4JJavaError), match="not a usable file name"):
         write_text_files(files(("../outside.txt", "")), str(folder))
 

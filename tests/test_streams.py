@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fleetloom.queries.lineage import RUN_TIME, Fleet
 from fleetloom.sources.schemas import RAW_SCHEMAS
 from fleetloom.sources.topic import archived_messages, file_stream, landed_readings
-from fleetloom.storage.tables import VersionedTable
+from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 from fleetloom.streaming.runner import StreamRun
 from tests.awkward_tables import write_table
@@ -94,7 +94,7 @@ def test_stream_survives_late_rows_restarts_and_crashes(spark, awkward, zones, t
         assert job.well_formed.read().count() == sum(count for outcome, count in outcomes if outcome == "OK")
         assert job.rejects.read().count() == sum(count for outcome, count in outcomes if outcome != "OK")
     if job_type is not safety.ViolationAlerts:
-        job.table.compact()
+        job.table.compact(at_parts=2)
         assert_same_rows(job.current(), expected)
 
 
@@ -107,7 +107,7 @@ def assert_one_whole_row_per_reading(stored, candidates):
 
 def test_each_reading_is_stored_once(spark, awkward, tmp_path):
     arrivals = Arrivals(spark, awkward, "telemetry", tmp_path)
-    table = VersionedTable(spark, str(tmp_path / "out"), ["month"])
+    table = Table(spark, str(tmp_path / "out"), ["month"])
     arrivals.replay_with_crash(lambda: ingest.deduplicate_readings(arrivals.stream(), table, arrivals.run).awaitTermination(), table.path)
     assert_one_whole_row_per_reading(table.read(), defined_result("usable_readings", awkward))
 
