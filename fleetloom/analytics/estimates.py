@@ -10,7 +10,8 @@ from fleetloom.cleaning.registry import one_row_per_vehicle
 from fleetloom.cleaning.telemetry import TIME, with_speed_from
 from fleetloom.functions.text import is_driver_id, normal_id
 from fleetloom.functions.times import day_text, month_of
-from fleetloom.operators.keyed import lookup, union_all
+from fleetloom.operators.keyed import union_all
+from fleetloom.operators.skew import spread_join
 from fleetloom.policy import DEFAULT_POLICY, Policy
 
 # 2^14 registers give a standard error of 0.8% in 16 KB at most.
@@ -57,7 +58,7 @@ def speed_percentiles(
     Speeds are small whole numbers, so a histogram is as compact as a sketch and has no rank error.
     """
     models = one_row_per_vehicle(registry).select("vin", "model")
-    moving = lookup(with_speed_from(readings, 1, policy), models, ["vin"])
+    moving = spread_join(with_speed_from(readings, 1, policy), models, ["vin"])
     histogram = moving.groupBy(
         F.expr("coalesce(model, 'UNREGISTERED') AS model"), F.trunc(TIME, "MM").alias("month"), "speed"
     ).count()
@@ -66,7 +67,8 @@ def speed_percentiles(
         {"no_faster": F.sum("count").over(group.orderBy("speed")), "readings": F.sum("count").over(group)}
     )
     percentiles = (f"min(speed) FILTER (WHERE no_faster * 100 >= readings * {p}) AS p{p}" for p in percents)
-    return ranked.groupBy("model", "month", "readings").agg(*map(F.expr, percentiles)).withColumn("month", month_of("month"))
+    groups = ranked.groupBy("model", "month", "readings").agg(*map(F.expr, percentiles))
+    return groups.withColumn("month", month_of("month"))
 
 
 def chatty_trackers(raw: DataFrame, min_share: float = 0.001) -> DataFrame:

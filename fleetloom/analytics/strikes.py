@@ -14,6 +14,7 @@ from fleetloom.functions.text import normal_id
 from fleetloom.functions.times import month_of
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.keyed import lookup, with_computed_once
+from fleetloom.operators.skew import spread_join
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
@@ -59,7 +60,7 @@ def rows_deciding_strikes(raw: DataFrame, zones: BoxGrid, policy: Policy = DEFAU
     reading = F.xxhash64(normal_id("vin"), reading_time(TIME))
     suspects = zones.locate(raw, "left").where(is_speeding(policy) | F.isnotnull("zone_name"))
     wanted = materialize(suspects.select(reading.alias("_reading")).distinct())
-    return with_computed_once(raw, "_reading", reading).join(wanted, "_reading", "left_semi").drop("_reading")
+    return spread_join(with_computed_once(raw, "_reading", reading), wanted, ["_reading"], "left_semi").drop("_reading")
 
 
 def only_strikes(events: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from fleetloom.cleaning.maintenance import is_service_type
 from fleetloom.cleaning.registry import one_row_per_vehicle
 from fleetloom.cleaning.telemetry import TIME, with_speed_from
 from fleetloom.functions.text import is_vin
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.skew import spread_join
 from fleetloom.policy import DEFAULT_POLICY, Policy
+from fleetloom.storage.scratch import materialize
 
 
 def workshop_visits(schedule: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def workshop_visits(schedule: DataFrame) -> DataFrame:
 
 def driven_on_service_days(readings: DataFrame, schedule: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     moving = with_speed_from(readings, 1, policy).withColumn("service_date", F.to_date(TIME))
-    clashes = lookup(moving, workshop_visits(schedule), ["vin", "service_date"], "left_semi")
+    clashes = spread_join(moving, materialize(workshop_visits(schedule)), ["vin", "service_date"], "left_semi")
     return clashes.groupBy("vin", "service_date").agg(
         F.count_distinct(TIME).alias("moving_readings"),
         F.min(TIME).alias("first_moving"),
@@ -31,7 +32,9 @@ def driven_on_service_days(readings: DataFrame, schedule: DataFrame, policy: Pol
     )
 
 
-def service_status(schedule: DataFrame, fills: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def service_status(
+    schedule: DataFrame, fills: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each vehicle's last and next visit, its mean interval, and the litres it has taken since."""
     today = F.lit(as_of.date())
     past = F.when(F.col("service_date") < today, F.col("service_date"))
@@ -53,7 +56,8 @@ def service_status(schedule: DataFrame, fills: DataFrame, as_of: datetime, polic
         .agg(F.expr("sum(CAST(fuel_liters AS decimal(14,2))) AS liters"))
     )
     since = F.expr("double(coalesce(sum(liters) FILTER (WHERE fill_date > last_service), 0)) AS liters")
-    return vehicles.join(daily_liters, "vin", "left").groupBy(*vehicles.columns).agg(since).selectExpr(
+    fuelled = vehicles.join(daily_liters, "vin", "left").groupBy(*vehicles.columns).agg(since)
+    return fuelled.selectExpr(
         "vin",
         "past_visits",
         "last_service",

@@ -1,10 +1,13 @@
-"""Restricted zones: who enters them, for how long, and where they pile up."""
+"""Restricted zones: who enters them, for how long, and where they pile up.
+
+Readings are taken raw, so that ids and times are read only for rows in a zone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.movement import TRIP_GAP_SECONDS
-from fleetloom.cleaning.telemetry import TIME, positions
+from fleetloom.cleaning.telemetry import TIME, positions, usable_readings
 from fleetloom.functions.geo import in_box
 from fleetloom.functions.rules import unless
 from fleetloom.operators.components import connected_components
@@ -14,11 +17,10 @@ from fleetloom.operators.tracks import collapse_runs, near, with_neighbours
 from fleetloom.storage.scratch import materialize
 
 
-def zone_traffic(readings: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_traffic(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Readings and vehicles in each zone, including zones that nobody enters."""
     visitors = (
-        BoxGrid(zones)
-        .locate(readings)
+        usable_readings(BoxGrid(zones).locate(raw), "zone_name")
         .groupBy("zone_name", "vin")
         .agg(F.count_distinct(TIME).alias("readings"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
     )
@@ -35,10 +37,11 @@ def zone_traffic(readings: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_visits(readings: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_visits(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a vehicle in a zone, and when it was next seen outside."""
     grid = BoxGrid(zones)
-    relevant = near(readings, grid.locate(readings, "left_semi"), "vin", TIME, TRIP_GAP_SECONDS)
+    in_some_zone = usable_readings(grid.locate(raw, "left_semi"))
+    relevant = near(usable_readings(raw), in_some_zone, "vin", TIME, TRIP_GAP_SECONDS)
     track = with_neighbours(positions(relevant), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)
     leaves = unless(in_box("next.lat", "next.long"))
     marks = {

@@ -10,7 +10,7 @@ from fleetloom.functions.rules import REASON, all_reasons, unless
 from fleetloom.functions.text import VIN_LENGTH, is_driver_id, tidy, tidy_vin
 from fleetloom.operators.keyed import groups_larger_than, last_per_key, lookup, union_all
 from fleetloom.operators.ordered import following, scan
-from fleetloom.operators.rivals import small_group_limit, with_rivals
+from fleetloom.operators.rivals import COMPARED_CLAIMS, with_rivals
 from fleetloom.operators.skew import EVEN, Skew
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
@@ -74,10 +74,13 @@ def screen_assignments(
     """
     validated = materialize(_validate(raw, registry, policy))
     valid = accepted(validated)
-    small = groups_larger_than(valid, ["vin"], small_group_limit(valid)).isEmpty()
+    small = groups_larger_than(valid, ["vin"], COMPARED_CLAIMS.of(raw.sparkSession)).isEmpty()
     if small:
         # Every step below groups by vin and more, so this one shuffle serves them all.
         valid = valid.repartition("vin")
+    else:
+        # Lines that make the same claim fare alike, so one of them can stand for all.
+        valid = materialize(last_per_key(valid, ["source_file", *TERM_KEY, "end_date", "daily_rate"], ["line_id"]))
 
     # Being outbid condemns all lines of that term in the same file.
     offers = (

@@ -21,12 +21,15 @@ TIME = "event_timestamp"
 READING_KEY = ["vin", TIME]
 READING_COLUMNS = ["vin", "driver_id", "speed", "lat", "long", TIME]
 
+# Readings arrive roughly in time order and seldom share an instant, so this order of the key sorts fastest.
+_TIME_FIRST = [TIME, "vin"]
+
 UNASSIGNED = "ASSIGNMENT_NOT_FOUND"
 
 
-def usable_readings(raw: DataFrame) -> DataFrame:
+def usable_readings(raw: DataFrame, *more_columns: str) -> DataFrame:
     """Rows with a well-formed vin and a readable time, both normalised. Repeats stay."""
-    named = raw.select(*READING_COLUMNS).withColumn("vin", normal_id("vin")).where(is_vin("vin"))
+    named = raw.select(*READING_COLUMNS, *more_columns).withColumn("vin", normal_id("vin")).where(is_vin("vin"))
     return with_computed_once(named, TIME, reading_time(TIME)).where(F.isnotnull(TIME))
 
 
@@ -43,7 +46,7 @@ def with_speed_from(readings: DataFrame, lowest: int, policy: Policy = DEFAULT_P
 def positions(readings: DataFrame) -> DataFrame:
     """One place on the globe per vin and time; of several, the greatest lat, then long."""
     located = readings.where(has_position()).select(*READING_KEY, "lat", "long")
-    return last_per_key(located, READING_KEY, ["lat", "long"])
+    return last_per_key(located, _TIME_FIRST, ["lat", "long"])
 
 
 def is_speeding(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -77,7 +80,8 @@ def screen_telemetry(raw: DataFrame, history: DataFrame, policy: Policy = DEFAUL
     terms = history.selectExpr("vin", "driver_id AS _driver", "start_date", "end_date")
     # Rejected rows ask for no moment, so they can't match at all.
     asked = checked.withColumn("_moment", F.when(F.isnull(REASON), F.col("reading_time")))
-    matched = with_interval(asked, terms, ["vin", "_driver"], "_moment", "_term", end_included=True)
+    keys = raw.select(normal_id("vin").alias("vin"), F.upper("driver_id").alias("_driver"))
+    matched = with_interval(asked, terms, keys.columns, "_moment", "_term", end_included=True, moment_keys=keys)
     reason = F.coalesce(REASON, F.when(F.isnull("_term"), UNASSIGNED))
     return matched.select(*READING_COLUMNS, "reading_time", reason.alias(REASON))
 
@@ -85,7 +89,7 @@ def screen_telemetry(raw: DataFrame, history: DataFrame, policy: Policy = DEFAUL
 def clean_telemetry(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One accepted row per vin and time: the greatest by speed, lat, long and driver."""
     timed = accepted(verdicts).withColumn(TIME, F.col("reading_time")).select(*READING_COLUMNS)
-    return last_per_key(timed, READING_KEY, ["speed", "lat", "long", "driver_id"]).withColumns(
+    return last_per_key(timed, _TIME_FIRST, ["speed", "lat", "long", "driver_id"]).withColumns(
         {
             "speed_flag": F.when(is_speeding(policy), "HIGH").otherwise("NORMAL"),
             "event_date": day_text(TIME),

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
-from fleetloom.session import ship_with_tasks
+from fleetloom.session import Limit, ship_with_tasks
 from fleetloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-CHUNK_LINKS_SETTING = "spark.fleetloom.chunkLinks"
+CHUNK_LINKS = Limit("spark.fleetloom.chunkLinks", 1_000_000)
 
-_DEFAULT_CHUNK_LINKS = 1_000_000
 _ENDS = ("source", "target")
 
 
@@ -54,7 +53,7 @@ def _leaders_by_chunk(batches: Iterator[pyarrow.RecordBatch], chunk_links: int)
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each `node` with the `leader` of least hash that any one chunk of links connects it to."""
-    chunk_links = int(links.sparkSession.conf.get(CHUNK_LINKS_SETTING, str(_DEFAULT_CHUNK_LINKS)))
+    chunk_links = CHUNK_LINKS.of(links.sparkSession)
     node_type = links.schema["source"].dataType.simpleString()
     hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
     proposals = hashed.mapInArrow(

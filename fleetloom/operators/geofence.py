@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.geo import MAX_LONG, has_position, in_box
+from fleetloom.operators.skew import BROADCAST_ROWS
 
 BOUNDS = ["min_lat", "max_lat", "min_long", "max_long"]
 
@@ -14,7 +15,6 @@ BOUNDS = ["min_lat", "max_lat", "min_long", "max_long"]
 _RESOLUTIONS = [2.0**exponent for exponent in range(-4, 9)]
 _MIN_INDEX_ROWS = 50_000
 _INDEX_ROWS_PER_BOX = 16
-_MAX_BROADCAST_ROWS = 500_000
 
 
 def _line(degrees: str, resolution: float) -> str:
@@ -29,7 +29,7 @@ class BoxGrid:
     """Boxes listed under every grid cell they reach into.
 
     One small job picks the finest grid on which that list stays within a budget. The list's exact
-    length is then known, and it is broadcast only below a fixed limit.
+    length is then known, and it is broadcast only within `BROADCAST_ROWS`.
     """
 
     def __init__(self, boxes: DataFrame):
@@ -42,7 +42,7 @@ class BoxGrid:
         budget = max(_MIN_INDEX_ROWS, _INDEX_ROWS_PER_BOX * count, lengths[0])
         self.resolution, length = max(pair for pair in zip(_RESOLUTIONS, lengths, strict=True) if pair[1] <= budget)
         cells = self._in_cells(boxes)
-        self._index = F.broadcast(cells) if length <= _MAX_BROADCAST_ROWS else cells
+        self._index = F.broadcast(cells) if length <= BROADCAST_ROWS.of(boxes.sparkSession) else cells
 
     def _in_cells(self, boxes: DataFrame) -> DataFrame:
         def lines(axis: str) -> Column:
@@ -65,7 +65,8 @@ class BoxGrid:
 
     def touching(self, others: DataFrame) -> DataFrame:
         """Each of the grid's boxes with every one of the others that shares a point with it, as `other`."""
-        spread = self._in_cells(others).select(F.struct(*others.columns).alias("other"), F.col("_cell").alias("_own_cell"))
+        other = F.struct(*others.columns).alias("other")
+        spread = self._in_cells(others).select(other, F.col("_cell").alias("_own_cell"))
         share_a_point = F.expr(
             "_own_cell = _cell AND min_lat <= other.max_lat AND other.min_lat <= max_lat"
             " AND min_long <= other.max_long AND other.min_long <= max_long"

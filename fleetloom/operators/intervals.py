@@ -7,50 +7,50 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import groups_larger_than
 from fleetloom.operators.ordered import as_of
+from fleetloom.operators.skew import spread_join
+from fleetloom.session import Limit
 from fleetloom.storage.scratch import materialize
 
-MAX_INTERVALS_SETTING = "spark.fleetloom.maxJoinedIntervals"
-
-_DEFAULT_MAX_INTERVALS = 512
+JOINED_INTERVALS = Limit("spark.fleetloom.maxJoinedIntervals", 512)
 
 
 def with_interval(
-    moments: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, name: str, end_included: bool = False
+    moments: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    name: str,
+    end_included: bool = False,
+    moment_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each moment, as a struct, the interval of its key that holds it, or null.
 
     Intervals run from `start_date` to `end_date`, null meaning open, and must not overlap within a
     key. With the end included, a moment where two of them touch may be returned once for each.
 
-    Keys with few intervals go through an equi-join, so the moments aren't shuffled at all while
-    the intervals are small enough to broadcast. Keys with many go through an as-of merge, whose
-    cost doesn't grow with moments times intervals.
+    Keys with few intervals go through `spread_join`, which takes `moment_keys` as its `row_keys`.
+    Keys with many go through an as-of merge, whose cost doesn't grow with moments times intervals.
     """
-    holds = F.expr(
-        f"{name}.start_date <= {at} AND ({name}.end_date IS NULL OR {at} {'<=' if end_included else '<'} {name}.end_date)"
-    )
+    moment, start, end = F.col(at), F.col(f"{name}.start_date"), F.col(f"{name}.end_date")
+    holds = (start <= moment) & (end.isNull() | (moment <= end if end_included else moment < end))
+    details = F.struct(*(column for column in intervals.columns if column not in keys)).alias(name)
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        details = F.struct(*(column for column in right.columns if column not in keys))
-        packed = right.select(*(F.col(key).alias(f"_interval_{key}") for key in keys), details.alias(name))
-        same_key = F.expr(" AND ".join(f"{key} = _interval_{key}" for key in keys))
-        return left.join(packed, same_key & holds, "left").select(*left.columns, name)
+        return spread_join(left, right.select(*keys, details), keys, "left", holds, moment_keys)
 
-    limit = int(moments.sparkSession.conf.get(MAX_INTERVALS_SETTING, str(_DEFAULT_MAX_INTERVALS)))
-    crowded = groups_larger_than(intervals, keys, limit).select(*keys)
+    crowded = groups_larger_than(intervals, keys, JOINED_INTERVALS.of(moments.sparkSession))
     if crowded.isEmpty():
         return joined(moments, intervals)
 
-    crowded = materialize(crowded)
-    on = list(keys)
+    crowded = materialize(crowded.select(*keys))
     merged = as_of(
-        materialize(moments.join(crowded, on, "left_semi")),
-        intervals.join(crowded, on, "left_semi"),
+        materialize(spread_join(moments, crowded, keys, "left_semi")),
+        spread_join(intervals, crowded, keys, "left_semi"),
         keys,
-        at=F.col(at),
+        at=moment,
         fact_at=F.col("start_date"),
         tiebreak=F.lit(0),
         name=name,
     )
-    others = joined(moments.join(crowded, on, "left_anti"), intervals.join(crowded, on, "left_anti"))
-    return others.unionByName(merged.withColumn(name, F.when(holds, F.col(name)))).select(*moments.columns, name)
+    others = joined(*(spread_join(side, crowded, keys, "left_anti") for side in (moments, intervals)))
+    return others.unionByName(merged.withColumn(name, F.when(holds, F.col(name))))

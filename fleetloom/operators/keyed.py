@@ -31,15 +31,19 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return last_per_key(tally, keys, ["frequency", value])
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row per key, with null matching null.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
+    """Join rows to a table that has few rows per key, with null matching null.
 
     Spark broadcasts the table if it is small. Otherwise the null-safe keys give it a shuffle of its
     own even if it was just aggregated, which adaptive execution needs in order to split a hot key.
+    For rows that haven't been rid of their copies yet, see `spread_join`.
     """
     names = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(and_, (F.equal_null(key, name) for key, name in names.items()))
-    return rows.join(table.withColumnsRenamed(names), same_key, how).drop(*names.values())
+    matches = same_key if condition is None else same_key & condition
+    return rows.join(table.withColumnsRenamed(names), matches, how).drop(*names.values())
 
 
 def groups_larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

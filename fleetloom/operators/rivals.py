@@ -10,22 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import groups_larger_than, lookup, union_all
+from fleetloom.operators.keyed import groups_larger_than, union_all
 from fleetloom.operators.ordered import highest_before, running_sum, scan
-from fleetloom.operators.skew import measure_skew
+from fleetloom.operators.skew import measure_skew, spread_join
+from fleetloom.session import Limit
 from fleetloom.storage.scratch import materialize
 
-SMALL_GROUP_SETTING = "spark.fleetloom.maxComparedClaims"
+# Up to how many claims a group's members are compared directly.
+COMPARED_CLAIMS = Limit("spark.fleetloom.maxComparedClaims", 512)
 
-_DEFAULT_SMALL_GROUP = 512
 _FOR_EVER = 2**62
 
 
-def small_group_limit(claims: DataFrame) -> int:
-    """Up to how many claims a group's members are compared directly."""
-    return int(claims.sparkSession.conf.get(SMALL_GROUP_SETTING, str(_DEFAULT_SMALL_GROUP)))
-
-
 def with_bounds(claims: DataFrame) -> DataFrame:
     """Add `_from` and `_until`, the claim's ends as numbers that are never null."""
     until = F.coalesce(F.unix_micros("end_date"), F.lit(_FOR_EVER))
@@ -33,7 +29,7 @@ def with_bounds(claims: DataFrame) -> DataFrame:
 
 
 def _compared_directly(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each claim looks through its group, which was checked to be within `small_group_limit`."""
+    """Each claim looks through its group, which was checked to be within `COMPARED_CLAIMS`."""
     competitor = F.when(F.isnotnull("_bid"), F.struct("_bid", "_from", "_until"))
     rivals = "filter(_group, c -> c._from < _until AND _from < c._until AND c._bid.driver_id != driver_id)"
     return (
@@ -87,16 +83,16 @@ def with_rivals(
     """Add the number of `rivals`, and `best_rival_rate` and `best_rival_line` of the highest bidder.
 
     Only claims that satisfy `competes` count as rivals. Pass `all_small=True` if no group is known
-    to exceed `small_group_limit`; otherwise a job checks that.
+    to exceed `COMPARED_CLAIMS`; otherwise a job checks that.
     """
     result = [*claims.columns, "rivals", "_best.daily_rate AS best_rival_rate", "-_best.seniority AS best_rival_line"]
     # Bids order by rate, and at equal rates the earlier line is the greater.
     bid = F.expr("named_struct('daily_rate', daily_rate, 'seniority', -line_id, 'driver_id', driver_id)")
     bounded = with_bounds(claims).withColumn("_bid", bid if competes is None else F.when(competes, bid))
-    large = groups_larger_than(claims, keys, small_group_limit(claims))
+    large = groups_larger_than(claims, keys, COMPARED_CLAIMS.of(claims.sparkSession))
     if all_small or large.isEmpty():
         return _compared_directly(bounded, keys).selectExpr(*result)
-    sized = materialize(lookup(bounded, large, keys))
+    sized = materialize(spread_join(bounded, materialize(large), keys))
     directly = _compared_directly(sized.where("group_size IS NULL"), keys)
     by_halving = _compared_by_halving(sized.where("group_size IS NOT NULL"), keys)
     return directly.selectExpr(*result).unionByName(by_halving.selectExpr(*result))

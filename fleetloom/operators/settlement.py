@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from fleetloom.operators.keyed import union_all
 from fleetloom.operators.ordered import running_sum, scan
 from fleetloom.operators.rivals import with_bounds, with_rivals
-from fleetloom.session import ship_with_tasks
+from fleetloom.session import Limit, ship_with_tasks
 from fleetloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_SETTING = "spark.fleetloom.settledClaimsPerTask"
-
-_DEFAULT_BLOCK = 50_000
+BLOCK_CLAIMS = Limit("spark.fleetloom.settledClaimsPerTask", 50_000)
 
 
 def _block_starts(claims: pyarrow.Table) -> numpy.ndarray:
@@ -67,7 +65,7 @@ def settle_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     as well, such as the copies of a winner. All that stand then remove what they beat from the rest.
     Only groups larger than a block need more than the first step.
     """
-    block_size = int(claims.sparkSession.conf.get(BLOCK_SETTING, str(_DEFAULT_BLOCK)))
+    block_size = BLOCK_CLAIMS.of(claims.sparkSession)
     columns = [*keys, "line_id", "driver_id", "daily_rate", "start_date", "end_date"]
     is_outbid = F.expr("coalesce(best_rival_rate > daily_rate, false)")
     undecided, outcomes = claims.select(*columns), []

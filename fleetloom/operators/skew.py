@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.fleetloom.minSliceRows"
+from fleetloom.operators.keyed import lookup
+from fleetloom.session import Limit
+
+SLICE_ROWS = Limit("spark.fleetloom.minSliceRows", 25_000)
+BROADCAST_ROWS = Limit("spark.fleetloom.maxBroadcastRows", 500_000)
 
-_DEFAULT_SLICE_ROWS = 25_000
 _MIN_TASKS = 16
 _BUCKETS_PER_TASK = 8
 
@@ -42,11 +45,37 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
 
     Only the counts are shuffled and collected, a few per shuffle partition whatever the number of keys.
     """
-    conf = rows.sparkSession.conf
-    tasks = max(_MIN_TASKS, int(conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(_MIN_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     buckets = _BUCKETS_PER_TASK * tasks
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     half_share = sum(sizes.values()) // (2 * tasks)
-    slice_rows = max(half_share, int(conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))))
+    slice_rows = max(half_share, SLICE_ROWS.of(rows.sparkSession))
     hot = {bucket: size for bucket, size in sizes.items() if size > 2 * slice_rows}
     return Skew(tuple(keys), buckets, tuple(hot), sum(hot.values()) // slice_rows) if hot else EVEN
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    row_keys: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` for rows among which there may be a mass of copies. The table should be stored and narrow.
+
+    Adaptive execution tells a hot partition by its compressed size, and so overlooks copies. Here the
+    table is counted and broadcast if it is short. Otherwise hot keys are salted: their rows stay as
+    spread out as they are, and the table's rows for them are repeated. `row_keys` may give the
+    rows' keys in a frame that is cheaper to count.
+    """
+    if table.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return lookup(rows, F.broadcast(table), keys, how, condition)
+    skew = measure_skew(rows if row_keys is None else row_keys, keys)
+    if skew == EVEN:
+        return lookup(rows, table, keys, how, condition)
+    salts = F.when(skew.is_hot(), skew.slices).otherwise(1)
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")

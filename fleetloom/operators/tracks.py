@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import period_number, seconds_between
+from fleetloom.operators.skew import spread_join
 from fleetloom.storage.scratch import materialize
 
 # An aggregate per column that can be applied to its own results: sum, min or max.
@@ -43,7 +44,7 @@ def near(rows: DataFrame, anchors: DataFrame, key: str, time: str, reach_seconds
 
     reached = F.explode(F.array(stretch(-reach_seconds), stretch(reach_seconds)))
     wanted = materialize(anchors.select(reached.alias("_stretch")).distinct())
-    return rows.join(wanted, stretch(0) == F.col("_stretch"), "left_semi")
+    return spread_join(rows.withColumn("_stretch", stretch(0)), wanted, ["_stretch"], "left_semi").drop("_stretch")
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, columns: Sequence[str], max_gap_seconds: int) -> DataFrame:

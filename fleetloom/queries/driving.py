@@ -34,13 +34,13 @@ def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def zone_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and vehicles in each restricted zone."""
     fleet = open_fleet(spark, folder)
-    return zones.zone_traffic(fleet.readings(), fleet.zones)
+    return zones.zone_traffic(fleet.raw("telemetry"), fleet.zones)
 
 
 def zone_visits(spark: SparkSession, folder: str) -> DataFrame:
     """When each vehicle entered and left each restricted zone."""
     fleet = open_fleet(spark, folder)
-    return zones.zone_visits(fleet.readings(), fleet.zones)
+    return zones.zone_visits(fleet.raw("telemetry"), fleet.zones)
 
 
 def zone_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +24,16 @@ PREFERRED_SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A size at which an operator changes its method. A session can set it; no result depends on it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on to a session that someone else created."""
     for name, value in REQUIRED_SETTINGS.items():

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import day_text, month_of
 from fleetloom.operators.keyed import lookup
+from fleetloom.session import Limit
 from fleetloom.storage.scratch import materialize
 from fleetloom.storage.tables import Table
 
-COMPACTION_SETTING = "spark.fleetloom.batchesPerCompaction"
-
-_DEFAULT_BATCHES_PER_COMPACTION = 64
+COMPACTED_BATCHES = Limit("spark.fleetloom.batchesPerCompaction", 64)
 
 
 def with_dates(rows: DataFrame, time: str) -> DataFrame:
@@ -50,6 +49,6 @@ def append_once(table: Table, batch: str, rows: Callable[[], DataFrame]) -> Data
     The small folders of earlier batches are compacted on the way.
     """
     if not holds_batch(table, batch):
-        table.compact(max(2, int(table.spark.conf.get(COMPACTION_SETTING, str(_DEFAULT_BATCHES_PER_COMPACTION)))))
+        table.compact(max(2, COMPACTED_BATCHES.of(table.spark)))
         table.append(rows(), {"batch": {"name": batch, "version": table.version() + 1}})
     return table.added_in(table.note("batch")["version"])

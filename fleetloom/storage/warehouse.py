@@ -1,5 +1,6 @@
 """The relational database behind the dashboards."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +11,10 @@ from fleetloom.session import runs_in_one_process
 URL_SETTING = "spark.fleetloom.warehouse.url"
 PROPERTY_PREFIX = "spark.fleetloom.warehouse.property."
 
+_DERBY_CLASS = "org.apache.derby.jdbc.EmbeddedDriver"
+
+log = logging.getLogger(__name__)
+
 
 class PublishError(RuntimeError):
     """The database doesn't hold the rows that were sent to it."""
@@ -23,6 +28,7 @@ class Warehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 10_000
+    attempts: int = 3
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -31,7 +37,8 @@ class Warehouse:
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+        # Several writers to one Derby table only wait for each other.
+        return cls(f"jdbc:derby:memory:{name};create=true", {"driver": _DERBY_CLASS}, connections=1)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Warehouse":
@@ -56,12 +63,15 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make the rows the table's whole content, also if there are none, and return their number.
 
-        Each task commits on its own, so one that is retried after its commit would repeat rows.
-        The count is therefore checked; publishing again repairs the table.
+        Each task commits on its own, so one whose executor is lost just after its commit is run again
+        and repeats rows. The count shows that, and the table is then written anew.
         """
         properties = {"numPartitions": str(self.connections), "batchsize": str(self.batch_size), **self.properties}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
-        sent, stored = rows.count(), self.count(rows.sparkSession, table)
-        if stored != sent:
-            raise PublishError(f"{table} holds {stored} rows after {sent} were sent")
-        return stored
+        sent = rows.count()
+        for _ in range(self.attempts):
+            rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+            stored = self.count(rows.sparkSession, table)
+            if stored == sent:
+                return stored
+            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
+        raise PublishError(f"{table} didn't hold its {sent} rows after any of {self.attempts} attempts")

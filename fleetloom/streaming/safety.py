@@ -25,8 +25,9 @@ class ViolationAlerts:
         self.alerts = Table(spark, f"{folder}/alerts", ["month"])
 
     def start(self, raw: DataFrame, zones: DataFrame, stream: StreamRun) -> StreamingQuery:
-        located = BoxGrid(zones).locate(with_known_driver(usable_readings(raw)), "left")
-        flagged = located.withColumn("speeding", is_speeding(self.policy)).where("speeding OR zone_name IS NOT NULL")
+        located = BoxGrid(zones).locate(raw, "left").withColumn("speeding", is_speeding(self.policy))
+        offending = located.where("speeding OR zone_name IS NOT NULL")
+        flagged = with_known_driver(usable_readings(offending, "zone_name", "speeding"))
         return stream.for_each_batch(flagged.select(*ALERT_COLUMNS), self.store)
 
     def store(self, flagged: DataFrame, batch: str) -> DataFrame:

@@ -1,10 +1,10 @@
 import pytest
 
-from fleetloom.operators.components import CHUNK_LINKS_SETTING
-from fleetloom.operators.intervals import MAX_INTERVALS_SETTING
-from fleetloom.operators.rivals import SMALL_GROUP_SETTING
-from fleetloom.operators.settlement import BLOCK_SETTING
-from fleetloom.operators.skew import SLICE_ROWS_SETTING
+from fleetloom.operators.components import CHUNK_LINKS
+from fleetloom.operators.intervals import JOINED_INTERVALS
+from fleetloom.operators.rivals import COMPARED_CLAIMS
+from fleetloom.operators.settlement import BLOCK_CLAIMS
+from fleetloom.operators.skew import BROADCAST_ROWS, SLICE_ROWS
 from fleetloom.plans.lake import Lake, Run
 from fleetloom.queries.lineage import RUN_TIME
 from fleetloom.session import build_session
@@ -13,11 +13,12 @@ from tests.support import data_folder
 
 # Limits so low that a few dozen rows take the paths meant for huge groups.
 _TINY_LIMITS = {
-    SLICE_ROWS_SETTING: "8",
-    MAX_INTERVALS_SETTING: "3",
-    SMALL_GROUP_SETTING: "4",
-    BLOCK_SETTING: "25",
-    CHUNK_LINKS_SETTING: "16",
+    SLICE_ROWS.setting: "8",
+    BROADCAST_ROWS.setting: "1",
+    JOINED_INTERVALS.setting: "3",
+    COMPARED_CLAIMS.setting: "4",
+    BLOCK_CLAIMS.setting: "25",
+    CHUNK_LINKS.setting: "16",
 }
 
 

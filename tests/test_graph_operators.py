@@ -11,7 +11,7 @@ import pytest
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.paths import cheapest_paths
 from fleetloom.operators.rivals import with_rivals
-from fleetloom.operators.settlement import BLOCK_SETTING, settle_claims
+from fleetloom.operators.settlement import BLOCK_CLAIMS, settle_claims
 from fleetloom.operators.spacing import with_blocker
 from fleetloom.queries import bookings
 from tests.support import assert_same_rows, defined_result, rows_of, utc
@@ -67,7 +67,7 @@ def test_claims_settle_as_they_would_one_by_one(spark, either_path):
 
 
 def test_copies_of_claims_that_outnumber_a_block_are_settled(spark, settings):
-    settings({BLOCK_SETTING: "5"})
+    settings({BLOCK_CLAIMS.setting: "5"})
     claims = [(vin, 100 * copy + line, *rest) for copy in range(12) for vin, line, *rest in random_claims(12)]
     assert_same_rows(settle_claims(spark.createDataFrame(claims, CLAIMS), ["vin"]), settle_by_hand(claims).items())
 

@@ -1,14 +1,15 @@
-"""Window functions over hot keys, against plain Python."""
+"""Window functions and joins over hot keys, against plain Python."""
 
 import random
 import statistics
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.operators import ordered
 from fleetloom.operators.keyed import first_per_key, last_per_key, lookup, most_frequent
-from fleetloom.operators.skew import EVEN, SLICE_ROWS_SETTING, measure_skew
+from fleetloom.operators.skew import BROADCAST_ROWS, EVEN, SLICE_ROWS, measure_skew, spread_join
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,7 +55,7 @@ def test_every_step_equals_a_loop(spark, either_path):
 
 
 def test_a_mass_of_copies_is_cut_into_even_slices(spark, settings):
-    settings({SLICE_ROWS_SETTING: "500"})
+    settings({SLICE_ROWS.setting: "500"})
     copies = spark.range(20_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "7 AS time", "id AS line")
     assert measure_skew(copies, ["key"]) != EVEN
     assert measure_skew(copies, ["line"]) == EVEN
@@ -117,3 +118,21 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings)
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert Counter(count for (count,) in rows_of(joined, "count")) == {1: 400, 39_600: 39_600}
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one(spark, either_path, how):
+    rows = frame(spark, skewed_rows())
+    table = spark.createDataFrame([("hot", 3), ("hot", 20), (None, 0), ("a", 9), ("x", 0)], "key string, least int")
+    condition = F.col("value") >= F.col("least")
+    plain = rows.join(table, rows.key.eqNullSafe(table.key) & condition, how).drop(table.key)
+    assert_same_rows(spread_join(rows, table, ["key"], how, condition), plain)
+
+
+def test_a_spread_join_keeps_copies_apart_when_the_table_is_too_long_to_broadcast(spark, tiny_limits, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(0, 6000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = spread_join(rows, spark.range(6000).toDF("key"), ["key"], "inner")
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 6000 and max(tasks.values()) < 600

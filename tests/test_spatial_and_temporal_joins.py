@@ -1,6 +1,7 @@
 """The grid join, the interval join and the track operators, against brute force."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.intervals import with_interval
-from fleetloom.operators.tracks import collapse_runs, merge_sessions, nearest, with_neighbours
-from tests.support import assert_same_rows, utc
+from fleetloom.operators.tracks import collapse_runs, merge_sessions, near, nearest, with_neighbours
+from tests.support import assert_same_rows, rows_of, utc
 
 BOXES = "name int, min_lat double, max_lat double, min_long double, max_long double"
 EDGES = [-90.0, -1.0, -1e-9, 0.0, 0.25, 0.3, 1.0, 90.0]
@@ -84,13 +85,25 @@ def track(spark, seconds):
 
 def test_neighbours_are_found_across_blocks(spark):
     seconds = random_seconds(400, seed=1)
-    near = lambda second, other: other if other is not None and abs(other - second) <= 10 else None
+
+    def if_close(second, other):
+        return other if other is not None and abs(other - second) <= 10 else None
+
     triples = zip([None, *seconds], seconds, [*seconds[1:], None], strict=False)
-    expected = [(second, near(second, before), near(second, after)) for before, second, after in triples]
+    expected = [(second, if_close(second, before), if_close(second, after)) for before, second, after in triples]
     paired = with_neighbours(track(spark, seconds), "key", "time", ["second"], 10)
     assert_same_rows(paired.selectExpr("second", "previous.second AS a", "next.second AS b"), expected)
 
 
+def test_narrowing_keeps_every_row_within_reach_of_an_anchor(spark, either_path):
+    seconds, anchors = random_seconds(500, seed=6), random_seconds(20, seed=7)
+    copies = [anchors[0]] * 100
+    kept = near(track(spark, seconds + copies), track(spark, anchors), "key", "time", 10)
+    within = Counter((second,) for second in seconds + copies if any(abs(second - other) <= 10 for other in anchors))
+    found = Counter(rows_of(kept, "second"))
+    assert all(found[row] == count for row, count in within.items()) and len(found) < len(seconds) / 2
+
+
 def stretches(seconds, gap):
     found = []
     for second in seconds:

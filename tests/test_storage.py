@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -11,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetloom.session import side_by_side
-from fleetloom.storage.increments import COMPACTION_SETTING, append_once
+from fleetloom.storage.increments import COMPACTED_BATCHES, append_once
 from fleetloom.storage.scratch import materialize, scratch_path, scratch_scope
 from fleetloom.storage.tables import MissingTableError, Table
 from fleetloom.storage.text_files import existing_files, write_text_files
-from fleetloom.storage.warehouse import URL_SETTING, Warehouse
+from fleetloom.storage.warehouse import URL_SETTING, PublishError, Warehouse
 from fleetloom.streaming.live_table import latest_version
 from tests.support import assert_same_rows, rows_of, stopped_before_commit, utc
 
@@ -70,7 +71,7 @@ FOLDS = {
 
 @pytest.mark.parametrize("kind", FOLDS)
 def test_batches_are_compacted_and_their_replays_skipped(spark, tmp_path, settings, kind):
-    settings({COMPACTION_SETTING: "2"})
+    settings({COMPACTED_BATCHES.setting: "2"})
     fold, expected = FOLDS[kind]
     table = Table(spark, str(tmp_path / "table"), fold=fold)
     for number in (1, 2, 2, 3, 3, 4, 5, 5, 6, 7):
@@ -126,6 +127,15 @@ def test_the_warehouse_keeps_nulls_text_and_instants_and_can_be_emptied(spark):
     assert warehouse.replace("results", rows.limit(0)) == 0
 
 
+def test_a_table_with_repeated_rows_is_published_again(spark):
+    warehouse, rows = Warehouse.embedded(spark, "storage_test"), spark.range(2)
+    with patch.object(Warehouse, "count", side_effect=[4, 2]):
+        assert warehouse.replace("retried", rows) == 2
+    with patch.object(Warehouse, "count", return_value=4), pytest.raises(PublishError):
+        warehouse.replace("retried", rows)
+    assert_same_rows(warehouse.read(spark, "retried"), rows)
+
+
 def test_the_connection_comes_from_settings_and_a_failed_write_is_an_error(spark, settings):
     # The password is made up for the test.
     settings({URL_SETTING: "jdbc:derby:memory:never_created", "spark.fleetloom.warehouse.property.password": "not-real"})
