@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.analytics.payroll import MONEY
 from fleetloom.cleaning.assignments import CONTEST, TERM_KEY
 from fleetloom.cleaning.telemetry import READING_KEY, TIME
 from fleetloom.functions.text import normal_id
@@ -138,3 +139,26 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         " WHEN old.end_date IS NULL AND new.end_date IS NOT NULL THEN 'CLOSED' ELSE 'UPDATED' END AS change",
         *(f"{name}.{value} AS {name}_{value}" for value in ("end_date", "daily_rate") for name in ("old", "new")),
     )
+
+
+def end_adjustments(history: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The terms that the history doesn't end where they were delivered to end, and what those days are worth.
+
+    A term always runs until the vehicle's next begins, so its driver is also paid across any gap.
+    """
+    delivered = assignments.select("line_id", F.col("end_date").alias("delivered_end"))
+    moved = history.join(delivered, "line_id").where("end_date IS DISTINCT FROM delivered_end")
+    adjustment = (
+        F.when(F.isnull("delivered_end"), "CLOSED")
+        .when(F.col("end_date") > F.col("delivered_end"), "EXTENDED")
+        .otherwise("SHORTENED")
+    )
+    days = F.datediff("end_date", "delivered_end")
+    return moved.select(
+        *TERM_KEY,
+        "delivered_end",
+        "end_date",
+        adjustment.alias("adjustment"),
+        days.alias("days"),
+        (F.col("daily_rate").cast(MONEY) * days).cast("double").alias("pay_effect"),
+    )

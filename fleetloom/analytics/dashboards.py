@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from fleetloom.analytics.fuel_audit import FLAGGED
 from fleetloom.analytics.payroll import MONEY, SUSPENDED
+from fleetloom.analytics.refuelling import one_fill_per_transaction
+from fleetloom.cleaning.assignments import region_name
+from fleetloom.cleaning.fuel import LITERS
 from fleetloom.cleaning.telemetry import READING_KEY
 from fleetloom.functions.times import SECONDS_PER_DAY, month_of
 from fleetloom.operators.keyed import last_per_key, union_all
 from fleetloom.operators.ordered import exact_median, previous, scan
 
 
-def _region() -> Column:
-    return F.expr("coalesce(upper(region), 'UNKNOWN') AS region")
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
 def safety_penalties(status: DataFrame, history: DataFrame) -> DataFrame:
     """Strikes and deductions by month and the driver's latest region. Null marks a subtotal."""
-    latest = last_per_key(history.select("driver_id", "start_date", "vin", "region"), ["driver_id"], ["start_date", "vin"])
-    placed = status.join(latest.select("driver_id", _region()), "driver_id")
+    terms = history.select("driver_id", "start_date", "vin", "region")
+    latest = last_per_key(terms, ["driver_id"], ["start_date", "vin"])
+    placed = status.join(latest.select("driver_id", region_name()), "driver_id")
     totals = placed.cube("region", "month").agg(
         F.count_distinct("driver_id").alias("drivers"),
         # A driver is suspended once, so counting those rows counts drivers.
@@ -50,7 +54,7 @@ def fuel_flags(audit: DataFrame) -> DataFrame:
 def assignment_activity(history: DataFrame) -> DataFrame:
     """Terms begun, handovers, lengths and rates by region and month of the start."""
     terms = scan(history, ["vin"], ["start_date"], {"before": previous("driver_id")})
-    return terms.groupBy(_region(), month_of("start_date").alias("month")).agg(
+    return terms.groupBy(region_name(), month_of("start_date").alias("month")).agg(
         F.count("*").alias("started"),
         F.expr("count_if(before.driver_id != driver_id) AS handovers"),
         F.expr("count_if(end_date IS NULL) AS still_open"),
@@ -76,17 +80,28 @@ def daily_kpis(events: DataFrame, audit: DataFrame) -> DataFrame:
     audits = audit.groupBy(F.col("audit_date").alias("kpi_date")).agg(
         F.count("*").alias("audited_vehicles"), F.count_if(F.col("status") == FLAGGED).alias("flagged_vehicles")
     )
-
-    def total(name: str) -> Column:
-        return F.expr(f"coalesce(sum({name}), 0) AS {name}")
-
     return (
         union_all([shifts, audits])
         .groupBy("kpi_date")
         .agg(
-            total("readings"),
+            _total("readings"),
             F.count_distinct("vin").alias("vehicles"),
             F.count_distinct("driver").alias("drivers"),
-            *map(total, [*flags, "audited_vehicles", "flagged_vehicles"]),
+            *map(_total, [*flags, "audited_vehicles", "flagged_vehicles"]),
         )
     )
+
+
+def vehicle_months(events: DataFrame, fuel: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Driving, strikes, fuel and workshop days of each vehicle, for every month with any of them."""
+    days_driven = events.groupBy("vin", "month", "violation_date").agg(
+        F.lit(1).alias("days_driven"), F.sum("strike_flag").alias("strikes")
+    )
+    fills = one_fill_per_transaction(fuel).withColumns(
+        {"month": month_of("timestamp"), "fills": F.lit(1), "liters": F.col("fuel_liters").cast(LITERS)}
+    )
+    visits = maintenance.select("vin", "service_date").distinct()
+    workshop_days = visits.withColumns({"month": month_of("service_date"), "workshop_days": F.lit(1)})
+    months = union_all([days_driven, fills, workshop_days]).groupBy("vin", "month")
+    totals = months.agg(*map(_total, ["days_driven", "strikes", "fills", "liters", "workshop_days"]))
+    return totals.withColumn("liters", F.col("liters").cast("double"))

@@ -23,6 +23,12 @@ def asset_history(history: DataFrame, suspended: DataFrame, as_of: datetime) ->
     return closed.withColumn("status", term_status()).select(*HISTORY_COLUMNS)
 
 
+def still_assigned(assets: DataFrame, suspended: DataFrame) -> DataFrame:
+    """The open terms of suspended drivers, which stay open when the monthly status misses a suspension."""
+    open_terms = lookup(assets.where("end_date IS NULL"), suspended, ["driver_id"], "inner")
+    return open_terms.select("driver_id", "vin", "start_date", "suspended_on")
+
+
 def active_fleet_snapshot(assets: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
     """How many vehicles of each model have an open assignment."""
     in_transit = _with_model(assets.where("end_date IS NULL").select("vin"), registry)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.calendar import one_row_per_day
+from fleetloom.cleaning.fuel import LITERS
 from fleetloom.cleaning.registry import one_row_per_vehicle
+from fleetloom.functions.times import month_of
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.ordered import previous, scan
 from fleetloom.policy import DEFAULT_POLICY, Policy
@@ -12,7 +14,6 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 FLAGGED = "FLAGGED"
 
 _KILOMETRES = "decimal(20,6)"
-_LITERS = "decimal(14,2)"
 
 
 def _calendar_with_skipped_days(maintenance: DataFrame, calendar: DataFrame, policy: Policy) -> DataFrame:
@@ -51,7 +52,7 @@ def fuel_efficiency_audit(
     fills = fuel.select("vin", "timestamp", "line_id", "odometer_reading", "fuel_liters")
     legs = scan(fills, ["vin"], ["timestamp", "line_id"], {"before": previous("odometer_reading")})
     distance = f"CAST(sum(CAST(odometer_reading - before.odometer_reading AS {_KILOMETRES})) AS {_KILOMETRES})"
-    liters = f"CAST(sum(CAST(fuel_liters AS {_LITERS})) AS {_LITERS})"
+    liters = f"CAST(sum(CAST(fuel_liters AS {LITERS})) AS {LITERS})"
     days = (
         legs.where("odometer_reading > before.odometer_reading")
         .groupBy("vin", F.to_date("timestamp").alias("audit_date"))
@@ -91,3 +92,17 @@ def persistent_flags(audit: DataFrame, min_days: int = 3) -> DataFrame:
     )
     columns = ["vin", "first_date", "last_date", "model", "flagged_days", "worst_kmpl", "ongoing"]
     return streaks.where(f"flagged_days >= {min_days}").select(*columns)
+
+
+def flags_by_day_type(audit: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each month's flag rate on working days, and on the weekends and holidays that the audit didn't skip."""
+    day_type = F.when(F.col("is_holiday"), "HOLIDAY").when(F.col("is_weekend"), "WEEKEND").otherwise("WORKDAY")
+    days = audit.groupBy(F.col("audit_date").alias("full_date")).agg(
+        F.count("*").alias("audited"), F.count_if(F.col("status") == FLAGGED).alias("flagged")
+    )
+    return (
+        days.join(one_row_per_day(calendar), "full_date")
+        .groupBy(month_of("full_date").alias("month"), day_type.alias("day_type"))
+        .agg(F.sum("audited").alias("audited_days"), F.sum("flagged").alias("flagged_days"))
+        .withColumn("flagged_share", F.col("flagged_days") / F.col("audited_days"))
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.cleaning.telemetry import READING_KEY, TIME, is_speeding, positions, with_speed_from
+from fleetloom.cleaning.telemetry import READING_KEY, TIME, is_speeding, positions, with_known_driver, with_speed_from
 from fleetloom.functions.geo import great_circle_km, has_position
 from fleetloom.functions.rules import unless
-from fleetloom.functions.times import seconds_between
+from fleetloom.functions.times import period_number, seconds_between
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.tracks import collapse_runs, merge_sessions, near, with_neighbours
 from fleetloom.policy import DEFAULT_POLICY, Policy
@@ -51,6 +51,20 @@ def speeding_episodes(readings: DataFrame, max_gap_seconds: int = 300, policy: P
     )
 
 
+def drivers_in_two_vehicles(
+    readings: DataFrame, period_seconds: int = 300, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The days on which several moving vehicles name one driver within the same period of the clock."""
+    moving = with_speed_from(with_known_driver(readings), 1, policy)
+    periods = moving.groupBy("driver_id", period_number(TIME, period_seconds)).agg(
+        F.count_distinct("vin").alias("vehicles"), F.min(TIME).alias("first")
+    )
+    shared = periods.where("vehicles > 1")
+    return shared.groupBy("driver_id", F.to_date("first").alias("drive_date")).agg(
+        F.count("*").alias("periods"), F.max("vehicles").alias("most_vehicles"), F.min("first").alias("first_seen")
+    )
+
+
 def legs(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each position with the `km` and `seconds` from the `previous` one of its trip, and `is_jump`."""
     paired = with_neighbours(positions(readings), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)

@@ -54,9 +54,11 @@ def row_reconciliation(
 
 def null_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Missing, disguised, padded and distinct values per delivered file and column."""
-    cells = _labelled(
-        {feed: rows.drop("line_id").unpivot("source_file", None, "column_name", "value") for feed, rows in feeds.items()}
-    )
+
+    def one_row_per_value(rows: DataFrame) -> DataFrame:
+        return rows.drop("line_id").unpivot("source_file", None, "column_name", "value")
+
+    cells = _labelled({feed: one_row_per_value(rows) for feed, rows in feeds.items()})
     column = ["feed", "source_file", "column_name"]
     values = cells.groupBy(*column, tidy("value").alias("tidied")).agg(
         F.count("*").alias("rows"),

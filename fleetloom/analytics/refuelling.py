@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.cleaning.fuel import parse_fuel, vin_skew
+from fleetloom.cleaning.fuel import LITERS, parse_fuel, vin_skew
 from fleetloom.cleaning.telemetry import TIME, positions
 from fleetloom.functions.times import month_of
 from fleetloom.operators.intervals import with_interval
@@ -73,16 +73,32 @@ def refuel_positions(fills: DataFrame, readings: DataFrame, max_gap_seconds: int
     )
 
 
+def one_fill_per_transaction(fuel: DataFrame) -> DataFrame:
+    """The latest clean line of each transaction, since a receipt may have been delivered in several files."""
+    lines = fuel.select("transaction_id", "line_id", "vin", "timestamp", "fuel_liters")
+    return last_per_key(lines, ["transaction_id"], ["line_id"])
+
+
+def repeated_transactions(fuel: DataFrame) -> DataFrame:
+    """Transactions that the clean table holds more than once, and the litres beyond those of the latest line."""
+    values = F.struct("vin", "fuel_liters", "odometer_reading", "timestamp")
+    liters = F.col("fuel_liters").cast(LITERS)
+    transactions = fuel.groupBy("transaction_id").agg(
+        F.max_by("vin", "line_id").alias("vin"),
+        F.count("*").alias("copies"),
+        (F.sum(liters) - F.max_by(liters, "line_id")).cast("double").alias("surplus_liters"),
+        (F.min(values) != F.max(values)).alias("values_differ"),
+    )
+    return transactions.where("copies > 1")
+
+
 def fuel_use_by_driver(fuel: DataFrame, history: DataFrame) -> DataFrame:
     """Clean fills per month and driver who had the vehicle, counting each transaction's latest line."""
-    fills = last_per_key(
-        fuel.select("transaction_id", "line_id", "vin", "timestamp", "fuel_liters"), ["transaction_id"], ["line_id"]
-    )
     terms = history.select("vin", "driver_id", "start_date", "end_date")
-    charged = with_interval(fills, terms, ["vin"], "timestamp", "term")
+    charged = with_interval(one_fill_per_transaction(fuel), terms, ["vin"], "timestamp", "term", moment_keys=fuel)
     driver = F.expr("coalesce(term.driver_id, 'UNASSIGNED') AS driver_id")
     return charged.groupBy(driver, month_of("timestamp").alias("month")).agg(
         F.count("*").alias("fills"),
         F.count_distinct("vin").alias("vehicles"),
-        F.expr("double(sum(CAST(fuel_liters AS decimal(14,2)))) AS liters"),
+        F.sum(F.col("fuel_liters").cast(LITERS)).cast("double").alias("liters"),
     )

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.cleaning.fuel import LITERS
 from fleetloom.cleaning.maintenance import is_service_type
 from fleetloom.cleaning.registry import one_row_per_vehicle
 from fleetloom.cleaning.telemetry import TIME, with_speed_from
@@ -53,7 +54,7 @@ def service_status(
         .select("vin", "fill_time", "fuel_liters")
         .distinct()
         .groupBy("vin", F.to_date("fill_time").alias("fill_date"))
-        .agg(F.expr("sum(CAST(fuel_liters AS decimal(14,2))) AS liters"))
+        .agg(F.sum(F.col("fuel_liters").cast(LITERS)).alias("liters"))
     )
     since = F.expr("double(coalesce(sum(liters) FILTER (WHERE fill_date > last_service), 0)) AS liters")
     fuelled = vehicles.join(daily_liters, "vin", "left").groupBy(*vehicles.columns).agg(since)

@@ -46,6 +46,11 @@ def term_status() -> Column:
     return F.when(F.isnull("end_date"), IN_TRANSIT).otherwise(ARCHIVED)
 
 
+def region_name() -> Column:
+    """The region as reports group by it, whatever its spelling."""
+    return F.coalesce(F.upper("region"), F.lit("UNKNOWN")).alias("region")
+
+
 def _validate(raw: DataFrame, registry: DataFrame, policy: Policy) -> DataFrame:
     rules = {
         "Invalid VIN": unless(F.length("vin") == VIN_LENGTH),

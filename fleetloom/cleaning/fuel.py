@@ -15,6 +15,9 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 
 FUEL_COLUMNS = ["line_id", "transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp"]
 
+# Litres are summed in this type, so that totals don't depend on the order of the rows.
+LITERS = "decimal(14,2)"
+
 
 def parse_fuel(raw: DataFrame) -> DataFrame:
     values = raw.withColumns(

@@ -84,6 +84,12 @@ def load_telemetry(call: Invocation) -> dict:
     return silver.rebuild_telemetry(call.run, call.landed_readings())
 
 
+@jobs.taking(*_BATCH)
+def readmit_readings(call: Invocation) -> int:
+    """Accept streamed readings that were quarantined before their assignment was delivered."""
+    return silver.readmit_readings(call.run).count()
+
+
 @jobs.taking("lake")
 def merge_readings(call: Invocation) -> list[dict]:
     """Add landed readings to the monthly table of distinct readings, and report the counts per month."""

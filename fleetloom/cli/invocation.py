@@ -35,7 +35,7 @@ def _policy_file(path: str) -> Policy:
 OPTIONS = {
     "lake": {"required": True, "help": "root folder of all stored tables"},
     "run-time": {"type": utc_time, "help": "the moment that the run stands for, in UTC (default: now)"},
-    "policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "JSON file of rules that differ from the usual"},
+    "policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "JSON file of the rules to change"},
     "inbox": {"required": True, "help": "folder with one subfolder of delivered files per feed"},
     "feed": {"required": True, "choices": list(FEED_COLUMNS)},
     "calendar": {"required": True, "help": "the date dimension as CSV with a header"},

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.cleaning.assignments import region_name
 from fleetloom.cleaning.registry import one_row_per_vehicle
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, lookup
@@ -20,6 +21,8 @@ from fleetloom.storage.scratch import materialize
 
 # A short record counts as having this many more days that were average, or free of strikes.
 _PRIOR_DAYS = 5
+# Ratios are summed as decimals, so that rankings don't depend on the order of the rows.
+_RATIO = "decimal(18,9)"
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Costs:
 
 
 def _latest_term(history: DataFrame, key: str, tiebreak: str) -> DataFrame:
-    terms = history.selectExpr("vin", "driver_id", "start_date", "daily_rate", "coalesce(upper(region), 'UNKNOWN') AS region")
+    terms = history.select("vin", "driver_id", "start_date", "daily_rate", region_name())
     return last_per_key(terms, [key], ["start_date", tiebreak])
 
 
@@ -40,7 +43,7 @@ def _sound_days(audit: DataFrame) -> DataFrame:
     """Litres per km of the audit days that lie within a factor of two of the baseline."""
     days = audit.where("km_per_liter * 2 BETWEEN baseline_kmpl AND baseline_kmpl * 4 AND km_per_liter > 0")
     return days.selectExpr(
-        "vin", "timestamp(audit_date) + INTERVAL 12 HOURS AS noon", "CAST(1 / km_per_liter AS decimal(18,9)) AS thirst"
+        "vin", "timestamp(audit_date) + INTERVAL 12 HOURS AS noon", f"CAST(1 / km_per_liter AS {_RATIO}) AS thirst"
     )
 
 
@@ -65,11 +68,12 @@ def candidates(
 
     terms = history.select("vin", "driver_id", "start_date", "end_date")
     driven = with_interval(days.join(usual, "vin"), terms, ["vin"], "noon", "term").where("term IS NOT NULL")
-    habits = driven.groupBy("term.driver_id").agg(
-        F.expr(f"double(sum(CAST(thirst / usual_thirst AS decimal(18,9))) + {_PRIOR_DAYS}) / (count(*) + {_PRIOR_DAYS}) AS habit")
-    )
+    against_usual = F.sum((F.col("thirst") / F.col("usual_thirst")).cast(_RATIO)).cast("double")
+    habit = (against_usual + _PRIOR_DAYS) / (F.count("*") + _PRIOR_DAYS)
+    habits = driven.groupBy("term.driver_id").agg(habit.alias("habit"))
     records = ledger.groupBy(F.upper("driver_id").alias("driver_id")).agg(
-        F.expr(f"sum(daily_strikes) / (count(*) + {_PRIOR_DAYS}) AS strike_rate"), F.min("suspended_on").alias("suspended_on")
+        (F.sum("daily_strikes") / (F.count("*") + _PRIOR_DAYS)).alias("strike_rate"),
+        F.min("suspended_on").alias("suspended_on"),
     )
     drivers = (
         _latest_term(history, "driver_id", "vin")
@@ -100,7 +104,7 @@ def pair_up(drivers: DataFrame, vehicles: DataFrame, costs: Costs = Costs()) ->
     """
     drivers, vehicles = materialize(drivers), materialize(vehicles)
     supply = vehicles.groupBy("region").agg(
-        F.count("*").alias("vehicles"), F.expr("double(avg(CAST(liters_per_km AS decimal(18,9)))) AS mean_thirst")
+        F.count("*").alias("vehicles"), F.expr(f"double(avg(CAST(liters_per_km AS {_RATIO}))) AS mean_thirst")
     )
     regions = supply.join(drivers.groupBy("region").count(), "region")
     regions = materialize(regions.selectExpr("region", "mean_thirst", "least(vehicles, count) AS pairs"))

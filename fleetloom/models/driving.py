@@ -47,7 +47,8 @@ def _learn_risk(examples: DataFrame) -> Column:
     """The risk as an expression over the features; just the share of speeding if examples are too few."""
     if min(examples.agg(F.count_if("sped"), F.count_if(~F.col("sped"))).first()) < _MIN_EXAMPLES_PER_CLASS:
         return F.exp("log_share")
-    labelled = examples.select(array_to_vector(F.array(*_RISK_FEATURES)).alias("features"), F.expr("double(sped) AS label"))
+    features = array_to_vector(F.array(*_RISK_FEATURES))
+    labelled = examples.select(features.alias("features"), F.col("sped").cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, maxIter=50).fit(labelled)
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     score = F.lit(round(model.intercept, 4))
@@ -62,9 +63,14 @@ def speeding_risk(readings: DataFrame, month: date, policy: Policy = DEFAULT_POL
     A logistic regression learns how the month before followed from the records up to then, so
     nothing from the month itself or later enters the risk.
     """
-    months = _driven(readings, policy).groupBy("driver_id", F.trunc(TIME, "MM").alias("month"))
     months = materialize(
-        months.agg(F.count("*").alias("readings"), F.count_if("speeding").alias("speeding"), F.sum("speed").alias("speed_sum"))
+        _driven(readings, policy)
+        .groupBy("driver_id", F.trunc(TIME, "MM").alias("month"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if("speeding").alias("speeding"),
+            F.sum("speed").alias("speed_sum"),
+        )
     )
     examples = materialize(_looking_at(months, F.add_months(F.lit(month), -1)).where("sped IS NOT NULL"))
     return _looking_at(months, F.lit(month)).select(

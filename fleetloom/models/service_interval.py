@@ -42,7 +42,8 @@ def predict_next_service(visits: DataFrame, cutoff: date) -> DataFrame:
         "median(round(pace, 3))", f"median(round(scatter, 3)) FILTER (WHERE gaps >= {_MIN_GAPS_FOR_SCATTER})"
     ).first()
     shape = math.log(3) / max(scatter or 0.0, _MIN_SCATTER)
-    usual = F.exp((F.col("pace") * F.col("gaps") + (fleet_pace or 0.0) * _FLEET_WEIGHT) / (F.col("gaps") + _FLEET_WEIGHT))
+    weighted_paces = F.col("pace") * F.col("gaps") + (fleet_pace or 0.0) * _FLEET_WEIGHT
+    usual = F.exp(weighted_paces / (F.col("gaps") + _FLEET_WEIGHT))
     waited = F.datediff(F.lit(cutoff), "last_service")
     return vehicles.select(
         "vin",

@@ -64,3 +64,9 @@ def silent_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     fleet = open_fleet(spark, folder)
     # Last month's readings may still be in the topic, so silence is judged at its beginning.
     return vehicles.silent_vehicles(fleet.readings(), fleet.history, month_start(fleet.as_of, months_back=1))
+
+
+def assignment_end_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that the history closed, extended or shortened, with the pay that this moves."""
+    fleet = open_fleet(spark, folder)
+    return bookings.end_adjustments(fleet.history, fleet.delivered_assignments())

@@ -63,3 +63,9 @@ def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_chatty_trackers(spark: SparkSession, folder: str) -> DataFrame:
     """The vins that send more than a thousandth of all rows."""
     return estimates.chatty_trackers(open_fleet(spark, folder).raw("telemetry"))
+
+
+def drivers_in_two_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which one driver id is used in several moving vehicles at the same time."""
+    fleet = open_fleet(spark, folder)
+    return movement.drivers_in_two_vehicles(fleet.readings(), policy=fleet.policy)

@@ -86,3 +86,9 @@ def monitoring_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One line per day of activity, violations and fuel flags."""
     fleet = open_fleet(spark, folder)
     return dashboards.daily_kpis(*side_by_side(spark, fleet.events, fleet.audit))
+
+
+def suspended_drivers_still_assigned(spark: SparkSession, folder: str) -> DataFrame:
+    """Open terms that the asset history leaves with drivers who are suspended."""
+    fleet = open_fleet(spark, folder)
+    return vehicles.still_assigned(fleet.assets(), strikes.suspensions(fleet.ledger))

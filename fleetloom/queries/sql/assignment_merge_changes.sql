@@ -1,25 +1,9 @@
-WITH admitted AS (
-    SELECT vin, driver_id, start_date, end_date, daily_rate, region,
-           source_file = (SELECT max(source_file) FROM vehicle_assignment) AS incoming
-    FROM assignment_checks WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY incoming, vin, driver_id, start_date ORDER BY line_id DESC) = 1
-), stored AS (
-    SELECT * FROM (
-        SELECT * REPLACE (coalesce(lead(start_date) OVER (PARTITION BY vin ORDER BY start_date, daily_rate, driver_id), end_date) AS end_date)
-        FROM admitted WHERE NOT incoming
-    ) WHERE end_date IS NULL OR end_date > start_date
-), combined AS (
-    SELECT * FROM (SELECT * FROM stored UNION ALL SELECT * FROM admitted WHERE incoming)
-    QUALIFY row_number() OVER (PARTITION BY vin, driver_id, start_date ORDER BY incoming DESC) = 1
-), merged AS (
-    SELECT * FROM (
-        SELECT * REPLACE (coalesce(lead(start_date) OVER (PARTITION BY vin ORDER BY start_date, daily_rate, driver_id), end_date) AS end_date)
-        FROM combined
-    ) WHERE end_date IS NULL OR end_date > start_date
-)
 SELECT vin, driver_id, start_date,
        CASE WHEN o.daily_rate IS NULL THEN 'INSERTED' WHEN n.daily_rate IS NULL THEN 'REMOVED'
             WHEN o.end_date IS NULL AND n.end_date IS NOT NULL THEN 'CLOSED' ELSE 'UPDATED' END AS change,
-       o.end_date AS old_end_date, n.end_date AS new_end_date, o.daily_rate AS old_daily_rate, n.daily_rate AS new_daily_rate
-FROM stored o FULL JOIN merged n USING (vin, driver_id, start_date)
-WHERE o.end_date IS DISTINCT FROM n.end_date OR o.daily_rate IS DISTINCT FROM n.daily_rate OR o.region IS DISTINCT FROM n.region
+       o.end_date AS old_end_date, n.end_date AS new_end_date,
+       o.daily_rate AS old_daily_rate, n.daily_rate AS new_daily_rate
+FROM history_before_merge o FULL JOIN history_after_merge n USING (vin, driver_id, start_date)
+WHERE o.end_date IS DISTINCT FROM n.end_date
+   OR o.daily_rate IS DISTINCT FROM n.daily_rate
+   OR o.region IS DISTINCT FROM n.region

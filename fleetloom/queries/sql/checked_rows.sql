@@ -13,12 +13,18 @@ WITH both_sources AS (
 ), timed AS (
     SELECT * EXCLUDE (part), CASE WHEN part.day NOT LIKE '0000%' THEN
         try_cast(trim(part.day || ' ' || part.clock) AS TIMESTAMP) - to_minutes(coalesce(
-            try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT), 0)) END AS moment
+            try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT),
+            0)) END AS moment
     FROM split
 )
 SELECT *, CASE
-    WHEN vin IS NULL THEN 'VIN_NULL' WHEN NOT regexp_full_match(vin, '[A-Z0-9]{8}') THEN 'VIN_INVALID'
-    WHEN driver_id IS NULL THEN 'DRIVER_NULL' WHEN NOT regexp_full_match(upper(driver_id), 'DRV_[0-9]+') THEN 'DRIVER_INVALID'
-    WHEN moment IS NULL THEN 'TIMESTAMP_INVALID' WHEN speed NOT BETWEEN 0 AND 200 THEN 'SPEED_INVALID'
-    WHEN lat NOT BETWEEN -90 AND 90 THEN 'LAT_INVALID' WHEN long NOT BETWEEN -180 AND 180 THEN 'LONG_INVALID' END AS format_reason
+    WHEN vin IS NULL THEN 'VIN_NULL'
+    WHEN NOT regexp_full_match(vin, '[A-Z0-9]{8}') THEN 'VIN_INVALID'
+    WHEN driver_id IS NULL THEN 'DRIVER_NULL'
+    WHEN NOT regexp_full_match(upper(driver_id), 'DRV_[0-9]+') THEN 'DRIVER_INVALID'
+    WHEN moment IS NULL THEN 'TIMESTAMP_INVALID'
+    WHEN speed NOT BETWEEN 0 AND 200 THEN 'SPEED_INVALID'
+    WHEN lat NOT BETWEEN -90 AND 90 THEN 'LAT_INVALID'
+    WHEN long NOT BETWEEN -180 AND 180 THEN 'LONG_INVALID'
+END AS format_reason
 FROM timed

@@ -1,5 +1,6 @@
 WITH remaining AS (
-    SELECT * FROM maintenance_values QUALIFY row_number() OVER (PARTITION BY source_file, vin, service_day, title ORDER BY line_id) = 1
+    SELECT * FROM maintenance_values
+    QUALIFY row_number() OVER (PARTITION BY source_file, vin, service_day, title ORDER BY line_id) = 1
 )
 SELECT *, concat_ws(' | ',
     CASE WHEN vin IS NULL OR NOT regexp_full_match(vin, '[A-Z0-9]{8}') OR vin = '00000000' THEN 'Invalid VIN' END,

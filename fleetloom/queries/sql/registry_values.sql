@@ -4,7 +4,8 @@ WITH trimmed AS (
            CASE WHEN lower(trim(COLUMNS('^(vin|model|fuel_type)$'), ' ')) NOT IN ('', 'null', 'n/a', 'nan')
                 THEN trim(COLUMNS('^(vin|model|fuel_type)$'), ' ') END,
            try_cast(regexp_replace(base_kmpl, '[^0-9.]', '', 'g') AS DOUBLE) AS own_kmpl,
-           CASE WHEN regexp_full_match(trim(mfg_year, ' '), '[+-]?[0-9]+') THEN try_cast(mfg_year AS INT) END AS mfg_year
+           CASE WHEN regexp_full_match(trim(mfg_year, ' '), '[+-]?[0-9]+')
+               THEN try_cast(mfg_year AS INT) END AS mfg_year
     FROM vehicle_registry
 ), winners AS (
     SELECT lower(model) AS model_key, lower(fuel_type) AS fuel_key, own_kmpl AS agreed_kmpl

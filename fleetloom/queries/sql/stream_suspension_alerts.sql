@@ -3,4 +3,5 @@ WITH running AS (
            count(*) OVER (PARTITION BY driver_id, suspended_month ORDER BY event_timestamp) AS strikes_at_suspension
     FROM stream_violation_alerts
 )
-SELECT * FROM running WHERE strikes_at_suspension >= 10 QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY suspended_at) = 1
+SELECT * FROM running WHERE strikes_at_suspension >= 10
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY suspended_at) = 1

@@ -1,9 +1,11 @@
 WITH typed AS (
     SELECT line_id, trim(zone_name, ' ') AS zone_name,
-           try_cast(regexp_extract(trim(COLUMNS('^m(in|ax)_'), ' '), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE)
+           try_cast(regexp_extract(trim(COLUMNS('^m(in|ax)_'), ' '),
+               '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS DOUBLE)
     FROM restricted_zones
 )
-SELECT *, CASE WHEN row_number() OVER (PARTITION BY upper(zone_name) ORDER BY line_id) > 1 THEN 'Duplicate Zone Name' ELSE concat_ws(' | ',
+SELECT *, CASE WHEN row_number() OVER (PARTITION BY upper(zone_name) ORDER BY line_id) > 1 THEN 'Duplicate Zone Name'
+           ELSE concat_ws(' | ',
     CASE WHEN zone_name IS NULL OR lower(zone_name) IN ('', 'null') THEN 'Invalid/Missing Name' END,
     CASE WHEN length(zone_name) > 100 THEN 'Name too long' END,
     CASE WHEN NOT regexp_full_match(zone_name, '[A-Za-z0-9_-]+') THEN 'Special characters/Unicode not allowed' END,

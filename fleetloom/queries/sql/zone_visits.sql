@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT *, row_number() OVER track AS place, moment > lag(moment) OVER track + INTERVAL 900 SECOND AS after_pause,
-           CASE WHEN lead(moment) OVER track <= moment + INTERVAL 900 SECOND THEN lead(moment) OVER track END AS next_moment
+           CASE WHEN lead(moment) OVER track <= moment + INTERVAL 900 SECOND
+               THEN lead(moment) OVER track END AS next_moment
     FROM vehicle_positions WINDOW track AS (PARTITION BY vin ORDER BY moment)
 ), inside AS (
     SELECT *, place - row_number() OVER stay + count(*) FILTER (after_pause) OVER stay AS visit

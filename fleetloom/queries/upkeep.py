@@ -74,3 +74,20 @@ def service_mix_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Workshop jobs per model, year and type."""
     fleet = open_fleet(spark, folder)
     return workshop.service_mix(fleet.schedule(), fleet.registry, fleet.policy)
+
+
+def fuel_flags_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag rates on working days, weekends and holidays, by month."""
+    fleet = open_fleet(spark, folder)
+    return fuel_audit.flags_by_day_type(fleet.audit(), fleet.raw("dim_date"))
+
+
+def fuel_counted_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that entered the clean fuel table from more than one file."""
+    return refuelling.repeated_transactions(open_fleet(spark, folder).clean("fuel_transactions"))
+
+
+def vehicle_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's days driven, strikes, fuel and workshop days per month."""
+    fleet = open_fleet(spark, folder)
+    return dashboards.vehicle_months(*side_by_side(spark, fleet.events, lambda: fleet.fuel, lambda: fleet.maintenance))

@@ -36,7 +36,8 @@ class LatenessMonitor(LiveTable):
         super().__init__(spark, folder, latest_version(["log_partition", "broker_date"]))
 
     def start(self, messages: DataFrame, stream: StreamRun) -> StreamingQuery:
-        delays = with_computed_once(decode_messages(messages), "delay", seconds_between(reading_time(TIME), "broker_time"))
+        delay = seconds_between(reading_time(TIME), "broker_time")
+        delays = with_computed_once(decode_messages(messages), "delay", delay)
         days = delays.groupBy("log_partition", F.to_date("broker_time").alias("broker_date")).agg(
             F.count("*").alias("messages"),
             *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _LATENESS.items()),
@@ -63,7 +64,8 @@ class QualityFanout(LiveTable):
 
     def start(self, messages: DataFrame, stream: StreamRun) -> StreamingQuery:
         checked = check_format(decode_messages(messages), self.policy)
-        kept = checked.withColumns({TIME: F.col("reading_time"), "payload": F.when(F.isnotnull(REASON), F.col("payload"))})
+        payload_if_rejected = F.when(F.isnotnull(REASON), F.col("payload"))
+        kept = checked.withColumns({TIME: F.col("reading_time"), "payload": payload_if_rejected})
         return stream.for_each_batch(kept, self._store)
 
     def _store(self, rows: DataFrame, batch: str) -> None:

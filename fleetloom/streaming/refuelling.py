@@ -40,8 +40,8 @@ class RefuelGapAlerts(LiveTable):
 
     def _around(self, new: DataFrame) -> DataFrame:
         """The stored fills of the same vehicles that can be next to a new one, marked `is_new`."""
-        steps = F.expr(f"explode(array(-{self.min_gap}, 0, {self.min_gap})) AS step")
-        near = new.select("vin", "fill_time", steps).selectExpr("vin", "timestampadd(SECOND, step, fill_time) AS fill_time")
+        steps = new.withColumn("step", F.explode(F.lit([-self.min_gap, 0, self.min_gap])))
+        near = steps.select("vin", F.timestamp_add("SECOND", "step", "fill_time").alias("fill_time"))
         period = period_number("fill_time", self.min_gap)
         stored = stored_on_same_days(self.fills, with_dates(near, "fill_time")).withColumn("period", period)
         nearby = lookup(stored, near.select("vin", period.alias("period")), ["vin", "period"], "left_semi")

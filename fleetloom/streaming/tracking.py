@@ -13,6 +13,8 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.streaming.live_table import LiveTable, latest_version
 from fleetloom.streaming.runner import StreamRun
 
+_WINDOW = ["vin", "window_start", "window_end"]
+
 
 class SpeedWindows(LiveTable):
     """Each vehicle's speed figures in overlapping windows of time. Repeated rows count each time."""
@@ -31,7 +33,7 @@ class SpeedWindows(LiveTable):
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("readings", "speeding_readings", "speed_sum"))
-        return parts.groupBy("vin", "window_start", "window_end").agg(*sums, F.max("top_speed").alias("top_speed"))
+        return parts.groupBy(*_WINDOW).agg(*sums, F.max("top_speed").alias("top_speed"))
 
     def start(self, raw: DataFrame, stream: StreamRun) -> StreamingQuery:
         readings = with_speed_from(usable_readings(raw), 0, self.policy)
@@ -50,7 +52,8 @@ class SpeedWindows(LiveTable):
         return self.add_partial_results(parts, stream)
 
     def current(self) -> DataFrame:
-        return super().current().withColumn("speed_sum", F.expr("speed_sum / readings")).withColumnRenamed("speed_sum", "mean_speed")
+        windows = super().current().withColumn("mean_speed", F.col("speed_sum") / F.col("readings"))
+        return windows.select(*_WINDOW, "readings", "speeding_readings", "mean_speed", "top_speed")
 
 
 class LastPositions(LiveTable):

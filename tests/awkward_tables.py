@@ -6,12 +6,13 @@ Values come from short lists, so rows collide often, and one vehicle has about h
 
 import json
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
 
+from fleetloom.functions.times import utc_time
 from fleetloom.sources.schemas import RAW_SCHEMAS
 
 _TYPES = {
@@ -28,7 +29,10 @@ _VINS = ["HOT00001"] * 5 + ["CAR00002", "CAR00003", "CAR00004", "CAR00005", "LOS
 _BAD_VINS = [None, "", "n/a", "SHORT1", "00000000", "car00002", " CAR00003 ", "CAR00004\n", "CÄR00005"]
 _DRIVERS = ["DRV_0001", "DRV_0002", "DRV_0003", "DRV_10000"]
 _BAD_DRIVERS = [None, "drv_0001", " DRV_0002", "DRV_12", "DRV_", "NONE"]
-_DAYS = [datetime(2026, month, day, tzinfo=UTC) for month, day in [(1, 26), (1, 31), (2, 1), (2, 2), (3, 31), (4, 1), (4, 17)]]
+_DAYS = [utc_time(f"2026-{day}") for day in ("01-26", "01-31", "02-01", "02-02", "03-31", "04-01", "04-17")]
+_ODD_RATES = [None, "299.994", "100000.01", "1,250.00", "1e3", "NaN"]
+_ODD_SERVICES = [None, "AC Service", "Oil_Change", "?", "none"]
+_FAR_OFF_CLOCKS = ["1969-12-31 23:57:30.5", "2046-01-01", "1500-06-01"]
 _GRID = [-0.03125, 0.0, 0.01, 0.03125, 0.05, 0.0625]
 
 
@@ -50,7 +54,8 @@ class _Maker(random.Random):
         return self.choice(_DAYS) + timedelta(seconds=step_seconds * self.randrange(-steps, steps))
 
     def registry_row(self, vin):
-        model = self.mostly(["Alpha One", "ALPHA ONE", "beta-x 40t"], [None, "none", "123", "unknown", "Größe", "m" * 51])
+        odd_models = [None, "none", "123", "unknown", "Größe", "m" * 51]
+        model = self.mostly(["Alpha One", "ALPHA ONE", "beta-x 40t"], odd_models)
         fuel_type = self.mostly(["Diesel", "diesel", "Petrol"], [None, "CNG", "nan", "Steam"])
         kmpl = self.mostly(["10", "10.0 kmpl", "12.345", "8"], [None, "0", "50", "50.1", "1.2.3", "-8"])
         return vin, model, fuel_type, kmpl, self.mostly(["2000", " 2026 "], [None, "1999", "2027", "2019.0", "9" * 30])
@@ -63,7 +68,7 @@ class _Maker(random.Random):
             self.mostly(_DRIVERS, _BAD_DRIVERS),
             self.mostly([str(start), f"{start}.75"], [None, "946684799", "soon", "-86400", "9" * 25]),
             self.mostly([str(end)], [None, "open", "253402300799", "253402300800"]),
-            self.mostly(["300", "500,5", "500.50", "999.995"], [None, "299.994", "100000.01", "1,250.00", "1e3", "NaN"]),
+            self.mostly(["300", "500,5", "500.50", "999.995"], _ODD_RATES),
             self.mostly(["North", "north", "South"], [None, "N/A", "a,\"b\"\nc"]),
         )
 
@@ -90,7 +95,7 @@ class _Maker(random.Random):
         return (
             self.vin(),
             self.mostly([str(day), f"{day} 11:00:00"], [None, "2017-12-31", "2029-12-31", "2026-13-01", "soon"]),
-            self.mostly(["Oil Change", "oil  change!", "Coolant Flush"], [None, "AC Service", "Oil_Change", "?", "none"]),
+            self.mostly(["Oil Change", "oil  change!", "Coolant Flush"], _ODD_SERVICES),
         )
 
     def zone_row(self):
@@ -107,7 +112,7 @@ class _Maker(random.Random):
             f" {moment:%Y-%m-%dT%H:%M:%S}Z ",
             f"{moment - timedelta(minutes=30):%Y-%m-%dT%H:%M:%S}-00:30",
         ]
-        odd_times = [None, "", "2026-01-31", "2026-01-31 24:00:00", "2026-1-31", "1969-12-31 23:57:30.5", "2046-01-01", "1500-06-01"]
+        odd_times = [None, "", "2026-01-31", "2026-01-31 24:00:00", "2026-1-31", *_FAR_OFF_CLOCKS]
         return (
             self.vin(),
             self.mostly(_DRIVERS, _BAD_DRIVERS),
@@ -117,12 +122,16 @@ class _Maker(random.Random):
             self.mostly(spellings, odd_times),
         )
 
+    def broker_time(self):
+        return self.moment(300, 30) + timedelta(seconds=self.choice([0, 600, 86400]))
+
     def payload(self):
         names = ["vin", "driver_id", "speed", "lat", "long", "event_timestamp"]
         values = (None if isinstance(value, float) and not abs(value) < 1e9 else value for value in self.reading())
         fields = dict(zip(names, values, strict=True))
         whole = json.dumps(fields)
-        retyped = [{"speed": 57.5}, {"speed": "64"}, {"speed": 2**32}, {"lat": "0.01"}, {"vin": 40417722}, {"unit": {"a": [1]}}]
+        retyped = [{"speed": speed} for speed in (57.5, "64", 2**32)]
+        retyped += [{"lat": "0.01"}, {"vin": 40417722}, {"unit": {"a": [1]}}]
         broken = [None, "", "heartbeat", "{}", f"[{whole}]", whole[:-9], f"{whole} x", whole.replace('"', "'")]
         return self.mostly([whole], broken + [json.dumps(fields | change) for change in retyped])
 
@@ -138,10 +147,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     vehicles = good_vehicles + [make.registry_row(vin) for vin in vins * 2]
     far_zones = [("World", "-90", "90", "-180", "180", None, None), ("Belt", "0.45", "89", "-170", "170", None, None)]
     readings = [make.reading() for _ in range(4000)]
-    messages = [
-        (number // 3, number % 3, make.moment(300, 30) + timedelta(seconds=make.choice([0, 600, 86400])), make.payload())
-        for number in range(900)
-    ]
+    messages = [(number // 3, number % 3, make.broker_time(), make.payload()) for number in range(900)]
     days = [date(2026, 1, 1) + timedelta(days=number) for number in range(100)]
     tables = {
         "vehicle_registry": _as_feed(vehicles, 3),

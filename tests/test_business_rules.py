@@ -1,5 +1,6 @@
 """Worked examples of the rules that decide about pay, suspensions, histories and fuel flags."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -25,13 +26,16 @@ def vehicles(spark, kmpl="10"):
 
 
 def terms(spark, *spans):
-    rows = [(f"VIN{number:05d}", "DRV_0001", utc(start), end and utc(end), rate, None) for number, (start, end, rate) in enumerate(spans)]
+    rows = [
+        (f"VIN{number:05d}", "DRV_0001", utc(start), end and utc(end), rate, None)
+        for number, (start, end, rate) in enumerate(spans)
+    ]
     return spark.createDataFrame(rows, HISTORY)
 
 
 def ledger_of(spark, strikes_by_day, policy=DEFAULT_POLICY):
     """Each day's strikes come from one reading in that many zones."""
-    rows = [("DRV_0001", VIN, utc(day), date.fromisoformat(day), 0, 1, 1) for day, count in strikes_by_day.items() for _ in range(count)]
+    rows = [("DRV_0001", VIN, utc(day), date.fromisoformat(day), 0, 1, 1) for day in Counter(strikes_by_day).elements()]
     schema = (
         "driver_id string, vin string, event_timestamp timestamp, violation_date date,"
         " speed_violation_flag int, zone_violation_flag int, strike_flag int"
@@ -40,7 +44,8 @@ def ledger_of(spark, strikes_by_day, policy=DEFAULT_POLICY):
 
 
 def status_of(spark, history, strikes_by_day, policy=DEFAULT_POLICY):
-    return payroll.safety_status(payroll.pay_periods(ledger_of(spark, strikes_by_day, policy), history, RUN_TIME, policy))
+    ledger = ledger_of(spark, strikes_by_day, policy)
+    return payroll.safety_status(payroll.pay_periods(ledger, history, RUN_TIME, policy))
 
 
 MONEY = ["month", "base_rate", "strike_count", "total_deduction_amount", "current_adjusted_rate", "status"]
@@ -55,13 +60,15 @@ def test_strikes_cost_five_percent_of_the_day_and_start_again_each_month(spark):
 
 
 def test_pay_stops_on_the_day_of_the_tenth_strike(spark):
-    status = status_of(spark, terms(spark, ("2026-01-01", None, 1000.0)), {"2026-01-02": 4, "2026-01-03": 7, "2026-01-09": 5})
+    history = terms(spark, ("2026-01-01", None, 1000.0))
+    status = status_of(spark, history, {"2026-01-02": 4, "2026-01-03": 7, "2026-01-09": 5})
     assert rows_of(status, *MONEY) == [("2026-01", 2000.0, 11, 200.0, 1800.0, "SUSPENDED")]
 
 
 def test_a_deduction_never_exceeds_the_pay_and_halves_round_up(spark):
     lenient = replace(DEFAULT_POLICY, suspension_strikes=100)
-    status = status_of(spark, terms(spark, ("2026-01-31", "2026-02-02", 300.1)), {"2026-01-31": 25, "2026-02-01": 1}, lenient)
+    history = terms(spark, ("2026-01-31", "2026-02-02", 300.1))
+    status = status_of(spark, history, {"2026-01-31": 25, "2026-02-01": 1}, lenient)
     assert rows_of(status, "month", "total_deduction_amount", "current_adjusted_rate") == [
         ("2026-01", 300.1, 0.0),
         ("2026-02", 15.01, 285.1),
@@ -95,9 +102,10 @@ def test_overlapping_zones_can_count_as_one_strike(spark):
 def test_report_amounts_have_one_or_two_decimals(spark):
     amounts = {31000.0: "31000.0", 1234.5: "1234.5", 987.25: "987.25", 0.0: "0.0", 12345678.9: "12345678.9", None: "0"}
     schema = "driver_id string, month string, strike_count long, current_adjusted_rate double"
-    reports = payroll.monthly_reports(spark.createDataFrame([("DRV_1", "2026-01", 3, amount) for amount in amounts], schema))
-    expected = [(f"Driver ID: DRV_1\nMonth: 2026-01\nStrike Count: 3\nCurrent Adjusted Rate: {text}",) for text in amounts.values()]
-    assert_same_rows(reports.select("report_text"), expected)
+    status = spark.createDataFrame([("DRV_1", "2026-01", 3, amount) for amount in amounts], schema)
+    start = "Driver ID: DRV_1\nMonth: 2026-01\nStrike Count: 3\nCurrent Adjusted Rate: "
+    expected = [(start + text,) for text in amounts.values()]
+    assert_same_rows(payroll.monthly_reports(status).select("report_text"), expected)
 
 
 def test_each_term_ends_where_the_next_begins(spark):
@@ -121,12 +129,12 @@ def test_each_term_ends_where_the_next_begins(spark):
 
 
 def test_both_drivers_may_report_at_a_handover_and_missing_values_pass(spark):
-    history = spark.createDataFrame(
-        [(VIN, "DRV_1", utc("2026-01-01"), utc("2026-01-02"), 1.0, None), (VIN, "DRV_2", utc("2026-01-02"), None, 1.0, None)], HISTORY
-    )
-    rows = [(VIN, driver, None, None, None, time) for driver in ("drv_1", "DRV_2") for time in ("2026-01-02", "2026-01-02 00:00:01")]
+    spans = [("DRV_1", utc("2026-01-01"), utc("2026-01-02")), ("DRV_2", utc("2026-01-02"), None)]
+    history = spark.createDataFrame([(VIN, *span, 1.0, None) for span in spans], HISTORY)
+    handover, just_after = "2026-01-02", "2026-01-02 00:00:01"
+    rows = [(VIN, driver, None, None, None, time) for driver in ("drv_1", "DRV_2") for time in (handover, just_after)]
     rejects = telemetry_quarantine(screen_telemetry(spark.createDataFrame(rows, READING_SCHEMA), history))
-    assert rows_of(rejects, "driver_id", "event_timestamp", REASON) == [("drv_1", "2026-01-02 00:00:01", "ASSIGNMENT_NOT_FOUND")]
+    assert rows_of(rejects, "driver_id", "event_timestamp", REASON) == [("drv_1", just_after, "ASSIGNMENT_NOT_FOUND")]
 
 
 def test_the_policy_can_admit_gas_vehicles_and_ac_service_and_refuse_tiny_zones(spark):
@@ -136,7 +144,11 @@ def test_the_policy_can_admit_gas_vehicles_and_ac_service_and_refuse_tiny_zones(
     box = feed_rows(spark, "restricted_zones", {"z.json": [("Tiny", "1", "1.5", "1", "1.5", None, None)]})
 
     def reasons(policy):
-        verdicts = registry.screen_registry(gas, RUN_TIME, policy), maintenance.screen_maintenance(visit, policy), zones.screen_zones(box, policy)
+        verdicts = [
+            registry.screen_registry(gas, RUN_TIME, policy),
+            maintenance.screen_maintenance(visit, policy),
+            zones.screen_zones(box, policy),
+        ]
         return [rows.first()[REASON] for rows in verdicts]
 
     assert reasons(DEFAULT_POLICY) == ["Unsupported Fuel Type", "Invalid Service Type", None]
@@ -145,8 +157,10 @@ def test_the_policy_can_admit_gas_vehicles_and_ac_service_and_refuse_tiny_zones(
 
 def audit_of(spark, fills, visits=(), policy=DEFAULT_POLICY):
     rows = [(line, VIN, 100.0, odometer, utc(day)) for line, (day, odometer) in enumerate(fills)]
-    fuel = spark.createDataFrame(rows, "line_id long, vin string, fuel_liters double, odometer_reading double, timestamp timestamp")
-    workshop = spark.createDataFrame([(vin, date.fromisoformat(day)) for vin, day in visits], "vin string, service_date date")
+    schema = "line_id long, vin string, fuel_liters double, odometer_reading double, timestamp timestamp"
+    fuel = spark.createDataFrame(rows, schema)
+    days = [(vin, date.fromisoformat(day)) for vin, day in visits]
+    workshop = spark.createDataFrame(days, "vin string, service_date date")
     calendar = calendar_days(spark, date(2026, 3, 1), date(2026, 3, 31))
     audit = fuel_audit.fuel_efficiency_audit(fuel, vehicles(spark), workshop, calendar, policy)
     return {day.day: status for day, status in rows_of(audit, "audit_date", "status")}

@@ -48,7 +48,10 @@ def site(spark, tmp_path_factory):
             else:
                 (folder / name).write_text(json.dumps(rows, indent=1))
     write_csv(root / "calendar.csv", ["is_holiday", "full_date", "date_key", "is_weekend"], records("dim_date"))
-    messages = [{"log_offset": offset, "log_partition": 0, "payload": json.dumps(row)} for offset, row in enumerate(records("telemetry"))]
+    messages = [
+        {"log_offset": offset, "log_partition": 0, "payload": json.dumps(row)}
+        for offset, row in enumerate(records("telemetry"))
+    ]
     (root / "messages").mkdir()
     pyarrow.parquet.write_table(pyarrow.Table.from_pylist(messages), root / "messages" / "0.parquet")
     return root
@@ -127,8 +130,9 @@ def test_a_policy_file_applies_and_a_bad_file_fails_the_job_after_the_good_ones(
     (folder / "a.csv").write_text("wrong header\n")
     (folder / "b.csv").write_text("vin,service_date,service_type\nAB123456,2026-01-05,AC Service\n")
     (tmp_path / "policy.json").write_text('{"refused_service_types": []}')
+    folders = [f"--lake={tmp_path}/lake", f"--inbox={tmp_path}/inbox"]
     with pytest.raises(IntakeError):
-        main(["load-maintenance", f"--lake={tmp_path}/lake", f"--inbox={tmp_path}/inbox", f"--policy={tmp_path}/policy.json"])
+        call("load-maintenance", *folders, f"--policy={tmp_path}/policy.json")
     assert rows_of(Lake(spark, f"{tmp_path}/lake").maintenance.read(), "service_type") == [("AC_SERVICE",)]
 
 

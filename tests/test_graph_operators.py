@@ -34,11 +34,8 @@ def random_claims(count):
 def rivals_of(claim, claims):
     """The claim's rivals, the highest bidder first."""
     vin, _, driver, _, start, end = claim
-    found = [
-        other
-        for other in claims
-        if other[0] == vin and other[2] != driver and (end is None or other[4] < end) and (other[5] is None or start < other[5])
-    ]
+    others = [other for other in claims if other[0] == vin and other[2] != driver]
+    found = [other for other in others if (end is None or other[4] < end) and (other[5] is None or start < other[5])]
     return sorted(found, key=lambda other: (-other[3], other[1]))
 
 
@@ -96,7 +93,8 @@ def test_conflict_resolution_on_awkward_tables(spark, awkward):
 
 def test_spacing_follows_a_key_that_never_pauses(spark, either_path):
     chance = random.Random(2)
-    minutes = [("dense", chance.randrange(0, 900, 10)) for _ in range(200)] + [("few", at) for at in (0, 40, 80, 140, 500)]
+    minutes = [("dense", chance.randrange(0, 900, 10)) for _ in range(200)]
+    minutes += [("few", at) for at in (0, 40, 80, 140, 500)]
     events = [(key, START + timedelta(minutes=at), line) for line, (key, at) in enumerate(minutes)]
     accepted, expected = {}, []
     for key, time, line in sorted(events):
@@ -104,7 +102,8 @@ def test_spacing_follows_a_key_that_never_pauses(spark, either_path):
         expected.append((line, accepted[key][1] if blocked else None))
         if not blocked:
             accepted[key] = time, line
-    judged = with_blocker(spark.createDataFrame(events, "key string, time timestamp, line_id long"), "key", "time", 3600)
+    table = spark.createDataFrame(events, "key string, time timestamp, line_id long")
+    judged = with_blocker(table, "key", "time", 3600)
     assert_same_rows(judged.select("line_id", "blocked_by"), expected)
 
 
@@ -149,7 +148,9 @@ def test_paths_are_as_cheap_as_brute_force_finds(spark):
     links = [("whole", *link, cost, 1.0) for link, cost in costs.items()] + [("no pairs", 1, 2, 1.0, 1.0)]
     ends = "area string, source long, target long"
     found = cheapest_paths(
-        spark.createDataFrame(pairs, ends), spark.createDataFrame(links, f"{ends}, cost double, length double"), ["area"]
+        spark.createDataFrame(pairs, ends),
+        spark.createDataFrame(links, f"{ends}, cost double, length double"),
+        ["area"],
     ).toArrow()
     assert_same_rows(found.drop(["length", "path"]), [(*pair, best[pair]) for pair in wanted if best[pair] < math.inf])
     for source, target, cost, length, path in rows_of(found):

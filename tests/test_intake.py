@@ -28,7 +28,8 @@ def landed(run, *columns, feed=FEED):
 
 
 def test_headers_match_loosely_and_quoted_values_stay_whole(run, inbox):
-    (inbox / "a [1] 100%+.csv").write_text('﻿ Service_Type ,extra,VIN,service_date\r\n"x, ""y""\r\nz\\",1, A ,\r\n,,,\r\n')
+    loose_header = "\N{BYTE ORDER MARK} Service_Type ,extra,VIN,service_date\r\n"
+    (inbox / "a [1] 100%+.csv").write_text(loose_header + '"x, ""y""\r\nz\\",1, A ,\r\n,,,\r\n', encoding="utf-8")
     (inbox / "b.CSV").write_text(HEADER + "B,2026-01-01,oil\n" * 2)
     (inbox / "notes.txt").write_text("not a delivery")
     (inbox / "folder.csv").mkdir()
@@ -54,7 +55,8 @@ def test_only_a_change_of_content_lands_a_file_again(run, inbox):
     first.write_text(HEADER)
     assert land(run, inbox, "4") == ["a.csv"] and landed(run, "vin") == [("C",)]
     records = handled_files(run.lake, FEED)
-    assert {name: (record["run"], record["loads"]) for name, record in records.items()} == {"a.csv": ("4", 3), "b.csv": ("1", 1)}
+    loads = {name: (record["run"], record["loads"]) for name, record in records.items()}
+    assert loads == {"a.csv": ("4", 3), "b.csv": ("1", 1)}
 
 
 def test_a_bad_file_stays_unmarked_without_blocking_the_others(run, inbox):
@@ -89,7 +91,11 @@ def test_a_file_with_line_breaks_in_its_values_is_not_split(run, inbox, settings
 
 
 def test_json_files_with_mixed_types_and_stray_fields(run, inbox):
-    records = [{" Zone_Name ": "A", "MIN_LAT": 34.05, "max_lat": "34.1x", "stray": {"a": 1}}, {}, {"zone_name": None, "priority": 3}]
+    records = [
+        {" Zone_Name ": "A", "MIN_LAT": 34.05, "max_lat": "34.1x", "stray": {"a": 1}},
+        {},
+        {"zone_name": None, "priority": 3},
+    ]
     (inbox / "a.json").write_text(json.dumps(records, indent=2))
     (inbox / "b.json").write_text('{"zone_name": "cut off", ')
     (inbox / "c.json").write_text('\n {"zone_name": "Зона"}', encoding="utf-8")

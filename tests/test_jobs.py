@@ -17,6 +17,7 @@ from fleetloom.queries.lineage import RUN_TIME
 from fleetloom.sources.calendar import read_calendar
 from fleetloom.sources.deliveries import Feed
 from fleetloom.sources.raw_tables import RawTables
+from fleetloom.sources.schemas import READING_SCHEMA
 from fleetloom.sources.topic import decode_messages
 from fleetloom.storage.tables import MissingTableError
 from fleetloom.storage.warehouse import Warehouse
@@ -107,26 +108,28 @@ def test_each_report_is_a_file_named_by_month_and_driver(finished):
 def test_tables_are_partitioned_and_stamped(finished):
     lake = finished.lake
     assert any("/month=2026-01/speed_flag=NORMAL/" in name for name in lake.telemetry.read().inputFiles())
-    assert all("/run_date=2026-06-01/corruption_reason=" in name for name in lake.quarantine["telemetry"].read().inputFiles())
+    rejects = lake.quarantine["telemetry"].read()
+    assert all("/run_date=2026-06-01/corruption_reason=" in name for name in rejects.inputFiles())
     for table in (lake.history, lake.fuel, lake.maintenance, lake.violations):
         assert set(rows_of(table.read(), "ingestion_time")) == {(RUN_TIME.replace(tzinfo=None),)}
 
 
 def test_running_again_changes_no_count_and_reloads_no_file(finished, raw):
     run = replace(finished, warehouse=None)
-    versions = [table.version() for table in (run.lake.registry, run.lake.history, run.lake.zones, run.lake.fuel)]
+    loaded = run.lake.registry, run.lake.history, run.lake.zones, run.lake.fuel
+    versions = [table.version() for table in loaded]
     counts = daily.safety_run(run, lambda name: Feed.of(raw[name]), raw["telemetry"])
     assert_same_rows(counts, defined_result("daily_safety_run", FOLDER))
     asked = []
     counts = daily.fuel_run(run, lambda name: asked.append(name) or Feed.of(raw[name]), raw["dim_date"])
     assert_same_rows(counts, defined_result("fuel_audit_run", FOLDER))
     assert asked == ["fuel_transactions"]
-    assert versions == [table.version() for table in (run.lake.registry, run.lake.history, run.lake.zones, run.lake.fuel)]
+    assert versions == [table.version() for table in loaded]
 
 
 def test_jobs_report_their_counts(finished, raw):
     run = replace(finished, warehouse=None)
-    reasons = Counter(reason for (reason,) in rows_of(defined_result("telemetry_quarantine", FOLDER), "corruption_reason"))
+    reasons = Counter(defined_result("telemetry_quarantine", FOLDER)["corruption_reason"].to_pylist())
     assert silver.rebuild_telemetry(run, raw["telemetry"]) == {
         "read": raw["telemetry"].count(),
         "malformed": reasons.total() - reasons["ASSIGNMENT_NOT_FOUND"],
@@ -176,7 +179,8 @@ def test_only_new_readings_are_flagged_until_zones_or_rules_change(finished, run
 
 def test_other_days_keep_their_snapshots_and_get_no_reports(finished, raw, run):
     for table in ("registry", "history", "zones", "telemetry"):
-        getattr(run.lake, table).replace(getattr(finished.lake, table).read(), {"files": getattr(finished.lake, table).note("files")})
+        stored = getattr(finished.lake, table)
+        getattr(run.lake, table).replace(stored.read(), {"files": stored.note("files")})
     gold.backfill_fleet_snapshots(run, date(2026, 5, 28), date(2026, 5, 31))
     gold.backfill_fleet_snapshots(run, date(2026, 5, 30), date(2026, 5, 30))
     counts = daily.safety_run(replace(run, as_of=utc("2026-06-02")), lambda name: Feed.of(raw[name]), None)
@@ -186,7 +190,9 @@ def test_other_days_keep_their_snapshots_and_get_no_reports(finished, raw, run):
     assert [row for row in snapshots if row[0] != date(2026, 6, 2)] == past and len(snapshots) > len(past)
 
 
-@pytest.mark.parametrize(("job", "feed"), [(silver.load_fuel, "fuel_transactions"), (silver.load_assignments, "vehicle_assignment")])
+@pytest.mark.parametrize(
+    ("job", "feed"), [(silver.load_fuel, "fuel_transactions"), (silver.load_assignments, "vehicle_assignment")]
+)
 def test_loads_that_check_vins_need_the_registry(run, raw, job, feed):
     with pytest.raises(MissingTableError):
         job(run, Feed.of(raw[feed]))
@@ -194,7 +200,8 @@ def test_loads_that_check_vins_need_the_registry(run, raw, job, feed):
 
 def test_a_changed_file_replaces_its_rows_and_its_rejects(spark, run):
     good, bad = (VIN, "2026-01-05", "Oil Change"), (VIN, "soon", "Oil Change")
-    for files in ({"a": [good, bad]}, {"a": [good, bad], "b": [good]}, {"a": [(VIN, "never", "Oil Change")], "b": [good]}):
+    changed = (VIN, "never", "Oil Change")
+    for files in ({"a": [good, bad]}, {"a": [good, bad], "b": [good]}, {"a": [changed], "b": [good]}):
         silver.load_maintenance(run, Feed.of(feed_rows(spark, "maintenance_schedules", files)))
     assert rows_of(run.lake.maintenance.read(), "source_file") == [("b",)]
     assert rows_of(run.lake.quarantine["maintenance_schedules"].read(), "service_date") == [("never",)]
@@ -226,6 +233,18 @@ def test_a_stopped_merge_keeps_the_old_history_and_quarantines_a_displaced_term_
     assert rows_of(quarantine.read(), "source_file", "driver_id") == [("b", "DRV_0002")]
 
 
+def test_a_reading_is_readmitted_once_its_assignment_has_come(spark, run):
+    files = {"a": [(VIN, "DRV_0001", "1700000000", None, "400", None)]}
+    rows = [(VIN, driver, 50, 1.0, 1.0, f"2026-01-0{day}") for day, driver in enumerate(["DRV_0002", "DRV_0003"], 1)]
+    store_one_vehicle(spark, run)
+    silver.load_assignments(run, Feed.of(feed_rows(spark, "vehicle_assignment", files)))
+    assert silver.rebuild_telemetry(run, spark.createDataFrame(rows * 2, READING_SCHEMA))["unassigned"] == 4
+    files["b"] = [(VIN, "DRV_0002", "1750000000", None, "400", None)]
+    silver.load_assignments(run, Feed.of(feed_rows(spark, "vehicle_assignment", files)))
+    assert [silver.readmit_readings(run).count() for _ in range(2)] == [1, 0]
+    assert rows_of(run.lake.telemetry.read(), "driver_id", "event_date") == [("DRV_0002", "2026-01-01")]
+
+
 def test_stored_vehicles_vote_on_later_files_and_a_restart_goes_on(spark, run):
     def vehicle(number, kmpl, year="2020"):
         return f"AB{number:06d}", "model a", "DIESEL", kmpl, year
@@ -280,6 +299,7 @@ def test_the_completed_calendar_reads_back_with_its_types(spark, run, raw, tmp_p
 def test_stored_sketches_answer_for_any_range_of_days(run, raw):
     gold.summarise_activity(run, raw["telemetry"])
     first, last = date(2026, 1, 10), date(2026, 2, 20)
-    vins = [vin for vin, time in rows_of(defined_result("usable_readings", FOLDER), "vin", "moment") if first <= time.date() <= last]
+    readings = rows_of(defined_result("usable_readings", FOLDER), "vin", "moment")
+    vins = [vin for vin, time in readings if first <= time.date() <= last]
     estimate = activity_between(run.lake.activity.read(), first, last).first()
     assert estimate.readings == len(vins) and abs(estimate.vehicles - len(set(vins))) <= 2

@@ -27,7 +27,8 @@ LARGE = data_folder("sf0.1")
 
 def test_active_vehicles_are_within_five_percent(spark):
     readings = defined_result("usable_readings", LARGE).to_pandas()
-    periods = {"DAY": readings.moment.dt.strftime("%Y-%m-%d"), "MONTH": readings.moment.dt.strftime("%Y-%m"), "ALL": lambda _: "ALL"}
+    moments = readings.moment.dt
+    periods = {"DAY": moments.strftime("%Y-%m-%d"), "MONTH": moments.strftime("%Y-%m"), "ALL": lambda _: "ALL"}
     truth = {
         (level, period): (len(rows), rows.vin.nunique(), rows.known_driver.nunique())
         for level, labels in periods.items()
@@ -41,7 +42,8 @@ def test_active_vehicles_are_within_five_percent(spark):
 
 
 def test_fuel_predictions_beat_one_economy_for_all(spark, sample):
-    legs = defined_result("refuel_legs", sample).to_pandas().query("0 < distance_km <= 5000 and 1 <= fuel_liters <= 1000")
+    legs = defined_result("refuel_legs", sample).to_pandas()
+    legs = legs.query("0 < distance_km <= 5000 and 1 <= fuel_liters <= 1000")
     training = legs[legs.fill_time < "2026-04-01"]
     predicted = forecasts.fuel_use_prediction(spark, sample).toPandas()
     assert sorted(predicted.line_id) == sorted(legs.drop(training.index).line_id)
@@ -67,7 +69,8 @@ def test_fuel_predictions_ignore_held_out_litres_and_partitioning(spark, awkward
 
 
 def test_service_predictions_beat_the_median_gap_without_seeing_later_visits(spark, sample):
-    history = defined_result("workshop_visits", sample).to_pandas(date_as_object=False).query("service_day < '2026-01-01'")
+    visits = defined_result("workshop_visits", sample).to_pandas(date_as_object=False)
+    history = visits.query("service_day < '2026-01-01'")
     gaps = history.sort_values("service_day").groupby("vin").service_day.diff().dt.days
     result = forecasts.next_service_prediction(spark, sample)
     predicted = result.toPandas()
@@ -112,7 +115,9 @@ def test_segments_are_tighter_than_quartiles_of_pace(spark, sample):
     assert scatter(drivers.segment) < scatter(pandas.qcut(drivers.mean_speed, 4, labels=False))
 
 
-@pytest.mark.parametrize("query", [forecasts.driver_behaviour_segments, forecasts.driver_speeding_risk, forecasts.route_optimisation])
+@pytest.mark.parametrize(
+    "query", [forecasts.driver_behaviour_segments, forecasts.driver_speeding_risk, forecasts.route_optimisation]
+)
 def test_models_cope_with_a_handful_of_odd_drivers(spark, awkward, query):
     assert rows_of(query(spark, awkward))
 
@@ -120,7 +125,8 @@ def test_models_cope_with_a_handful_of_odd_drivers(spark, awkward, query):
 def test_routes_are_as_fast_as_brute_force_finds(spark):
     chance = random.Random(9)
     cells = [(y, x) for y in range(-3, 4) for x in range(61, 67)]
-    links = {(a, b): chance.uniform(1, 99) for a in cells for b in cells if a != b and math.dist(a, b) < 1.5 and chance.random() < 0.35}
+    adjacent = [pair for pair in itertools.permutations(cells, 2) if math.dist(*pair) < 1.5]
+    links = {pair: chance.uniform(1, 99) for pair in adjacent if chance.random() < 0.35}
     best = defaultdict(lambda: math.inf, links)
     for via, a, b in itertools.product(cells, repeat=3):
         best[a, b] = min(best[a, b], best[a, via] + best[via, b])
@@ -150,7 +156,7 @@ def test_a_trip_through_a_zone_is_sent_along_a_known_detour(spark):
     rows = trip("THROUGH1", [(0, x) for x in range(5)], 2) + trip("QUICK001", detour, 1.5) + trip("SLOW0001", detour, 5)
     rows += trip("TRAPPED1", [(0, 1), (0, 2)], 2)
     zone = [("Depot", centre(0) - 0.001, centre(0) + 0.001, centre(2) - 0.001, centre(2) + 0.001)]
-    zones = spark.createDataFrame(zone, "zone_name string, min_lat double, max_lat double, min_long double, max_long double")
+    zones = spark.createDataFrame(zone, ["zone_name", "min_lat", "max_lat", "min_long", "max_long"])
     proposals = routes.propose_routes(usable_readings(spark.createDataFrame(rows, READING_SCHEMA)), zones)
     way = " ".join(f"{centre(y)},{centre(x)}" for y, x in detour)
     assert rows_of(proposals, "vin", "advice", "route") == [
@@ -169,9 +175,13 @@ def test_no_other_pairing_of_the_same_crew_is_cheaper(spark, either_path):
         for region, (count, _) in sizes.items()
         for number in range(count)
     ]
-    vehicles = [(region, f"{region} {number}", chance.uniform(0.05, 0.5)) for region, (_, count) in sizes.items() for number in range(count)]
+    vehicles = [
+        (region, f"{region} {number}", chance.uniform(0.05, 0.5))
+        for region, (_, count) in sizes.items()
+        for number in range(count)
+    ]
     plan = crewing.pair_up(
-        spark.createDataFrame(drivers, "region string, driver_id string, daily_rate double, strikes_per_day double, fuel_factor double"),
+        spark.createDataFrame(drivers, ["region", "driver_id", "daily_rate", "strikes_per_day", "fuel_factor"]),
         spark.createDataFrame(vehicles, "region string, vin string, liters_per_km double"),
     ).toPandas()
     assert plan.vin.is_unique and plan.driver_id.is_unique
@@ -179,7 +189,8 @@ def test_no_other_pairing_of_the_same_crew_is_cheaper(spark, either_path):
     for region, pairs in plan.groupby("region"):
         fixed = (pairs.daily_rate + pairs.strikes_per_day * costs.per_strike).sum()
         thirsts = [thirst for other, _, thirst in vehicles if other == region]
-        fuel = min(numpy.dot(pairs.fuel_factor.to_numpy(), choice) for choice in itertools.permutations(thirsts, len(pairs)))
+        factors = pairs.fuel_factor.to_numpy()
+        fuel = min(numpy.dot(factors, choice) for choice in itertools.permutations(thirsts, len(pairs)))
         assert pairs.expected_daily_cost.sum() == pytest.approx(fixed + fuel * costs.km_per_day * costs.fuel_per_liter)
 
 

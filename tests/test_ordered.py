@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators import ordered
 from fleetloom.operators.keyed import first_per_key, last_per_key, lookup, most_frequent
-from fleetloom.operators.skew import BROADCAST_ROWS, EVEN, SLICE_ROWS, measure_skew, spread_join
+from fleetloom.operators.skew import EVEN, SLICE_ROWS, measure_skew, spread_join
 from tests.support import assert_same_rows, rows_of
 
 

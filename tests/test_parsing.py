@@ -56,7 +56,8 @@ def test_values_read_as_documented(spark, read):
 
 def test_a_null_condition_breaks_a_rule_only_through_unless(spark):
     values = spark.createDataFrame([(None,), (-1,), (5,), (20,)], "value int")
-    rules = {"not positive": unless(F.col("value") > 0), "not small": F.abs("value") > 9, "odd": F.col("value") % 2 != 0}
+    value = F.col("value")
+    rules = {"not positive": unless(value > 0), "not small": F.abs(value) > 9, "odd": value % 2 != 0}
     judged = values.select("value", all_reasons(rules).alias("all"), first_reason(rules).alias("first"))
     assert {value: reasons for value, *reasons in rows_of(judged)} == {
         None: ["not positive", "not positive"],

@@ -46,7 +46,8 @@ def test_positions_on_edges_and_off_the_globe(spark, edges):
 
 def test_touching_boxes_are_reported_once(spark):
     boxes = random_boxes(EDGES[1:-1])
-    expected = [(a[0], b[0]) for a in boxes for b in boxes if a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4]]
+    level = [(a, b) for a in boxes for b in boxes if a[1] <= b[2] and b[1] <= a[2]]
+    expected = [(a[0], b[0]) for a, b in level if a[3] <= b[4] and b[3] <= a[4]]
     table = spark.createDataFrame(boxes, BOXES)
     assert_same_rows(BoxGrid(table).touching(table).selectExpr("name", "other.name AS other"), expected)
 
@@ -129,7 +130,8 @@ def test_sessions_of_interleaved_halves_merge_into_those_of_the_whole(spark):
     def merged(pieces):
         return merge_sessions(pieces, "key", "start", "end", 20, {"size": F.sum})
 
-    halves = [merged(track(spark, seconds[half::2]).selectExpr("key", "time AS start", "time AS end", "1 AS size")) for half in (0, 1)]
+    as_pieces = ["key", "time AS start", "time AS end", "1 AS size"]
+    halves = [merged(track(spark, seconds[half::2]).selectExpr(*as_pieces)) for half in (0, 1)]
     found = merged(halves[0].union(halves[1])).selectExpr("unix_seconds(start)", "unix_seconds(end)", "size")
     assert_same_rows(found, [(run[0], run[-1], len(run)) for run in stretches(seconds, 20)])
 
@@ -137,6 +139,7 @@ def test_sessions_of_interleaved_halves_merge_into_those_of_the_whole(spark):
 def test_nearest_prefers_the_earlier_and_respects_the_gap(spark):
     facts, moments = random_seconds(120, seed=4), random_seconds(300, seed=5)
     closest = [min(facts, key=lambda fact: (abs(fact - moment), fact)) for moment in moments]
-    expected = [(moment, fact if abs(fact - moment) <= 10 else None) for moment, fact in zip(moments, closest, strict=True)]
+    pairs = zip(moments, closest, strict=True)
+    expected = [(moment, fact if abs(fact - moment) <= 10 else None) for moment, fact in pairs]
     found = nearest(track(spark, moments * 2), track(spark, facts), "key", "time", 10)
     assert_same_rows(found.selectExpr("unix_seconds(time)", "nearest.second"), expected)

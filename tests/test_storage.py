@@ -16,7 +16,7 @@ from fleetloom.storage.increments import COMPACTED_BATCHES, append_once
 from fleetloom.storage.scratch import materialize, scratch_path, scratch_scope
 from fleetloom.storage.tables import MissingTableError, Table
 from fleetloom.storage.text_files import existing_files, write_text_files
-from fleetloom.storage.warehouse import URL_SETTING, PublishError, Warehouse
+from fleetloom.storage.warehouse import PROPERTY_PREFIX, URL_SETTING, PublishError, Warehouse
 from fleetloom.streaming.live_table import latest_version
 from tests.support import assert_same_rows, rows_of, stopped_before_commit, utc
 
@@ -138,7 +138,7 @@ def test_a_table_with_repeated_rows_is_published_again(spark):
 
 def test_the_connection_comes_from_settings_and_a_failed_write_is_an_error(spark, settings):
     # The password is made up for the test.
-    settings({URL_SETTING: "jdbc:derby:memory:never_created", "spark.fleetloom.warehouse.property.password": "not-real"})
+    settings({URL_SETTING: "jdbc:derby:memory:never_created", f"{PROPERTY_PREFIX}password": "not-real"})
     warehouse = Warehouse.from_settings(spark)
     assert warehouse.properties == {"password": "not-real"} and "not-real" not in repr(warehouse)
     with pytest.raises((PySparkException, Py4JJavaError)):

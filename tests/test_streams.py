@@ -108,7 +108,11 @@ def assert_one_whole_row_per_reading(stored, candidates):
 def test_each_reading_is_stored_once(spark, awkward, tmp_path):
     arrivals = Arrivals(spark, awkward, "telemetry", tmp_path)
     table = Table(spark, str(tmp_path / "out"), ["month"])
-    arrivals.replay_with_crash(lambda: ingest.deduplicate_readings(arrivals.stream(), table, arrivals.run).awaitTermination(), table.path)
+
+    def drain():
+        ingest.deduplicate_readings(arrivals.stream(), table, arrivals.run).awaitTermination()
+
+    arrivals.replay_with_crash(drain, table.path)
     assert_one_whole_row_per_reading(table.read(), defined_result("usable_readings", awkward))
 
 
