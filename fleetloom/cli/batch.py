@@ -20,8 +20,8 @@ _WAREHOUSE = ("warehouse-url", "warehouse-properties")
 @jobs.taking(*_FILES, *_WAREHOUSE, "streamed-telemetry")
 def safety_run(call: Invocation) -> dict:
     """The midnight run, from the feeds to safety status, fleet snapshot and monthly reports."""
-    landed = None if call.arguments.streamed_telemetry else call.landed_readings()
-    return dict(daily.safety_run(call.run, call.feed, landed).collect())
+    landed = call.landed_readings()
+    return dict(daily.safety_run(call.run, call.feed, None if call.arguments.streamed_telemetry else landed).collect())
 
 
 @jobs.taking(*_FILES, *_WAREHOUSE, "calendar")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.functions.times import utc_time
-from fleetloom.plans.intake import IntakeError, land_files, landed_feed
+from fleetloom.plans.intake import IntakeError, copy_new_readings, land_files, landed_feed
 from fleetloom.plans.lake import Lake, Run
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.queries.catalog import QUERIES
@@ -98,7 +98,7 @@ class Invocation:
         return read_calendar(self.spark, self.arguments.calendar)
 
     def landed_readings(self) -> DataFrame:
-        return topic.landed_readings(self.spark, self.lake.telemetry_landing)
+        return copy_new_readings(self.lake)
 
     @property
     def stream(self) -> StreamRun:

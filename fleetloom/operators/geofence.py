@@ -1,6 +1,7 @@
 """Joining positions and boxes through a grid, so that each meets only the boxes near it.
 
-Boxes have the columns `min_lat`, `max_lat`, `min_long` and `max_long`, all on the globe.
+Boxes have the columns `min_lat`, `max_lat`, `min_long` and `max_long`, all on the globe. The globe is
+ruled with lines about 400 metres apart, and a cell of size n is 2^n lines wide.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,69 +9,95 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.geo import MAX_LONG, has_position, in_box
 from fleetloom.operators.skew import BROADCAST_ROWS
+from fleetloom.storage.scratch import materialize
 
 BOUNDS = ["min_lat", "max_lat", "min_long", "max_long"]
 
-# Cells per degree, from 16-degree cells to ones of about 400 metres. Powers of two multiply exactly.
-_RESOLUTIONS = [2.0**exponent for exponent in range(-4, 9)]
-_MIN_INDEX_ROWS = 50_000
-_INDEX_ROWS_PER_BOX = 16
+# A power of two multiplies exactly, so a position on a box's edge lies on the same line as the edge.
+_LINES_PER_DEGREE = 256
+_EDGES = ["_south", "_north", "_west", "_east"]
+_SIZES = range(13)
 
+_MIN_AREA_ROWS = 10_000
+_AREAS_PER_BOX = 4
+_CELLS_PER_BOX_AND_AREA = 8
 
-def _line(degrees: str, resolution: float) -> str:
-    return f"floor({degrees} * {resolution}D)"
 
+def _line(degrees: str) -> str:
+    return f"floor({degrees} * {_LINES_PER_DEGREE})"
 
-def _cell(row: str, column: str) -> Column:
-    return F.expr(f"{row} * {4 * MAX_LONG * int(_RESOLUTIONS[-1])} + {column}")
+
+def _cell(row: str, column: str, size: str | int) -> Column:
+    """The cell of that size in which two lines cross, numbered by its south-west corner."""
+    south, west = (f"shiftleft(shiftright({line}, {size}), {size})" for line in (row, column))
+    return F.expr(f"{south} * {4 * MAX_LONG * _LINES_PER_DEGREE} + {west}")
+
+
+def _cells_reached(size: int) -> str:
+    """An aggregate: how many cells of that size all the boxes reach into."""
+    south, north, west, east = (f"shiftright({edge}, {size})" for edge in _EDGES)
+    return f"coalesce(sum(double({north} - {south} + 1) * ({east} - {west} + 1)), 0)"
+
+
+def _with_edges(boxes: DataFrame) -> DataFrame:
+    return boxes.selectExpr("*", *(f"{_line(bound)} AS {edge}" for bound, edge in zip(BOUNDS, _EDGES, strict=True)))
+
+
+def _spread(boxes: DataFrame, size: str | int, name: str) -> DataFrame:
+    """Repeat each box for every cell that it reaches into, with its edges cut to that cell."""
+    for low, high in (_EDGES[:2], _EDGES[2:]):
+        steps = F.expr(f"explode(sequence(shiftright({low}, {size}), shiftright({high}, {size})))")
+        boxes = boxes.withColumn("_step", steps).withColumns(
+            {
+                low: F.expr(f"greatest({low}, shiftleft(_step, {size}))"),
+                high: F.expr(f"least({high}, shiftleft(_step + 1, {size}) - 1)"),
+            }
+        )
+    return boxes.withColumn(name, _cell("_south", "_west", size))
 
 
 class BoxGrid:
-    """Boxes listed under every grid cell they reach into.
+    """Boxes listed under every cell that they reach into.
 
-    One small job picks the finest grid on which that list stays within a budget. The list's exact
-    length is then known, and it is broadcast only within `BROADCAST_ROWS`.
+    The globe is cut into areas large enough that even huge boxes reach into few. Each area is then cut
+    into cells as finely as its own boxes allow, so small boxes around a depot are kept apart. The length
+    of the list has a known bound, and it is broadcast only if that lies within `BROADCAST_ROWS`.
     """
 
     def __init__(self, boxes: DataFrame):
-        def listed(resolution: float) -> Column:
-            rows = f"{_line('max_lat', resolution)} - {_line('min_lat', resolution)} + 1"
-            columns = f"{_line('max_long', resolution)} - {_line('min_long', resolution)} + 1"
-            return F.expr(f"coalesce(sum(double({rows}) * ({columns})), 0)")
-
-        count, *lengths = boxes.agg(F.count("*"), *map(listed, _RESOLUTIONS)).first()
-        budget = max(_MIN_INDEX_ROWS, _INDEX_ROWS_PER_BOX * count, lengths[0])
-        self.resolution, length = max(pair for pair in zip(_RESOLUTIONS, lengths, strict=True) if pair[1] <= budget)
-        cells = self._in_cells(boxes)
-        self._index = F.broadcast(cells) if length <= BROADCAST_ROWS.of(boxes.sparkSession) else cells
+        edged = _with_edges(boxes)
+        count, *lengths = edged.selectExpr("count(*)", *map(_cells_reached, _SIZES)).first()
+        budget = max(_MIN_AREA_ROWS, _AREAS_PER_BOX * count, lengths[-1])
+        self._area_size = next(size for size in _SIZES if lengths[size] <= budget)
 
-    def _in_cells(self, boxes: DataFrame) -> DataFrame:
-        def lines(axis: str) -> Column:
-            first, last = _line(f"min_{axis}", self.resolution), _line(f"max_{axis}", self.resolution)
-            return F.expr(f"explode(sequence({first}, {last}))")
+        in_areas = _spread(edged, self._area_size, "_area")
+        allowed = f"count(*) * least(count(*), {_CELLS_PER_BOX_AND_AREA})"
+        fitting = (f"WHEN {_cells_reached(size)} <= {allowed} THEN {size}" for size in range(self._area_size + 1))
+        sizes = materialize(in_areas.groupBy("_area").agg(F.expr(f"CASE {' '.join(fitting)} END AS _size")))
+        cells = materialize(_spread(in_areas.join(sizes, "_area"), "_size", "_cell").select(*boxes.columns, "_cell"))
 
-        spread = boxes.withColumn("_row", lines("lat")).withColumn("_column", lines("long"))
-        return spread.select(*boxes.columns, _cell("_row", "_column").alias("_cell"))
-
-    def _cell_at(self, lat: str, long: str) -> Column:
-        return _cell(_line(lat, self.resolution), _line(long, self.resolution))
+        is_short = lengths[self._area_size] * _CELLS_PER_BOX_AND_AREA <= BROADCAST_ROWS.of(boxes.sparkSession)
+        self._sizes, self._cells = map(F.broadcast, (sizes, cells)) if is_short else (sizes, cells)
 
     def locate(self, positions: DataFrame, how: str = "inner") -> DataFrame:
-        """One row per `lat`/`long` row and box holding it; a left join also keeps rows in none.
+        """Join `lat`/`long` rows, which may be a stream, to the boxes that hold them."""
+
+        def own_cell(size: str | int) -> Column:
+            return F.when(has_position(), _cell(_line("lat"), _line("long"), size))
 
-        The positions may be a stream.
-        """
-        placed = positions.withColumn("_own_cell", F.when(has_position(), self._cell_at("lat", "long")))
-        return placed.join(self._index, F.expr("_own_cell = _cell") & in_box(), how).drop("_own_cell", "_cell")
+        sized = positions.withColumn("_area", own_cell(self._area_size)).join(self._sizes, "_area", "left")
+        placed = sized.select(*positions.columns, own_cell("_size").alias("_own_cell"))
+        return placed.join(self._cells, F.expr("_own_cell = _cell") & in_box(), how).drop("_own_cell", "_cell")
 
     def touching(self, others: DataFrame) -> DataFrame:
         """Each of the grid's boxes with every one of the others that shares a point with it, as `other`."""
+        sized = _spread(_with_edges(others), self._area_size, "_area").join(self._sizes, "_area")
         other = F.struct(*others.columns).alias("other")
-        spread = self._in_cells(others).select(other, F.col("_cell").alias("_own_cell"))
+        spread = _spread(sized, "_size", "_own_cell").select(other, "_size", "_own_cell")
         share_a_point = F.expr(
             "_own_cell = _cell AND min_lat <= other.max_lat AND other.min_lat <= max_lat"
             " AND min_long <= other.max_long AND other.min_long <= max_long"
         )
         # Two boxes meet in every cell of their overlap; only the cell of its south-west corner reports them.
-        corner = self._cell_at("greatest(min_lat, other.min_lat)", "greatest(min_long, other.min_long)")
-        return spread.join(self._index, share_a_point & (F.col("_cell") == corner)).drop("_own_cell", "_cell")
+        corner = _cell(_line("greatest(min_lat, other.min_lat)"), _line("greatest(min_long, other.min_long)"), "_size")
+        return spread.join(self._cells, share_a_point & (F.col("_cell") == corner)).drop("_size", "_own_cell", "_cell")

@@ -10,13 +10,16 @@ from collections.abc import Mapping
 import pyarrow
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.plans.lake import Lake
 from fleetloom.sources.deliveries import BadDeliveryError, Feed, read_csv_files, read_json_files
-from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS, feed_schema
+from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS, LANDED_READING_SCHEMA, feed_schema
+from fleetloom.sources.topic import landed_reading_stream
 from fleetloom.storage.files import Folder
 from fleetloom.storage.scratch import scratch_scope
+from fleetloom.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +83,8 @@ def land_files(lake: Lake, feed: str, inbox: str, run_label: str) -> list[str]:
     are tried one by one, so that a bad file doesn't hold up the rest.
     """
     folder, known = Folder(lake.spark, inbox), handled_files(lake, feed)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no inbox for {feed} at {inbox}")
     candidates = {
         name: outline
         for name, outline in _outlines(folder, feed).items()
@@ -102,3 +107,19 @@ def land_files(lake: Lake, feed: str, inbox: str, run_label: str) -> list[str]:
     if failures:
         raise IntakeError(f"could not land {', '.join(failures)} of {feed}") from next(iter(failures.values()))
     return landed
+
+
+def copied_readings(lake: Lake) -> DataFrame:
+    """The landed readings as of the last `copy_new_readings`."""
+    return lake.spark.read.schema(LANDED_READING_SCHEMA).parquet(f"{lake.telemetry_copy}/rows")
+
+
+def copy_new_readings(lake: Lake) -> DataFrame:
+    """Add newly landed readings to their Parquet copy exactly once, and return all of it.
+
+    Batch jobs and queries read the copy, so each line of JSON is parsed only once however often they run.
+    """
+    writer = landed_reading_stream(lake.spark, lake.telemetry_landing).writeStream.format("parquet")
+    once = StreamRun(checkpoint=f"{lake.telemetry_copy}/progress")
+    once.start(writer.option("path", f"{lake.telemetry_copy}/rows")).awaitTermination()
+    return copied_readings(lake)

@@ -32,6 +32,7 @@ class Lake:
 
         self.landing = {feed: table(f"bronze/{feed}", replace_by="source_file") for feed in FEED_COLUMNS}
         self.telemetry_landing = f"{self.root}/bronze/telemetry"
+        self.telemetry_copy = f"{self.root}/bronze/telemetry_parquet"
 
         self.registry = table("silver/registry_clean", "mfg_year")
         self.registry_by_file = table("silver/registry_by_file", "mfg_year", replace_by="source_file")

@@ -11,13 +11,12 @@ from fleetloom.analytics import fleet, fuel_audit, payroll, refuelling, strikes
 from fleetloom.cleaning import assignments, fuel, maintenance, registry, telemetry, zones
 from fleetloom.functions.times import utc_time
 from fleetloom.operators.geofence import BoxGrid
-from fleetloom.plans.intake import landed_feed
+from fleetloom.plans.intake import copied_readings, landed_feed
 from fleetloom.plans.lake import STAMP, Lake, is_lake
 from fleetloom.policy import Policy
 from fleetloom.session import side_by_side
 from fleetloom.sources.raw_tables import RawTables
 from fleetloom.sources.schemas import FEED_COLUMNS
-from fleetloom.sources.topic import landed_readings
 from fleetloom.storage.scratch import materialize
 
 RUN_TIME_SETTING = "spark.fleetloom.runTime"
@@ -179,7 +178,7 @@ class StoredFleet(Fleet):
 
     def raw(self, table: str) -> DataFrame:
         if table == "telemetry":
-            return landed_readings(self.spark, self.lake.telemetry_landing)
+            return copied_readings(self.lake)
         return self.lake.calendar.read() if table == "dim_date" else landed_feed(self.lake, table).rows
 
     def clean(self, feed: str) -> DataFrame:

@@ -30,7 +30,10 @@ class Feed:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Feed":
-        content = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(20,0)")).cast("string")
+        """Fingerprint every file of the rows. One value per file is collected."""
+        # The hash skips nulls, so without the flags a value could move into an empty column unnoticed.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        content = F.sum(row_hash.cast("decimal(20,0)")).cast("string")
         return cls(rows, dict(rows.groupBy("source_file").agg(content).collect()))
 
     def only(self, names: Sequence[str]) -> "Feed":

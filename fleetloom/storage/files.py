@@ -44,12 +44,15 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def entries(self) -> list[FileInfo]:
         """What lies directly in the folder, in name order."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         found = []
         for status in self._fs.listStatus(self._location):

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,12 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _own_root() -> tempfile.TemporaryDirectory:
+    """A stand-in for local sessions that name no shared folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="fleetloom-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -22,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not runs_in_one_process(spark):
         raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetloom-"))
+    context.setCheckpointDir(_own_root().name)
     return context.getCheckpointDir()
 
 

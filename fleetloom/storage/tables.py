@@ -71,6 +71,8 @@ class Table:
         self.fold = fold or (lambda rows: rows)
         self._commits = Folder(spark, f"{path}/_commits")
         self._version = 0
+        # A version never changes, so reading it again needn't list its files again.
+        self._last_read: dict[int, DataFrame] = {}
 
     def version(self) -> int:
         """The number of the latest commit, 0 for a table that was never written."""
@@ -92,8 +94,11 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at an earlier version."""
-        commit = self._commit(version)
-        return self.fold(self._scan(commit, commit.parts)).drop(VERSION)
+        version = self.version() if version is None else version
+        if version not in self._last_read:
+            commit = self._commit(version)
+            self._last_read = {version: self.fold(self._scan(commit, commit.parts)).drop(VERSION)}
+        return self._last_read[version]
 
     def added_in(self, version: int) -> DataFrame:
         commit = self._commit(version)

@@ -89,6 +89,17 @@ def test_from_delivered_files_to_both_daily_runs(spark, lake, daily_counts):
     assert_same_rows(spark.read.parquet(*listed["current"]), defined_result("asset_history", FOLDER))
 
 
+def test_the_streamed_mode_stores_the_same_status(spark, site, tmp_path):
+    lake = f"--lake={tmp_path}/lake"
+    files = [lake, f"--inbox={site}/inbox", "--run-time=2026-06-01"]
+    call("load-registry", *files)
+    call("load-assignments", *files)
+    call("stream-telemetry", lake, f"--messages={site}/messages", f"--checkpoint={tmp_path}/progress")
+    assert call("readmit-readings", lake) == 0
+    call("safety-run", *files, "--streamed-telemetry")
+    assert_same_rows(Lake(spark, f"{tmp_path}/lake").safety.read(), defined_result("driver_safety_status", FOLDER))
+
+
 # Between them, these read everything that a lake offers in place of raw tables.
 FROM_THE_LAKE = [
     "active_fleet_snapshot",

@@ -69,6 +69,18 @@ def test_a_bad_file_stays_unmarked_without_blocking_the_others(run, inbox):
     assert land(run, inbox) == ["a.csv"] and landed(run, "vin") == [("A",), ("B",)]
 
 
+def test_a_value_that_moves_to_an_empty_column_is_a_change(run, inbox):
+    for line in ("A,,\n", ",A,\n\n"):
+        (inbox / "a.csv").write_text(HEADER + line)
+        assert land(run, inbox) == ["a.csv"]
+
+
+def test_an_empty_inbox_is_fine_but_a_missing_one_is_an_error(run, inbox):
+    assert land(run, inbox) == []
+    with pytest.raises(FileNotFoundError):
+        land(run, inbox / "misspelt")
+
+
 def test_a_stop_between_storing_and_marking_repeats_nothing(run, inbox):
     (inbox / "a.csv").write_text(HEADER + "A,,\n")
     with stopped_before_commit(run.lake.landing[FEED].path):

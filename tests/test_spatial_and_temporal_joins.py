@@ -44,8 +44,29 @@ def test_positions_on_edges_and_off_the_globe(spark, edges):
     assert "NestedLoop" not in located._jdf.queryExecution().executedPlan().toString()
 
 
-def test_touching_boxes_are_reported_once(spark):
-    boxes = random_boxes(EDGES[1:-1])
+def crowded_depot():
+    """Many tiny boxes on both sides of the equator, under a few huge ones."""
+    chance = random.Random(8)
+    corners = [(chance.randrange(-99, 99) / 512, chance.randrange(-99, 99) / 512) for _ in range(150)]
+    tiny = [(100 + name, lat, lat + 1 / 64, long, long + 1 / 64) for name, (lat, long) in enumerate(corners)]
+    return random_boxes(EDGES)[:3] + tiny
+
+
+def test_tiny_boxes_are_found_beside_huge_ones(spark, either_path):
+    boxes = crowded_depot()
+    points = list({(lat, long) for box in boxes for lat in box[1:3] for long in box[3:]})
+    expected = [
+        (lat, long, name)
+        for lat, long in points
+        for name, south, north, west, east in boxes
+        if south <= lat <= north and west <= long <= east
+    ]
+    located = BoxGrid(spark.createDataFrame(boxes, BOXES)).locate(spark.createDataFrame(points, ["lat", "long"]))
+    assert_same_rows(located.select("lat", "long", "name"), expected)
+
+
+@pytest.mark.parametrize("boxes", [random_boxes(EDGES[1:-1]), crowded_depot()], ids=["shared edges", "crowded depot"])
+def test_touching_boxes_are_reported_once(spark, boxes):
     level = [(a, b) for a in boxes for b in boxes if a[1] <= b[2] and b[1] <= a[2]]
     expected = [(a[0], b[0]) for a, b in level if a[3] <= b[4] and b[3] <= a[4]]
     table = spark.createDataFrame(boxes, BOXES)
