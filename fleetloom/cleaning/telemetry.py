@@ -4,6 +4,8 @@ The filters at the top are row by row and work on streams as well. They serve an
 every usable reading, assigned or not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ TIME = "event_timestamp"
 READING_KEY = ["vin", TIME]
 READING_COLUMNS = ["vin", "driver_id", "speed", "lat", "long", TIME]
 
-# Readings arrive roughly in time order and seldom share an instant, so this order of the key sorts fastest.
-_TIME_FIRST = [TIME, "vin"]
-
 UNASSIGNED = "ASSIGNMENT_NOT_FOUND"
 
 
@@ -43,10 +42,16 @@ def with_speed_from(readings: DataFrame, lowest: int, policy: Policy = DEFAULT_P
     return readings.where(f"speed BETWEEN {lowest} AND {policy.max_speed}")
 
 
+def one_row_per_reading(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The greatest row of each vin and time by the order columns."""
+    # Rows arrive roughly in time order and seldom share an instant, so they sort fastest with the time first.
+    return last_per_key(rows, [TIME, "vin"], order)
+
+
 def positions(readings: DataFrame) -> DataFrame:
     """One place on the globe per vin and time; of several, the greatest lat, then long."""
     located = readings.where(has_position()).select(*READING_KEY, "lat", "long")
-    return last_per_key(located, _TIME_FIRST, ["lat", "long"])
+    return one_row_per_reading(located, ["lat", "long"])
 
 
 def is_speeding(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -89,7 +94,7 @@ def screen_telemetry(raw: DataFrame, history: DataFrame, policy: Policy = DEFAUL
 def clean_telemetry(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One accepted row per vin and time: the greatest by speed, lat, long and driver."""
     timed = accepted(verdicts).withColumn(TIME, F.col("reading_time")).select(*READING_COLUMNS)
-    return last_per_key(timed, _TIME_FIRST, ["speed", "lat", "long", "driver_id"]).withColumns(
+    return one_row_per_reading(timed, ["speed", "lat", "long", "driver_id"]).withColumns(
         {
             "speed_flag": F.when(is_speeding(policy), "HIGH").otherwise("NORMAL"),
             "event_date": day_text(TIME),

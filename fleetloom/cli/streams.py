@@ -1,7 +1,7 @@
 """The streams of the command line."""
 
 from fleetloom.cli.invocation import Invocation, Jobs
-from fleetloom.storage.tables import Table
+from fleetloom.storage.increments import dated_table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 
 jobs = Jobs()
@@ -31,7 +31,7 @@ def stream_cleaning(call: Invocation) -> None:
 @jobs.taking(*_STREAM, "out")
 def stream_distinct_readings(call: Invocation) -> None:
     """Store each landed reading once."""
-    table = Table(call.spark, call.arguments.out, ["month"])
+    table = dated_table(call.spark, call.arguments.out)
     ingest.deduplicate_readings(call.reading_stream(), table, call.stream).awaitTermination()
 
 

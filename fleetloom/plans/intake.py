@@ -5,25 +5,36 @@ marked in the very commit that stores its rows, and a changed file replaces its
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.plans.lake import Lake
-from fleetloom.sources.deliveries import BadDeliveryError, Feed, read_csv_files, read_json_files
+from fleetloom.sources.deliveries import (
+    BadDeliveryError,
+    Feed,
+    deliveries_in,
+    file_key,
+    read_csv_files,
+    read_json_files,
+)
 from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS, LANDED_READING_SCHEMA, feed_schema
 from fleetloom.sources.topic import landed_reading_stream
-from fleetloom.storage.files import Folder
+from fleetloom.storage.files import FileInfo, Folder
 from fleetloom.storage.scratch import scratch_scope
 from fleetloom.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
-_LINES_PER_FILE = 10**12
+Deliveries = Mapping[str, Sequence[FileInfo]]
+
+# Line ids leave room for 92,000 deliveries of up to 100 TB each.
+_LINE_IDS_PER_DELIVERY = 10**14
 _FILE_FAILURES = (BadDeliveryError, PySparkException, Py4JJavaError)
 
 
@@ -43,35 +54,37 @@ def landed_feed(lake: Lake, feed: str) -> Feed:
     return Feed(rows, {name: record["content"] for name, record in handled_files(lake, feed).items()})
 
 
-def _outlines(inbox: Folder, feed: str) -> dict[str, list[int]]:
-    """The size and time of each of the feed's files. Hidden files and other kinds are ignored."""
-    suffix = ".csv" if feed in CSV_FEEDS else ".json"
-    return {
-        entry.name: [entry.size, entry.modified]
-        for entry in inbox.entries()
-        if entry.name.lower().endswith(suffix) and not entry.name.startswith((".", "_")) and not entry.is_folder
-    }
+def _outline(files: Sequence[FileInfo]) -> list[int]:
+    """The size and time of a delivery. While they stay the same, its content is taken to as well."""
+    return [sum(file.size for file in files), max(file.modified for file in files)]
 
 
-@scratch_scope()
-def _land(
-    lake: Lake, feed: str, inbox: Folder, outlines: Mapping[str, list[int]], arrivals: list[str], run_label: str
-) -> list[str]:
-    """Store those of the outlined files whose content is new, and mark them all, in one commit."""
-    read, columns = read_csv_files if feed in CSV_FEEDS else read_json_files, FEED_COLUMNS[feed]
-    places = pyarrow.table({"source_file": arrivals, "_file_number": range(1, len(arrivals) + 1)})
-    records = read(lake.spark, inbox, list(outlines), columns).join(lake.spark.createDataFrame(places), "source_file")
-    line_id = F.col("_file_number") * _LINES_PER_FILE + F.col("position")
-    rows = records.select(line_id.alias("line_id"), "source_file", *columns)
-    delivery = Feed(rows, dict.fromkeys(outlines, "empty") | dict(Feed.of(rows).files))
+def _numbered_rows(spark: SparkSession, feed: str, deliveries: Deliveries, arrivals: Sequence[str]) -> DataFrame:
+    """The deliveries' records, with line ids that rise with the order of arrival, of parts and of lines."""
+    origins = []
+    for name, files in deliveries.items():
+        first_lines = accumulate((file.size for file in files), initial=arrivals.index(name) * _LINE_IDS_PER_DELIVERY)
+        for file, first_line in zip(files, first_lines, strict=False):
+            origins.append({"file": file_key(file), "source_file": name, "first_line": first_line})
+    read = read_csv_files if feed in CSV_FEEDS else read_json_files
+    records = read(spark, [file for files in deliveries.values() for file in files], FEED_COLUMNS[feed])
+    placed = records.join(spark.createDataFrame(pyarrow.Table.from_pylist(origins)), "file", "left")
+    first_line = F.coalesce("first_line", F.raise_error(F.concat(F.lit("rows of an unlisted file: "), "file")))
+    return placed.select((first_line + F.col("position")).alias("line_id"), "source_file", *FEED_COLUMNS[feed])
 
+
+@scratch_scope()
+def _land(lake: Lake, feed: str, deliveries: Deliveries, arrivals: Sequence[str], run_label: str) -> list[str]:
+    """Store those of the deliveries whose content is new, and mark them all, in one commit."""
+    rows = _numbered_rows(lake.spark, feed, deliveries, arrivals)
+    delivery = Feed(rows, dict.fromkeys(deliveries, "empty") | dict(Feed.of(rows).files))
     files = handled_files(lake, feed)
     changed = delivery.not_in({name: record["content"] for name, record in files.items()})
     for name in changed:
         loads = files.get(name, {}).get("loads", 0) + 1
         files[name] = {"content": delivery.files[name], "run": run_label, "loads": loads}
-    for name, outline in outlines.items():
-        files[name]["outline"] = outline
+    for name in deliveries:
+        files[name]["outline"] = _outline(deliveries[name])
     lake.landing[feed].replace_where(changed, delivery.only(changed).rows, {"files": files, "arrivals": arrivals})
     return changed
 
@@ -86,22 +99,22 @@ def land_files(lake: Lake, feed: str, inbox: str, run_label: str) -> list[str]:
     if not folder.exists():
         raise FileNotFoundError(f"there is no inbox for {feed} at {inbox}")
     candidates = {
-        name: outline
-        for name, outline in _outlines(folder, feed).items()
-        if known.get(name, {}).get("outline") != outline
+        name: files
+        for name, files in deliveries_in(folder, ".csv" if feed in CSV_FEEDS else ".json").items()
+        if known.get(name, {}).get("outline") != _outline(files)
     }
     # A file's place in this list fixes its line ids for good.
     arrivals = lake.landing[feed].note("arrivals", [])
     arrivals += sorted(candidates.keys() - set(arrivals))
     try:
-        return _land(lake, feed, folder, candidates, arrivals, run_label) if candidates else []
+        return _land(lake, feed, candidates, arrivals, run_label) if candidates else []
     except _FILE_FAILURES as failure:
         log.warning("landing %s file by file after: %s", feed, failure)
 
     landed, failures = [], {}
-    for name, outline in candidates.items():
+    for name, files in candidates.items():
         try:
-            landed += _land(lake, feed, folder, {name: outline}, arrivals, run_label)
+            landed += _land(lake, feed, {name: files}, arrivals, run_label)
         except _FILE_FAILURES as failure:
             failures[name] = failure
     if failures:

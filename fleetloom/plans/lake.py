@@ -11,6 +11,7 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.session import prepare
 from fleetloom.sources.schemas import FEED_COLUMNS
 from fleetloom.storage.files import Folder
+from fleetloom.storage.increments import dated_table
 from fleetloom.storage.tables import Table
 from fleetloom.storage.warehouse import Warehouse
 
@@ -28,7 +29,12 @@ class Lake:
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self.tables: dict[str, Table] = {}
-        table = self._add_table
+
+        def table(name: str, *partition_by: str, replace_by: str | None = None) -> Table:
+            return self.tables.setdefault(name, Table(spark, f"{self.root}/{name}", partition_by, replace_by))
+
+        def dated(name: str, *partition_by: str) -> Table:
+            return self.tables.setdefault(name, dated_table(spark, f"{self.root}/{name}", *partition_by))
 
         self.landing = {feed: table(f"bronze/{feed}", replace_by="source_file") for feed in FEED_COLUMNS}
         self.telemetry_landing = f"{self.root}/bronze/telemetry"
@@ -41,8 +47,8 @@ class Lake:
         self.fuel = table("silver/fuel_clean", replace_by="source_file")
         self.fuel_transactions = table("silver/fuel_transactions")
         self.zones = table("silver/zones_clean")
-        self.telemetry = table("silver/telemetry_clean", "month", "speed_flag")
-        self.readings = table("silver/readings", "month")
+        self.telemetry = dated("silver/telemetry_clean", "speed_flag")
+        self.readings = dated("silver/readings")
         self.calendar = table("silver/dim_date")
 
         self.quarantine = {
@@ -64,10 +70,6 @@ class Lake:
         self.activity = table("gold/daily_activity")
         self.reports = f"{self.root}/gold/driver_monthly_reports"
 
-    def _add_table(self, name: str, *partition_by: str, replace_by: str | None = None) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, replace_by)
-        return self.tables[name]
-
 
 @dataclass(frozen=True)
 class Run:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.cleaning.fuel import parse_fuel
 from fleetloom.cleaning.registry import clean_registry, screen_registry
-from fleetloom.cleaning.telemetry import READING_KEY, TIME, usable_readings
+from fleetloom.cleaning.telemetry import READING_KEY, TIME, one_row_per_reading, usable_readings
 from fleetloom.operators.keyed import first_per_key, union_all
 from fleetloom.plans.lake import Lake, Run
 from fleetloom.plans.silver import can_merge, is_current, marking, pending_files
@@ -50,7 +50,7 @@ def upsert_fuel_transactions(run: Run, feed: Feed) -> None:
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
     """One whole row of each usable vin and time, with the date columns that the table is pruned by."""
-    return with_dates(first_per_key(usable_readings(raw), READING_KEY, ["speed"]), TIME)
+    return with_dates(one_row_per_reading(usable_readings(raw), ["speed"]), TIME)
 
 
 @scratch_scope()

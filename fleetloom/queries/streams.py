@@ -6,8 +6,8 @@ from fleetloom.cleaning.telemetry import READING_KEY
 from fleetloom.plans.lake import Lake
 from fleetloom.queries.lineage import Fleet
 from fleetloom.sources.topic import landed_readings
+from fleetloom.storage.increments import dated_table
 from fleetloom.storage.scratch import scratch_path
-from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 from fleetloom.streaming.live_table import LiveTable
 from fleetloom.streaming.runner import StreamRun
@@ -47,7 +47,7 @@ def telemetry_stream_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable reading exactly once."""
-    readings, table = Fleet(spark, folder).tables.stream("telemetry"), Table(spark, scratch_path(spark), ["month"])
+    readings, table = Fleet(spark, folder).tables.stream("telemetry"), dated_table(spark, scratch_path(spark))
     ingest.deduplicate_readings(readings, table, _once(spark)).awaitTermination()
     return table.read().select(*READING_KEY, *_VALUES)
 

@@ -1,6 +1,7 @@
 """Reading delivered files as text records that know which file and place they came from.
 
-Each reader returns `source_file`, `position` (rising through a file) and the feed's columns.
+Each reader returns the feed's columns, `file` as given by `file_key`, and a `position` that rises
+through a file and stays below its size.
 """
 
 import csv
@@ -12,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import lookup, union_all
-from fleetloom.storage.files import Folder
+from fleetloom.operators.keyed import union_all
+from fleetloom.operators.skew import spread_join
+from fleetloom.storage.files import FileInfo, Folder
 from fleetloom.storage.scratch import materialize
 
 
@@ -44,63 +46,92 @@ class Feed:
         return sorted(name for name, content in self.files.items() if handled.get(name) != content)
 
 
-def _paths(folder: Folder, names: Sequence[str]) -> list[str]:
-    return [folder.path + "/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names]
+def deliveries_in(inbox: Folder, suffix: str) -> dict[str, list[FileInfo]]:
+    """The files of each delivery by its name. Hidden files and those of other kinds are ignored.
 
+    A delivery is one file, or a folder of parts that its writer has marked with `_SUCCESS`.
+    """
+
+    def matching(folder: Folder) -> list[FileInfo]:
+        visible = (entry for entry in folder.entries() if not entry.name.startswith((".", "_")))
+        return [entry for entry in visible if entry.name.lower().endswith(suffix)]
+
+    def files_of(entry: FileInfo) -> list[FileInfo]:
+        if not entry.is_folder:
+            return [entry]
+        folder = inbox.subfolder(entry.name)
+        return matching(folder) if folder.has("_SUCCESS") else []
+
+    return {entry.name: files for entry in matching(inbox) if (files := files_of(entry))}
+
+
+def file_key(file: FileInfo) -> str:
+    """The file's name with that of its folder, which tells it from all others of an inbox."""
+    return "/".join(file.path.split("/")[-2:])
 
-def _file_name() -> Column:
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file")
 
+def _own_file_key() -> Column:
+    return F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')) AS file")
 
-def _with_line_breaks_in_values(spark: SparkSession, folder: Folder, names: Sequence[str]) -> set[str]:
+
+def _literal_paths(files: Sequence[FileInfo]) -> list[str]:
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
+
+
+def _with_line_breaks_in_values(spark: SparkSession, files: Sequence[FileInfo]) -> set[str]:
     """The files in which some line leaves a quote open."""
-    lines = spark.read.text(_paths(folder, names))
+    lines = spark.read.text(_literal_paths(files))
     unbalanced = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
-    return {row.source_file for row in unbalanced.select(_file_name()).distinct().collect()}
+    return {row.file for row in unbalanced.select(_own_file_key()).distinct().collect()}
+
+
+def _header(spark: SparkSession, file: FileInfo) -> tuple[str, ...]:
+    line = Folder(spark, file.path.removesuffix(file.name)).first_line(file.name)
+    return tuple(field.strip().lower() for field in next(csv.reader([line]), []))
 
 
-def read_csv_files(spark: SparkSession, folder: Folder, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_csv_files(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
     """Header CSV files as text. Header names match in any order, case and padding.
 
     A large file is split over many tasks, unless a value in it holds a line break.
     """
-    unsplittable, by_form = _with_line_breaks_in_values(spark, folder, names), defaultdict(list)
-    for name in names:
-        header = tuple(field.strip().lower() for field in next(csv.reader([folder.first_line(name)]), []))
+    unsplittable, by_form = _with_line_breaks_in_values(spark, files), defaultdict(list)
+    for file in files:
+        header = _header(spark, file)
         if missing := [column for column in columns if column not in header]:
-            raise BadDeliveryError(f"{name} lacks the columns {', '.join(missing)}")
-        by_form[header, name in unsplittable].append(name)
+            raise BadDeliveryError(f"{file.path} lacks the columns {', '.join(missing)}")
+        by_form[header, file_key(file) in unsplittable].append(file)
 
-    def records(header: Sequence[str], multi_line: bool, files: Sequence[str]) -> DataFrame:
+    def records(header: Sequence[str], multi_line: bool, alike: Sequence[FileInfo]) -> DataFrame:
         schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-        text = spark.read.csv(_paths(folder, files), schema, header=True, escape='"', multiLine=multi_line)
+        text = spark.read.csv(_literal_paths(alike), schema, header=True, escape='"', multiLine=multi_line)
         return text.select(
-            _file_name(),
+            _own_file_key(),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_counter"),
             *(F.col(f"field_{header.index(column)}").alias(column) for column in columns),
         )
 
-    counted = materialize(union_all([records(*form, files) for form, files in by_form.items()]))
-    firsts = counted.groupBy("source_file", "_block").agg(F.min("_counter").alias("_first"))
+    counted = materialize(union_all([records(*form, alike) for form, alike in by_form.items()]))
+    firsts = materialize(counted.groupBy("file", "_block").agg(F.min("_counter").alias("_first")))
     # A record takes at least a byte, so counting on from a block's offset never reaches the next block.
     position = F.expr("_block + _counter - _first AS position")
-    return lookup(counted, firsts, ["source_file", "_block"]).select("source_file", position, *columns)
+    return spread_join(counted, firsts, ["file", "_block"]).select("file", position, *columns)
 
 
-def read_json_files(spark: SparkSession, folder: Folder, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_json_files(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
     """Files that each hold a JSON array of objects, or one object, with every value as text.
 
     Field names match in any case and padding; missing fields are null and others are ignored.
     """
-    documents = spark.read.text(_paths(folder, names), wholetext=True).select(
-        _file_name(), F.regexp_replace("value", r"\A[﻿\s]+", "").alias("text")
+    documents = spark.read.text(_literal_paths(files), wholetext=True).select(
+        _own_file_key(), F.regexp_replace("value", r"\A[\x{FEFF}\s]+", "").alias("text")
     )
     as_array = F.expr("if(startswith(text, '{'), concat('[', text, ']'), text)")
     objects = F.from_json(as_array, "array<map<string,string>>", {"mode": "FAILFAST"})
-    records = documents.select("source_file", F.posexplode(objects).alias("position", "record"))
+    records = documents.select("file", F.posexplode(objects).alias("position", "record"))
     values = (
         f"get(filter(map_entries(record), field -> lower(trim(field.key)) = '{column}'), 0).value AS {column}"
         for column in columns
     )
-    return materialize(records.selectExpr("source_file", "bigint(position) AS position", *values))
+    return materialize(records.selectExpr("file", "bigint(position) AS position", *values))

@@ -40,6 +40,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()

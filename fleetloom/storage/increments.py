@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import day_text, month_of
@@ -19,8 +19,13 @@ def with_dates(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({"event_date": day_text(time), "month": month_of(time)})
 
 
+def dated_table(spark: SparkSession, path: str, *partition_by: str) -> Table:
+    """A table for rows dated by `with_dates`, laid out so that reading a day skips the other days."""
+    return Table(spark, path, ["month", *partition_by], sort_by=["event_date"])
+
+
 def stored_on_same_days(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's rows on the days of the given ones. Other months' files aren't opened."""
+    """The table's rows on the days of the given ones."""
     days = rows.select("month", "event_date").distinct().collect()
     months, dates = {day.month for day in days}, {day.event_date for day in days}
     return table.read().where(F.col("month").isin(*months) & F.col("event_date").isin(*dates))

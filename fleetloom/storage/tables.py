@@ -21,6 +21,8 @@ from fleetloom.storage.files import Folder
 # The column that says which write a row came from. Later writes have greater values.
 VERSION = "version"
 
+_MAX_COMPACTIONS = 2
+
 Notes = Mapping[str, Any]
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -63,10 +65,12 @@ class Table:
         partition_by: Sequence[str] = (),
         replace_by: str | None = None,
         fold: Fold | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self.replace_by = replace_by
         self.fold = fold or (lambda rows: rows)
         self._commits = Folder(spark, f"{path}/_commits")
@@ -135,14 +139,13 @@ class Table:
     def compact(self, at_parts: int) -> None:
         """Rewrite the newest appended folders as one, for as long as there are that many of equal standing.
 
-        The number of folders, and of times that a row is rewritten, thus grows with the logarithm
-        of the number of appends.
+        A row is rewritten twice at most, so a stream is never held up by rewriting months of data.
         """
         while True:
             version = self.version()
             commit = self._commit(version)
             older, newest = commit.parts[:-at_parts], commit.parts[-at_parts:]
-            if len(newest) < at_parts or newest[0].compactions != newest[-1].compactions:
+            if len(newest) < at_parts or not newest[0].compactions == newest[-1].compactions < _MAX_COMPACTIONS:
                 return
             rows = self.fold(self._scan(commit, newest)).drop(VERSION).hint("rebalance", *self.partition_by)
             self._write("compact", version, older, rows, None, compactions=newest[0].compactions + 1)
@@ -180,6 +183,8 @@ class Table:
         self, action: str, after: int, kept: Sequence[_Part], rows: DataFrame, notes: Notes | None, **details: Any
     ) -> None:
         part = _Part(f"{_part_prefix(after + 1)}-{uuid.uuid4().hex[:8]}", **details)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.parquet(f"{self.path}/{part.name}", partitionBy=self.partition_by)
         commit = _Commit(action, rows.schema.jsonValue(), [*kept, part], {**self._commit(after).notes, **(notes or {})})
         self._commits.create_text(_commit_name(after + 1), json.dumps(asdict(commit)))

@@ -37,8 +37,7 @@ class Warehouse:
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave its log in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        # Several writers to one Derby table only wait for each other.
-        return cls(f"jdbc:derby:memory:{name};create=true", {"driver": _DERBY_CLASS}, connections=1)
+        return cls(f"jdbc:derby:memory:{name};create=true", {"driver": _DERBY_CLASS}, batch_size=500)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Warehouse":

@@ -9,8 +9,7 @@ from fleetloom.functions.times import period_number, seconds_between
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.ordered import previous, scan
 from fleetloom.policy import DEFAULT_POLICY, Policy
-from fleetloom.storage.increments import append_once, stored_on_same_days, unseen_rows, with_dates
-from fleetloom.storage.tables import Table
+from fleetloom.storage.increments import append_once, dated_table, stored_on_same_days, unseen_rows, with_dates
 from fleetloom.streaming.live_table import LiveTable, latest_version
 from fleetloom.streaming.runner import StreamRun
 
@@ -25,7 +24,7 @@ class RefuelGapAlerts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, f"{folder}/alerts", latest_version(_FILL))
-        self.fills = Table(spark, f"{folder}/fills", ["month"])
+        self.fills = dated_table(spark, f"{folder}/fills")
         self.min_gap = policy.min_refuel_gap_seconds
 
     def start(self, raw: DataFrame, stream: StreamRun) -> StreamingQuery:

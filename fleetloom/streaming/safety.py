@@ -8,7 +8,7 @@ from fleetloom.cleaning.telemetry import TIME, is_speeding, usable_readings, wit
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.keyed import first_per_key, lookup
 from fleetloom.policy import DEFAULT_POLICY, Policy
-from fleetloom.storage.increments import append_once, unseen_rows, with_dates
+from fleetloom.storage.increments import append_once, dated_table, unseen_rows, with_dates
 from fleetloom.storage.tables import Table
 from fleetloom.streaming.runner import StreamRun
 
@@ -22,7 +22,7 @@ class ViolationAlerts:
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         self.policy = policy
-        self.alerts = Table(spark, f"{folder}/alerts", ["month"])
+        self.alerts = dated_table(spark, f"{folder}/alerts")
 
     def start(self, raw: DataFrame, zones: DataFrame, stream: StreamRun) -> StreamingQuery:
         located = BoxGrid(zones).locate(raw, "left").withColumn("speeding", is_speeding(self.policy))

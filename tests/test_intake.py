@@ -69,6 +69,18 @@ def test_a_bad_file_stays_unmarked_without_blocking_the_others(run, inbox):
     assert land(run, inbox) == ["a.csv"] and landed(run, "vin") == [("A",), ("B",)]
 
 
+def test_a_folder_of_parts_is_one_delivery_once_it_is_complete(run, inbox):
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).mkdir()
+        (inbox / name / "part-1.csv").write_text(HEADER + "C,,\n")
+        (inbox / name / "part-0.csv").write_text(HEADER + "A,,\nB,,\n")
+    (inbox / "a.csv" / "_SUCCESS").touch()
+    assert land(run, inbox) == ["a.csv"]
+    (inbox / "b.csv" / "_SUCCESS").touch()
+    assert land(run, inbox) == ["b.csv"]
+    assert landed(run, "source_file", "vin") == [(name, vin) for name in ("a.csv", "b.csv") for vin in "ABC"]
+
+
 def test_a_value_that_moves_to_an_empty_column_is_a_change(run, inbox):
     for line in ("A,,\n", ",A,\n\n"):
         (inbox / "a.csv").write_text(HEADER + line)
