@@ -190,6 +190,12 @@ def tables(call: Invocation) -> dict:
     }
 
 
+@jobs.taking()
+def queries(call: Invocation) -> dict:
+    """List the ready-made queries and what each returns."""
+    return {name: function.__doc__.splitlines()[0] for name, function in sorted(QUERIES.items())}
+
+
 @jobs.taking("name", "tables", "out", "run-time", "policy")
 def query(call: Invocation) -> None:
     """Run a ready-made query and store its result as Parquet in a new folder."""

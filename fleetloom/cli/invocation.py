@@ -51,7 +51,7 @@ OPTIONS = {
     "kafka": {"help": "bootstrap servers of the topic"},
     "topic": {"default": "telemetry"},
     "messages": {"help": "folder of messages exported to Parquet, read in place of the topic"},
-    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "as the job `queries` lists it"},
     "tables": {"required": True, "help": "a lake, or a folder of raw Parquet tables"},
 }
 

@@ -82,8 +82,8 @@ def with_rivals(
 ) -> DataFrame:
     """Add the number of `rivals`, and `best_rival_rate` and `best_rival_line` of the highest bidder.
 
-    Only claims that satisfy `competes` count as rivals. Pass `all_small=True` if no group is known
-    to exceed `COMPARED_CLAIMS`; otherwise a job checks that.
+    Only claims that satisfy `competes` count as rivals. Pass `all_small=True` if it is known that
+    no group exceeds `COMPARED_CLAIMS`; otherwise a job checks that.
     """
     result = [*claims.columns, "rivals", "_best.daily_rate AS best_rival_rate", "-_best.seniority AS best_rival_line"]
     # Bids order by rate, and at equal rates the earlier line is the greater.

@@ -30,8 +30,8 @@ class Lake:
         self.root = str(root).rstrip("/")
         self.tables: dict[str, Table] = {}
 
-        def table(name: str, *partition_by: str, replace_by: str | None = None) -> Table:
-            return self.tables.setdefault(name, Table(spark, f"{self.root}/{name}", partition_by, replace_by))
+        def table(name: str, *partition_by: str, **layout) -> Table:
+            return self.tables.setdefault(name, Table(spark, f"{self.root}/{name}", partition_by, **layout))
 
         def dated(name: str, *partition_by: str) -> Table:
             return self.tables.setdefault(name, dated_table(spark, f"{self.root}/{name}", *partition_by))
@@ -60,7 +60,7 @@ class Lake:
             "restricted_zones": table("quarantine/restricted_zones"),
         }
 
-        self.violations = table("gold/violation_events", "month")
+        self.violations = table("gold/violation_events", "month", sort_by=["strike_flag"])
         self.safety = table("gold/driver_safety_status", "month")
         self.assets = table("gold/asset_history")
         self.snapshots = table("gold/active_fleet_snapshot", "snapshot_date", replace_by="snapshot_date")

@@ -21,7 +21,7 @@ def load_registry_file_by_file(run: Run, feed: Feed) -> None:
     """
     table = run.lake.registry_by_file
     if not feed.files and not table.exists():
-        table.replace(clean_registry(screen_registry(feed.rows, run.as_of, run.policy)))
+        table.replace_where([], clean_registry(screen_registry(feed.rows, run.as_of, run.policy)))
     for name in pending_files(table, feed):
         delivery = feed.only([name])
         earlier = table.read().where(F.col("source_file") < name) if table.exists() else None

@@ -7,6 +7,7 @@ having stored them can't get out of step. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from fleetloom.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 # The column that says which write a row came from. Later writes have greater values.
 VERSION = "version"
 
@@ -52,10 +55,14 @@ class _Commit:
 class Table:
     """A table that jobs replace, add to or merge into.
 
-    With `replace_by`, the rows for some values of that column can be replaced on their own. With a
-    `fold`, rows are updated by appending: reading folds each key's rows into its current one, so an
-    update costs as much as the change. The fold gets the rows with their `version` and must give the
+    A table with `replace_by` is written only through `replace_where`, some values of that column at a time.
+
+    With a `fold`, rows are updated by appending: reading folds each key's rows into its current one, so
+    an update costs as much as the change. The fold gets the rows with their `version` and must give the
     same result when applied to its own output.
+
+    Rows are gathered by partition before they are written, to keep files few. A table that is too large
+    for that shuffle has `sort_by`, and each task only sorts its own rows so that readers can skip pages.
     """
 
     def __init__(
@@ -182,12 +189,17 @@ class Table:
     def _write(
         self, action: str, after: int, kept: Sequence[_Part], rows: DataFrame, notes: Notes | None, **details: Any
     ) -> None:
+        if bool(self.replace_by) != ("holds" in details):
+            raise ValueError(f"{self.path} takes replace_where if it has replace_by, and then nothing else")
         part = _Part(f"{_part_prefix(after + 1)}-{uuid.uuid4().hex[:8]}", **details)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        elif self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(f"{self.path}/{part.name}", partitionBy=self.partition_by)
         commit = _Commit(action, rows.schema.jsonValue(), [*kept, part], {**self._commit(after).notes, **(notes or {})})
         self._commits.create_text(_commit_name(after + 1), json.dumps(asdict(commit)))
+        log.info("%s is at version %d (%s)", self.path, after + 1, action)
 
 
 def _commit_name(version: int) -> str:

@@ -13,6 +13,8 @@ from fleetloom.cleaning.telemetry import (
     screen_telemetry,
     telemetry_quarantine,
 )
+from fleetloom.functions.text import normal_id
+from fleetloom.operators.skew import BROADCAST_ROWS, spread_join
 from fleetloom.plans.lake import Lake
 from fleetloom.plans.merges import distinct_readings
 from fleetloom.policy import DEFAULT_POLICY, Policy
@@ -29,6 +31,15 @@ def land_messages(messages: DataFrame, folder: str, stream: StreamRun) -> Stream
     return stream.start(decoded.writeStream.format("json").option("path", folder))
 
 
+def _screened(batch: DataFrame, history: DataFrame, policy: Policy) -> DataFrame:
+    """A long history is first cut down to the batch's vehicles, so that each batch scans but doesn't shuffle it."""
+    if history.count() > BROADCAST_ROWS.of(batch.sparkSession):
+        batch = materialize(batch)
+        vins = materialize(batch.select(normal_id("vin").alias("vin")).distinct())
+        history = materialize(spread_join(history, vins, ["vin"], "left_semi"))
+    return materialize(screen_telemetry(batch, history, policy))
+
+
 def clean_readings(
     landed: DataFrame, lake: Lake, stream: StreamRun, policy: Policy = DEFAULT_POLICY, run_date: date | None = None
 ) -> StreamingQuery:
@@ -39,7 +50,7 @@ def clean_readings(
     """
 
     def store(rows: DataFrame, batch: str) -> None:
-        verdicts = materialize(screen_telemetry(rows, lake.history.read(), policy))
+        verdicts = _screened(rows, lake.history.read(), policy)
         rejects = telemetry_quarantine(verdicts).withColumn("run_date", F.lit(run_date or datetime.now(UTC).date()))
         append_once(lake.quarantine["telemetry"], batch, lambda: rejects)
         readings = clean_telemetry(verdicts, policy)

@@ -60,6 +60,8 @@ def test_replace_where_takes_back_only_the_named_values(spark, tmp_path, partiti
     first_folder = table.current_folders()[0]
     table.replace_where(["c"], pairs(spark))
     assert rows_of(table.read()) == [("a", 3)] and table.superseded_folders() == [first_folder]
+    with pytest.raises(ValueError, match="replace_where"):
+        table.append(pairs(spark, ("d", 1)))
 
 
 FOLDS = {

@@ -8,9 +8,11 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetloom.operators.skew import BROADCAST_ROWS
 from fleetloom.queries.lineage import RUN_TIME, Fleet
 from fleetloom.sources.schemas import RAW_SCHEMAS
 from fleetloom.sources.topic import archived_messages, file_stream, landed_readings
+from fleetloom.storage.increments import COMPACTED_BATCHES
 from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 from fleetloom.streaming.runner import StreamRun
@@ -116,7 +118,11 @@ def test_each_reading_is_stored_once(spark, awkward, tmp_path):
     assert_one_whole_row_per_reading(table.read(), defined_result("usable_readings", awkward))
 
 
-def test_landing_and_cleaning_lose_and_repeat_nothing(spark, awkward, run, tmp_path):
+@pytest.mark.parametrize(
+    "limits", [{}, {BROADCAST_ROWS.setting: "10", COMPACTED_BATCHES.setting: "2"}], ids=["small fleet", "large fleet"]
+)
+def test_landing_and_cleaning_lose_and_repeat_nothing(spark, awkward, run, tmp_path, settings, limits):
+    settings(limits)
     lake, arrivals = run.lake, Arrivals(spark, awkward, "telemetry_messages", tmp_path)
     lake.history.replace(Fleet(spark, awkward).history)
     arrivals.replay_with_crash(lambda: ingest.run_telemetry(arrivals.stream(), lake, arrivals.run), lake.telemetry.path)
