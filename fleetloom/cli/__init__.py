@@ -9,11 +9,8 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from fleetloom.cli import batch, streams
 from fleetloom.cli.invocation import OPTIONS, Invocation
-from fleetloom.session import build_session
 
 JOBS = {**batch.jobs, **streams.jobs}
 
@@ -32,7 +29,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("fleetloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"fleetloom {arguments.job}")
-    report = JOBS[arguments.job].run(Invocation(spark, arguments))
+    report = JOBS[arguments.job].run(Invocation(arguments))
     if report is not None:
         print(json.dumps(report, indent=2))

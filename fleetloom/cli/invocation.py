@@ -15,6 +15,7 @@ from fleetloom.plans.intake import IntakeError, copy_new_readings, land_files, l
 from fleetloom.plans.lake import Lake, Run
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.queries.catalog import QUERIES
+from fleetloom.session import build_session
 from fleetloom.sources import topic
 from fleetloom.sources.calendar import read_calendar
 from fleetloom.sources.deliveries import Feed
@@ -29,7 +30,10 @@ def _json_file(path: str) -> dict:
 
 
 def _policy_file(path: str) -> Policy:
-    return Policy.from_json(Path(path).read_text(encoding="utf-8"))
+    try:
+        return Policy.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 OPTIONS = {
@@ -59,10 +63,13 @@ OPTIONS = {
 class Invocation:
     """The arguments of one call, turned into what the jobs take."""
 
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, arguments: argparse.Namespace):
         self.arguments = arguments
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session(f"fleetloom {self.arguments.job}")
+
     @cached_property
     def lake(self) -> Lake:
         return Lake(self.spark, self.arguments.lake)

@@ -6,29 +6,30 @@ from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 
 jobs = Jobs()
 
-_STREAM = ("lake", "policy", "checkpoint", "interval", "batch-limit")
-_TOPIC = (*_STREAM, "kafka", "topic", "messages")
+_PACE = ("checkpoint", "interval", "batch-limit")
+_LANDED = ("lake", *_PACE)
+_TOPIC = ("kafka", "topic", "messages", *_PACE)
 
 
-@jobs.taking(*_TOPIC)
+@jobs.taking(*_TOPIC, "lake")
 def stream_landing(call: Invocation) -> None:
     """Decode the topic into the landing folder."""
     ingest.land_messages(call.message_stream(), call.lake.telemetry_landing, call.stream).awaitTermination()
 
 
-@jobs.taking(*_TOPIC)
+@jobs.taking(*_TOPIC, "lake", "policy")
 def stream_telemetry(call: Invocation) -> None:
     """Land the topic and keep the clean telemetry and its quarantine current."""
     ingest.run_telemetry(call.message_stream(), call.lake, call.stream, call.arguments.policy)
 
 
-@jobs.taking(*_STREAM)
+@jobs.taking(*_LANDED, "policy")
 def stream_cleaning(call: Invocation) -> None:
     """Clean the readings that have landed since the last time, while another process does the landing."""
     ingest.clean_readings(call.reading_stream(), call.lake, call.stream, call.arguments.policy).awaitTermination()
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "out")
 def stream_distinct_readings(call: Invocation) -> None:
     """Store each landed reading once."""
     table = dated_table(call.spark, call.arguments.out)
@@ -40,45 +41,45 @@ def _watch_zones(call: Invocation, job_type: type[safety.ViolationAlerts]) -> No
     job.start(call.reading_stream(), call.lake.zones.read(), call.stream).awaitTermination()
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_violations(call: Invocation) -> None:
     """Raise an alert for speeding and for entering a restricted zone."""
     _watch_zones(call, safety.ViolationAlerts)
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_strikes(call: Invocation) -> None:
     """Keep each driver's monthly strike count current."""
     _watch_zones(call, safety.MonthlyStrikes)
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_suspensions(call: Invocation) -> None:
     """Announce suspensions, and correct them after late readings."""
     _watch_zones(call, safety.SuspensionAlerts)
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_speeds(call: Invocation) -> None:
     """Keep rolling speed figures per vehicle."""
     job = tracking.SpeedWindows(call.spark, call.arguments.out, call.arguments.policy)
     job.start(call.reading_stream(), call.stream).awaitTermination()
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "out")
 def stream_positions(call: Invocation) -> None:
     """Keep each vehicle's last position."""
     tracking.LastPositions(call.spark, call.arguments.out).start(call.reading_stream(), call.stream).awaitTermination()
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_sessions(call: Invocation) -> None:
     """Track each driver's stretches at the wheel."""
     job = tracking.DrivingSessions(call.spark, call.arguments.out, call.arguments.policy)
     job.start(call.reading_stream(), call.stream).awaitTermination()
 
 
-@jobs.taking(*_STREAM, "out")
+@jobs.taking(*_LANDED, "policy", "out")
 def stream_refuel_gaps(call: Invocation) -> None:
     """Alert when a landed receipt follows the vehicle's previous one too soon."""
     job = refuelling.RefuelGapAlerts(call.spark, call.arguments.out, call.arguments.policy)
@@ -92,7 +93,7 @@ def stream_lateness(call: Invocation) -> None:
     job.start(call.message_stream(), call.stream).awaitTermination()
 
 
-@jobs.taking(*_TOPIC, "out")
+@jobs.taking(*_TOPIC, "policy", "out")
 def stream_quality(call: Invocation) -> None:
     """Split the topic into good rows, rejected payloads and hourly counts."""
     job = monitoring.QualityFanout(call.spark, call.arguments.out, call.arguments.policy)

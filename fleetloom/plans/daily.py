@@ -59,7 +59,7 @@ def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> Da
             "violation_events": lake.violations.read(),
             "driver_safety_status": lake.safety.read(),
             "asset_history": lake.assets.read(),
-            "active_fleet_snapshot": gold.todays_snapshot(run),
+            "active_fleet_snapshot": gold.last_snapshot(run),
             "driver_monthly_reports": gold.stored_reports(run),
         }
     )

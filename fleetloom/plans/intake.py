@@ -27,6 +27,7 @@ from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS, LANDED_READING_SC
 from fleetloom.sources.topic import landed_reading_stream
 from fleetloom.storage.files import FileInfo, Folder
 from fleetloom.storage.scratch import scratch_scope
+from fleetloom.storage.tables import MissingTableError
 from fleetloom.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -132,6 +133,8 @@ def copy_new_readings(lake: Lake) -> DataFrame:
 
     Batch jobs and queries read the copy, so each line of JSON is parsed only once however often they run.
     """
+    if not Folder(lake.spark, lake.telemetry_landing).exists():
+        raise MissingTableError(f"no stream has landed readings at {lake.telemetry_landing} yet")
     writer = landed_reading_stream(lake.spark, lake.telemetry_landing).writeStream.format("parquet")
     once = StreamRun(checkpoint=f"{lake.telemetry_copy}/progress")
     once.start(writer.option("path", f"{lake.telemetry_copy}/rows")).awaitTermination()

@@ -8,12 +8,13 @@ from io import StringIO
 import pyarrow.parquet
 import pytest
 
-from fleetloom.cli import main
+from fleetloom.cli import JOBS, main
 from fleetloom.plans.intake import IntakeError
 from fleetloom.plans.lake import Lake
 from fleetloom.queries.catalog import QUERIES
 from fleetloom.queries.lineage import POLICY_SETTING, RUN_TIME_SETTING
 from fleetloom.sources.schemas import CSV_FEEDS, FEED_COLUMNS
+from fleetloom.storage.warehouse import Warehouse
 from fleetloom.streaming.refuelling import RefuelGapAlerts
 from fleetloom.streaming.safety import MonthlyStrikes
 from fleetloom.streaming.tracking import DrivingSessions
@@ -64,17 +65,21 @@ def call(*arguments):
     return json.loads(printed.getvalue() or "null")
 
 
-@pytest.fixture(scope="module")
-def daily_counts(site):
-    """What both daily runs report when they fill the site's lake from the delivered files."""
-    files = [f"--lake={site}/lake", f"--inbox={site}/inbox", "--run-time=2026-06-01T05:30:00+05:30"]
-    call("stream-landing", f"--lake={site}/lake", f"--messages={site}/messages", f"--checkpoint={site}/landing")
+def fill_lake(site, lake):
+    """Land the site's messages, and return what both daily runs then report."""
+    files = [f"--lake={lake}", f"--inbox={site}/inbox", "--run-time=2026-06-01T05:30:00+05:30"]
+    call("stream-landing", f"--lake={lake}", f"--messages={site}/messages", f"--checkpoint={lake}-landing")
     return {
         "daily_safety_run": call("safety-run", *files),
         "fuel_audit_run": call("fuel-run", *files, f"--calendar={site}/calendar.csv"),
     }
 
 
+@pytest.fixture(scope="module")
+def daily_counts(site):
+    return fill_lake(site, site / "lake")
+
+
 @pytest.fixture
 def lake(site, daily_counts):
     return f"{site}/lake"
@@ -135,6 +140,54 @@ def test_streams_follow_what_lands_in_the_lake(spark, lake, tmp_path, job):
     assert_same_rows(job_type(spark, f"{tmp_path}/out").current(), defined_result(name, FOLDER))
 
 
+def test_publishing_on_a_later_day_keeps_the_last_snapshot(spark, lake):
+    url = Warehouse.embedded(spark, "cli_test").url
+    counts = call("publish", f"--lake={lake}", f"--warehouse-url={url}", "--run-time=2026-06-09")
+    assert counts == dict(rows_of(defined_result("warehouse_publish", FOLDER)))
+
+
+TESTED_ELSEWHERE = {"safety-run", "fuel-run", "publish", "query", "stream-landing", "stream-telemetry", *STREAMS}
+
+
+@pytest.fixture(scope="module")
+def spare_lake(site):
+    """A second lake, for jobs that change it."""
+    fill_lake(site, site / "spare-lake")
+    return site / "spare-lake"
+
+
+@pytest.fixture(scope="module")
+def status():
+    return defined_result("driver_safety_status", FOLDER)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in TESTED_ELSEWHERE])
+def test_every_other_job_runs_and_leaves_the_status_as_it_was(spark, site, spare_lake, status, tmp_path, job):
+    values = {
+        "lake": spare_lake,
+        "inbox": site / "inbox",
+        "calendar": site / "calendar.csv",
+        "messages": site / "messages",
+        "feed": "vehicle_registry",
+        "run-time": "2026-06-01",
+        "first": "2026-04-29",
+        "last": "2026-04-30",
+        "checkpoint": tmp_path / "checkpoint",
+        "out": tmp_path / "out",
+    }
+    options = JOBS[job].options
+    call(job, *(f"--{option}={values[option]}" for option in options if option in values))
+    assert values["out"].exists() == ("out" in options)
+    assert_same_rows(Lake(spark, spare_lake).safety.read(), status)
+
+
+def test_a_misspelt_rule_is_named(tmp_path, capsys):
+    (tmp_path / "policy.json").write_text('{"speed_limt": 90}')
+    with pytest.raises(SystemExit):
+        call("safety-status", f"--lake={tmp_path}", f"--policy={tmp_path}/policy.json")
+    assert "speed_limt" in capsys.readouterr().err
+
+
 def test_a_policy_file_applies_and_a_bad_file_fails_the_job_after_the_good_ones(spark, tmp_path):
     folder = tmp_path / "inbox" / "maintenance_schedules"
     folder.mkdir(parents=True)
