@@ -10,6 +10,7 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 
 
 def calendar_days(spark: SparkSession, first: date, last: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row of the date dimension for each day of the range."""
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
     return spark.range((last - first).days + 1).select(
         F.date_format(day, "yyyyMMdd").cast("bigint").alias("date_key"),

@@ -1,13 +1,26 @@
-"""What the trackers say about driving: trips, distances and speeding."""
+"""What the trackers say about driving: trips, distances and speeding.
+
+`raw` is the landed telemetry, and `readings` is what `usable_readings` makes of it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.cleaning.telemetry import READING_KEY, TIME, is_speeding, positions, with_known_driver, with_speed_from
+from fleetloom.cleaning.telemetry import (
+    READING_KEY,
+    TIME,
+    burst_skew,
+    is_speeding,
+    positions,
+    usable_readings,
+    with_known_driver,
+    with_speed_from,
+)
 from fleetloom.functions.geo import great_circle_km, has_position
 from fleetloom.functions.rules import unless
 from fleetloom.functions.times import period_number, seconds_between
 from fleetloom.operators.components import connected_components
+from fleetloom.operators.skew import Skew
 from fleetloom.operators.tracks import collapse_runs, merge_sessions, near, with_neighbours
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
@@ -27,12 +40,13 @@ def trips(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return merge_sessions(pieces, "vin", "trip_start", "trip_end", TRIP_GAP_SECONDS, measures)
 
 
-def speeding_episodes(readings: DataFrame, max_gap_seconds: int = 300, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def speeding_episodes(raw: DataFrame, max_gap_seconds: int = 300, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Runs of speeding readings that neither a slower reading nor a pause interrupts."""
+    readings, skew = usable_readings(raw), burst_skew(raw)
     plausible = with_speed_from(readings, 0, policy)
     relevant = near(plausible, with_speed_from(readings, policy.speed_limit + 1, policy), "vin", TIME, max_gap_seconds)
     moments = relevant.groupBy(*READING_KEY).agg(F.max("speed").alias("speed"))
-    fast = with_neighbours(moments, "vin", TIME, ["speed"], max_gap_seconds).where(is_speeding(policy))
+    fast = with_neighbours(moments, "vin", TIME, ["speed"], max_gap_seconds, skew).where(is_speeding(policy))
     marked = fast.withColumns(
         {
             "opens": unless(F.col("previous.speed") > policy.speed_limit),
@@ -41,7 +55,8 @@ def speeding_episodes(readings: DataFrame, max_gap_seconds: int = 300, policy: P
             "top_speed": F.col("speed"),
         }
     )
-    return collapse_runs(marked, ["vin"], TIME, {"readings": F.sum, "top_speed": F.max, "speed": F.sum}).selectExpr(
+    measures = {"readings": F.sum, "top_speed": F.max, "speed": F.sum}
+    return collapse_runs(marked, ["vin"], TIME, measures, skew).selectExpr(
         "vin",
         "run_start AS episode_start",
         "run_end AS episode_end",
@@ -65,9 +80,9 @@ def drivers_in_two_vehicles(
     )
 
 
-def legs(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def legs(readings: DataFrame, skew: Skew, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each position with the `km` and `seconds` from the `previous` one of its trip, and `is_jump`."""
-    paired = with_neighbours(positions(readings), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)
+    paired = with_neighbours(positions(readings), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
     measured = paired.withColumns(
         {
             "km": great_circle_km("previous.lat", "previous.long", "lat", "long"),
@@ -79,8 +94,9 @@ def legs(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def daily_distance(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    days = legs(readings, policy).groupBy("vin", F.to_date(TIME).alias("drive_date"))
+def daily_distance(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Kilometres per vehicle and day. Impossible jumps are counted instead of measured."""
+    days = legs(usable_readings(raw), burst_skew(raw), policy).groupBy("vin", F.to_date(TIME).alias("drive_date"))
     return days.agg(
         F.count("*").alias("positions"),
         F.count_if("is_jump").alias("jumps"),

@@ -129,6 +129,7 @@ def suspension_register(ledger: DataFrame, shown: DataFrame) -> DataFrame:
 
 
 def payroll_export(status: DataFrame) -> DataFrame:
+    """The status rows with a gapless `line_no` in driver and month order."""
     lines = status.select("driver_id", "month", "strike_count", "current_adjusted_rate", "status")
     return numbered(lines, ["driver_id", "month"], "line_no")
 

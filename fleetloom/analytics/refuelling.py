@@ -66,7 +66,7 @@ def gap_acceptance(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 def refuel_positions(fills: DataFrame, readings: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Each fill with the vehicle's position that is nearest in time, if one is near enough."""
     moments = materialize(fills.select("line_id", "vin", F.col("fill_time").alias(TIME)))
-    candidates = positions(near(readings, moments, "vin", TIME, max_gap_seconds))
+    candidates = materialize(positions(near(readings, moments, "vin", TIME, max_gap_seconds)))
     found = nearest(moments, candidates, "vin", TIME, max_gap_seconds).where("nearest IS NOT NULL")
     return lookup(moments, found, ["vin", TIME]).selectExpr(
         "line_id", "vin", f"{TIME} AS fill_time", f"nearest.{TIME} AS reading_time", "nearest.lat", "nearest.long"

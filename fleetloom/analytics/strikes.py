@@ -87,6 +87,7 @@ def strike_ledger(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def suspensions(ledger: DataFrame) -> DataFrame:
+    """Each suspended driver with the day on which they reached the limit."""
     return ledger.where("violation_date = suspended_on").selectExpr(
         "driver_id", "suspended_on", "month AS suspended_month", "running_strikes AS strikes_at_suspension"
     )

@@ -24,6 +24,7 @@ def workshop_visits(schedule: DataFrame) -> DataFrame:
 
 
 def driven_on_service_days(readings: DataFrame, schedule: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The workshop days on which the vehicle's tracker saw it move."""
     moving = with_speed_from(readings, 1, policy).withColumn("service_date", F.to_date(TIME))
     clashes = spread_join(moving, materialize(workshop_visits(schedule)), ["vin", "service_date"], "left_semi")
     return clashes.groupBy("vin", "service_date").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.movement import TRIP_GAP_SECONDS
-from fleetloom.cleaning.telemetry import TIME, positions, usable_readings
+from fleetloom.cleaning.telemetry import TIME, burst_skew, positions, usable_readings
 from fleetloom.functions.geo import in_box
 from fleetloom.functions.rules import unless
 from fleetloom.operators.components import connected_components
@@ -39,10 +39,10 @@ def zone_traffic(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_visits(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a vehicle in a zone, and when it was next seen outside."""
-    grid = BoxGrid(zones)
+    grid, skew = BoxGrid(zones), burst_skew(raw)
     in_some_zone = usable_readings(grid.locate(raw, "left_semi"))
     relevant = near(usable_readings(raw), in_some_zone, "vin", TIME, TRIP_GAP_SECONDS)
-    track = with_neighbours(positions(relevant), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS)
+    track = with_neighbours(positions(relevant), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
     leaves = unless(in_box("next.lat", "next.long"))
     marks = {
         "opens": unless(in_box("previous.lat", "previous.long")),
@@ -51,7 +51,7 @@ def zone_visits(raw: DataFrame, zones: DataFrame) -> DataFrame:
         "readings": F.lit(1),
     }
     inside = grid.locate(track).withColumns(marks)
-    visits = collapse_runs(inside, ["vin", "zone_name"], TIME, {"readings": F.sum, "left_at": F.max})
+    visits = collapse_runs(inside, ["vin", "zone_name"], TIME, {"readings": F.sum, "left_at": F.max}, skew)
     return visits.withColumnsRenamed({"run_start": "entered_at", "run_end": "last_inside_at"})
 
 

@@ -30,6 +30,7 @@ _EMPTY_TERM = "End Date before Start after SCD2 alignment"
 
 
 def parse_assignments(raw: DataFrame) -> DataFrame:
+    """Read the values; the two epoch texts become `start_date` and `end_date`."""
     return raw.select(
         "line_id",
         "source_file",

@@ -20,6 +20,7 @@ LITERS = "decimal(14,2)"
 
 
 def parse_fuel(raw: DataFrame) -> DataFrame:
+    """Read the values. Receipts spell their time in several ways, and litres with a point or a comma."""
     values = raw.withColumns(
         {
             "transaction_id": tidy("transaction_id"),

@@ -59,6 +59,7 @@ def screen_maintenance(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 
 
 def clean_maintenance(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Accepted visits, marked if they fall on a weekend or a holiday."""
     marks = {
         "is_weekend": is_weekend("service_date"),
         "is_holiday": day_text("service_date").isin(*policy.workshop_holidays),

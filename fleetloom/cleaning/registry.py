@@ -29,6 +29,7 @@ def _votes(rows: DataFrame) -> DataFrame:
 
 
 def parse_registry(raw: DataFrame) -> DataFrame:
+    """Read the values. The vin keeps its case, because the rules look at it as it was delivered."""
     return raw.withColumns(
         {
             **{name: tidy(name, _NULL_MARKERS) for name in ("vin", "model", "fuel_type")},

@@ -17,6 +17,7 @@ from fleetloom.functions.text import is_driver_id, is_vin, normal_id
 from fleetloom.functions.times import day_text, month_of
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, with_computed_once
+from fleetloom.operators.skew import EVEN, Skew, measure_skew
 from fleetloom.policy import DEFAULT_POLICY, Policy
 
 TIME = "event_timestamp"
@@ -32,6 +33,15 @@ def usable_readings(raw: DataFrame, *more_columns: str) -> DataFrame:
     return with_computed_once(named, TIME, reading_time(TIME)).where(F.isnotnull(TIME))
 
 
+def burst_skew(raw: DataFrame) -> Skew:
+    """The skew that matters for windows over a vin and a few hours, from the raw text alone.
+
+    A busy tracker does no harm as long as its rows are spread over the days.
+    """
+    days = raw.select(normal_id("vin").alias("vin"), F.substring(F.trim(TIME), 1, 10).alias("day"))
+    return EVEN if measure_skew(days, days.columns) == EVEN else measure_skew(days, ["vin"])
+
+
 def with_known_driver(readings: DataFrame) -> DataFrame:
     """Rows with a well-formed driver id, normalised."""
     return readings.withColumn("driver_id", normal_id("driver_id")).where(is_driver_id("driver_id"))

@@ -190,16 +190,22 @@ def tables(call: Invocation) -> dict:
     }
 
 
+@jobs.taking("lake", "table", "out", "format")
+def export(call: Invocation) -> None:
+    """Copy a stored table's current rows to a new, plain folder for other tools."""
+    call.write_out(call.lake.tables[call.arguments.table].read())
+
+
 @jobs.taking()
 def queries(call: Invocation) -> dict:
     """List the ready-made queries and what each returns."""
     return {name: function.__doc__.splitlines()[0] for name, function in sorted(QUERIES.items())}
 
 
-@jobs.taking("name", "tables", "out", "run-time", "policy")
+@jobs.taking("name", "tables", "out", "format", "run-time", "policy")
 def query(call: Invocation) -> None:
-    """Run a ready-made query and store its result as Parquet in a new folder."""
+    """Run a ready-made query and store its result in a new folder."""
     call.spark.conf.set(RUN_TIME_SETTING, call.as_of.isoformat())
     call.spark.conf.set(POLICY_SETTING, json.dumps(asdict(call.arguments.policy)))
     with scratch_scope():
-        QUERIES[call.arguments.name](call.spark, call.arguments.tables).write.parquet(call.arguments.out)
+        call.write_out(QUERIES[call.arguments.name](call.spark, call.arguments.tables))

@@ -53,9 +53,12 @@ OPTIONS = {
     "interval": {"help": "time between batches, such as '10 seconds' (default: work off what is there and stop)"},
     "batch-limit": {"type": int, "help": "most messages, or files, per batch"},
     "kafka": {"help": "bootstrap servers of the topic"},
+    "kafka-options": {"type": _json_file, "default": {}, "help": "JSON file with the login and more source options"},
     "topic": {"default": "telemetry"},
     "messages": {"help": "folder of messages exported to Parquet, read in place of the topic"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "as the job `queries` lists it"},
+    "table": {"required": True, "help": "as the job `tables` lists it, such as quarantine/fuel_transactions"},
+    "format": {"default": "parquet", "choices": ["parquet", "csv", "json"]},
     "tables": {"required": True, "help": "a lake, or a folder of raw Parquet tables"},
 }
 
@@ -107,6 +110,9 @@ class Invocation:
     def landed_readings(self) -> DataFrame:
         return copy_new_readings(self.lake)
 
+    def write_out(self, rows: DataFrame) -> None:
+        rows.write.save(self.arguments.out, self.arguments.format, header=True, escape='"')
+
     @property
     def stream(self) -> StreamRun:
         return StreamRun(self.arguments.checkpoint, self.arguments.interval)
@@ -117,7 +123,8 @@ class Invocation:
             raise SystemExit("give either --kafka or --messages")
         if given.messages:
             return topic.archived_messages(self.spark, given.messages, given.batch_limit)
-        return topic.kafka_messages(self.spark, topic.kafka_options(given.kafka, given.topic, given.batch_limit))
+        options = topic.kafka_options(given.kafka, given.topic, given.batch_limit)
+        return topic.kafka_messages(self.spark, options | given.kafka_options)
 
     def reading_stream(self) -> DataFrame:
         return topic.landed_reading_stream(self.spark, self.lake.telemetry_landing, self.arguments.batch_limit)
@@ -134,6 +141,8 @@ class Job(NamedTuple):
 
 
 class Jobs(dict[str, Job]):
+    """Jobs by the name under which they are called."""
+
     def taking(self, *options: str) -> Callable:
         """Offer a function as the job of the same name. Its docstring is the help text."""
 

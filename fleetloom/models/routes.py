@@ -3,20 +3,21 @@
 Positions are snapped to a grid. Two cells are joined by a road if some vehicle went from one to the
 other between two readings, and the speeds seen there give its travel time. Roads that come near a
 restricted zone are closed. A route is the fastest within its search area, which reaches at least one
-tile beyond the box around its two ends, so the roads that a task holds depend on geography and not
-on the number of readings.
+tile to either side of the straight line between its ends, so the roads that a task holds depend on
+geography and not on the number of readings.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.movement import legs
-from fleetloom.cleaning.telemetry import READING_KEY, TIME
+from fleetloom.cleaning.telemetry import READING_KEY, TIME, burst_skew, usable_readings
 from fleetloom.functions.geo import MAX_LAT, MAX_LONG, great_circle_km
 from fleetloom.functions.times import seconds_between
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.keyed import lookup, union_all
 from fleetloom.operators.paths import cheapest_paths
+from fleetloom.operators.skew import Skew
 from fleetloom.operators.tracks import collapse_runs
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
@@ -83,7 +84,7 @@ def learn_roads(track: DataFrame, zones: BoxGrid, policy: Policy = DEFAULT_POLIC
     )
 
 
-def _past_trips(track: DataFrame, zones: BoxGrid) -> DataFrame:
+def _past_trips(track: DataFrame, zones: BoxGrid, skew: Skew) -> DataFrame:
     """Each trip's two ends, length and duration, all taken from its sound legs, and whether it entered a zone."""
     moves = track.selectExpr(
         *READING_KEY,
@@ -96,7 +97,7 @@ def _past_trips(track: DataFrame, zones: BoxGrid) -> DataFrame:
     )
     entries = zones.locate(track, "left_semi").selectExpr(*READING_KEY, "true AS entered_zone")
     measures = {"origin": F.min, "destination": F.max, "driven_km": F.sum, "entered_zone": F.max}
-    trips = collapse_runs(union_all([moves, entries]), ["vin"], TIME, measures)
+    trips = collapse_runs(union_all([moves, entries]), ["vin"], TIME, measures, skew)
     return trips.select(
         "vin",
         F.col("run_start").alias("trip_start"),
@@ -108,21 +109,29 @@ def _past_trips(track: DataFrame, zones: BoxGrid) -> DataFrame:
     ).where("source != target")
 
 
+def _corridors(pairs: DataFrame) -> DataFrame:
+    """For each area, the tiles on and next to the straight lines from there to its targets."""
+    offsets = (last - F.col(first) for first, last in zip(_AREA, _tile("target"), strict=True))
+    lines = pairs.select(*_AREA, *offsets).toDF(*_AREA, "north", "east").distinct()
+    steps = lines.withColumn("steps", F.expr("greatest(abs(north), abs(east), 1)"))
+    tiles = steps.withColumn("step", F.expr("explode(sequence(0, steps))")).selectExpr(
+        *_AREA,
+        "origin_row + bigint(round(north * step / steps)) AS tile_row",
+        "origin_column + bigint(round(east * step / steps)) AS tile_column",
+    )
+    for name in _TILE:
+        tiles = tiles.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+    return tiles.distinct()
+
+
 def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     """For each distinct pair of cells that open roads connect, the fastest way and its cell centres.
 
     Pairs that start in the same tile are searched together.
     """
     pairs = wanted.select(*_ENDS).distinct().withColumns(dict(zip(_AREA, _tile("source"), strict=True)))
-    reaches = (
-        F.sequence(F.least(first, last) - 1, F.greatest(first, last) + 1).alias(name)
-        for name, first, last in zip(_TILE, _tile("source"), _tile("target"), strict=True)
-    )
-    tiles = pairs.select(*_AREA, *reaches)
-    for name in _TILE:
-        tiles = tiles.withColumn(name, F.explode(name))
-    links = roads.withColumnsRenamed({"seconds": "cost", "km": "length"})
-    nearby = lookup(links.withColumns(dict(zip(_TILE, _tile("source"), strict=True))), tiles.distinct(), _TILE, "inner")
+    tiled = roads.withColumns(dict(zip(_TILE, _tile("source"), strict=True)))
+    nearby = lookup(tiled, _corridors(pairs), _TILE, "inner").withColumnsRenamed({"seconds": "cost", "km": "length"})
     centres = F.transform("path", lambda cell: F.concat_ws(",", _centre(cell).lat, _centre(cell).long))
     return cheapest_paths(pairs, nearby, _AREA).select(
         *_ENDS,
@@ -132,16 +141,16 @@ def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def propose_routes(readings: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def propose_routes(raw: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every trip that went somewhere, beside the fastest zone-free route between its ends.
 
     `advice` is REROUTE if the trip entered a zone, FASTER if the route saves time, KEEP if it
     doesn't, and NO_ROUTE if the known open roads don't connect the ends.
     """
-    grid = BoxGrid(zones)
+    grid, skew = BoxGrid(zones), burst_skew(raw)
     is_sound = F.expr("coalesce(km > 0 AND NOT is_jump, false)")
-    track = materialize(legs(readings, policy).withColumn("is_sound", is_sound))
-    trips = materialize(_past_trips(track, grid))
+    track = materialize(legs(usable_readings(raw), skew, policy).withColumn("is_sound", is_sound))
+    trips = materialize(_past_trips(track, grid, skew))
     advice = (
         F.when(F.isnull("route"), "NO_ROUTE")
         .when(F.col("entered_zone"), "REROUTE")

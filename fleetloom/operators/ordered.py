@@ -69,6 +69,15 @@ def latest(value: Column | str) -> Step:
     )
 
 
+def upcoming(column: str) -> Step:
+    """The first non-null value after this row."""
+    return Step(
+        lambda w: F.expr(f"lead({column}) IGNORE NULLS").over(w),
+        lambda at: F.min_by(column, F.when(F.isnotnull(column), at)),
+        lambda s, w: F.expr(f"lead({s}) IGNORE NULLS").over(w),
+    )
+
+
 def highest_before(value: Column | str) -> Step:
     """The greatest value among the earlier rows."""
     return Step(

@@ -2,7 +2,8 @@
 
 Each operator partitions by key and block of time rather than by key, so a busy tracker is spread
 over many tasks. Rows near the edge of a block are lent to the block next to it, and whatever is
-merged per key has first been reduced to a few rows per block.
+merged per key has first been reduced to a few rows per block. Blocks that are still too large are
+cut into slices; as in `scan`, the `skew` is measured unless it is given.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,8 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.rules import unless
 from fleetloom.functions.times import period_number, seconds_between
-from fleetloom.operators.skew import spread_join
+from fleetloom.operators.ordered import following, latest, previous, scan, upcoming
+from fleetloom.operators.skew import Skew, spread_join
 from fleetloom.storage.scratch import materialize
 
 # An aggregate per column that can be applied to its own results: sum, min or max.
@@ -47,16 +50,15 @@ def near(rows: DataFrame, anchors: DataFrame, key: str, time: str, reach_seconds
     return spread_join(rows.withColumn("_stretch", stretch(0)), wanted, ["_stretch"], "left_semi").drop("_stretch")
 
 
-def with_neighbours(rows: DataFrame, key: str, time: str, columns: Sequence[str], max_gap_seconds: int) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], max_gap_seconds: int, skew: Skew | None = None
+) -> DataFrame:
     """Add the `previous` and `next` row of the key as structs, null if further away than the gap.
 
     Rows must be unique per key and time. The structs hold the time and the given columns.
     """
-    along = Window.partitionBy(key, "_block").orderBy(time)
-    row = F.struct(time, *columns)
-    paired = _in_blocks(rows, time, max_gap_seconds).withColumns(
-        {"previous": F.lag(row).over(along), "next": F.lead(row).over(along)}
-    )
+    steps = {"previous": previous(time, *columns), "next": following(time, *columns)}
+    paired = scan(_in_blocks(rows, time, max_gap_seconds), [key, "_block"], [time], steps, skew)
     return paired.where("_at_home").select(
         *rows.columns,
         F.when(seconds_between(f"previous.{time}", time) <= max_gap_seconds, F.col("previous")).alias("previous"),
@@ -65,16 +67,21 @@ def with_neighbours(rows: DataFrame, key: str, time: str, columns: Sequence[str]
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, measures: Measures, block_seconds: int = 3600
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    measures: Measures,
+    skew: Skew | None = None,
+    block_seconds: int = 3600,
 ) -> DataFrame:
     """One row per run, with `run_start`, `run_end` and the measures.
 
     The boolean columns `opens` and `closes` mark each run's first and last row.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(time)
+    blocked = rows.withColumns({"_block": period_number(time, block_seconds), "_follows": unless(F.col("opens"))})
+    opened_at = latest(F.when(F.col("opens"), F.col(time)))
     pieces = (
-        rows.withColumn("_block", period_number(time, block_seconds))
-        .withColumn("run_start", F.max(F.when(F.col("opens"), F.col(time))).over(inside))
+        scan(blocked, [*keys, "_block"], [time, "_follows"], {"run_start": opened_at}, skew)
         .groupBy(*keys, "_block", "run_start")
         .agg(F.max(time).alias("run_end"), F.bool_or("closes").alias("_closed"), *_merged(measures))
     )
@@ -111,7 +118,9 @@ def merge_sessions(
     )
 
 
-def nearest(moments: DataFrame, facts: DataFrame, key: str, time: str, max_gap_seconds: int) -> DataFrame:
+def nearest(
+    moments: DataFrame, facts: DataFrame, key: str, time: str, max_gap_seconds: int, skew: Skew | None = None
+) -> DataFrame:
     """For each distinct key and time of the moments, the `nearest` fact within the gap, as a struct.
 
     Facts must be unique per key and time. Of two equally near the earlier wins.
@@ -122,15 +131,11 @@ def nearest(moments: DataFrame, facts: DataFrame, key: str, time: str, max_gap_s
         asked.withColumn("_block", period_number(time, _GAPS_PER_BLOCK * max_gap_seconds)), allowMissingColumns=True
     )
     # A fact at the very instant of a moment counts as the earlier one.
-    along = Window.partitionBy(key, "_block").orderBy(time, F.isnull("_fact"))
-    sides = merged.withColumns(
-        {
-            "_earlier": F.expr("lag(_fact) IGNORE NULLS").over(along),
-            "_later": F.expr("lead(_fact) IGNORE NULLS").over(along),
-        }
-    )
+    ordered = merged.withColumn("_is_moment", F.isnull("_fact"))
+    steps = {"_earlier": latest("_fact"), "_later": upcoming("_fact")}
+    sides = scan(ordered, [key, "_block"], [time, "_is_moment"], steps, skew)
     behind, ahead = seconds_between(f"_earlier.{time}", time), seconds_between(time, f"_later.{time}")
     closest = F.when(behind <= F.least(ahead, F.lit(max_gap_seconds)), F.col("_earlier")).when(
         ahead <= max_gap_seconds, F.col("_later")
     )
-    return sides.where("_fact IS NULL").select(key, time, closest.alias("nearest"))
+    return sides.where("_is_moment").select(key, time, closest.alias("nearest"))

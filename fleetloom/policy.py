@@ -1,7 +1,7 @@
 """The business rules that a fleet may want to change, in one place."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 # Workshop jobs, under their standard names.
 SERVICE_TYPES = (
@@ -39,6 +39,12 @@ WORKSHOP_HOLIDAYS = (
 YEARLY_HOLIDAYS = ("01-26", "08-15", "10-02", "12-25")
 
 
+def _is_like(value: object, example: object) -> bool:
+    if isinstance(example, tuple):
+        return isinstance(value, tuple) and all(_is_like(item, example[0]) for item in value)
+    return type(value) is type(example) or (type(value), type(example)) == (int, float)
+
+
 @dataclass(frozen=True)
 class Policy:
     """Thresholds and lists behind every rule. Pairs are ranges that include both ends."""
@@ -88,6 +94,11 @@ class Policy:
     tolerated_kmpl_drop_percent: int = 12
     skip_all_days_off: bool = False
 
+    def __post_init__(self):
+        for rule in fields(self):
+            if not _is_like(getattr(self, rule.name), rule.default):
+                raise TypeError(f"{rule.name} must be a value like {rule.default!r}")
+
     @classmethod
     def from_json(cls, text: str) -> "Policy":
         """The defaults, changed by the fields of a JSON object. An unknown field is an error."""

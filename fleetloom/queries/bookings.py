@@ -11,7 +11,10 @@ from fleetloom.queries.lineage import open_fleet
 
 
 def driver_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per driver, with their counts and latest term."""
+    """One row per driver, with their counts and latest term.
+
+    `gold.build_driver_dimension` stores this table.
+    """
     return bookings.driver_dimension(open_fleet(spark, folder).history)
 
 
@@ -53,7 +56,10 @@ def assignment_history_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_fleet_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicles assigned per model at the start of each day since the beginning of last year."""
+    """Vehicles assigned per model at the start of each day since the beginning of last year.
+
+    `gold.backfill_fleet_snapshots` stores any range of these days.
+    """
     fleet = open_fleet(spark, folder)
     first, yesterday = date(fleet.as_of.year - 1, 1, 1), fleet.as_of.date() - timedelta(days=1)
     return vehicles.active_fleet_by_day(fleet.history, fleet.registry, first, yesterday)

@@ -16,13 +16,13 @@ def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
 def speeding_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive speeding readings merged into one offence."""
     fleet = open_fleet(spark, folder)
-    return movement.speeding_episodes(fleet.readings(), policy=fleet.policy)
+    return movement.speeding_episodes(fleet.raw("telemetry"), policy=fleet.policy)
 
 
 def daily_vehicle_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Kilometres per vehicle and day, without impossible position jumps."""
     fleet = open_fleet(spark, folder)
-    return movement.daily_distance(fleet.readings(), fleet.policy)
+    return movement.daily_distance(fleet.raw("telemetry"), fleet.policy)
 
 
 def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,10 @@ def zone_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_vehicles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated numbers of vehicles and drivers per day, per month and overall."""
+    """Estimated numbers of vehicles and drivers per day, per month and overall.
+
+    `gold.summarise_activity` stores the daily sketches behind it.
+    """
     sketches = estimates.daily_activity_sketches(open_fleet(spark, folder).readings())
     return estimates.activity_by_period(materialize(sketches))
 

@@ -11,32 +11,50 @@ from fleetloom.sources.schemas import CSV_FEEDS
 
 
 def registry_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The trusted vehicles, each with the agreed fuel economy of its model and fuel type."""
+    """The trusted vehicles, each with the agreed fuel economy of its model and fuel type.
+
+    `silver.load_registry` stores this table and its quarantine from the files that `intake.land_files` lands.
+    """
     return open_fleet(spark, folder).clean("vehicle_registry").select(*REGISTRY_COLUMNS)
 
 
 def assignment_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vehicle's drivers as a type-2 history without overlaps."""
+    """Each vehicle's drivers as a type-2 history without overlaps.
+
+    `silver.load_assignments` stores this table and its quarantine from the files that `intake.land_files` lands.
+    """
     return open_fleet(spark, folder).clean("vehicle_assignment").select(*HISTORY_COLUMNS)
 
 
 def maintenance_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The trusted workshop visits, under standard job names."""
+    """The trusted workshop visits, under standard job names.
+
+    `silver.load_maintenance` stores this table and its quarantine from the files that `intake.land_files` lands.
+    """
     return open_fleet(spark, folder).clean("maintenance_schedules").drop("source_file")
 
 
 def fuel_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The trusted fuel receipts."""
+    """The trusted fuel receipts.
+
+    `silver.load_fuel` stores this table and its quarantine from the files that `intake.land_files` lands.
+    """
     return open_fleet(spark, folder).clean("fuel_transactions").drop("source_file")
 
 
 def zones_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The trusted restricted zones."""
+    """The trusted restricted zones.
+
+    `silver.load_zones` stores this table and its quarantine from the files that `intake.land_files` lands.
+    """
     return open_fleet(spark, folder).clean("restricted_zones")
 
 
 def telemetry_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Each well-formed reading of an assigned driver, once."""
+    """Each well-formed reading of an assigned driver, once.
+
+    `silver.rebuild_telemetry` stores this table and its quarantine, and reports the counts.
+    """
     return open_fleet(spark, folder).clean("telemetry")
 
 
@@ -71,7 +89,10 @@ def telemetry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each rule rejects a row of each feed."""
+    """How often each rule rejects a row of each feed.
+
+    `gold.gather_rejects` stores the rejects behind it as one table.
+    """
     fleet = open_fleet(spark, folder)
     fleet.screen_file_feeds()
     return quality.reason_summary(quality.all_rejects({feed: fleet.quarantine(feed) for feed in FEEDS}))
@@ -112,6 +133,9 @@ def kmpl_baseline_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_extension(spark: SparkSession, folder: str) -> DataFrame:
-    """The days that the date dimension lacks."""
+    """The days that the date dimension lacks.
+
+    `gold.complete_calendar` writes the whole calendar as CSV.
+    """
     fleet = open_fleet(spark, folder)
     return calendar.missing_days(fleet.raw("dim_date"), fleet.policy)

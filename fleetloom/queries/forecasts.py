@@ -46,7 +46,7 @@ def driver_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
 def route_optimisation(spark: SparkSession, folder: str) -> DataFrame:
     """Each past trip beside the fastest route between its ends that avoids restricted zones."""
     fleet = open_fleet(spark, folder)
-    return routes.propose_routes(fleet.readings(), fleet.zones, fleet.policy)
+    return routes.propose_routes(fleet.raw("telemetry"), fleet.zones, fleet.policy)
 
 
 def assignment_optimisation(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ from fleetloom.storage.scratch import materialize
 
 
 def violation_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean reading, flagged for speeding and once for each restricted zone it lies in."""
+    """Every clean reading, flagged for speeding and once for each restricted zone it lies in.
+
+    `gold.build_violation_events` stores this table and copies it to the warehouse.
+    """
     return open_fleet(spark, folder).events()
 
 
@@ -32,27 +35,42 @@ def driver_daily_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_safety_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Each driver's strikes, pay, deductions and status per month."""
+    """Each driver's strikes, pay, deductions and status per month.
+
+    `gold.build_safety_status` stores this table and copies it to the warehouse.
+    """
     return open_fleet(spark, folder).status()
 
 
 def driver_monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of each driver's report for each month."""
+    """The text of each driver's report for each month.
+
+    `gold.write_monthly_reports` writes each to a file of its own.
+    """
     return payroll.monthly_reports(open_fleet(spark, folder).status())
 
 
 def safety_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly status with line numbers in driver and month order."""
+    """The monthly status with line numbers in driver and month order.
+
+    `gold.export_payroll` writes it as CSV files in that order.
+    """
     return payroll.payroll_export(open_fleet(spark, folder).status())
 
 
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The assignment history with the open terms of suspended drivers closed."""
+    """The assignment history with the open terms of suspended drivers closed.
+
+    `gold.build_asset_history` stores this table and copies it to the warehouse.
+    """
     return open_fleet(spark, folder).assets()
 
 
 def active_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicles in transit per model at the run time."""
+    """Vehicles in transit per model at the run time.
+
+    `gold.build_fleet_snapshot` stores this table and copies it to the warehouse.
+    """
     fleet = open_fleet(spark, folder)
     return vehicles.active_fleet_snapshot(fleet.assets(), fleet.registry, fleet.as_of)
 

@@ -9,7 +9,10 @@ from fleetloom.storage.scratch import materialize
 
 
 def fuel_efficiency_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vehicle's kilometres per litre by day, flagged when too far under its baseline."""
+    """Each vehicle's kilometres per litre by day, flagged when too far under its baseline.
+
+    `gold.build_fuel_audit` stores this table and copies it to the warehouse.
+    """
     return open_fleet(spark, folder).audit()
 
 

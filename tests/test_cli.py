@@ -169,6 +169,8 @@ def test_every_other_job_runs_and_leaves_the_status_as_it_was(spark, site, spare
         "calendar": site / "calendar.csv",
         "messages": site / "messages",
         "feed": "vehicle_registry",
+        "table": "quarantine/fuel_transactions",
+        "format": "csv",
         "run-time": "2026-06-01",
         "first": "2026-04-29",
         "last": "2026-04-30",
@@ -181,11 +183,12 @@ def test_every_other_job_runs_and_leaves_the_status_as_it_was(spark, site, spare
     assert_same_rows(Lake(spark, spare_lake).safety.read(), status)
 
 
-def test_a_misspelt_rule_is_named(tmp_path, capsys):
-    (tmp_path / "policy.json").write_text('{"speed_limt": 90}')
+@pytest.mark.parametrize(("rule", "value"), [("speed_limt", 90), ("deduction_percent", 2.5), ("fuel_types", "CNG")])
+def test_a_misspelt_or_mistyped_rule_is_named(tmp_path, capsys, rule, value):
+    (tmp_path / "policy.json").write_text(json.dumps({rule: value}))
     with pytest.raises(SystemExit):
         call("safety-status", f"--lake={tmp_path}", f"--policy={tmp_path}/policy.json")
-    assert "speed_limt" in capsys.readouterr().err
+    assert rule in capsys.readouterr().err
 
 
 def test_a_policy_file_applies_and_a_bad_file_fails_the_job_after_the_good_ones(spark, tmp_path):

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetloom.analytics.refuelling import plausible_legs
 from fleetloom.analytics.workshop import workshop_visits
-from fleetloom.cleaning.telemetry import usable_readings
 from fleetloom.models import crewing, driving, fuel_use, routes, service_interval
 from fleetloom.queries import forecasts
 from fleetloom.queries.driving import approx_active_vehicles
@@ -157,7 +156,7 @@ def test_a_trip_through_a_zone_is_sent_along_a_known_detour(spark):
     rows += trip("TRAPPED1", [(0, 1), (0, 2)], 2)
     zone = [("Depot", centre(0) - 0.001, centre(0) + 0.001, centre(2) - 0.001, centre(2) + 0.001)]
     zones = spark.createDataFrame(zone, ["zone_name", "min_lat", "max_lat", "min_long", "max_long"])
-    proposals = routes.propose_routes(usable_readings(spark.createDataFrame(rows, READING_SCHEMA)), zones)
+    proposals = routes.propose_routes(spark.createDataFrame(rows, READING_SCHEMA), zones)
     way = " ".join(f"{centre(y)},{centre(x)}" for y, x in detour)
     assert rows_of(proposals, "vin", "advice", "route") == [
         ("QUICK001", "KEEP", way),

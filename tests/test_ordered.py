@@ -54,6 +54,13 @@ def test_every_step_equals_a_loop(spark, either_path):
     assert_same_rows(scanned.selectExpr(*columns), expected)
 
 
+def test_the_upcoming_value_is_found_across_slices_without_any(spark, either_path):
+    rows = [("hot", line, line, None if line % 90 else line) for line in range(300)]
+    expected = [(line, next((row[3] for row in rows[line + 1 :] if row[3] is not None), None)) for line in range(300)]
+    scanned = ordered.scan(frame(spark, rows), ["key"], ["line"], {"next": ordered.upcoming("value")})
+    assert_same_rows(scanned.select("line", "next"), expected)
+
+
 def test_a_mass_of_copies_is_cut_into_even_slices(spark, settings):
     settings({SLICE_ROWS.setting: "500"})
     copies = spark.range(20_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "7 AS time", "id AS line")

@@ -7,9 +7,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.analytics.movement import speeding_episodes
+from fleetloom.cleaning.telemetry import burst_skew
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.tracks import collapse_runs, merge_sessions, near, nearest, with_neighbours
+from fleetloom.sources.schemas import READING_SCHEMA
 from tests.support import assert_same_rows, rows_of, utc
 
 BOXES = "name int, min_lat double, max_lat double, min_long double, max_long double"
@@ -105,7 +108,7 @@ def track(spark, seconds):
     return rows.withColumn("time", F.timestamp_seconds("second"))
 
 
-def test_neighbours_are_found_across_blocks(spark):
+def test_neighbours_are_found_across_blocks(spark, either_path):
     seconds = random_seconds(400, seed=1)
 
     def if_close(second, other):
@@ -136,7 +139,7 @@ def stretches(seconds, gap):
     return found
 
 
-def test_runs_are_joined_across_many_blocks(spark):
+def test_runs_are_joined_across_many_blocks(spark, either_path):
     runs = stretches(random_seconds(450, seed=2), 10)
     rows = [("key", at(second), second == run[0], second == run[-1], 1) for run in runs for second in run]
     marked = spark.createDataFrame(rows, "key string, time timestamp, opens boolean, closes boolean, size int")
@@ -145,6 +148,15 @@ def test_runs_are_joined_across_many_blocks(spark):
     assert_same_rows(found, [(run[0], run[-1], len(run)) for run in runs])
 
 
+def test_a_burst_within_one_block_is_cut_into_slices(spark, tiny_limits):
+    speeds = [150 if tick % 7 < 3 else 50 for tick in range(350)]
+    rows = [("AB123456", None, speed, 1.0, 1.0, f"1970-01-01 00:00:00.{tick:06d}") for tick, speed in enumerate(speeds)]
+    raw = spark.createDataFrame(rows, READING_SCHEMA)
+    assert burst_skew(raw).slices > 10
+    episodes = speeding_episodes(raw).selectExpr("unix_micros(episode_start)", "unix_micros(episode_end)", "readings")
+    assert_same_rows(episodes, [(tick, tick + 2, 3) for tick in range(0, 350, 7)])
+
+
 def test_sessions_of_interleaved_halves_merge_into_those_of_the_whole(spark):
     seconds = random_seconds(300, seed=3)
 
@@ -157,7 +169,7 @@ def test_sessions_of_interleaved_halves_merge_into_those_of_the_whole(spark):
     assert_same_rows(found, [(run[0], run[-1], len(run)) for run in stretches(seconds, 20)])
 
 
-def test_nearest_prefers_the_earlier_and_respects_the_gap(spark):
+def test_nearest_prefers_the_earlier_and_respects_the_gap(spark, either_path):
     facts, moments = random_seconds(120, seed=4), random_seconds(300, seed=5)
     closest = [min(facts, key=lambda fact: (abs(fact - moment), fact)) for moment in moments]
     pairs = zip(moments, closest, strict=True)
