@@ -84,10 +84,10 @@ def load_telemetry(call: Invocation) -> dict:
     return silver.rebuild_telemetry(call.run, call.landed_readings())
 
 
-@jobs.taking(*_BATCH)
+@jobs.taking("lake", "policy")
 def readmit_readings(call: Invocation) -> int:
     """Accept streamed readings that were quarantined before their assignment was delivered."""
-    return silver.readmit_readings(call.run).count()
+    return silver.readmit_readings(call.lake, call.arguments.policy).count()
 
 
 @jobs.taking("lake")

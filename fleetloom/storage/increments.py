@@ -48,12 +48,12 @@ def holds_batch(table: Table, batch: str) -> bool:
     return table.note("batch", {}).get("name") == batch
 
 
-def append_once(table: Table, batch: str, rows: Callable[[], DataFrame]) -> DataFrame:
+def append_once(table: Table, batch: str, rows: Callable[[], DataFrame], **notes: object) -> DataFrame:
     """Append a stream's batch unless it is a replay, and return what the batch added.
 
     The small folders of earlier batches are compacted on the way.
     """
     if not holds_batch(table, batch):
         table.compact(max(2, COMPACTED_BATCHES.of(table.spark)))
-        table.append(rows(), {"batch": {"name": batch, "version": table.version() + 1}})
+        table.append(rows(), {"batch": {"name": batch, "version": table.version() + 1}, **notes})
     return table.added_in(table.note("batch")["version"])

@@ -106,10 +106,12 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at an earlier version."""
         version = self.version() if version is None else version
-        if version not in self._last_read:
+        rows = self._last_read.get(version)
+        if rows is None:
             commit = self._commit(version)
-            self._last_read = {version: self.fold(self._scan(commit, commit.parts)).drop(VERSION)}
-        return self._last_read[version]
+            rows = self.fold(self._scan(commit, commit.parts)).drop(VERSION)
+            self._last_read = {version: rows}
+        return rows
 
     def added_in(self, version: int) -> DataFrame:
         commit = self._commit(version)

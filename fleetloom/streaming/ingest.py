@@ -17,9 +17,10 @@ from fleetloom.functions.text import normal_id
 from fleetloom.operators.skew import BROADCAST_ROWS, spread_join
 from fleetloom.plans.lake import Lake
 from fleetloom.plans.merges import distinct_readings
+from fleetloom.plans.silver import readmit_readings
 from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.sources.topic import decode_messages, landed_reading_stream
-from fleetloom.storage.increments import append_once, unseen_rows
+from fleetloom.storage.increments import append_once, holds_batch, unseen_rows
 from fleetloom.storage.scratch import materialize
 from fleetloom.storage.tables import Table
 from fleetloom.streaming.runner import StreamRun, await_all
@@ -45,16 +46,22 @@ def clean_readings(
 ) -> StreamingQuery:
     """Add good readings that aren't stored yet to the clean table, and bad rows to the quarantine.
 
-    Each batch is checked against the history as it is stored then. Rejects are filed under the day
-    they are processed, unless a run date is given.
+    Each batch is checked against the history as it is stored then, and once that has changed, readings
+    that were waiting for their assignment are readmitted. Rejects are filed under the day they are
+    processed, unless a run date is given.
     """
+    table, quarantine = lake.telemetry, lake.quarantine["telemetry"]
 
     def store(rows: DataFrame, batch: str) -> None:
-        verdicts = _screened(rows, lake.history.read(), policy)
+        # A replay must split its rows as the first attempt did, whatever has become of the history since.
+        history = quarantine.note("history") if holds_batch(quarantine, batch) else lake.history.version()
+        verdicts = _screened(rows, lake.history.read(history), policy)
         rejects = telemetry_quarantine(verdicts).withColumn("run_date", F.lit(run_date or datetime.now(UTC).date()))
-        append_once(lake.quarantine["telemetry"], batch, lambda: rejects)
-        readings = clean_telemetry(verdicts, policy)
-        append_once(lake.telemetry, batch, lambda: unseen_rows(readings, lake.telemetry, READING_KEY))
+        append_once(quarantine, batch, lambda: rejects, history=history)
+        readings, readmitted_for = clean_telemetry(verdicts, policy), table.note("history", history)
+        append_once(table, batch, lambda: unseen_rows(readings, table, READING_KEY), history=readmitted_for)
+        if readmitted_for != lake.history.version():
+            readmit_readings(lake, policy)
 
     return stream.for_each_batch(landed, store)
 

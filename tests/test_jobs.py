@@ -241,7 +241,7 @@ def test_a_reading_is_readmitted_once_its_assignment_has_come(spark, run):
     assert silver.rebuild_telemetry(run, spark.createDataFrame(rows * 2, READING_SCHEMA))["unassigned"] == 4
     files["b"] = [(VIN, "DRV_0002", "1750000000", None, "400", None)]
     silver.load_assignments(run, Feed.of(feed_rows(spark, "vehicle_assignment", files)))
-    assert [silver.readmit_readings(run).count() for _ in range(2)] == [1, 0]
+    assert [silver.readmit_readings(run.lake).count() for _ in range(2)] == [1, 0]
     assert rows_of(run.lake.telemetry.read(), "driver_id", "event_date") == [("DRV_0002", "2026-01-01")]
 
 

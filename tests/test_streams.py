@@ -17,7 +17,7 @@ from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 from fleetloom.streaming.runner import StreamRun
 from tests.awkward_tables import write_table
-from tests.support import assert_same_rows, defined_result, rows_of, stopped_before_commit
+from tests.support import assert_same_rows, defined_result, rows_of, stopped_before_commit, utc
 
 
 class Arrivals:
@@ -161,3 +161,28 @@ def test_a_suspension_is_announced_once_and_corrected_by_late_readings(spark, zo
     assert announced_after("03-01") == ["03-19"]
     assert announced_after(*(f"02-{day}" for day in range(11, 21))) == ["02-20"]
     assert rows_of(job.current(), "suspended_month", "strikes_at_suspension") == [("2026-02", 10)]
+
+
+def test_a_history_that_changes_during_an_outage_loses_no_reading(spark, run, tmp_path):
+    lake, inbox, stream = run.lake, tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint"))
+    inbox.mkdir()
+
+    def assign(driver):
+        schema = "vin string, driver_id string, start_date timestamp, end_date timestamp"
+        lake.history.replace(spark.createDataFrame([("AB123456", driver, utc("2026-01-01"), None)], schema))
+
+    def drain_after(*days):
+        rows = [("AB123456", f"DRV_{day % 2}", 50, None, None, f"2026-01-0{day}") for day in days]
+        write_table(inbox, "telemetry", rows, f"{sum(days)}.parquet")
+        readings = file_stream(spark, str(inbox), RAW_SCHEMAS["telemetry"], "parquet")
+        ingest.clean_readings(readings, lake, stream).awaitTermination()
+        return [time.day for (time,) in rows_of(lake.telemetry.read(), "event_timestamp")]
+
+    assign("DRV_1")
+    assert drain_after(1, 2) == [1]
+    with stopped_before_commit(lake.telemetry.path):
+        drain_after(3, 4)
+    assign("DRV_0")
+    assert drain_after(5, 6) == [1, 2, 3, 4, 6]
+    rejects = rows_of(lake.quarantine["telemetry"].read(), "event_timestamp")
+    assert rejects == [("2026-01-02",), ("2026-01-04",), ("2026-01-05",)]
