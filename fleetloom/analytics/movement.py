@@ -11,7 +11,6 @@ from fleetloom.cleaning.telemetry import (
     TIME,
     burst_skew,
     is_speeding,
-    positions,
     usable_readings,
     with_known_driver,
     with_speed_from,
@@ -45,8 +44,7 @@ def speeding_episodes(raw: DataFrame, max_gap_seconds: int = 300, policy: Policy
     readings, skew = usable_readings(raw), burst_skew(raw)
     plausible = with_speed_from(readings, 0, policy)
     relevant = near(plausible, with_speed_from(readings, policy.speed_limit + 1, policy), "vin", TIME, max_gap_seconds)
-    moments = relevant.groupBy(*READING_KEY).agg(F.max("speed").alias("speed"))
-    fast = with_neighbours(moments, "vin", TIME, ["speed"], max_gap_seconds, skew).where(is_speeding(policy))
+    fast = with_neighbours(relevant, "vin", TIME, ["speed"], max_gap_seconds, skew).where(is_speeding(policy))
     marked = fast.withColumns(
         {
             "opens": unless(F.col("previous.speed") > policy.speed_limit),
@@ -82,7 +80,7 @@ def drivers_in_two_vehicles(
 
 def legs(readings: DataFrame, skew: Skew, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each position with the `km` and `seconds` from the `previous` one of its trip, and `is_jump`."""
-    paired = with_neighbours(positions(readings), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
+    paired = with_neighbours(readings.where(has_position()), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
     measured = paired.withColumns(
         {
             "km": great_circle_km("previous.lat", "previous.long", "lat", "long"),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.analytics.movement import TRIP_GAP_SECONDS
-from fleetloom.cleaning.telemetry import TIME, burst_skew, positions, usable_readings
-from fleetloom.functions.geo import in_box
+from fleetloom.cleaning.telemetry import TIME, burst_skew, usable_readings
+from fleetloom.functions.geo import has_position, in_box
 from fleetloom.functions.rules import unless
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.geofence import BOUNDS, BoxGrid
@@ -42,7 +42,7 @@ def zone_visits(raw: DataFrame, zones: DataFrame) -> DataFrame:
     grid, skew = BoxGrid(zones), burst_skew(raw)
     in_some_zone = usable_readings(grid.locate(raw, "left_semi"))
     relevant = near(usable_readings(raw), in_some_zone, "vin", TIME, TRIP_GAP_SECONDS)
-    track = with_neighbours(positions(relevant), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
+    track = with_neighbours(relevant.where(has_position()), "vin", TIME, ["lat", "long"], TRIP_GAP_SECONDS, skew)
     leaves = unless(in_box("next.lat", "next.long"))
     marks = {
         "opens": unless(in_box("previous.lat", "previous.long")),

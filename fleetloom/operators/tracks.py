@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.rules import unless
 from fleetloom.functions.times import period_number, seconds_between
+from fleetloom.operators.keyed import last_per_key
 from fleetloom.operators.ordered import following, latest, previous, scan, upcoming
-from fleetloom.operators.skew import Skew, spread_join
+from fleetloom.operators.skew import EVEN, Skew, measure_skew, spread_join
 from fleetloom.storage.scratch import materialize
 
 # An aggregate per column that can be applied to its own results: sum, min or max.
@@ -53,14 +54,22 @@ def near(rows: DataFrame, anchors: DataFrame, key: str, time: str, reach_seconds
 def with_neighbours(
     rows: DataFrame, key: str, time: str, columns: Sequence[str], max_gap_seconds: int, skew: Skew | None = None
 ) -> DataFrame:
-    """Add the `previous` and `next` row of the key as structs, null if further away than the gap.
+    """One row per key and time, with the key's `previous` and `next` one, null if further away than the gap.
 
-    Rows must be unique per key and time. The structs hold the time and the given columns.
+    Of several rows at one instant, the greatest by the columns counts. The structs hold the time and the columns.
     """
+    block = [key, "_block"]
+    blocked = _in_blocks(rows.select(key, time, *columns), time, max_gap_seconds)
+    skew = skew or measure_skew(blocked, block)
+    if skew == EVEN:
+        # No block is hot even with its copies, so one shuffle and sort serve both of the next steps.
+        blocked = blocked.repartition(*block)
     steps = {"previous": previous(time, *columns), "next": following(time, *columns)}
-    paired = scan(_in_blocks(rows, time, max_gap_seconds), [key, "_block"], [time], steps, skew)
+    paired = scan(last_per_key(blocked, [*block, time], columns), block, [time], steps, skew)
     return paired.where("_at_home").select(
-        *rows.columns,
+        key,
+        time,
+        *columns,
         F.when(seconds_between(f"previous.{time}", time) <= max_gap_seconds, F.col("previous")).alias("previous"),
         F.when(seconds_between(time, f"next.{time}") <= max_gap_seconds, F.col("next")).alias("next"),
     )

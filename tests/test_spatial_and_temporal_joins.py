@@ -116,7 +116,7 @@ def test_neighbours_are_found_across_blocks(spark, either_path):
 
     triples = zip([None, *seconds], seconds, [*seconds[1:], None], strict=False)
     expected = [(second, if_close(second, before), if_close(second, after)) for before, second, after in triples]
-    paired = with_neighbours(track(spark, seconds), "key", "time", ["second"], 10)
+    paired = with_neighbours(track(spark, seconds + seconds[::3]), "key", "time", ["second"], 10)
     assert_same_rows(paired.selectExpr("second", "previous.second AS a", "next.second AS b"), expected)
 
 
