@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetloom.operators.skew import BROADCAST_ROWS
 from fleetloom.queries.lineage import RUN_TIME, Fleet
+from fleetloom.queries.streams import stream_reading_dedup, telemetry_stream_run
 from fleetloom.sources.schemas import RAW_SCHEMAS
 from fleetloom.sources.topic import archived_messages, file_stream, landed_readings
 from fleetloom.storage.increments import COMPACTED_BATCHES
@@ -107,6 +108,13 @@ def assert_one_whole_row_per_reading(stored, candidates):
     assert set(map(repr, rows)) <= set(map(repr, rows_of(candidates, "vin", "moment", *values)))
 
 
+def test_the_ready_made_reading_streams_keep_one_whole_row_per_reading(spark, awkward):
+    assert_one_whole_row_per_reading(stream_reading_dedup(spark, awkward), defined_result("usable_readings", awkward))
+    verdicts = defined_result("telemetry_verdicts", awkward)
+    passing = verdicts.filter((pyarrow.compute.field("origin") == "topic") & pyarrow.compute.field("reason").is_null())
+    assert_one_whole_row_per_reading(telemetry_stream_run(spark, awkward), passing)
+
+
 def test_each_reading_is_stored_once(spark, awkward, tmp_path):
     arrivals = Arrivals(spark, awkward, "telemetry", tmp_path)
     table = Table(spark, str(tmp_path / "out"), ["month"])
