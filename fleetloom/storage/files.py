@@ -1,8 +1,10 @@
 """Small bookkeeping files on whichever file system Spark itself can reach."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,11 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
+    def arrow_address(self) -> str:
+        """The address under which tasks reach the folder through Arrow's file systems (local, HDFS, S3, GCS)."""
+        uri = self.uri()
+        return unquote(urlparse(uri).path) if urlparse(uri).scheme == "file" else re.sub("^s3[an]:", "s3:", uri)
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
