@@ -85,16 +85,6 @@ class ByteBpe:
     _encoder: _ChunkEncoder
     _common: Broadcast
 
-    @classmethod
-    def for_corpus(cls, documents: DataFrame, tokenizer_file: str) -> "ByteBpe":
-        encoder = _ChunkEncoder(read_definition(tokenizer_file))
-        _check_cuts_are_safe(encoder.definition)
-        recurring = partial_counts(documents, lambda texts: _chunks(texts).strings(), "string").where("count > 1")
-        counts = stored(summed(recurring))
-        common = counts.where(frequent_keys(counts)).mapInArrow(encoder.encode_keys, "key string, ids array<int>")
-        columns = [column.combine_chunks() for column in common.toArrow().columns]
-        return cls(encoder, documents.sparkSession.sparkContext.broadcast(columns))
-
     @property
     def vocabulary_size(self) -> int:
         return len(self._encoder.token_bytes)
@@ -111,3 +101,14 @@ class ByteBpe:
         rare_ids = self._encoder.encode(rare.dictionary).cast(common_ids.type)
         ids, bounds = from_lists(pa.concat_arrays([common_ids, rare_ids]).take(places))
         return ids.to_numpy(), bounds[chunks.bounds]
+
+
+def encoder_for_corpus(documents: DataFrame, tokenizer_file: str) -> ByteBpe:
+    """An encoder whose cache suits these texts. It gives the right ids for any others as well."""
+    encoder = _ChunkEncoder(read_definition(tokenizer_file))
+    _check_cuts_are_safe(encoder.definition)
+    recurring = partial_counts(documents, lambda texts: _chunks(texts).strings(), "string").where("count > 1")
+    counts = stored(summed(recurring))
+    common = counts.where(frequent_keys(counts)).mapInArrow(encoder.encode_keys, "key string, ids array<int>")
+    columns = [column.combine_chunks() for column in common.toArrow().columns]
+    return ByteBpe(encoder, documents.sparkSession.sparkContext.broadcast(columns))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm.arrays import as_bytes, bounds_of
-from fleetloom.llm.byte_bpe import ByteBpe
+from fleetloom.llm.byte_bpe import ByteBpe, encoder_for_corpus
 from fleetloom.llm.corpus import stored, text_variant
 from fleetloom.llm.elias_fano import EliasFano
 from fleetloom.llm.texts import BLOCK_BYTES, block_ranges, text_blocks
@@ -113,7 +113,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     write = partial(
         _write_shards,
-        encoder=ByteBpe.for_corpus(documents, tokenizer_file),
+        encoder=encoder_for_corpus(documents, tokenizer_file),
         end_id=end_id,
         address=target.arrow_address(),
         shard_tokens=shard_tokens,
