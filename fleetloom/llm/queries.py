@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm.context_mixing import train_mixing_model
-from fleetloom.llm.corpus import WORD, in_fold, read_table
+from fleetloom.llm.corpus import in_fold, read_table
 from fleetloom.llm.exact_dedup import mark_exact_copies
 from fleetloom.llm.minhash import mark_near_copies
 from fleetloom.llm.mixing import SourceMix, repeating_weights
@@ -81,10 +81,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each text loses to earlier documents with the same 50 words, and a digest of those left."""
-    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
-    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
-    )
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,11 @@ In both steps a block of texts settles its own repeats and sends one of each, so
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,30 +161,36 @@ def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
     return stored(gathered.select("doc_id", "variant", repeats.alias("repeats")))
 
 
-def _cut(texts: Texts, repeats: pa.ListArray) -> pa.StructArray:
+def _cut(texts: Texts, repeats: pa.ListArray, keep_layout: bool) -> pa.StructArray:
     words = texts.words()
     ranges, bounds = arrays.from_lists(repeats)
     rows = arrays.rows_of(bounds)
     first, end = (words.bounds[rows] + ranges.field(name).to_numpy() for name in ("start", "end"))
-    resumes_at = np.minimum(np.append(words.starts, len(texts.data))[end], texts.bounds[1:][rows] - 1)
-    stays = np.ones(len(texts.data), bool)
-    stays[arrays.ranges(words.starts[first], resumes_at - words.starts[first])] = stays[texts.bounds[1:] - 1] = False
-    lengths = np.diff(texts.bounds) - 1 - arrays.row_sums(resumes_at - words.starts[first], bounds)
-    text = arrays.as_bytes(texts.data[stays], arrays.bounds_of(lengths)).view(pa.string())
+    if keep_layout:
+        resumes_at = np.minimum(np.append(words.starts, len(texts.data))[end], texts.bounds[1:][rows] - 1)
+        stays = np.ones(len(texts.data), bool)
+        stays[arrays.ranges(words.starts[first], resumes_at - words.starts[first])] = stays[texts.bounds[1:] - 1] = False
+        lengths = arrays.row_sums(stays, texts.bounds, np.int64)
+        text = arrays.as_bytes(texts.data[stays], arrays.bounds_of(lengths)).view(pa.string())
+    else:
+        stays = ~arrays.covered(first, end, len(words.starts))
+        text = pc.binary_join(arrays.as_lists(words.strings().filter(stays), arrays.bounds_of(stays)[words.bounds]), " ")
     return struct_of(text=text, n_words=np.diff(words.bounds), n_removed=arrays.row_sums(end - first, bounds))
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 50, keep_layout: bool = True) -> DataFrame:
     """Cut each word that lies in `window` consecutive words which a document with a smaller doc_id also has.
 
     Returns for every row its `doc_id`, the `repeats` as ranges of words with exclusive ends, the `text`
-    without them and the white space after them, `n_words` before the cut, and `n_removed`. Windows are
-    judged on the input. Repeats within one document, or among rows of one id, stay. A row without an
-    id is neither earlier nor later than any other, and a null text is empty. Other columns are ignored.
+    that is left, `n_words` before the cut, and `n_removed`. A repeat takes the white space after it
+    along; without `keep_layout`, the words left are joined by single spaces. Windows are judged on the
+    input. Repeats within one document, or among rows of one id, stay. A row without an id is neither
+    earlier nor later than any other, and a null text is empty. Other columns are ignored.
     """
     texts = documents.select("doc_id", text_variant().alias("variant"), "text")
     repeats = _maximal_repeats(texts.where("doc_id IS NOT NULL"), window)
     marked = lookup_lists(texts, repeats, ["doc_id", "variant"], "repeats")
-    cut = over_texts(_cut, "text", "text string, n_words long, n_removed long", "repeats")
+    returns = "text string, n_words long, n_removed long"
+    cut = over_texts(partial(_cut, keep_layout=keep_layout), "text", returns, "repeats")
     found = marked.select("doc_id", F.coalesce("repeats", F.array()).alias("repeats"), cut.alias("cut"))
     return found.select("doc_id", "repeats", "cut.*")
