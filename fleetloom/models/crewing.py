@@ -3,7 +3,8 @@
 A day costs the driver's rate, the strikes they can be expected to earn, and fuel, which is the
 vehicle's consumption times the driver's habit of using more or less than others in the same vehicle.
 Only that product depends on the pairing, and a sum of products is least when the most frugal driver
-takes the thirstiest vehicle. Two rankings per region therefore replace a table of all pairs.
+takes the thirstiest vehicle. Rankings per region therefore replace a table of all pairs, and
+`cheapest_pairs` chooses the crew together with the pairing.
 """
 
 from dataclasses import dataclass
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 
 from fleetloom.cleaning.assignments import region_name
 from fleetloom.cleaning.registry import one_row_per_vehicle
+from fleetloom.operators.allocation import cheapest_pairs
 from fleetloom.operators.intervals import with_interval
 from fleetloom.operators.keyed import last_per_key, lookup
-from fleetloom.operators.ordered import running_sum, scan
-from fleetloom.operators.skew import Skew, measure_skew
 from fleetloom.storage.scratch import materialize
 
 # A short record counts as having this many more days that were average, or free of strikes.
 _PRIOR_DAYS = 5
+# A habit is known to a tenth of a percent at best.
+_HABIT_DECIMALS = 3
 # Ratios are summed as decimals, so that rankings don't depend on the order of the rows.
 _RATIO = "decimal(18,9)"
 
@@ -69,7 +71,7 @@ def candidates(
     terms = history.select("vin", "driver_id", "start_date", "end_date")
     driven = with_interval(days.join(usual, "vin"), terms, ["vin"], "noon", "term").where("term IS NOT NULL")
     against_usual = F.sum((F.col("thirst") / F.col("usual_thirst")).cast(_RATIO)).cast("double")
-    habit = (against_usual + _PRIOR_DAYS) / (F.count("*") + _PRIOR_DAYS)
+    habit = F.round((against_usual + _PRIOR_DAYS) / (F.count("*") + _PRIOR_DAYS), _HABIT_DECIMALS)
     habits = driven.groupBy("term.driver_id").agg(habit.alias("habit"))
     records = ledger.groupBy(F.upper("driver_id").alias("driver_id")).agg(
         (F.sum("daily_strikes") / (F.count("*") + _PRIOR_DAYS)).alias("strike_rate"),
@@ -91,33 +93,14 @@ def candidates(
     return drivers, vehicles
 
 
-def _ranked(rows: DataFrame, by: str, tiebreak: str, skew: Skew) -> DataFrame:
-    ordered = rows.withColumn("_by", F.expr(by)).drop("rank")
-    return scan(ordered, ["region"], ["_by", tiebreak], {"rank": running_sum(F.lit(1))}, skew).drop("_by")
-
-
 def pair_up(drivers: DataFrame, vehicles: DataFrame, costs: Costs = Costs()) -> DataFrame:
-    """As many pairs as each region allows.
-
-    Of surplus vehicles the thirstiest stay parked; of surplus drivers, those who would cost most in
-    the region's average vehicle. The rest are paired at the least total cost.
-    """
-    drivers, vehicles = materialize(drivers), materialize(vehicles)
-    supply = vehicles.groupBy("region").agg(
-        F.count("*").alias("vehicles"), F.expr(f"double(avg(CAST(liters_per_km AS {_RATIO}))) AS mean_thirst")
-    )
-    regions = supply.join(drivers.groupBy("region").count(), "region")
-    regions = materialize(regions.selectExpr("region", "mean_thirst", "least(vehicles, count) AS pairs"))
-    skew = measure_skew(drivers.select("region").unionByName(vehicles.select("region")), ["region"])
-
-    def day_cost(thirst: str) -> str:
-        fuel = f"fuel_factor * {thirst} * {costs.km_per_day * costs.fuel_per_liter}"
-        return f"daily_rate + strikes_per_day * {costs.per_strike} + {fuel}"
-
-    hired = _ranked(lookup(drivers, regions, ["region"], "inner"), day_cost("mean_thirst"), "driver_id", skew)
-    hired = _ranked(hired.where("rank <= pairs"), "-fuel_factor", "driver_id", skew)
-    return hired.join(_ranked(vehicles, "liters_per_km", "vin", skew), ["region", "rank"]).selectExpr(
+    """As many pairs as each region allows. No other choice of drivers, vehicles and pairs costs less."""
+    fixed = F.col("daily_rate") + F.col("strikes_per_day") * costs.per_strike
+    load = F.col("liters_per_km") * (costs.km_per_day * costs.fuel_per_liter)
+    offers = drivers.withColumns({"group": F.col("region"), "fixed": fixed, "factor": F.col("fuel_factor")})
+    loads = vehicles.withColumnRenamed("region", "group").withColumn("load", load)
+    return cheapest_pairs(materialize(offers), materialize(loads), "driver_id", "vin").selectExpr(
         *vehicles.columns,
         *(name for name in drivers.columns if name != "region"),
-        f"{day_cost('liters_per_km')} AS expected_daily_cost",
+        "fixed + factor * load AS expected_daily_cost",
     )

@@ -13,9 +13,13 @@ from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
 _REPEATED_SPEEDING = 5
-_MIN_EXAMPLES_PER_CLASS = 5
 _RISK_FEATURES = ["log_share", "mean_speed", "log_readings"]
 
+# What is believed before any example, as (log_share, label, weight): two drivers' worth of evidence that
+# repeated speeding is rare at a share of 0.7% and likely at one of 37%, whatever the pace and mileage.
+_PRIOR_EXAMPLES = [(-5.0, 0.0, 0.98), (-5.0, 1.0, 0.02), (-1.0, 0.0, 0.1), (-1.0, 1.0, 0.9)]
+_PRIOR_KMH, _PRIOR_LOG_READINGS = 60.0, 4.0
+
 _NIGHT_HOURS = (20, 6)
 _STYLE_FEATURES = ["mean_speed", "speeding_share", "night_share"]
 
@@ -44,12 +48,13 @@ def _looking_at(months: DataFrame, month: Column) -> DataFrame:
 
 
 def _learn_risk(examples: DataFrame) -> Column:
-    """The risk as an expression over the features; just the share of speeding if examples are too few."""
-    if min(examples.agg(F.count_if("sped"), F.count_if(~F.col("sped"))).first()) < _MIN_EXAMPLES_PER_CLASS:
-        return F.exp("log_share")
-    features = array_to_vector(F.array(*_RISK_FEATURES))
-    labelled = examples.select(features.alias("features"), F.col("sped").cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.01, maxIter=50).fit(labelled)
+    """The risk as an expression over the features. With few examples or none, it stays near the prior."""
+    prior = examples.sparkSession.createDataFrame(_PRIOR_EXAMPLES, "log_share double, label double, weight double")
+    prior = prior.withColumns({"mean_speed": F.lit(_PRIOR_KMH), "log_readings": F.lit(_PRIOR_LOG_READINGS)})
+    seen = examples.selectExpr(*_RISK_FEATURES, "double(sped) AS label", "1D AS weight")
+    labelled = materialize(seen.unionByName(prior.coalesce(1)))
+    features = labelled.withColumn("features", array_to_vector(F.array(*_RISK_FEATURES)))
+    model = LogisticRegression(regParam=0.01, maxIter=50, weightCol="weight").fit(features)
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     score = F.lit(round(model.intercept, 4))
     for name, weight in zip(_RISK_FEATURES, model.coefficients, strict=True):
@@ -72,7 +77,7 @@ def speeding_risk(readings: DataFrame, month: date, policy: Policy = DEFAULT_POL
             F.sum("speed").alias("speed_sum"),
         )
     )
-    examples = materialize(_looking_at(months, F.add_months(F.lit(month), -1)).where("sped IS NOT NULL"))
+    examples = _looking_at(months, F.add_months(F.lit(month), -1)).where("sped IS NOT NULL")
     return _looking_at(months, F.lit(month)).select(
         "driver_id", F.col("readings").alias("history_readings"), _learn_risk(examples).alias("risk"), "sped"
     )

@@ -2,9 +2,9 @@
 
 Positions are snapped to a grid. Two cells are joined by a road if some vehicle went from one to the
 other between two readings, and the speeds seen there give its travel time. Roads that come near a
-restricted zone are closed. A route is the fastest within its search area, which reaches at least one
-tile to either side of the straight line between its ends, so the roads that a task holds depend on
-geography and not on the number of readings.
+restricted zone are closed. A route is first sought around its origin, and in ever wider areas for as
+long as a faster one could lie outside. The roads that a task holds therefore depend on geography and
+not on the number of readings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,13 @@ CELLS_PER_DEGREE = 64
 
 _CELLS_PER_ROW = 2 * MAX_LONG * CELLS_PER_DEGREE + 1
 _CELLS_PER_TILE = 32
-_LONGEST_ROAD_SECONDS = 300
+# A longer leg says less about the straight line between its ends, and counts only for this much driving.
+_FULL_WEIGHT_SECONDS = 300
 # Every road counts as having been driven for one more minute at this speed, which steadies rare ones.
 _PRIOR_KMH, _PRIOR_SECONDS = 50, 60
 
 _ENDS = ["source", "target"]
 _AREA = ["origin_row", "origin_column"]
-_TILE = ["tile_row", "tile_column"]
 
 
 def cell_at(lat: str, long: str) -> Column:
@@ -51,19 +51,22 @@ def _centre(cell: Column) -> Column:
     return F.struct(lat.alias("lat"), long.alias("long"))
 
 
-def _tile(cell: str) -> list[Column]:
-    return [F.floor(line / _CELLS_PER_TILE) for line in _row_and_column(F.col(cell))]
+def _tile(cell: str, cells_per_tile: int) -> dict[str, Column]:
+    """The row and column of the tile that holds the cell, under the names of an area's."""
+    lines = zip(_AREA, _row_and_column(F.col(cell)), strict=True)
+    return {name: F.floor(line / cells_per_tile) for name, line in lines}
 
 
 def learn_roads(track: DataFrame, zones: BoxGrid, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The open roads in both directions, with `km` and `seconds` between the centres of their cells."""
     left, reached = cell_at("previous.lat", "previous.long"), cell_at("lat", "long")
     # Sums of whole metres and milliseconds don't depend on the order of the rows.
-    km, hours = "sum(bigint(km * 1000)) / 1000", "sum(bigint(seconds * 1000)) / 3600000"
+    weight = f"least(1, {_FULL_WEIGHT_SECONDS} / seconds)"
+    km, hours = f"sum(bigint({weight} * km * 1000)) / 1000", f"sum(bigint({weight} * seconds * 1000)) / 3600000"
     prior_hours = _PRIOR_SECONDS / 3600
     seen_kmh = f"({km} + {_PRIOR_KMH * prior_hours}D) / ({hours} + {prior_hours}D)"
     speeds = (
-        track.where(F.col("is_sound") & (F.col("seconds") <= _LONGEST_ROAD_SECONDS) & (left != reached))
+        track.where(F.col("is_sound") & (left != reached))
         .groupBy(F.least(left, reached).alias("source"), F.greatest(left, reached).alias("target"))
         .agg(F.expr(f"least({seen_kmh}, {policy.speed_limit}) AS kmh"))
     )
@@ -109,31 +112,29 @@ def _past_trips(track: DataFrame, zones: BoxGrid, skew: Skew) -> DataFrame:
     ).where("source != target")
 
 
-def _corridors(pairs: DataFrame) -> DataFrame:
-    """For each area, the tiles on and next to the straight lines from there to its targets."""
-    offsets = (last - F.col(first) for first, last in zip(_AREA, _tile("target"), strict=True))
-    lines = pairs.select(*_AREA, *offsets).toDF(*_AREA, "north", "east").distinct()
-    steps = lines.withColumn("steps", F.expr("greatest(abs(north), abs(east), 1)"))
-    tiles = steps.withColumn("step", F.expr("explode(sequence(0, steps))")).selectExpr(
-        *_AREA,
-        "origin_row + bigint(round(north * step / steps)) AS tile_row",
-        "origin_column + bigint(round(east * step / steps)) AS tile_column",
-    )
-    for name in _TILE:
-        tiles = tiles.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-    return tiles.distinct()
+def _search_around_origins(pairs: DataFrame, links: DataFrame, cells_per_tile: int) -> DataFrame:
+    """Search each pair on the roads of its origin's tile and of the eight tiles around that."""
+    for name, line in _tile("source", cells_per_tile).items():
+        pairs, links = pairs.withColumn(name, line), links.withColumn(name, F.explode(F.sequence(line - 1, line + 1)))
+    tiles_away = F.greatest(*(F.abs(line - F.col(name)) for name, line in _tile("target", cells_per_tile).items()))
+    return materialize(cheapest_paths(pairs, links.withColumn("leaves", tiles_away > 1), _AREA))
 
 
 def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
-    """For each distinct pair of cells that open roads connect, the fastest way and its cell centres.
+    """For each distinct pair of cells that open roads connect, the fastest way of all and its cell centres.
 
-    Pairs that start in the same tile are searched together.
+    Tiles double in size with every pass, and only pairs whose answer could still change go on to the next.
     """
-    pairs = wanted.select(*_ENDS).distinct().withColumns(dict(zip(_AREA, _tile("source"), strict=True)))
-    tiled = roads.withColumns(dict(zip(_TILE, _tile("source"), strict=True)))
-    nearby = lookup(tiled, _corridors(pairs), _TILE, "inner").withColumnsRenamed({"seconds": "cost", "km": "length"})
+    links = materialize(roads.withColumnsRenamed({"seconds": "cost", "km": "length"}))
+    # No search, however wide, reaches a cell that no road leads to.
+    pairs = lookup(wanted.select(*_ENDS).distinct(), links.select("target"), ["target"], "left_semi")
+    passes: list[DataFrame] = []
+    while not passes or not pairs.isEmpty():
+        passes.append(_search_around_origins(pairs, links, _CELLS_PER_TILE << len(passes)))
+        pairs = passes[-1].where("NOT is_final").select(*_ENDS)
     centres = F.transform("path", lambda cell: F.concat_ws(",", _centre(cell).lat, _centre(cell).long))
-    return cheapest_paths(pairs, nearby, _AREA).select(
+    found = union_all(passes).where("is_final AND cost IS NOT NULL")
+    return found.select(
         *_ENDS,
         F.col("length").alias("route_km"),
         F.col("cost").alias("route_seconds"),

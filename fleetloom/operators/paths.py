@@ -4,17 +4,21 @@ from collections.abc import Sequence
 
 import numpy
 import pyarrow
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from fleetloom.operators.keyed import lookup
 from fleetloom.session import ship_with_tasks
+from fleetloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 # A task searches from as many origins at once as keep its table of origins by nodes within this size.
 _MAX_TABLE_CELLS = 2_000_000
 
-_RESULT = "source long, target long, cost double, length double, path array<long>"
+_ORIGINS_PER_TASK = 32
+
+_RESULT = "source long, target long, cost double, length double, path array<long>, is_final boolean"
 
 
 class _Network:
@@ -26,6 +30,7 @@ class _Network:
         self.tail, self.head = (nodes.searchsorted(links[end].to_numpy()) for end in ("source", "target"))
         self.cost, self.length = links["cost"].to_numpy(), links["length"].to_numpy()
         self.first_exit = self.tail.searchsorted(numpy.arange(len(nodes) + 1))
+        self.outside = numpy.unique(self.head[links["leaves"].to_numpy()])
 
     def search(self, origins: numpy.ndarray, goals: numpy.ndarray) -> tuple[numpy.ndarray, numpy.ndarray]:
         """The least cost and the last link of each slot, which is an origin's number times nodes plus a node.
@@ -58,7 +63,7 @@ class _Network:
         origins, number = numpy.unique(sources, return_inverse=True)
         goals = number * size + targets
         best, via = self.search(origins, goals)
-        goals = goals[numpy.isfinite(best[goals])]
+        cheapest_way_out = best.reshape(len(origins), size)[:, self.outside].min(axis=1, initial=numpy.inf)
         # All paths are walked back together; a path that has arrived is padded with -1.
         slot, length, steps = goals.copy(), numpy.zeros(len(goals)), [goals % size]
         while (walking := via[slot] >= 0).any():
@@ -72,9 +77,10 @@ class _Network:
             {
                 "source": self.nodes[origins[goals // size]],
                 "target": self.nodes[goals % size],
-                "cost": best[goals],
+                "cost": pyarrow.array(best[goals], mask=numpy.isinf(best[goals])),
                 "length": length,
                 "path": pyarrow.ListArray.from_arrays(offsets.astype(numpy.int32), self.nodes[walked[walked >= 0]]),
+                "is_final": best[goals] <= cheapest_way_out[number],
             }
         )
 
@@ -89,16 +95,22 @@ def _search_area(pairs: pyarrow.Table, links: pyarrow.Table) -> pyarrow.Table:
 
 
 def cheapest_paths(pairs: DataFrame, links: DataFrame, area: Sequence[str]) -> DataFrame:
-    """The `cost`, `length` and nodes (`path`) of the cheapest way for each `source`/`target` pair that has one.
+    """The `cost`, `length` and nodes (`path`) of the cheapest way for each `source`/`target` pair within its area.
 
-    Nodes are whole numbers. Links lead from `source` to `target`, and have a positive `cost` and a
-    `length`. A pair may use the links of its own area, which must fit in one task.
+    Nodes are whole numbers. Links lead from `source` to `target`, have a positive `cost` and a `length`,
+    and say whether their target lies outside the area (`leaves`). The cost is null if there is no way.
+    An answer `is_final` if leaving the area costs at least as much, so that no wider search can change it.
+    An area's links must fit in a task. Its origins are shared among as many tasks as their number calls for.
     """
     # Searching costs far more than the size of its input suggests, so Spark mustn't merge these tasks.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = materialize(pairs.groupBy(*area).agg(F.ceil(F.count_distinct("source") / _ORIGINS_PER_TASK).alias("_n")))
 
-    def by_area(rows: DataFrame, *columns: str) -> GroupedData:
-        return rows.select(F.struct(*area).alias("_area"), *columns).repartition(tasks, "_area").groupBy("_area")
+    def shared_out(rows: DataFrame, share: Column, *columns: str) -> GroupedData:
+        dealt = lookup(rows, shares, area, "inner").withColumn("_share", share)
+        by_task = dealt.select(F.struct(*area, "_share").alias("_task"), *columns)
+        return by_task.repartition(tasks, "_task").groupBy("_task")
 
-    both = by_area(pairs, "source", "target").cogroup(by_area(links, "source", "target", "cost", "length"))
-    return both.applyInArrow(_search_area, _RESULT)
+    origins = shared_out(pairs, F.expr("coalesce(pmod(xxhash64(source), _n), 0)"), "source", "target")
+    copies = shared_out(links, F.expr("explode(sequence(0, _n - 1))"), "source", "target", "cost", "length", "leaves")
+    return origins.cogroup(copies).applyInArrow(_search_area, _RESULT)

@@ -1,5 +1,6 @@
 import pytest
 
+from fleetloom.operators.allocation import QUOTA_STEPS
 from fleetloom.operators.components import CHUNK_LINKS
 from fleetloom.operators.intervals import JOINED_INTERVALS
 from fleetloom.operators.rivals import COMPARED_CLAIMS
@@ -19,6 +20,7 @@ _TINY_LIMITS = {
     COMPARED_CLAIMS.setting: "4",
     BLOCK_CLAIMS.setting: "25",
     CHUNK_LINKS.setting: "16",
+    QUOTA_STEPS.setting: "2",
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.analytics.refuelling import plausible_legs
 from fleetloom.analytics.workshop import workshop_visits
+from fleetloom.cleaning.telemetry import usable_readings
 from fleetloom.models import crewing, driving, fuel_use, routes, service_interval
 from fleetloom.queries import forecasts
 from fleetloom.queries.driving import approx_active_vehicles
@@ -121,56 +122,97 @@ def test_models_cope_with_a_handful_of_odd_drivers(spark, awkward, query):
     assert rows_of(query(spark, awkward))
 
 
-def test_routes_are_as_fast_as_brute_force_finds(spark):
+@pytest.mark.parametrize("speeders", [0, 4, 5])
+def test_risk_comes_from_one_estimator_however_few_drivers_sped(spark, speeders):
+    def month_of_driving(driver, month, fast):
+        speeds = [150] * fast + [60] * (40 - fast)
+        return [("AB123456", f"DRV_{driver}", speed, None, None, f"2026-{month:02d}-05") for speed in speeds]
+
+    rows = [row for driver in range(30) for row in month_of_driving(driver, 2, 15 - driver // 2)]
+    rows += [row for driver in range(30) for row in month_of_driving(driver, 3, 5 if driver < speeders else 4)]
+    risks = driving.speeding_risk(usable_readings(spark.createDataFrame(rows, READING_SCHEMA)), APRIL.date()).toPandas()
+    assert risks.risk.between(0, 1, inclusive="neither").all()
+    assert risks.risk.mean() < (speeders + 1) / 30
+
+
+def between_cells(spark, rows, more_columns=""):
+    degrees = [(*(line / routes.CELLS_PER_DEGREE for line in (*a, *b)), *rest) for a, b, *rest in rows]
+    frame = spark.createDataFrame(degrees, f"y double, x double, to_y double, to_x double{more_columns}")
+    source, target = routes.cell_at("y", "x").alias("source"), routes.cell_at("to_y", "to_x").alias("target")
+    return frame.select(source, target, *frame.columns[4:])
+
+
+def roads_between(spark, links):
+    return between_cells(spark, [(*link, 1.0, seconds) for link, seconds in links.items()], ", km double, seconds double")
+
+
+def test_routes_across_many_tiles_are_as_fast_as_brute_force_finds(spark):
     chance = random.Random(9)
-    cells = [(y, x) for y in range(-3, 4) for x in range(61, 67)]
-    adjacent = [pair for pair in itertools.permutations(cells, 2) if math.dist(*pair) < 1.5]
-    links = {pair: chance.uniform(1, 99) for pair in adjacent if chance.random() < 0.35}
+    cells = [(20 * y, 20 * x) for y in range(-4, 5) for x in range(-2, 7)]
+    adjacent = [pair for pair in itertools.permutations(cells, 2) if math.dist(*pair) < 30]
+    links = {pair: chance.uniform(1, 10) ** 3 for pair in adjacent if chance.random() < 0.35}
     best = defaultdict(lambda: math.inf, links)
     for via, a, b in itertools.product(cells, repeat=3):
         best[a, b] = min(best[a, b], best[a, via] + best[via, b])
     pairs = [(a, b) for a, b in itertools.permutations(cells, 2) if chance.random() < 0.2]
+    found = routes.fastest_routes(between_cells(spark, pairs * 2), roads_between(spark, links))
+    connected = [(*pair, best[pair]) for pair in pairs if best[pair] < math.inf]
+    assert_same_rows(found.drop("route_km", "route"), between_cells(spark, connected, ", route_seconds double"))
+
 
-    def between_cells(rows, more_columns=""):
-        degrees = [(*(line / routes.CELLS_PER_DEGREE for line in (*a, *b)), *rest) for a, b, *rest in rows]
-        frame = spark.createDataFrame(degrees, f"y double, x double, to_y double, to_x double{more_columns}")
-        source, target = routes.cell_at("y", "x").alias("source"), routes.cell_at("to_y", "to_x").alias("target")
-        return frame.select(source, target, *frame.columns[4:])
+def test_a_detour_far_from_the_straight_line_is_found_and_beats_a_slow_direct_road(spark):
+    horseshoe = [(y, 0) for y in range(71)] + [(y, 1) for y in range(70, -1, -1)]
+    links = dict.fromkeys(itertools.pairwise(horseshoe), 1.0)
+    for direct in ({}, {((0, 0), (0, 1)): 500.0}):
+        found = routes.fastest_routes(between_cells(spark, [((0, 0), (0, 1))]), roads_between(spark, links | direct))
+        assert rows_of(found, "route_seconds") == [(141.0,)]
 
-    roads = between_cells([(*link, 1.0, seconds) for link, seconds in links.items()], ", km double, seconds double")
-    found = routes.fastest_routes(between_cells(pairs * 2), roads)
-    expected = between_cells([(*pair, best[pair]) for pair in pairs if best[pair] < math.inf], ", route_seconds double")
-    assert_same_rows(found.drop("route_km", "route"), expected)
 
+def centre(cell):
+    return (cell + 0.5) / routes.CELLS_PER_DEGREE
 
-def test_a_trip_through_a_zone_is_sent_along_a_known_detour(spark):
-    def centre(cell):
-        return (cell + 0.5) / routes.CELLS_PER_DEGREE
 
-    def trip(vin, cells, minutes):
-        times = (datetime(2026, 1, 1) + timedelta(minutes=minutes * step) for step in itertools.count())
-        return [(vin, "DRV_1", 60, centre(y), centre(x), str(time)) for (y, x), time in zip(cells, times, strict=False)]
+def trip(vin, cells, minutes):
+    times = (datetime(2026, 1, 1) + timedelta(minutes=minutes * step) for step in itertools.count())
+    return [(vin, "DRV_1", 60, centre(y), centre(x), str(time)) for (y, x), time in zip(cells, times, strict=False)]
 
-    detour = [(0, 0), (1, 1), (1, 2), (1, 3), (0, 4)]
+
+def test_a_trip_through_a_zone_is_sent_along_a_known_detour_and_sparse_trackers_teach_roads(spark):
+    detour, far_away = [(0, 0), (1, 1), (1, 2), (1, 3), (0, 4)], [(50, 0), (50, 4), (50, 8)]
     rows = trip("THROUGH1", [(0, x) for x in range(5)], 2) + trip("QUICK001", detour, 1.5) + trip("SLOW0001", detour, 5)
-    rows += trip("TRAPPED1", [(0, 1), (0, 2)], 2)
+    rows += trip("TRAPPED1", [(0, 1), (0, 2)], 2) + trip("SPARSE01", far_away, 6)
     zone = [("Depot", centre(0) - 0.001, centre(0) + 0.001, centre(2) - 0.001, centre(2) + 0.001)]
     zones = spark.createDataFrame(zone, ["zone_name", "min_lat", "max_lat", "min_long", "max_long"])
     proposals = routes.propose_routes(spark.createDataFrame(rows, READING_SCHEMA), zones)
-    way = " ".join(f"{centre(y)},{centre(x)}" for y, x in detour)
+    way, far_way = (" ".join(f"{centre(y)},{centre(x)}" for y, x in cells) for cells in (detour, far_away))
     assert rows_of(proposals, "vin", "advice", "route") == [
         ("QUICK001", "KEEP", way),
         ("SLOW0001", "FASTER", way),
+        ("SPARSE01", "KEEP", far_way),
         ("THROUGH1", "REROUTE", way),
         ("TRAPPED1", "NO_ROUTE", None),
     ]
 
 
-def test_no_other_pairing_of_the_same_crew_is_cheaper(spark, either_path):
+def paired(spark, drivers, vehicles):
+    return crewing.pair_up(
+        spark.createDataFrame(drivers, ["region", "driver_id", "daily_rate", "strikes_per_day", "fuel_factor"]),
+        spark.createDataFrame(vehicles, "region string, vin string, liters_per_km double"),
+    ).toPandas()
+
+
+def test_a_dear_but_frugal_driver_is_hired_for_the_thirsty_vehicle(spark):
+    drivers = [("R", "dear", 1000.0, 0.0, 0.8), ("R", "cheap 1", 300.0, 0.0, 1.0), ("R", "cheap 2", 300.0, 0.0, 1.0)]
+    plan = paired(spark, drivers, [("R", "frugal", 0.05), ("R", "thirsty", 0.45)])
+    assert dict(zip(plan.vin, plan.driver_id, strict=True)) == {"frugal": "cheap 1", "thirsty": "dear"}
+    assert plan.expected_daily_cost.sum() == pytest.approx(6835)
+
+
+def test_no_other_crew_or_pairing_is_cheaper(spark, either_path):
     chance, costs = random.Random(6), crewing.Costs()
-    sizes = {"EVEN": (5, 5), "MORE DRIVERS": (30, 4), "MORE VEHICLES": (3, 30), "NO DRIVERS": (0, 2)}
+    sizes = {"EVEN": (5, 5), "MORE DRIVERS": (14, 4), "FEW TO SPARE": (9, 6), "MORE VEHICLES": (3, 30), "NOBODY": (0, 2)}
     drivers = [
-        (region, f"{region} {number}", chance.uniform(300, 900), chance.random(), chance.uniform(0.8, 1.2))
+        (region, f"{region} {number}", chance.uniform(300, 900), chance.random(), chance.randint(6, 14) / 10)
         for region, (count, _) in sizes.items()
         for number in range(count)
     ]
@@ -179,18 +221,15 @@ def test_no_other_pairing_of_the_same_crew_is_cheaper(spark, either_path):
         for region, (_, count) in sizes.items()
         for number in range(count)
     ]
-    plan = crewing.pair_up(
-        spark.createDataFrame(drivers, ["region", "driver_id", "daily_rate", "strikes_per_day", "fuel_factor"]),
-        spark.createDataFrame(vehicles, "region string, vin string, liters_per_km double"),
-    ).toPandas()
+    plan = paired(spark, drivers, vehicles)
     assert plan.vin.is_unique and plan.driver_id.is_unique
     assert plan.region.value_counts().to_dict() == {region: min(size) for region, size in sizes.items() if min(size)}
     for region, pairs in plan.groupby("region"):
-        fixed = (pairs.daily_rate + pairs.strikes_per_day * costs.per_strike).sum()
-        thirsts = [thirst for other, _, thirst in vehicles if other == region]
-        factors = pairs.fuel_factor.to_numpy()
-        fuel = min(numpy.dot(factors, choice) for choice in itertools.permutations(thirsts, len(pairs)))
-        assert pairs.expected_daily_cost.sum() == pytest.approx(fixed + fuel * costs.km_per_day * costs.fuel_per_liter)
+        fuel = numpy.array([row[2] for row in vehicles if row[0] == region]) * costs.km_per_day * costs.fuel_per_liter
+        table = numpy.array([row[2] + row[3] * costs.per_strike + row[4] * fuel for row in drivers if row[0] == region])
+        table = table if len(table) == len(pairs) else table.T
+        choices = numpy.array(list(itertools.permutations(range(table.shape[1]), len(pairs))))
+        assert pairs.expected_daily_cost.sum() == pytest.approx(table[range(len(pairs)), choices].sum(axis=1).min())
 
 
 def test_suspended_drivers_are_offered_no_vehicle(spark, sample):
