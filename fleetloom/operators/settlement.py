@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import union_all
-from fleetloom.operators.ordered import running_sum, scan
+from fleetloom.operators.ordered import highest_before, running_sum, scan
 from fleetloom.operators.rivals import with_bounds, with_rivals
+from fleetloom.operators.skew import measure_skew
 from fleetloom.session import Limit, ship_with_tasks
 from fleetloom.storage.scratch import materialize
 
@@ -17,25 +18,42 @@ ship_with_tasks(__name__)
 
 BLOCK_CLAIMS = Limit("spark.fleetloom.settledClaimsPerTask", 50_000)
 
+_CLAIMS_PER_REFRESH = 512
+
 
 def _block_starts(claims: pyarrow.Table) -> numpy.ndarray:
     return numpy.flatnonzero(claims["_place"].to_numpy() == 1)
 
 
+def _displacers(rate: numpy.ndarray, driver: numpy.ndarray, start: numpy.ndarray, end: numpy.ndarray) -> numpy.ndarray:
+    """For claims in order of rate, the place of the first standing one that beats each, or -1.
+
+    Among the open claims by start, those that a claim can overlap lie between two binary searches.
+    """
+    displacers, by_start = numpy.full(len(rate), -1), numpy.argsort(start)
+    for first in range(0, len(rate), _CLAIMS_PER_REFRESH):
+        by_start = by_start[(by_start >= first) & (displacers[by_start] < 0)]
+        turn = slice(first, first + _CLAIMS_PER_REFRESH)
+        lows = numpy.maximum.accumulate(end[by_start]).searchsorted(start[turn], side="right")
+        highs = start[by_start].searchsorted(end[turn])
+        for claim, (low, high) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True), first):
+            if displacers[claim] < 0:
+                near = by_start[low:high]
+                beaten = (start[claim] < end[near]) & (rate[near] < rate[claim]) & (driver[near] != driver[claim])
+                displacers[near[beaten & (displacers[near] < 0)]] = claim
+    return displacers
+
+
 def _settle_whole_blocks(claims: pyarrow.Table) -> pyarrow.RecordBatch:
     """Let each block's claims stand in order of rate, unless one that stands has displaced them."""
     line, rate, start, end = (claims[name].to_numpy() for name in ("line_id", "daily_rate", "_from", "_until"))
     driver = claims["driver_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     stands, displaced_by = numpy.ones(len(line), bool), numpy.zeros(len(line), numpy.int64)
     firsts = _block_starts(claims)
-    for first, stop in zip(firsts, [*firsts[1:], len(line)], strict=True):
-        for claim in range(first, stop - 1):
-            if stands[claim]:
-                rest = slice(claim + 1, stop)
-                beaten = (start[rest] < end[claim]) & (start[claim] < end[rest]) & stands[rest]
-                beaten &= (rate[rest] < rate[claim]) & (driver[rest] != driver[claim])
-                displaced_by[rest][beaten] = line[claim]
-                stands[rest] &= ~beaten
+    for block in map(slice, firsts, [*firsts[1:], len(line)]):
+        if block.stop - block.start > 1:
+            displacers = _displacers(rate[block], driver[block], start[block], end[block])
+            stands[block], displaced_by[block] = displacers < 0, line[block][displacers]
     return pyarrow.record_batch({"line_id": line, "displaced_by": pyarrow.array(displaced_by, mask=stands)})
 
 
@@ -57,14 +75,24 @@ def _settle_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return needed.mapInArrow(_settle_batches, "line_id long, displaced_by long")
 
 
+def with_episodes(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the stretches of each group that no claim bridges. Rivals always share their `_episode`."""
+    order, skew = ["_from", "line_id"], measure_skew(claims, keys)
+    reached = scan(with_bounds(claims), keys, order, {"_reached": highest_before("_until")}, skew)
+    follows_gap = F.expr("int(coalesce(_from >= _reached, true))")
+    return scan(reached, keys, order, {"_episode": running_sum(follows_gap)}, skew).select(*claims.columns, "_episode")
+
+
 def settle_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each `line_id` with `displaced_by`: its best-paid standing rival above its rate, else null.
 
-    A claim depends only on claims with higher rates, so each group is settled from the top down,
-    one bounded block per task and pass. Further down, claims that no undecided claim outbids stand
-    as well, such as the copies of a winner. All that stand then remove what they beat from the rest.
-    Only groups larger than a block need more than the first step.
+    Groups are cut at their gaps in time, and the episodes between are settled side by side. A claim
+    depends only on claims with higher rates, so an episode is settled from the top down, one bounded
+    block per task and pass. Further down, claims that no undecided claim outbids stand as well, such
+    as the copies of a winner. All that stand then remove what they beat from the rest. Only episodes
+    larger than a block need more than the first step.
     """
+    claims, keys = materialize(with_episodes(claims, keys)), [*keys, "_episode"]
     block_size = BLOCK_CLAIMS.of(claims.sparkSession)
     columns = [*keys, "line_id", "driver_id", "daily_rate", "start_date", "end_date"]
     is_outbid = F.expr("coalesce(best_rival_rate > daily_rate, false)")

@@ -11,7 +11,7 @@ import pytest
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.paths import cheapest_paths
 from fleetloom.operators.rivals import with_rivals
-from fleetloom.operators.settlement import BLOCK_CLAIMS, settle_claims
+from fleetloom.operators.settlement import BLOCK_CLAIMS, settle_claims, with_episodes
 from fleetloom.operators.spacing import with_blocker
 from fleetloom.queries import bookings
 from tests.support import assert_same_rows, defined_result, rows_of, utc
@@ -145,14 +145,33 @@ def test_paths_are_as_cheap_as_brute_force_finds(spark):
         best[a, b] = min(best[a, b], best[a, via] + best[via, b])
     wanted = chance.sample(list(itertools.permutations(nodes, 2)), 300)
     pairs = [("whole", *pair) for pair in wanted] + [("no links", 1, 2)]
-    links = [("whole", *link, cost, 1.0) for link, cost in costs.items()] + [("no pairs", 1, 2, 1.0, 1.0)]
+    links = [("whole", *link, cost, 1.0, False) for link, cost in costs.items()] + [("no pairs", 1, 2, 1.0, 1.0, False)]
+    pairs += [("with a way out", 100, target) for target in (101, 102, 103)]
+    links += [("with a way out", 100, 100 + step, float(step % 7), 1.0, step == 8) for step in (1, 2, 8)]
     ends = "area string, source long, target long"
     found = cheapest_paths(
         spark.createDataFrame(pairs, ends),
-        spark.createDataFrame(links, f"{ends}, cost double, length double"),
+        spark.createDataFrame(links, f"{ends}, cost double, length double, leaves boolean"),
         ["area"],
-    ).toArrow()
-    assert_same_rows(found.drop(["length", "path"]), [(*pair, best[pair]) for pair in wanted if best[pair] < math.inf])
-    for source, target, cost, length, path in rows_of(found):
+    )
+    expected = [(*pair, best[pair] if best[pair] < math.inf else None, True) for pair in wanted] + [(1, 2, None, True)]
+    expected += [(100, 101, 1.0, True), (100, 102, 2.0, False), (100, 103, None, False)]
+    assert_same_rows(found.drop("length", "path"), expected)
+    for source, target, cost, length, path, _ in rows_of(found.where("source < 100 AND cost IS NOT NULL")):
         assert (path[0], path[-1], len(path) - 1) == (source, target, length)
         assert sum(costs[link] for link in itertools.pairwise(path)) == cost
+
+
+def test_the_searches_of_one_area_use_many_tasks(spark):
+    ends = "'depot' AS area", "id AS source", "id + 1 AS target"
+    pairs, links = (spark.range(1000).selectExpr(*ends) for _ in range(2))
+    found = cheapest_paths(pairs, links.selectExpr("*", "1D AS cost", "1D AS length", "false AS leaves"), ["area"])
+    shares = [count for _, count in found.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == 1000 and max(shares) < 500
+
+
+def test_conflicts_that_no_claim_bridges_are_separate_episodes(spark):
+    spans = [(0, 2), (1, 3), (3, 5), (4, 4), (9, 8), (10, None), (90, 91)]
+    days = [[None if day is None else START + timedelta(days=day) for day in span] for span in spans]
+    claims = spark.createDataFrame([("hot", line, "x", 1.0, *span) for line, span in enumerate(days)], CLAIMS)
+    assert [number for _, number in rows_of(with_episodes(claims, ["vin"]), "line_id", "_episode")] == [1, 1, 2, 2, 3, 4, 4]
