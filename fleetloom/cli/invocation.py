@@ -55,6 +55,7 @@ OPTIONS = {
     "kafka": {"help": "bootstrap servers of the topic"},
     "kafka-options": {"type": _json_file, "default": {}, "help": "JSON file with the login and more source options"},
     "topic": {"default": "telemetry"},
+    "skip-expired": {"action": "store_true", "help": "go on if messages expired before they were read, and lose them"},
     "messages": {"help": "folder of messages exported to Parquet, read in place of the topic"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "as the job `queries` lists it"},
     "table": {"required": True, "help": "as the job `tables` lists it, such as quarantine/fuel_transactions"},
@@ -123,7 +124,7 @@ class Invocation:
             raise SystemExit("give either --kafka or --messages")
         if given.messages:
             return topic.archived_messages(self.spark, given.messages, given.batch_limit)
-        options = topic.kafka_options(given.kafka, given.topic, given.batch_limit)
+        options = topic.kafka_options(given.kafka, given.topic, given.batch_limit, given.skip_expired)
         return topic.kafka_messages(self.spark, options | given.kafka_options)
 
     def reading_stream(self) -> DataFrame:

@@ -8,7 +8,7 @@ jobs = Jobs()
 
 _PACE = ("checkpoint", "interval", "batch-limit")
 _LANDED = ("lake", *_PACE)
-_TOPIC = ("kafka", "kafka-options", "topic", "messages", *_PACE)
+_TOPIC = ("kafka", "kafka-options", "topic", "skip-expired", "messages", *_PACE)
 
 
 @jobs.taking(*_TOPIC, "lake")

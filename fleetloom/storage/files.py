@@ -8,7 +8,7 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
-_LONGEST_LINE_BYTES = 65_536
+_READ_BYTES = 65_536
 
 
 @dataclass(frozen=True)
@@ -81,10 +81,12 @@ class Folder:
     def first_line(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
-            start = bytes(stream.readNBytes(_LONGEST_LINE_BYTES))
+            pieces = [bytes(stream.readNBytes(_READ_BYTES))]
+            while len(pieces[-1]) == _READ_BYTES and not re.search(b"[\r\n]", pieces[-1]):
+                pieces.append(bytes(stream.readNBytes(_READ_BYTES)))
         finally:
             stream.close()
-        return next(iter(start.splitlines()), b"").decode("utf-8-sig", errors="replace")
+        return next(iter(b"".join(pieces).splitlines()), b"").decode("utf-8-sig", errors="replace")
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. It is an error if the name is taken."""

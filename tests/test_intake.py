@@ -131,3 +131,8 @@ def test_json_files_with_mixed_types_and_stray_fields(run, inbox):
         (None, None, None, "3"),
         ("Зона", None, None, None),
     ]
+
+
+def test_a_very_long_header_is_read_whole(run, inbox):
+    (inbox / "a.csv").write_text("x" * 100_000 + "," + HEADER + "1,A,,oil\n")
+    assert land(run, inbox) == ["a.csv"] and landed(run, "vin", "service_type") == [("A", "oil")]

@@ -75,6 +75,14 @@ def test_a_bad_field_is_null_but_a_bad_payload_is_all_null(spark):
         '{"VIN": "A", "speed": 4294967296, "lat": 1e1}': (None, None, 10.0),
         '{"vin": "A", "speed": 5': nothing,
         '{"vin": "A"} trailing': nothing,
+        '{"vin":"A"},"x":1': nothing,
+        '{"vin":"A"},"reading":{"vin":"B"}': nothing,
+        '{"vin":"A"},{"vin":"B"}': nothing,
+        '{"vin":"A"},{"seal":"0"}]': nothing,
+        '{"vin": 1e3, "seal": 7, "speed": 5}': ("1e3", 5, None),
+        '{"x": "\\"vin\\": 2,", "vin" : -1.50 }': ("-1.50", None, None),
+        '{"vin": 01}': nothing,
+        "7": nothing,
         '[{"vin": "A"}]': nothing,
         "{'vin': 'A'}": nothing,
         "": nothing,
@@ -89,3 +97,5 @@ def test_kafka_records_become_messages(spark):
     records = spark.createDataFrame([(None, "é".encode(), "telemetry", 3, 9, None)], schema)
     assert rows_of(as_messages(records), "log_partition", "log_offset", "payload") == [(3, 9, "é")]
     assert kafka_options("broker:9092", "telemetry", 1000)["maxOffsetsPerTrigger"] == "1000"
+    assert kafka_options("broker:9092", "telemetry")["failOnDataLoss"] == "true"
+    assert kafka_options("broker:9092", "telemetry", skip_expired=True)["failOnDataLoss"] == "false"
