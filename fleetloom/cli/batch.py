@@ -13,7 +13,7 @@ from fleetloom.storage.scratch import scratch_scope
 jobs = Jobs()
 
 _BATCH = ("lake", "run-time", "policy")
-_FILES = (*_BATCH, "inbox")
+_FILES = (*_BATCH, "inbox", "trust-file-times")
 _WAREHOUSE = ("warehouse-url", "warehouse-properties")
 
 

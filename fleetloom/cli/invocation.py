@@ -41,6 +41,7 @@ OPTIONS = {
     "run-time": {"type": utc_time, "help": "the moment that the run stands for, in UTC (default: now)"},
     "policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "JSON file of the rules to change"},
     "inbox": {"required": True, "help": "folder with one subfolder of delivered files per feed"},
+    "trust-file-times": {"action": "store_true", "help": "take a file of unchanged size and time to be unchanged"},
     "feed": {"required": True, "choices": list(FEED_COLUMNS)},
     "calendar": {"required": True, "help": "the date dimension as CSV with a header"},
     "warehouse-url": {"help": "JDBC URL of the database that gets a copy of the results"},
@@ -89,7 +90,8 @@ class Invocation:
         return Run(self.lake, self.as_of, self.arguments.policy, warehouse)
 
     def land(self, feed: str) -> list[str]:
-        return land_files(self.lake, feed, f"{self.arguments.inbox}/{feed}", self.as_of.isoformat())
+        given = self.arguments
+        return land_files(self.lake, feed, f"{given.inbox}/{feed}", self.as_of.isoformat(), given.trust_file_times)
 
     def feed(self, name: str) -> Feed:
         """Land the feed's new files and return all of it."""

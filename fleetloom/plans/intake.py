@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.plans.lake import Lake
+from fleetloom.sources.checksums import content_tags
 from fleetloom.sources.deliveries import (
     BadDeliveryError,
     Feed,
@@ -55,9 +56,8 @@ def landed_feed(lake: Lake, feed: str) -> Feed:
     return Feed(rows, {name: record["content"] for name, record in handled_files(lake, feed).items()})
 
 
-def _outline(files: Sequence[FileInfo]) -> list[int]:
-    """The size and time of a delivery. While they stay the same, its content is taken to as well."""
-    return [sum(file.size for file in files), max(file.modified for file in files)]
+def _outlines(deliveries: Deliveries) -> dict[str, str]:
+    return {name: " ".join(f"{file.size}@{file.modified}" for file in files) for name, files in deliveries.items()}
 
 
 def _numbered_rows(spark: SparkSession, feed: str, deliveries: Deliveries, arrivals: Sequence[str]) -> DataFrame:
@@ -75,7 +75,9 @@ def _numbered_rows(spark: SparkSession, feed: str, deliveries: Deliveries, arriv
 
 
 @scratch_scope()
-def _land(lake: Lake, feed: str, deliveries: Deliveries, arrivals: Sequence[str], run_label: str) -> list[str]:
+def _land(
+    lake: Lake, feed: str, deliveries: Deliveries, tags: Mapping[str, str], arrivals: Sequence[str], run_label: str
+) -> list[str]:
     """Store those of the deliveries whose content is new, and mark them all, in one commit."""
     rows = _numbered_rows(lake.spark, feed, deliveries, arrivals)
     delivery = Feed(rows, dict.fromkeys(deliveries, "empty") | dict(Feed.of(rows).files))
@@ -85,37 +87,36 @@ def _land(lake: Lake, feed: str, deliveries: Deliveries, arrivals: Sequence[str]
         loads = files.get(name, {}).get("loads", 0) + 1
         files[name] = {"content": delivery.files[name], "run": run_label, "loads": loads}
     for name in deliveries:
-        files[name]["outline"] = _outline(deliveries[name])
+        files[name]["tag"] = tags[name]
     lake.landing[feed].replace_where(changed, delivery.only(changed).rows, {"files": files, "arrivals": arrivals})
     return changed
 
 
-def land_files(lake: Lake, feed: str, inbox: str, run_label: str) -> list[str]:
+def land_files(lake: Lake, feed: str, inbox: str, run_label: str, trust_file_times: bool = False) -> list[str]:
     """Land the inbox's new and changed files of a feed, and return their names.
 
-    Only files whose size or time differs from the record are read, all at once. If that fails they
-    are tried one by one, so that a bad file doesn't hold up the rest.
+    Only files whose bytes differ from the record are parsed, all at once. If that fails they are tried
+    one by one, so that a bad file doesn't hold up the rest. With `trust_file_times`, a file of unchanged
+    size and time isn't opened at all, which is faster on a store without ETags but can miss a correction.
     """
     folder, known = Folder(lake.spark, inbox), handled_files(lake, feed)
     if not folder.exists():
         raise FileNotFoundError(f"there is no inbox for {feed} at {inbox}")
-    candidates = {
-        name: files
-        for name, files in deliveries_in(folder, ".csv" if feed in CSV_FEEDS else ".json").items()
-        if known.get(name, {}).get("outline") != _outline(files)
-    }
+    delivered = deliveries_in(folder, ".csv" if feed in CSV_FEEDS else ".json")
+    tags = _outlines(delivered) if trust_file_times else content_tags(lake.spark, delivered)
+    candidates = {name: files for name, files in delivered.items() if known.get(name, {}).get("tag") != tags[name]}
     # A file's place in this list fixes its line ids for good.
     arrivals = lake.landing[feed].note("arrivals", [])
     arrivals += sorted(candidates.keys() - set(arrivals))
     try:
-        return _land(lake, feed, candidates, arrivals, run_label) if candidates else []
+        return _land(lake, feed, candidates, tags, arrivals, run_label) if candidates else []
     except _FILE_FAILURES as failure:
         log.warning("landing %s file by file after: %s", feed, failure)
 
     landed, failures = [], {}
     for name, files in candidates.items():
         try:
-            landed += _land(lake, feed, {name: files}, arrivals, run_label)
+            landed += _land(lake, feed, {name: files}, tags, arrivals, run_label)
         except _FILE_FAILURES as failure:
             failures[name] = failure
     if failures:

@@ -18,6 +18,8 @@ class FileInfo:
     size: int
     modified: int
     is_folder: bool
+    # The store's own tag of the content, where it keeps one.
+    etag: str | None = None
 
 
 class Folder:
@@ -64,13 +66,25 @@ class Folder:
         """What lies directly in the folder, in name order."""
         if not self.exists():
             return []
-        found = []
+        found, has_etags = [], self._fs.hasPathCapability(self._location, "fs.capability.etags.available")
         for status in self._fs.listStatus(self._location):
-            path = status.getPath()
+            path, is_folder = status.getPath(), status.isDirectory()
             size, modified = status.getLen(), status.getModificationTime()
-            found.append(FileInfo(path.getName(), path.toString(), size, modified, status.isDirectory()))
+            etag = status.getEtag() if has_etags and not is_folder else None
+            found.append(FileInfo(path.getName(), path.toString(), size, modified, is_folder, etag))
         return sorted(found, key=lambda entry: entry.name)
 
+    def names_matching(self, pattern: str) -> set[str]:
+        """The last parts of the paths below the folder that match a glob pattern."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return {status.getPath().getName() for status in self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))}
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder, with all that it holds, an address that is free."""
+        self._fs.mkdirs(target._location.getParent())
+        if target.exists() or not self._fs.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -136,3 +136,12 @@ def test_json_files_with_mixed_types_and_stray_fields(run, inbox):
 def test_a_very_long_header_is_read_whole(run, inbox):
     (inbox / "a.csv").write_text("x" * 100_000 + "," + HEADER + "1,A,,oil\n")
     assert land(run, inbox) == ["a.csv"] and landed(run, "vin", "service_type") == [("A", "oil")]
+
+
+@pytest.mark.parametrize(("trust_file_times", "day"), [(False, "2026-04-01"), (True, "2026-03-01")])
+def test_a_correction_of_the_same_size_and_time_lands_unless_times_are_trusted(run, inbox, trust_file_times, day):
+    for month in ("03", "04"):
+        (inbox / "a.csv").write_text(f"{HEADER}A,2026-{month}-01,\n")
+        os.utime(inbox / "a.csv", (1000, 1000))
+        land_files(run.lake, FEED, str(inbox), month, trust_file_times)
+    assert landed(run, "service_date") == [(day,)]
