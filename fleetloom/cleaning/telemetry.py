@@ -6,26 +6,33 @@ every usable reading, assigned or not.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.cleaning.verdicts import accepted, rejected
 from fleetloom.functions.geo import MAX_LAT, MAX_LONG, has_position
 from fleetloom.functions.parsing import reading_time
-from fleetloom.functions.rules import REASON, first_reason
+from fleetloom.functions.rules import REASON, first_reason, unless
 from fleetloom.functions.text import is_driver_id, is_vin, normal_id
 from fleetloom.functions.times import day_text, month_of
-from fleetloom.operators.intervals import with_interval
-from fleetloom.operators.keyed import last_per_key, with_computed_once
-from fleetloom.operators.skew import EVEN, Skew, measure_skew
+from fleetloom.operators.intervals import JOINED_INTERVALS, with_interval
+from fleetloom.operators.keyed import groups_larger_than, last_per_key, with_computed_once
+from fleetloom.operators.skew import BROADCAST_ROWS, EVEN, Skew, measure_skew
 from fleetloom.policy import DEFAULT_POLICY, Policy
 
 TIME = "event_timestamp"
 READING_KEY = ["vin", TIME]
 READING_COLUMNS = ["vin", "driver_id", "speed", "lat", "long", TIME]
 
+# Of several rows for one vin and time, the greatest by these columns stays.
+BEST_OF = ["speed", "lat", "long", "driver_id"]
+
 UNASSIGNED = "ASSIGNMENT_NOT_FOUND"
 
+# Verdicts have this column if screening has already ranked the rows of each reading.
+_IS_BEST = "is_best"
+_DRIVERS_PER_VEHICLE = 8
+
 
 def usable_readings(raw: DataFrame, *more_columns: str) -> DataFrame:
     """Rows with a well-formed vin and a readable time, both normalised. Repeats stay."""
@@ -85,26 +92,73 @@ def check_format(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return timed.withColumn(REASON, first_reason(rules))
 
 
-def screen_telemetry(raw: DataFrame, history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Check the format, then that the driver had the vehicle at that moment.
+def _judged(matched: DataFrame, is_assigned: Column) -> DataFrame:
+    return matched.withColumn(REASON, F.coalesce(REASON, F.when(unless(is_assigned), UNASSIGNED)))
 
-    Both ends of a term count. A good row at the instant where two terms of its driver meet may
-    come out twice, which `clean_telemetry` undoes; a rejected row never does.
-    """
-    checked = check_format(raw.select(*READING_COLUMNS), policy).withColumn("_driver", F.upper("driver_id"))
+
+def _screen_by_join(raw: DataFrame, checked: DataFrame, history: DataFrame) -> DataFrame:
     terms = history.selectExpr("vin", "driver_id AS _driver", "start_date", "end_date")
     # Rejected rows ask for no moment, so they can't match at all.
-    asked = checked.withColumn("_moment", F.when(F.isnull(REASON), F.col("reading_time")))
+    moment = F.when(F.isnull(REASON), F.col("reading_time"))
+    asked = checked.withColumns({"_driver": F.upper("driver_id"), "_moment": moment})
     keys = raw.select(normal_id("vin").alias("vin"), F.upper("driver_id").alias("_driver"))
     matched = with_interval(asked, terms, keys.columns, "_moment", "_term", end_included=True, moment_keys=keys)
-    reason = F.coalesce(REASON, F.when(F.isnull("_term"), UNASSIGNED))
-    return matched.select(*READING_COLUMNS, "reading_time", reason.alias(REASON))
+    return _judged(matched, F.isnotnull("_term")).select(*checked.columns)
+
+
+def _screen_in_lanes(checked: DataFrame, history: DataFrame, skew: Skew) -> DataFrame:
+    """Shuffle the rows once, by vin and lane, and both check and rank them there.
+
+    A busy vin has many lanes, which its times are dealt into, and each lane gets a copy of its terms.
+    Malformed rows meet no terms, and stay as spread out as they came.
+    """
+    lanes = F.lit(1) if skew == EVEN else F.when(skew.is_hot(), skew.slices).otherwise(1)
+    lane = F.when(F.isnull(REASON), F.pmod(F.hash("reading_time"), lanes)).otherwise(-1 - F.spark_partition_id())
+    terms = history.groupBy("vin").agg(F.collect_list(F.struct("driver_id", "start_date", "end_date")).alias("_terms"))
+    terms = terms.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    matched = checked.withColumn("_lane", lane).join(terms.hint("shuffle_hash"), ["vin", "_lane"], "left")
+    holds = "t.start_date <= reading_time AND (t.end_date IS NULL OR reading_time <= t.end_date)"
+    rivals = Window.partitionBy("vin", "_lane", "reading_time").orderBy(REASON, *map(F.desc, BEST_OF))
+    is_assigned = F.expr(f"exists(_terms, t -> {holds} AND t.driver_id = upper(driver_id))")
+    judged = _judged(matched, is_assigned).select(*checked.columns, "_lane")
+    return judged.select(*checked.columns, (F.row_number().over(rivals) == 1).alias(_IS_BEST))
+
+
+def _lanes_are_even(raw: DataFrame, history: DataFrame, skew: Skew) -> bool:
+    """False if one vin has a mass of terms, or one reading a mass of copies. Lanes can split neither."""
+    most_terms = _DRIVERS_PER_VEHICLE * JOINED_INTERVALS.of(raw.sparkSession)
+    readings = raw.select(normal_id("vin").alias("vin"), TIME)
+    has_few_copies = skew == EVEN or measure_skew(readings, READING_KEY) == EVEN
+    return has_few_copies and groups_larger_than(history, ["vin"], most_terms).isEmpty()
+
+
+def screen_telemetry(
+    raw: DataFrame, history: DataFrame, policy: Policy = DEFAULT_POLICY, more_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Check the format, then that the driver had the vehicle at that moment.
+
+    Both ends of a term count. A good row at the instant where two terms of its driver meet may
+    come out twice, which `clean_telemetry` undoes; a rejected row never does.
+
+    Together with `clean_telemetry`, the rows are parsed once and shuffled once: a short history is
+    broadcast, and a long one meets the rows in the shuffle that also brings their repeats together.
+    """
+    checked = check_format(raw.select(*READING_COLUMNS, *more_columns), policy)
+    if history.count() > BROADCAST_ROWS.of(raw.sparkSession):
+        skew = measure_skew(raw.select(normal_id("vin").alias("vin")), ["vin"])
+        if _lanes_are_even(raw, history, skew):
+            return _screen_in_lanes(checked, history, skew)
+    return _screen_by_join(raw, checked, history)
 
 
 def clean_telemetry(verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One accepted row per vin and time: the greatest by speed, lat, long and driver."""
-    timed = accepted(verdicts).withColumn(TIME, F.col("reading_time")).select(*READING_COLUMNS)
-    return one_row_per_reading(timed, ["speed", "lat", "long", "driver_id"]).withColumns(
+    timed = accepted(verdicts).withColumn(TIME, F.col("reading_time"))
+    if _IS_BEST in verdicts.columns:
+        readings = timed.where(_IS_BEST).select(*READING_COLUMNS)
+    else:
+        readings = one_row_per_reading(timed.select(*READING_COLUMNS), BEST_OF)
+    return readings.withColumns(
         {
             "speed_flag": F.when(is_speeding(policy), "HIGH").otherwise("NORMAL"),
             "event_date": day_text(TIME),

@@ -2,9 +2,10 @@
 
 from fleetloom.cleaning import assignments, fuel, maintenance, registry, telemetry, zones
 from fleetloom.functions.rules import REASON
-from fleetloom.queries.lineage import RUN_TIME
+from fleetloom.operators.skew import BROADCAST_ROWS, SLICE_ROWS
+from fleetloom.queries.lineage import RUN_TIME, Fleet
 from fleetloom.sources.schemas import READING_SCHEMA
-from tests.support import feed_rows, rows_of
+from tests.support import assert_same_rows, defined_result, feed_rows, rows_of
 
 VIN = "AB123456"
 
@@ -141,3 +142,17 @@ def test_a_reading_is_given_the_first_rule_it_breaks(spark):
     }
     raw = spark.createDataFrame([(line, *row) for line, row in enumerate(examples)], f"line int, {READING_SCHEMA}")
     assert dict(rows_of(telemetry.check_format(raw), "line", REASON)) == dict(enumerate(examples.values()))
+
+
+def test_with_a_long_history_readings_are_shuffled_once_and_a_busy_vehicle_is_spread(spark, sample, settings):
+    fleet = Fleet(spark, sample)
+    history = fleet.history
+    settings({BROADCAST_ROWS.setting: "1", SLICE_ROWS.setting: "500", "spark.sql.shuffle.partitions": "32"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    clean = telemetry.clean_telemetry(telemetry.screen_telemetry(fleet.raw("telemetry"), history))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    above_the_readings = plan[: plan.index("telemetry.parquet")]
+    assert plan.count("telemetry.parquet") == above_the_readings.count("Exchange") == 1 and "Broadcast" not in plan
+    assert_same_rows(clean, defined_result("telemetry_clean", sample))
+    placed = clean.selectExpr("vin", "spark_partition_id() AS task").toPandas()
+    assert placed[placed.vin == placed.vin.mode()[0]].task.nunique() > 3
