@@ -36,7 +36,7 @@ def trips(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     moments = readings.groupBy(*READING_KEY).agg(F.max(speed).alias("top_speed"))
     pieces = moments.selectExpr("vin", f"{TIME} AS trip_start", f"{TIME} AS trip_end", "1 AS readings", "top_speed")
     measures = {"readings": F.sum, "top_speed": F.max}
-    return merge_sessions(pieces, "vin", "trip_start", "trip_end", TRIP_GAP_SECONDS, measures)
+    return merge_sessions(pieces, ["vin"], "trip_start", "trip_end", TRIP_GAP_SECONDS, measures)
 
 
 def speeding_episodes(raw: DataFrame, max_gap_seconds: int = 300, policy: Policy = DEFAULT_POLICY) -> DataFrame:

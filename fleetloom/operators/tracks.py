@@ -107,7 +107,7 @@ def collapse_runs(
 
 
 def merge_sessions(
-    pieces: DataFrame, key: str, start: str, end: str, max_gap_seconds: int, measures: Measures
+    pieces: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_seconds: int, measures: Measures
 ) -> DataFrame:
     """Join pieces that overlap or lie at most the gap apart. The result can be merged again.
 
@@ -115,13 +115,13 @@ def merge_sessions(
     before the shuffle, and a key's window is as long as the calendar at most.
     """
     bounds = [F.min(start).alias(start), F.max(end).alias(end), *_merged(measures)]
-    periods = pieces.groupBy(key, period_number(start, max_gap_seconds).alias("_period")).agg(*bounds)
-    along = Window.partitionBy(key).orderBy("_period")
+    periods = pieces.groupBy(*keys, period_number(start, max_gap_seconds).alias("_period")).agg(*bounds)
+    along = Window.partitionBy(*keys).orderBy("_period")
     reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
         periods.withColumn("_pause", seconds_between(reached, start))
         .withColumn("_session", F.count_if(F.col("_pause") > max_gap_seconds).over(along))
-        .groupBy(key, "_session")
+        .groupBy(*keys, "_session")
         .agg(*bounds)
         .drop("_session")
     )

@@ -19,8 +19,8 @@ def latest_version(key: Sequence[str]) -> Fold:
 class LiveTable:
     """A folded table together with the two ways in which a stream can feed it."""
 
-    def __init__(self, spark: SparkSession, folder: str, fold: Fold):
-        self.table = Table(spark, folder, fold=fold)
+    def __init__(self, spark: SparkSession, folder: str, fold: Fold, partition_by: Sequence[str] = ()):
+        self.table = Table(spark, folder, partition_by, fold=fold)
 
     def current(self) -> DataFrame:
         return self.table.read()

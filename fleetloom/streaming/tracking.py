@@ -1,6 +1,6 @@
 """Live figures per vehicle and driver: speeds, positions and time at the wheel."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ from fleetloom.streaming.runner import StreamRun
 _WINDOW = ["vin", "window_start", "window_end"]
 
 
+def _on_days(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Tables that fold day by day are partitioned by `day`, so only these days are read and merged."""
+    return rows.where(F.col("day").between(first or F.col("day"), last or F.col("day"))).drop("day")
+
+
 class SpeedWindows(LiveTable):
     """Each vehicle's speed figures in overlapping windows of time. Repeated rows count each time."""
 
@@ -27,13 +32,13 @@ class SpeedWindows(LiveTable):
         length: str = "10 minutes",
         step: str = "5 minutes",
     ):
-        super().__init__(spark, folder, self._add_up)
+        super().__init__(spark, folder, self._add_up, ["day"])
         self.policy, self.length, self.step = policy, length, step
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("readings", "speeding_readings", "speed_sum"))
-        return parts.groupBy(*_WINDOW).agg(*sums, F.max("top_speed").alias("top_speed"))
+        return parts.groupBy("day", *_WINDOW).agg(*sums, F.max("top_speed").alias("top_speed"))
 
     def start(self, raw: DataFrame, stream: StreamRun) -> StreamingQuery:
         readings = with_speed_from(usable_readings(raw), 0, self.policy)
@@ -42,6 +47,7 @@ class SpeedWindows(LiveTable):
         )
         parts = windowed.selectExpr(
             "vin",
+            "date(window.start) AS day",
             "window.start AS window_start",
             "window.end AS window_end",
             "1 AS readings",
@@ -51,8 +57,9 @@ class SpeedWindows(LiveTable):
         )
         return self.add_partial_results(parts, stream)
 
-    def current(self) -> DataFrame:
-        windows = super().current().withColumn("mean_speed", F.col("speed_sum") / F.col("readings"))
+    def current(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The windows that start on the days from the first to the last, by default all."""
+        windows = _on_days(super().current(), first, last).withColumn("mean_speed", F.expr("speed_sum / readings"))
         return windows.select(*_WINDOW, "readings", "speeding_readings", "mean_speed", "top_speed")
 
 
@@ -75,16 +82,20 @@ class DrivingSessions(LiveTable):
     """Each driver's stretches at the wheel. A late reading that fills a pause joins two of them."""
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, max_gap_seconds: int = 1800):
-        def merge(pieces: DataFrame) -> DataFrame:
-            measures = {"readings": F.sum, "top_speed": F.max}
-            return merge_sessions(pieces, "driver_id", "session_start", "session_end", max_gap_seconds, measures)
+        super().__init__(spark, folder, lambda pieces: self._merged(pieces, "day"), ["day"])
+        self.policy, self.max_gap_seconds = policy, max_gap_seconds
+
+    def _merged(self, pieces: DataFrame, *within: str) -> DataFrame:
+        keys, measures = ["driver_id", *within], {"readings": F.sum, "top_speed": F.max}
+        return merge_sessions(pieces, keys, "session_start", "session_end", self.max_gap_seconds, measures)
 
-        super().__init__(spark, folder, merge)
-        self.policy = policy
+    def current(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The sessions that the readings of the days from the first to the last form, by default all."""
+        return self._merged(_on_days(super().current(), first, last))
 
     def start(self, raw: DataFrame, stream: StreamRun) -> StreamingQuery:
         moving = with_speed_from(with_known_driver(usable_readings(raw)), 1, self.policy)
         pieces = moving.selectExpr(
             "driver_id", f"{TIME} AS session_start", f"{TIME} AS session_end", "1 AS readings", "speed AS top_speed"
         )
-        return self.add_partial_results(pieces, stream)
+        return self.add_partial_results(pieces.withColumn("day", F.to_date("session_start")), stream)

@@ -161,7 +161,7 @@ def test_sessions_of_interleaved_halves_merge_into_those_of_the_whole(spark):
     seconds = random_seconds(300, seed=3)
 
     def merged(pieces):
-        return merge_sessions(pieces, "key", "start", "end", 20, {"size": F.sum})
+        return merge_sessions(pieces, ["key"], "start", "end", 20, {"size": F.sum})
 
     as_pieces = ["key", "time AS start", "time AS end", "1 AS size"]
     halves = [merged(track(spark, seconds[half::2]).selectExpr(*as_pieces)) for half in (0, 1)]
