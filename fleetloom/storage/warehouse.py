@@ -1,10 +1,13 @@
 """The relational database behind the dashboards."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetloom.session import runs_in_one_process
 
@@ -13,6 +16,9 @@ PROPERTY_PREFIX = "spark.fleetloom.warehouse.property."
 
 _DERBY_CLASS = "org.apache.derby.jdbc.EmbeddedDriver"
 
+# Tables load side by side but swap one at a time, since transactions on the catalogue can deadlock.
+_SWAPPING = Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -62,15 +68,65 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make the rows the table's whole content, also if there are none, and return their number.
 
+        They are loaded into a staging table, which takes the table's place in one transaction. A failure
+        therefore leaves the old table, on any database that can roll back changes of schema.
+        """
+        staging, stored = self._staged(table, rows)
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        with self._transaction(rows.sparkSession, table) as (execute, exists):
+            if exists:
+                execute(f"DROP TABLE {table}")
+            execute(rename.format(staging, table))
+        return stored
+
+    def replace_months(self, table: str, months: Collection[str], rows: DataFrame) -> int:
+        """Like `replace`, for a table that differs from the rows only in these values of `month`. Only those are sent.
+
+        If the table is missing, or holds the wrong number of rows afterwards, all rows are sent after all.
+        """
+        spark, dialect = rows.sparkSession, self._dialect(rows.sparkSession)
+        staging, _ = self._staged(table, rows.where(F.col("month").isin(*months)))
+        with self._transaction(spark, table) as (execute, exists):
+            if exists and months:
+                listed = ", ".join(map(dialect.compileValue, months))
+                execute(f"DELETE FROM {table} WHERE CAST({dialect.quoteIdentifier('month')} AS CHAR(7)) IN ({listed})")
+                execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+            execute(f"DROP TABLE {staging}")
+        wanted = rows.count()
+        return wanted if exists and self.count(spark, table) == wanted else self.replace(table, rows)
+
+    def _staged(self, table: str, rows: DataFrame) -> tuple[str, int]:
+        """Load the table's staging table, and return its name and its number of rows.
+
         Each task commits on its own, so one whose executor is lost just after its commit is run again
-        and repeats rows. The count shows that, and the table is then written anew.
+        and repeats rows. The count shows that, and the rows are then loaded anew.
         """
         properties = {"numPartitions": str(self.connections), "batchsize": str(self.batch_size), **self.properties}
-        sent = rows.count()
+        staging, sent = f"{table}_staging", rows.count()
         for _ in range(self.attempts):
-            rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
-            stored = self.count(rows.sparkSession, table)
+            rows.write.jdbc(self.url, staging, mode="overwrite", properties=properties)
+            stored = self.count(rows.sparkSession, staging)
             if stored == sent:
-                return stored
-            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
-        raise PublishError(f"{table} didn't hold its {sent} rows after any of {self.attempts} attempts")
+                return staging, stored
+            log.warning("%s holds %d rows after %d were sent", staging, stored, sent)
+        raise PublishError(f"{staging} didn't hold its {sent} rows after any of {self.attempts} attempts")
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession, table: str) -> Iterator[tuple[Callable[[str], object], bool]]:
+        """A function to execute statements that take effect all together, and whether the table exists."""
+        jdbc, dialect = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc, self._dialect(spark)
+        options = jdbc.JdbcOptionsInWrite(self.url, table, spark._jvm.PythonUtils.toScalaMap(dict(self.properties)))
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            with _SWAPPING:
+                exists = jdbc.JdbcUtils.tableExists(connection, options)
+                connection.setAutoCommit(False)
+                yield connection.createStatement().executeUpdate, exists
+                connection.commit()
+        finally:
+            if not connection.getAutoCommit():
+                connection.rollback()
+            connection.close()
