@@ -5,7 +5,7 @@ from dataclasses import asdict
 
 from fleetloom.analytics.estimates import activity_between
 from fleetloom.cli.invocation import Invocation, Jobs
-from fleetloom.plans import daily, gold, merges, silver
+from fleetloom.plans import daily, gold, merges, publishing, readings, silver
 from fleetloom.queries.catalog import QUERIES
 from fleetloom.queries.lineage import POLICY_SETTING, RUN_TIME_SETTING
 from fleetloom.storage.scratch import scratch_scope
@@ -81,13 +81,19 @@ def load_zones(call: Invocation) -> None:
 @jobs.taking(*_BATCH)
 def load_telemetry(call: Invocation) -> dict:
     """Rebuild the clean telemetry from all landed readings."""
-    return silver.rebuild_telemetry(call.run, call.landed_readings())
+    return readings.rebuild_telemetry(call.run, call.landed_readings())
+
+
+@jobs.taking(*_BATCH)
+def refresh_telemetry(call: Invocation) -> dict:
+    """Clean the newly landed readings, and those whose assignment has changed."""
+    return readings.refresh_telemetry(call.run, call.landed_readings())
 
 
 @jobs.taking("lake", "policy")
 def readmit_readings(call: Invocation) -> int:
     """Accept streamed readings that were quarantined before their assignment was delivered."""
-    return silver.readmit_readings(call.lake, call.arguments.policy).count()
+    return readings.readmit_readings(call.lake, call.arguments.policy).count()
 
 
 @jobs.taking("lake")
@@ -98,10 +104,16 @@ def merge_readings(call: Invocation) -> list[dict]:
 
 @jobs.taking(*_BATCH, *_WAREHOUSE)
 def violation_events(call: Invocation) -> None:
-    """Flag clean readings for speeding and restricted zones."""
+    """Flag all clean readings for speeding and restricted zones, overwriting the events."""
     gold.build_violation_events(call.run)
 
 
+@jobs.taking(*_BATCH, *_WAREHOUSE)
+def refresh_violation_events(call: Invocation) -> None:
+    """Flag just the months whose clean readings have changed."""
+    gold.refresh_violation_events(call.run)
+
+
 @jobs.taking(*_BATCH, *_WAREHOUSE)
 def safety_status(call: Invocation) -> dict:
     """Work out each driver's monthly strikes, pay and status."""
@@ -141,7 +153,7 @@ def monthly_reports(call: Invocation) -> int:
 @jobs.taking(*_BATCH, *_WAREHOUSE)
 def publish(call: Invocation) -> dict:
     """Replace the five warehouse tables."""
-    return gold.publish_warehouse(call.run)
+    return publishing.publish_warehouse(call.run)
 
 
 @jobs.taking(*_BATCH)

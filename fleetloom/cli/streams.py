@@ -36,7 +36,7 @@ def stream_distinct_readings(call: Invocation) -> None:
     ingest.deduplicate_readings(call.reading_stream(), table, call.stream).awaitTermination()
 
 
-def _watch_zones(call: Invocation, job_type: type[safety.ViolationAlerts]) -> None:
+def _watch_zones(call: Invocation, job_type: type[safety.ZoneWatch]) -> None:
     job = job_type(call.spark, call.arguments.out, call.arguments.policy)
     job.start(call.reading_stream(), call.lake.zones.read(), call.stream).awaitTermination()
 
@@ -83,7 +83,7 @@ def stream_sessions(call: Invocation) -> None:
 def stream_refuel_gaps(call: Invocation) -> None:
     """Alert when a landed receipt follows the vehicle's previous one too soon."""
     job = refuelling.RefuelGapAlerts(call.spark, call.arguments.out, call.arguments.policy)
-    job.start(call.receipt_stream(), call.stream).awaitTermination()
+    job.follow(call.lake.landing["fuel_transactions"], call.stream, call.arguments.batch_limit).awaitTermination()
 
 
 @jobs.taking(*_TOPIC, "out")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import union_all
-from fleetloom.plans import gold, silver
+from fleetloom.plans import gold, publishing, readings, silver
 from fleetloom.plans.lake import Run
 from fleetloom.session import side_by_side
 from fleetloom.sources.deliveries import Feed
@@ -27,8 +27,8 @@ def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> DataFrame:
     """The midnight run. Returns the number of rows read back from each table it stores.
 
-    Pass no telemetry if the stream keeps the clean table current. Reports are written only on the
-    first of a month.
+    Only new readings are cleaned, and only their months flagged again. Pass no telemetry if the stream
+    keeps the clean table current. Reports are written only on the first of a month.
     """
     lake = run.lake
 
@@ -36,7 +36,7 @@ def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> Da
         silver.load_registry(run, feeds("vehicle_registry"))
         silver.load_assignments(run, feeds("vehicle_assignment"))
         if landed_telemetry is not None:
-            silver.rebuild_telemetry(run, landed_telemetry)
+            readings.refresh_telemetry(run, landed_telemetry)
 
     def build_fleet() -> None:
         gold.build_asset_history(run)
@@ -47,7 +47,7 @@ def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> Da
             gold.write_monthly_reports(run)
 
     side_by_side(lake.spark, load_vehicles_and_readings, lambda: silver.load_zones(run, feeds("restricted_zones")))
-    gold.build_violation_events(run)
+    gold.refresh_violation_events(run)
     gold.build_safety_status(run)
     side_by_side(lake.spark, build_fleet, write_reports)
     return _row_counts(
@@ -59,7 +59,7 @@ def safety_run(run: Run, feeds: Feeds, landed_telemetry: DataFrame | None) -> Da
             "violation_events": lake.violations.read(),
             "driver_safety_status": lake.safety.read(),
             "asset_history": lake.assets.read(),
-            "active_fleet_snapshot": gold.last_snapshot(run),
+            "active_fleet_snapshot": publishing.last_snapshot(lake),
             "driver_monthly_reports": gold.stored_reports(run),
         }
     )

@@ -23,7 +23,10 @@ def is_lake(spark: SparkSession, folder: str) -> bool:
 
 
 class Lake:
-    """All tables under one root: raw in `bronze`, trusted in `silver`, results in `gold`, and a `quarantine`."""
+    """All tables under one root: raw in `bronze`, trusted in `silver`, results in `gold`, and a `quarantine`.
+
+    `results` has plain Parquet copies of the main results for other tools.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
@@ -52,7 +55,7 @@ class Lake:
         self.calendar = table("silver/dim_date")
 
         self.quarantine = {
-            "telemetry": table("quarantine/telemetry", "run_date", REASON),
+            "telemetry": table("quarantine/telemetry", "run_date", REASON, replace_by=REASON),
             "vehicle_registry": table("quarantine/vehicle_registry"),
             "vehicle_assignment": table("quarantine/vehicle_assignment", replace_by="rejected_with"),
             "fuel_transactions": table("quarantine/fuel_transactions", replace_by="source_file"),
@@ -60,7 +63,7 @@ class Lake:
             "restricted_zones": table("quarantine/restricted_zones"),
         }
 
-        self.violations = table("gold/violation_events", "month", sort_by=["strike_flag"])
+        self.violations = table("gold/violation_events", "month", replace_by="month", sort_by=["strike_flag"])
         self.safety = table("gold/driver_safety_status", "month")
         self.assets = table("gold/asset_history")
         self.snapshots = table("gold/active_fleet_snapshot", "snapshot_date", replace_by="snapshot_date")
@@ -69,6 +72,7 @@ class Lake:
         self.rejects = table("gold/rejects", "feed")
         self.activity = table("gold/daily_activity")
         self.reports = f"{self.root}/gold/driver_monthly_reports"
+        self.results = f"{self.root}/results"
 
 
 @dataclass(frozen=True)

@@ -57,11 +57,11 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 def merge_readings(lake: Lake, raw: DataFrame) -> DataFrame:
     """Add the readings that aren't stored yet, and return each month's counts around the merge.
 
-    Stored files are never rewritten, and only the days that the new rows fall on are compared.
+    Stored files are never rewritten, and only the hours that the new rows fall in are compared.
     """
     table = lake.readings
     incoming = materialize(distinct_readings(raw))
-    table.append(unseen_rows(incoming, table, READING_KEY))
+    table.append(unseen_rows(incoming, table, READING_KEY, TIME))
     sides = {"incoming": incoming, "added": table.added_in(table.version()), "stored_after": table.read()}
     counts = union_all([rows.select("month", F.lit(side).alias("side")) for side, rows in sides.items()])
     totals = counts.groupBy("month").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))

@@ -19,12 +19,12 @@ def _once(spark: SparkSession) -> StreamRun:
     return StreamRun(checkpoint=scratch_path(spark))
 
 
-def _drained(job: LiveTable | safety.ViolationAlerts, rows: DataFrame, **inputs) -> DataFrame:
+def _drained(job: LiveTable | safety.ZoneWatch, rows: DataFrame, **inputs) -> DataFrame:
     job.start(rows, stream=_once(rows.sparkSession), **inputs).awaitTermination()
     return job.current()
 
 
-def _watching_zones(job_type: type[safety.ViolationAlerts], fleet: Fleet) -> DataFrame:
+def _watching_zones(job_type: type[safety.ZoneWatch], fleet: Fleet) -> DataFrame:
     job = job_type(fleet.spark, scratch_path(fleet.spark), fleet.policy)
     return _drained(job, fleet.tables.stream("telemetry"), zones=fleet.zones)
 

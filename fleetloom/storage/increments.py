@@ -1,11 +1,12 @@
 """Adding to a table without repeating rows."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import day_text, month_of
+from fleetloom.functions.times import MICROS_PER_SECOND, day_text, month_of, period_number
 from fleetloom.operators.keyed import lookup
 from fleetloom.session import Limit
 from fleetloom.storage.scratch import materialize
@@ -13,33 +14,47 @@ from fleetloom.storage.tables import Table
 
 COMPACTED_BATCHES = Limit("spark.fleetloom.batchesPerCompaction", 64)
 
+# The note in which a table says until when its stream remembers each day's keys. Rebuilding the table clears it.
+MEMORY = "memory"
+
+_MOST_SPANS = 24
+
 
 def with_dates(rows: DataFrame, time: str) -> DataFrame:
     """Add `event_date` and `month`, by which stored rows are found again."""
     return rows.withColumns({"event_date": day_text(time), "month": month_of(time)})
 
 
-def dated_table(spark: SparkSession, path: str, *partition_by: str) -> Table:
-    """A table for rows dated by `with_dates`, laid out so that reading a day skips the other days."""
-    return Table(spark, path, ["month", *partition_by], sort_by=["event_date"])
+def dated_table(spark: SparkSession, path: str, *partition_by: str, time: str = "event_timestamp") -> Table:
+    """A table for rows dated by `with_dates`, laid out so that reading some moments skips the others."""
+    return Table(spark, path, ["month", *partition_by], replace_by="month", sort_by=[time])
 
 
-def stored_on_same_days(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's rows on the days of the given ones."""
-    days = rows.select("month", "event_date").distinct().collect()
-    months, dates = {day.month for day in days}, {day.event_date for day in days}
-    return table.read().where(F.col("month").isin(*months) & F.col("event_date").isin(*dates))
+def stored_at_same_times(table: Table, rows: DataFrame, time: str, reach_seconds: int = 0) -> DataFrame:
+    """The table's rows within reach of the given ones' times, and some between those. Parquet skips the rest.
+
+    One span per hour with a row is collected. If they are many, those with the least between them are joined.
+    """
+    moment, reach = F.unix_micros(time), reach_seconds * MICROS_PER_SECOND
+    hours = rows.groupBy(period_number(time, 3600)).agg(F.min(moment) - reach, F.max(moment) + reach).collect()
+    spans = sorted(hour[1:] for hour in hours)
+    widest_gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _MOST_SPANS - 1]
+    is_wanted = F.lit(False)
+    for first, stop in pairwise(sorted({0, *widest_gaps, len(spans)})):
+        start, end = (F.timestamp_micros(F.lit(edge)) for edge in (spans[first][0], spans[stop - 1][1]))
+        is_wanted |= F.col("month").between(month_of(start), month_of(end)) & F.col(time).between(start, end)
+    return table.read().where(is_wanted)
 
 
-def unseen_rows(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-    """Those rows, unique by key and dated by `with_dates`, whose key the table doesn't hold.
+def unseen_rows(rows: DataFrame, table: Table, key: Sequence[str], time: str) -> DataFrame:
+    """Those rows, unique by a key that includes their time, whose key the table doesn't hold.
 
     The table is first cut down to the offered keys, so a small batch makes Spark scan it but not shuffle it.
     """
     if not table.exists():
         return rows
     offered = materialize(rows)
-    seen = lookup(stored_on_same_days(table, offered).select(*key), offered.select(*key), key, "left_semi")
+    seen = lookup(stored_at_same_times(table, offered, time).select(*key), offered.select(*key), key, "left_semi")
     return lookup(offered, seen, key, "left_anti")
 
 

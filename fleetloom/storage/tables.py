@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 # The column that says which write a row came from. Later writes have greater values.
 VERSION = "version"
 
+# The folder with a file per commit, named by its number.
+COMMITS = "_commits"
+
 _MAX_COMPACTIONS = 2
 
 Notes = Mapping[str, Any]
@@ -36,7 +40,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Part:
-    """The folder of one write, with the `replace_by` values it was written for and those rewritten since."""
+    """The folder of one write, with the `replace_by` values that it holds and those rewritten since."""
 
     name: str
     holds: Sequence[str] = ()
@@ -55,7 +59,8 @@ class _Commit:
 class Table:
     """A table that jobs replace, add to or merge into.
 
-    A table with `replace_by` is written only through `replace_where`, some values of that column at a time.
+    A table with `replace_by` can be rewritten some values of that column at a time. Unless it is also
+    partitioned by that column, `replace_where` is the only way to write it.
 
     With a `fold`, rows are updated by appending: reading folds each key's rows into its current one, so
     an update costs as much as the change. The fold gets the rows with their `version` and must give the
@@ -80,7 +85,7 @@ class Table:
         self.sort_by = list(sort_by)
         self.replace_by = replace_by
         self.fold = fold or (lambda rows: rows)
-        self._commits = Folder(spark, f"{path}/_commits")
+        self._commits = Folder(spark, f"{path}/{COMMITS}")
         self._version = 0
         # A version never changes, so reading it again needn't list its files again.
         self._last_read: dict[int, DataFrame] = {}
@@ -117,16 +122,19 @@ class Table:
         commit = self._commit(version)
         return self._scan(commit, commit.parts[-1:]).drop(VERSION)
 
-    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows gained from one version to another, or None if more than appending has happened."""
-        commits = [self._commit(version) for version in range(earlier + 1, later + 1)]
-        if any(commit.action == "replace" for commit in commits):
-            return None
-        parts = [commit.parts[-1] for commit in commits if commit.action == "append"]
-        folder = Folder(self.spark, self.path)
-        if not all(folder.has(part.name) for part in parts):
-            return None
-        return self._scan(self._commit(later), parts).drop(VERSION) if parts else self.read(later).limit(0)
+    def left_of(self, versions: Collection[int]) -> DataFrame:
+        """The rows that those commits wrote and that haven't been replaced or compacted since."""
+        commit, prefixes = self._commit(), tuple(map(_part_prefix, versions))
+        parts = [part for part in commit.parts if part.name.startswith(prefixes)]
+        return self._scan(commit, parts).drop(VERSION) if parts else self.read().limit(0)
+
+    def changed_between(self, earlier: int, later: int) -> list[str]:
+        """The values of `replace_by` whose rows may differ from one version to the other."""
+        before, after = (
+            {(part.name, value) for part in self._commit(version).parts for value in {*part.holds} - {*part.replaced}}
+            for version in (earlier, later)
+        )
+        return sorted({value for _, value in before ^ after})
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole table. They may be computed from its current contents."""
@@ -191,7 +199,8 @@ class Table:
     def _write(
         self, action: str, after: int, kept: Sequence[_Part], rows: DataFrame, notes: Notes | None, **details: Any
     ) -> None:
-        if bool(self.replace_by) != ("holds" in details):
+        is_by_partition = self.replace_by in self.partition_by
+        if not is_by_partition and bool(self.replace_by) != ("holds" in details):
             raise ValueError(f"{self.path} takes replace_where if it has replace_by, and then nothing else")
         part = _Part(f"{_part_prefix(after + 1)}-{uuid.uuid4().hex[:8]}", **details)
         if self.sort_by:
@@ -199,6 +208,10 @@ class Table:
         elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(f"{self.path}/{part.name}", partitionBy=self.partition_by)
+        if is_by_partition:
+            pattern = f"{part.name}/{'*/' * self.partition_by.index(self.replace_by)}{self.replace_by}=*"
+            names = Folder(self.spark, self.path).names_matching(pattern)
+            part = replace(part, holds=sorted(unquote(name.partition("=")[2]) for name in names))
         commit = _Commit(action, rows.schema.jsonValue(), [*kept, part], {**self._commit(after).notes, **(notes or {})})
         self._commits.create_text(_commit_name(after + 1), json.dumps(asdict(commit)))
         log.info("%s is at version %d (%s)", self.path, after + 1, action)

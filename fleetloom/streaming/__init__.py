@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the telemetry topic and the fuel feed.
 
-Trackers upload trips weeks late and some have clocks set decades off, so no stream uses a
-watermark, which would drop the former and be thrown by the latter. State that would then grow
-without end is kept in tables instead: repeats are found by looking at the stored rows of the same
-days, and totals are stored as partial results that merge. Only aggregates with few keys use Spark's
-state store. Every table takes each batch exactly once.
+Trackers upload trips weeks late and some have clocks set decades off, so no stream has a watermark on
+the readings' own time, which would drop the former and be thrown by the latter. Repeats are found in
+Spark's state store, or in the stored table once that has forgotten them, and totals are stored as
+partial results that merge. Every table takes each batch exactly once.
 """

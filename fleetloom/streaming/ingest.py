@@ -9,22 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetloom.cleaning.telemetry import (
     READING_COLUMNS,
     READING_KEY,
+    TIME,
+    check_format,
     clean_telemetry,
     screen_telemetry,
     telemetry_quarantine,
+    usable_readings,
 )
+from fleetloom.cleaning.verdicts import accepted
 from fleetloom.functions.text import normal_id
+from fleetloom.operators.keyed import union_all
 from fleetloom.operators.skew import BROADCAST_ROWS, spread_join
 from fleetloom.plans.lake import Lake
-from fleetloom.plans.merges import distinct_readings
-from fleetloom.plans.silver import readmit_readings
+from fleetloom.plans.readings import READMITTED_FOR, readmit_readings
 from fleetloom.policy import DEFAULT_POLICY, Policy
+from fleetloom.session import Limit
 from fleetloom.sources.topic import decode_messages, landed_reading_stream
-from fleetloom.storage.increments import append_once, holds_batch, unseen_rows
+from fleetloom.storage.increments import append_once, holds_batch, with_dates
 from fleetloom.storage.scratch import materialize
 from fleetloom.storage.tables import Table
+from fleetloom.streaming.repeats import IS_FIRST, append_new, first_arrivals
 from fleetloom.streaming.runner import StreamRun, await_all
 
+# After an outage, the backlog of landed files is cleaned this many at a time.
+CLEANED_FILES = Limit("spark.fleetloom.landedFilesPerBatch", 1000)
+
+_SIGHTING = [*READING_KEY, "driver"]
+
 
 def land_messages(messages: DataFrame, folder: str, stream: StreamRun) -> StreamingQuery:
     """Append every message, decoded but not judged, to a folder of JSON lines exactly once."""
@@ -41,6 +52,20 @@ def _screened(batch: DataFrame, history: DataFrame, policy: Policy) -> DataFrame
     return materialize(screen_telemetry(batch, history, policy))
 
 
+def _sightings(landed: DataFrame, policy: Policy) -> DataFrame:
+    """The first arrival of each well-formed reading under its driver, and under no driver for the first of all."""
+    well_formed = accepted(check_format(landed, policy))
+    driver = F.explode(F.array(F.upper("driver_id"), F.lit(None))).alias("driver")
+    sightings = first_arrivals(well_formed.select("vin", F.col("reading_time").alias(TIME), driver), _SIGHTING)
+    return sightings.select(F.struct(*_SIGHTING).alias("sighting"))
+
+
+def _newly_sighted(readings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Leave out readings whose every driver has come before: those are stored, or wait to be readmitted."""
+    sighted = sightings.groupBy(*READING_KEY).agg(F.bool_or(F.isnull("driver")).alias(IS_FIRST))
+    return readings.join(sighted, READING_KEY).select(*readings.columns, IS_FIRST)
+
+
 def clean_readings(
     landed: DataFrame, lake: Lake, stream: StreamRun, policy: Policy = DEFAULT_POLICY, run_date: date | None = None
 ) -> StreamingQuery:
@@ -52,18 +77,21 @@ def clean_readings(
     """
     table, quarantine = lake.telemetry, lake.quarantine["telemetry"]
 
-    def store(rows: DataFrame, batch: str) -> None:
+    def store(rows_and_sightings: DataFrame, batch: str) -> None:
+        both = materialize(rows_and_sightings)
+        rows, sightings = both.where("sighting IS NULL"), both.where("sighting IS NOT NULL").select("sighting.*")
         # A replay must split its rows as the first attempt did, whatever has become of the history since.
         history = quarantine.note("history") if holds_batch(quarantine, batch) else lake.history.version()
         verdicts = _screened(rows, lake.history.read(history), policy)
         rejects = telemetry_quarantine(verdicts).withColumn("run_date", F.lit(run_date or datetime.now(UTC).date()))
-        append_once(quarantine, batch, lambda: rejects, history=history)
-        readings, readmitted_for = clean_telemetry(verdicts, policy), table.note("history", history)
-        append_once(table, batch, lambda: unseen_rows(readings, table, READING_KEY), history=readmitted_for)
+        readmitted_for = quarantine.note(READMITTED_FOR, history)
+        append_once(quarantine, batch, lambda: rejects, history=history, **{READMITTED_FOR: readmitted_for})
+        readings = _newly_sighted(clean_telemetry(verdicts, policy), sightings)
+        append_new(table, batch, readings, READING_KEY, TIME, arrivals=sightings)
         if readmitted_for != lake.history.version():
             readmit_readings(lake, policy)
 
-    return stream.for_each_batch(landed, store)
+    return stream.for_each_batch(union_all([landed.select(*READING_COLUMNS), _sightings(landed, policy)]), store)
 
 
 def run_telemetry(
@@ -74,7 +102,7 @@ def run_telemetry(
     try:
         if stream.interval is None:
             landing.awaitTermination()
-        landed = landed_reading_stream(lake.spark, lake.telemetry_landing)
+        landed = landed_reading_stream(lake.spark, lake.telemetry_landing, CLEANED_FILES.of(lake.spark))
         cleaning = clean_readings(landed, lake, stream.stage("cleaning"), policy, run_date)
         await_all([landing, cleaning] if stream.interval else [cleaning])
     finally:
@@ -85,6 +113,6 @@ def deduplicate_readings(raw: DataFrame, table: Table, stream: StreamRun) -> Str
     """Store each usable vin and time once, however often and however late it arrives."""
 
     def store(rows: DataFrame, batch: str) -> None:
-        append_once(table, batch, lambda: unseen_rows(distinct_readings(rows), table, READING_KEY))
+        append_new(table, batch, with_dates(rows, TIME), READING_KEY, TIME)
 
-    return stream.for_each_batch(raw, store)
+    return stream.for_each_batch(first_arrivals(usable_readings(raw), READING_KEY), store)

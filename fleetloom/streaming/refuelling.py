@@ -9,7 +9,9 @@ from fleetloom.functions.times import period_number, seconds_between
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.ordered import previous, scan
 from fleetloom.policy import DEFAULT_POLICY, Policy
-from fleetloom.storage.increments import append_once, dated_table, stored_on_same_days, unseen_rows, with_dates
+from fleetloom.sources.topic import file_stream
+from fleetloom.storage.increments import append_once, dated_table, stored_at_same_times, unseen_rows, with_dates
+from fleetloom.storage.tables import COMMITS, Table
 from fleetloom.streaming.live_table import LiveTable, latest_version
 from fleetloom.streaming.runner import StreamRun
 
@@ -24,16 +26,27 @@ class RefuelGapAlerts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, f"{folder}/alerts", latest_version(_FILL))
-        self.fills = dated_table(spark, f"{folder}/fills")
+        self.fills = dated_table(spark, f"{folder}/fills", time="fill_time")
         self.min_gap = policy.min_refuel_gap_seconds
 
     def start(self, raw: DataFrame, stream: StreamRun) -> StreamingQuery:
-        return stream.for_each_batch(timed_fills(raw).where("transaction_id IS NOT NULL").select(*_FILL), self._store)
+        return stream.for_each_batch(raw, self._store)
 
-    def _store(self, rows: DataFrame, batch: str) -> None:
+    def follow(self, landing: Table, stream: StreamRun, max_commits: int | None = None) -> StreamingQuery:
+        """Watch a landing table by its commits, so that receipts of stopped writes and replaced files raise nothing."""
+        commits = file_stream(landing.spark, f"{landing.path}/{COMMITS}/*.json", "value string", "text", max_commits)
+        numbers = commits.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1))")
+
+        def store(rows: DataFrame, batch: str) -> None:
+            self._store(landing.left_of([version for (version,) in rows.collect()]), batch)
+
+        return stream.for_each_batch(numbers, store)
+
+    def _store(self, raw: DataFrame, batch: str) -> None:
         is_first = not self.fills.exists()
-        distinct = with_dates(rows.distinct(), "fill_time")
-        added = append_once(self.fills, batch, lambda: unseen_rows(distinct, self.fills, _FILL))
+        fills = timed_fills(raw).where("transaction_id IS NOT NULL").select(*_FILL)
+        distinct = with_dates(fills.distinct(), "fill_time")
+        added = append_once(self.fills, batch, lambda: unseen_rows(distinct, self.fills, _FILL, "fill_time"))
         new = added.select(*_FILL, F.lit(True).alias("is_new"))
         append_once(self.table, batch, lambda: self._alerts(new if is_first else self._around(new)))
 
@@ -42,7 +55,7 @@ class RefuelGapAlerts(LiveTable):
         steps = new.withColumn("step", F.explode(F.lit([-self.min_gap, 0, self.min_gap])))
         near = steps.select("vin", F.timestamp_add("SECOND", "step", "fill_time").alias("fill_time"))
         period = period_number("fill_time", self.min_gap)
-        stored = stored_on_same_days(self.fills, with_dates(near, "fill_time")).withColumn("period", period)
+        stored = stored_at_same_times(self.fills, new, "fill_time", self.min_gap).withColumn("period", period)
         nearby = lookup(stored, near.select("vin", period.alias("period")), ["vin", "period"], "left_semi")
         return lookup(nearby.select(*_FILL), new, _FILL)
 

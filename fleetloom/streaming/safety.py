@@ -1,22 +1,39 @@
 """Live violations, strike counts and suspensions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetloom.cleaning.telemetry import TIME, is_speeding, usable_readings, with_known_driver
+from fleetloom.functions.times import month_of
 from fleetloom.operators.geofence import BoxGrid
-from fleetloom.operators.keyed import first_per_key, lookup
+from fleetloom.operators.keyed import first_per_key
 from fleetloom.policy import DEFAULT_POLICY, Policy
-from fleetloom.storage.increments import append_once, dated_table, unseen_rows, with_dates
+from fleetloom.session import ship_with_tasks
+from fleetloom.storage.increments import append_once, dated_table, with_dates
+from fleetloom.storage.scratch import materialize
 from fleetloom.storage.tables import Table
+from fleetloom.streaming.repeats import append_new, first_arrivals
 from fleetloom.streaming.runner import StreamRun
 
+ship_with_tasks(__name__)
+
 ALERT_COLUMNS = ["driver_id", "vin", TIME, "zone_name", "speeding"]
 
 _DRIVER_MONTH = ["driver_id", "month"]
 
 
+def _alerts(raw: DataFrame, zones: DataFrame, policy: Policy) -> DataFrame:
+    """One alert per speeding reading, and per reading and zone, repeats included. Each distinct one is a strike."""
+    located = BoxGrid(zones).locate(raw, "left").withColumn("speeding", is_speeding(policy))
+    offending = located.where("speeding OR zone_name IS NOT NULL")
+    return with_known_driver(usable_readings(offending, "zone_name", "speeding")).select(*ALERT_COLUMNS)
+
+
 class ViolationAlerts:
     """One stored alert per speeding reading, and per reading and zone. Each alert is a strike."""
 
@@ -25,15 +42,11 @@ class ViolationAlerts:
         self.alerts = dated_table(spark, f"{folder}/alerts")
 
     def start(self, raw: DataFrame, zones: DataFrame, stream: StreamRun) -> StreamingQuery:
-        located = BoxGrid(zones).locate(raw, "left").withColumn("speeding", is_speeding(self.policy))
-        offending = located.where("speeding OR zone_name IS NOT NULL")
-        flagged = with_known_driver(usable_readings(offending, "zone_name", "speeding"))
-        return stream.for_each_batch(flagged.select(*ALERT_COLUMNS), self.store)
+        return stream.for_each_batch(first_arrivals(_alerts(raw, zones, self.policy), ALERT_COLUMNS), self.store)
 
     def store(self, flagged: DataFrame, batch: str) -> DataFrame:
         """Store the batch's alerts that are new, and return them."""
-        distinct = with_dates(flagged.distinct(), TIME)
-        return append_once(self.alerts, batch, lambda: unseen_rows(distinct, self.alerts, ALERT_COLUMNS))
+        return append_new(self.alerts, batch, with_dates(flagged, TIME), ALERT_COLUMNS, TIME)
 
     def current(self) -> DataFrame:
         return self.alerts.read().select(*ALERT_COLUMNS)
@@ -71,39 +84,75 @@ def _earliest_suspension(announced: DataFrame) -> DataFrame:
     return first_per_key(ranked, ["driver_id"], ["suspended_at", "_fewer"]).drop("_fewer")
 
 
-class SuspensionAlerts(ViolationAlerts):
+def _deciding(strikes: pandas.DataFrame, limit: int) -> pandas.DataFrame:
+    """The distinct strikes of each driver and month, through the instant at which they reach the limit."""
+    distinct = strikes.drop_duplicates()
+    return distinct[distinct.groupby(_DRIVER_MONTH)["moment"].rank(method="min") <= limit]
+
+
+def _remember(
+    key: tuple, batches: Iterator[pandas.DataFrame], state: GroupState, limit: int
+) -> Iterator[pandas.DataFrame]:
+    """Keep a month's deciding strikes, and report them whenever they reach the limit or change after that."""
+    kept = before = set(zip(*state.get, strict=True)) if state.exists else set()
+    for batch in batches:
+        strikes = sorted(kept.union(zip(batch["moment"].tolist(), batch["strike"].tolist(), strict=True)))
+        last_moment = strikes[:limit][-1][0]
+        kept = {strike for strike in strikes if strike[0] <= last_moment}
+    if kept != before:
+        state.update(tuple(map(list, zip(*kept, strict=True))))
+        if len(kept) >= limit:
+            yield pandas.DataFrame([(*key, max(kept)[0], len(kept))], columns=[*_DRIVER_MONTH, "moment", "strikes"])
+
+
+class SuspensionAlerts:
     """Announces a suspension in the batch that reaches it, and again whenever late alerts revise it.
 
     The table's rows are the announcements, version by version; `current` is the last word on each driver.
+    Only the first few strikes of a driver's month can decide anything. Those are the stream's state, and
+    each task cuts its rows down to them before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
-        super().__init__(spark, folder, policy)
+        self.policy = policy
         self.table = Table(spark, f"{folder}/suspensions", fold=_earliest_suspension)
 
-    def store(self, flagged: DataFrame, batch: str) -> DataFrame:
-        new = super().store(flagged, batch)
-        return append_once(self.table, batch, lambda: self._announcements(new))
+    def start(self, raw: DataFrame, zones: DataFrame, stream: StreamRun) -> StreamingQuery:
+        limit = self.policy.suspension_strikes
+        strikes = _alerts(raw, zones, self.policy).select(
+            "driver_id",
+            month_of(TIME).alias("month"),
+            F.unix_micros(TIME).alias("moment"),
+            F.xxhash64(*ALERT_COLUMNS).alias("strike"),
+        )
+        deciding = strikes.mapInPandas(lambda batches: (_deciding(batch, limit) for batch in batches), strikes.schema)
+        reached = deciding.groupBy(*_DRIVER_MONTH).applyInPandasWithState(
+            lambda key, batches, state: _remember(key, batches, state, limit),
+            "driver_id string, month string, moment long, strikes long",
+            "moments array<long>, strikes array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        suspensions = reached.selectExpr(
+            "driver_id",
+            "timestamp_micros(moment) AS suspended_at",
+            "month AS suspended_month",
+            "strikes AS strikes_at_suspension",
+        )
+        return stream.for_each_batch(suspensions, self._store)
 
     def current(self) -> DataFrame:
         return self.table.read()
 
-    def _announcements(self, new: DataFrame) -> DataFrame:
-        limit = self.policy.suspension_strikes
-        months = [row.month for row in new.select("month").distinct().collect()]
-        stored = self.alerts.read().where(F.col("month").isin(*months))
-        touched = lookup(stored, new.select(*_DRIVER_MONTH).distinct(), _DRIVER_MONTH, "left_semi")
-        instants = touched.groupBy(*_DRIVER_MONTH, TIME).count()
-        # The limit is reached within that many instants, and Spark applies this cut before the shuffle.
-        along = Window.partitionBy(*_DRIVER_MONTH).orderBy(TIME)
-        earliest = instants.withColumn("place", F.row_number().over(along)).where(f"place <= {limit}")
-        reached = earliest.withColumn("strikes", F.sum("count").over(along)).where(f"strikes >= {limit}")
-        found = _earliest_suspension(
-            reached.selectExpr(
-                "driver_id", f"{TIME} AS suspended_at", "month AS suspended_month", "strikes AS strikes_at_suspension"
-            )
-        )
-        if not self.table.exists():
-            return found
+    def _store(self, reached: DataFrame, batch: str) -> None:
+        found = materialize(reached)
+        append_once(self.table, batch, lambda: self._announcements(found))
+
+    def _announcements(self, found: DataFrame) -> DataFrame:
+        if found.isEmpty() or not self.table.exists():
+            return _earliest_suspension(found)
         known = self.current()
         return _earliest_suspension(found.unionByName(known)).join(known, known.columns, "left_anti")
+
+
+ZoneWatch = ViolationAlerts | SuspensionAlerts

@@ -20,6 +20,8 @@ from fleetloom.storage.files import Folder
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", allow_module_level=True)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -87,6 +89,17 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
     assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] or wanted[len(found):])[:3]}"
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of rows that its tasks read from files."""
+    context, counted = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counted
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    counted.append(sum(stage.inputRecords() for stage in stages))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

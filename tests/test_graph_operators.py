@@ -174,4 +174,5 @@ def test_conflicts_that_no_claim_bridges_are_separate_episodes(spark):
     spans = [(0, 2), (1, 3), (3, 5), (4, 4), (9, 8), (10, None), (90, 91)]
     days = [[None if day is None else START + timedelta(days=day) for day in span] for span in spans]
     claims = spark.createDataFrame([("hot", line, "x", 1.0, *span) for line, span in enumerate(days)], CLAIMS)
-    assert [number for _, number in rows_of(with_episodes(claims, ["vin"]), "line_id", "_episode")] == [1, 1, 2, 2, 3, 4, 4]
+    episodes = rows_of(with_episodes(claims, ["vin"]), "line_id", "_episode")
+    assert [number for _, number in episodes] == [1, 1, 2, 2, 3, 4, 4]

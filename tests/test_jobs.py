@@ -6,14 +6,16 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException
 
 from fleetloom.analytics.estimates import activity_between
 from fleetloom.cleaning.registry import clean_registry, screen_registry
-from fleetloom.plans import daily, gold, merges, silver
+from fleetloom.cleaning.telemetry import clean_telemetry, screen_telemetry, telemetry_quarantine
+from fleetloom.plans import daily, gold, merges, readings, silver
 from fleetloom.plans.lake import Lake, Run
-from fleetloom.queries.lineage import RUN_TIME
+from fleetloom.queries.lineage import RUN_TIME, Fleet
 from fleetloom.sources.calendar import read_calendar
 from fleetloom.sources.deliveries import Feed
 from fleetloom.sources.raw_tables import RawTables
@@ -130,7 +132,7 @@ def test_running_again_changes_no_count_and_reloads_no_file(finished, raw):
 def test_jobs_report_their_counts(finished, raw):
     run = replace(finished, warehouse=None)
     reasons = Counter(defined_result("telemetry_quarantine", FOLDER)["corruption_reason"].to_pylist())
-    assert silver.rebuild_telemetry(run, raw["telemetry"]) == {
+    assert readings.rebuild_telemetry(run, raw["telemetry"]) == {
         "read": raw["telemetry"].count(),
         "malformed": reasons.total() - reasons["ASSIGNMENT_NOT_FOUND"],
         "unassigned": reasons["ASSIGNMENT_NOT_FOUND"],
@@ -152,29 +154,84 @@ def test_side_tables_are_built_from_the_stored_ones(finished, tmp_path, settings
     assert len(files) > 1 and numbers == list(range(1, finished.lake.safety.read().count() + 1))
 
 
-def test_only_new_readings_are_flagged_until_zones_or_rules_change(finished, run):
-    readings, lake = finished.lake.telemetry.read(), run.lake
+def test_a_refresh_flags_the_changed_months_and_a_build_overwrites_all(spark, finished, run):
+    run = replace(run, warehouse=Warehouse.embedded(spark, "events_test"))
+    clean, lake = finished.lake.telemetry.read(), run.lake
     next_day = replace(run, as_of=utc("2026-06-02"))
 
-    def days_stamped():
-        return {stamp.day for (stamp,) in rows_of(lake.violations.read(), "ingestion_time")}
+    def months_stamped_next_day():
+        return {month for month, stamp in rows_of(lake.violations.read(), "month", "ingestion_time") if stamp.day == 2}
 
     lake.zones.replace(finished.lake.zones.read())
-    lake.telemetry.append(readings.where("month != '2026-02'"))
-    gold.build_violation_events(run)
-    lake.telemetry.append(readings.where("month = '2026-02'"))
-    with stopped_before_commit(lake.violations.path):
-        gold.build_violation_events(next_day)
-    for _ in range(2):
-        gold.build_violation_events(next_day)
-        assert_holds(lake.violations.read(), "violation_events")
-    assert days_stamped() == {1, 2}
-
-    lake.zones.replace(lake.zones.read().limit(0))
+    lake.telemetry.append(clean.where("month != '2026-02' OR day(event_timestamp) < 15"))
+    gold.refresh_violation_events(run)
+    lake.telemetry.append(clean.where("month = '2026-02' AND day(event_timestamp) >= 15"))
+    with stopped_before_commit(lake.violations.path, after_commits=1):
+        gold.refresh_violation_events(next_day)
+    gold.refresh_violation_events(next_day)
+    assert months_stamped_next_day() == {"2026-02"}
+    published = spark.read.parquet(f"{lake.results}/violation_events"), run.warehouse.read(spark, "violation_events")
+    for copy in (lake.violations.read(), *published):
+        assert_holds(copy, "violation_events")
+
+    run, next_day = replace(run, warehouse=None), replace(next_day, warehouse=None)
     gold.build_violation_events(next_day)
-    assert days_stamped() == {2} and set(rows_of(lake.violations.read(), "zone_name")) == {(None,)}
-    gold.build_violation_events(replace(run, policy=replace(run.policy, speed_limit=200)))
-    assert days_stamped() == {1} and set(rows_of(lake.violations.read(), "strike_flag")) == {(0,)}
+    assert months_stamped_next_day() == {month for (month,) in rows_of(clean, "month")}
+    lake.zones.replace(lake.zones.read().limit(0))
+    gold.refresh_violation_events(run)
+    assert not months_stamped_next_day() and set(rows_of(lake.violations.read(), "zone_name")) == {(None,)}
+    gold.refresh_violation_events(replace(run, policy=replace(run.policy, speed_limit=200)))
+    assert set(rows_of(lake.violations.read(), "strike_flag")) == {(0,)}
+
+
+def test_later_nights_open_no_old_file_until_terms_change_and_store_what_a_rebuild_would(spark, run, awkward, tmp_path):
+    lake, landing, history = run.lake, tmp_path / "landing", Fleet(spark, awkward).history
+    rows = pyarrow.parquet.read_table(f"{awkward}/telemetry.parquet")
+    landing.mkdir()
+
+    def night():
+        return readings.refresh_telemetry(run, spark.read.schema(READING_SCHEMA).parquet(str(landing)))["read"]
+
+    def assert_as_rebuilt(count):
+        verdicts = screen_telemetry(spark.createDataFrame(rows[:count]), lake.history.read())
+        assert_same_rows(lake.telemetry.read(), clean_telemetry(verdicts))
+        assert_same_rows(lake.quarantine["telemetry"].read().drop("run_date"), telemetry_quarantine(verdicts))
+
+    lake.history.replace(history.where("hash(start_date) % 3 != 0"))
+    pyarrow.parquet.write_table(rows[:2000], landing / "1.parquet")
+    assert night() == 2000
+    # Deliberately corrupted, so that opening the old file fails the test.
+    (landing / "1.parquet").write_text("not to be read")
+    pyarrow.parquet.write_table(rows[2000:3000], landing / "2.parquet")
+    assert [night(), night()] == [1000, 0]
+    assert_as_rebuilt(3000)
+
+    pyarrow.parquet.write_table(rows[:2000], landing / "1.parquet")
+    pyarrow.parquet.write_table(rows[3000:], landing / "3.parquet")
+    lake.history.replace(history.where("if(start_date < '2026-04-01', hash(start_date) % 3, hash(end_date) % 2) != 0"))
+    assert len(rows) - 3000 < night() < len(rows)
+    assert_as_rebuilt(len(rows))
+    with stopped_before_commit(f"{lake.telemetry.path}/_commits"):
+        night()
+    night()
+    assert_as_rebuilt(len(rows))
+
+
+def test_a_rerun_leaves_no_report_of_a_withdrawn_month(finished, run):
+    status = finished.lake.safety.read()
+    for rows in (status, status.where("month != '2026-04' AND hash(driver_id) % 2 = 0"), status.limit(0)):
+        run.lake.safety.replace(rows)
+        assert gold.write_monthly_reports(run) == rows.count()
+        found = sorted((path.parent.name, path.stem) for path in Path(run.lake.reports).glob("*/*"))
+        assert found == rows_of(rows, "month", "driver_id")
+
+
+FOLDERS = PUBLISHED | {"fact_asset_history": "asset_history"}
+
+
+@pytest.mark.parametrize("folder", [folder for folder in FOLDERS if folder != "vehicle_driver_history"])
+def test_any_parquet_reader_finds_each_result_at_its_fixed_address(spark, finished, folder):
+    assert_holds(spark.read.parquet(f"{finished.lake.results}/{folder}"), FOLDERS[folder])
 
 
 def test_other_days_keep_their_snapshots_and_get_no_reports(finished, raw, run):
@@ -238,11 +295,26 @@ def test_a_reading_is_readmitted_once_its_assignment_has_come(spark, run):
     rows = [(VIN, driver, 50, 1.0, 1.0, f"2026-01-0{day}") for day, driver in enumerate(["DRV_0002", "DRV_0003"], 1)]
     store_one_vehicle(spark, run)
     silver.load_assignments(run, Feed.of(feed_rows(spark, "vehicle_assignment", files)))
-    assert silver.rebuild_telemetry(run, spark.createDataFrame(rows * 2, READING_SCHEMA))["unassigned"] == 4
+    assert readings.rebuild_telemetry(run, spark.createDataFrame(rows * 2, READING_SCHEMA))["unassigned"] == 4
     files["b"] = [(VIN, "DRV_0002", "1750000000", None, "400", None)]
     silver.load_assignments(run, Feed.of(feed_rows(spark, "vehicle_assignment", files)))
-    assert [silver.readmit_readings(run.lake).count() for _ in range(2)] == [1, 0]
+    assert [readings.readmit_readings(run.lake).count() for _ in range(2)] == [1, 0]
     assert rows_of(run.lake.telemetry.read(), "driver_id", "event_date") == [("DRV_0002", "2026-01-01")]
+    waiting = rows_of(run.lake.quarantine["telemetry"].read(), "driver_id", "run_date")
+    assert waiting == [("DRV_0003", RUN_TIME.date())] * 2
+
+
+def test_a_term_that_one_night_rejected_is_not_revived_by_a_later_file(spark, run, tmp_path):
+    def line(driver, rate):
+        return VIN, driver, "1700000000", None, rate, None
+
+    files = {"a": [line("DRV_0001", "900"), line("DRV_0002", "900")], "b": [line("DRV_0002", "400")]}
+    feed, at_once = Feed.of(feed_rows(spark, "vehicle_assignment", files)), Run(Lake(spark, str(tmp_path)), RUN_TIME)
+    for own, nights, holder in ((run, [feed.only(["a"]), feed], "DRV_0002"), (at_once, [feed], "DRV_0001")):
+        store_one_vehicle(spark, own)
+        for night in nights:
+            silver.load_assignments(own, night)
+        assert rows_of(own.lake.history.read(), "driver_id") == [(holder,)]
 
 
 def test_stored_vehicles_vote_on_later_files_and_a_restart_goes_on(spark, run):

@@ -143,7 +143,8 @@ def between_cells(spark, rows, more_columns=""):
 
 
 def roads_between(spark, links):
-    return between_cells(spark, [(*link, 1.0, seconds) for link, seconds in links.items()], ", km double, seconds double")
+    rows = [(*link, 1.0, seconds) for link, seconds in links.items()]
+    return between_cells(spark, rows, ", km double, seconds double")
 
 
 def test_routes_across_many_tiles_are_as_fast_as_brute_force_finds(spark):
@@ -210,7 +211,7 @@ def test_a_dear_but_frugal_driver_is_hired_for_the_thirsty_vehicle(spark):
 
 def test_no_other_crew_or_pairing_is_cheaper(spark, either_path):
     chance, costs = random.Random(6), crewing.Costs()
-    sizes = {"EVEN": (5, 5), "MORE DRIVERS": (14, 4), "FEW TO SPARE": (9, 6), "MORE VEHICLES": (3, 30), "NOBODY": (0, 2)}
+    sizes = {"EVEN": (5, 5), "MORE DRIVERS": (14, 4), "FEW SPARE": (9, 6), "MORE VEHICLES": (3, 30), "NOBODY": (0, 2)}
     drivers = [
         (region, f"{region} {number}", chance.uniform(300, 900), chance.random(), chance.randint(6, 14) / 10)
         for region, (count, _) in sizes.items()

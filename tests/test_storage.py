@@ -6,19 +6,22 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetloom.session import side_by_side
+from fleetloom.storage.files import Folder
 from fleetloom.storage.increments import COMPACTED_BATCHES, append_once
+from fleetloom.storage.plain_folders import PlainFolder
 from fleetloom.storage.scratch import materialize, scratch_path, scratch_scope
 from fleetloom.storage.tables import MissingTableError, Table
-from fleetloom.storage.text_files import existing_files, write_text_files
+from fleetloom.storage.text_files import listed_files, write_text_files
 from fleetloom.storage.warehouse import PROPERTY_PREFIX, URL_SETTING, PublishError, Warehouse
 from fleetloom.streaming.live_table import latest_version
-from tests.support import assert_same_rows, rows_of, stopped_before_commit, utc
+from tests.support import Stopped, assert_same_rows, rows_of, stopped_before_commit, utc
 
 
 def pairs(spark, *rows):
@@ -82,15 +85,39 @@ def test_batches_are_compacted_and_their_replays_skipped(spark, tmp_path, settin
     assert rows_of(table.read()) == expected and len(table.current_folders()) == 3
 
 
-def test_appended_rows_are_found_across_compactions_but_not_across_a_replacement(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), ["part"])
-    for value in (1, 2, 3):
-        table.append(pairs(spark, ("a", value)))
-        table.compact(at_parts=2)
-    assert rows_of(table.appended_between(1, table.version())) == [("a", 2), ("a", 3)]
-    assert rows_of(table.appended_between(table.version(), table.version())) == []
-    table.replace(table.read())
-    assert table.appended_between(1, table.version()) is None
+def test_the_partitions_that_changed_between_two_versions_are_known(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ["part"], replace_by="part")
+    table.replace(pairs(spark, ("a", 1), ("b: c", 1), ("d", 1)))
+    table.append(pairs(spark, ("a", 2)))
+    table.replace_where(["b: c"], pairs(spark, ("e", 3)))
+    assert rows_of(table.read()) == [("a", 1), ("a", 2), ("d", 1), ("e", 3)]
+    assert [table.changed_between(version, 3) for version in (1, 2, 3)] == [["a", "b: c", "e"], ["b: c", "e"], []]
+    assert rows_of(table.left_of([1, 3])) == [("a", 1), ("d", 1), ("e", 3)]
+    table.compact(at_parts=3)
+    table.replace_where(["a"], pairs(spark))
+    assert rows_of(table.read()) == [("d", 1), ("e", 3)]
+
+
+def test_a_plain_folder_holds_only_the_last_complete_contents(spark, tmp_path):
+    folder = PlainFolder(spark, str(tmp_path / "plain"))
+
+    def publish(*rows, subfolders=None):
+        folder.replace(partial(pairs(spark, *rows).write.parquet, partitionBy="part"), subfolders)
+        return sorted((row["part"], row["value"]) for row in pyarrow.parquet.read_table(tmp_path / "plain").to_pylist())
+
+    assert publish(subfolders=["part=a"]) == []
+    assert publish(("a", 1), ("b", 1), ("c", 1)) == [("a", 1), ("b", 1), ("c", 1)]
+    move_to = Folder.move_to
+
+    def stop_before_draft(source, target):
+        if "/draft" in source.path:
+            raise Stopped
+        move_to(source, target)
+
+    with patch.object(Folder, "move_to", stop_before_draft), pytest.raises(Stopped):
+        publish(("a", 2), subfolders=["part=a", "part=b"])
+    assert publish(("a", 2), subfolders=["part=a", "part=b"]) == [("a", 2), ("c", 1)]
+    assert publish() == []
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_discards_only_its_own(spark):
@@ -113,8 +140,8 @@ def test_text_files_round_trip_and_are_replaced_by_name(spark, tmp_path):
     write_text_files(files(("2026-01/a.txt", "a much longer text"), ("2026-02/a.txt", "")), str(folder))
     write_text_files(files(("2026-01/a.txt", "zwei\nZeilen – é")), str(folder))
     assert (folder / "2026-01" / "a.txt").read_text(encoding="utf-8") == "zwei\nZeilen – é"
-    stored = existing_files(files(("2026-02/a.txt", None), ("2026-03/a.txt", None)), str(folder))
-    assert rows_of(stored) == [("2026-02/a.txt",)] and (folder / "2026-02" / "a.txt").read_text() == ""
+    assert rows_of(listed_files(spark, str(folder))) == [("2026-01/a.txt",), ("2026-02/a.txt",)]
+    assert (folder / "2026-02" / "a.txt").read_text() == ""
     with pytest.raises((PySparkException, Py4JJavaError), match="not a usable file name"):
         write_text_files(files(("../outside.txt", "")), str(folder))
 
@@ -129,15 +156,27 @@ def test_the_warehouse_keeps_nulls_text_and_instants_and_can_be_emptied(spark):
     assert warehouse.replace("results", rows.limit(0)) == 0
 
 
-def test_a_table_with_repeated_rows_is_published_again(spark):
+def test_a_table_with_repeated_rows_is_published_again_and_a_failure_leaves_the_old_one(spark):
     warehouse, rows = Warehouse.embedded(spark, "storage_test"), spark.range(2)
     with patch.object(Warehouse, "count", side_effect=[4, 2]):
         assert warehouse.replace("retried", rows) == 2
     with patch.object(Warehouse, "count", return_value=4), pytest.raises(PublishError):
-        warehouse.replace("retried", rows)
+        warehouse.replace("retried", spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError), match="halfway"):
+        warehouse.replace("retried", spark.range(9).selectExpr("if(id < 8, id, raise_error('halfway')) AS id"))
     assert_same_rows(warehouse.read(spark, "retried"), rows)
 
 
+def test_only_the_named_months_are_sent_unless_the_rest_is_missing(spark):
+    def months(*rows):
+        return pairs(spark, *rows).toDF("month", "value")
+
+    warehouse = Warehouse.embedded(spark, "storage_test")
+    assert warehouse.replace_months("monthly", ["2026-01"], months(("2026-01", 1), ("2026-02", 1), ("2026-03", 1))) == 3
+    assert warehouse.replace_months("monthly", ["2026-02", "2026-03"], months(("2026-01", 9), ("2026-02", 2))) == 2
+    assert rows_of(warehouse.read(spark, "monthly")) == [("2026-01", 1), ("2026-02", 2)]
+
+
 def test_the_connection_comes_from_settings_and_a_failed_write_is_an_error(spark, settings):
     # The password is made up for the test.
     settings({URL_SETTING: "jdbc:derby:memory:never_created", f"{PROPERTY_PREFIX}password": "not-real"})

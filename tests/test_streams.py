@@ -1,6 +1,7 @@
 """Streams give the result of their SQL definition, whatever the batches, their order and any crash."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.compute
@@ -8,17 +9,19 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetloom.analytics.quality import row_reconciliation
 from fleetloom.operators.skew import BROADCAST_ROWS
 from fleetloom.queries.lineage import RUN_TIME, Fleet
 from fleetloom.queries.streams import stream_reading_dedup, telemetry_stream_run
+from fleetloom.sources.raw_tables import RawTables
 from fleetloom.sources.schemas import RAW_SCHEMAS
 from fleetloom.sources.topic import archived_messages, file_stream, landed_readings
-from fleetloom.storage.increments import COMPACTED_BATCHES
+from fleetloom.storage.increments import COMPACTED_BATCHES, dated_table
 from fleetloom.storage.tables import Table
 from fleetloom.streaming import ingest, monitoring, refuelling, safety, tracking
 from fleetloom.streaming.runner import StreamRun
 from tests.awkward_tables import write_table
-from tests.support import assert_same_rows, defined_result, rows_of, stopped_before_commit, utc
+from tests.support import assert_same_rows, defined_result, feed_rows, rows_of, rows_scanned, stopped_before_commit, utc
 
 
 class Arrivals:
@@ -80,7 +83,7 @@ JOBS = {
 def test_stream_survives_late_rows_restarts_and_crashes(spark, awkward, zones, tmp_path, name):
     job_type, table = JOBS[name]
     arrivals = Arrivals(spark, awkward, table, tmp_path)
-    options = {"zones": zones} if issubclass(job_type, safety.ViolationAlerts) else {}
+    options = {"zones": zones} if issubclass(job_type, safety.ZoneWatch) else {}
     options |= {"before": RUN_TIME} if job_type is tracking.LastPositions else {}
 
     def new_job():
@@ -192,5 +195,56 @@ def test_a_history_that_changes_during_an_outage_loses_no_reading(spark, run, tm
         drain_after(3, 4)
     assign("DRV_0")
     assert drain_after(5, 6) == [1, 2, 3, 4, 6]
-    rejects = rows_of(lake.quarantine["telemetry"].read(), "event_timestamp")
-    assert rejects == [("2026-01-02",), ("2026-01-04",), ("2026-01-05",)]
+    assert rows_of(lake.quarantine["telemetry"].read(), "event_timestamp") == [("2026-01-05",)]
+
+    assign("DRV_1")
+    with stopped_before_commit(lake.quarantine["telemetry"].path, after_commits=1):
+        drain_after(5, 7, 8)
+    assert drain_after(1, 9) == [1, 2, 3, 4, 5, 6, 7, 9]
+    stages = spark.read.parquet(str(inbox)), lake.telemetry.read(), lake.quarantine["telemetry"].read()
+    assert rows_of(row_reconciliation(*({"telemetry": rows} for rows in stages))) == [("telemetry", 11, 8, 1, 2)]
+
+
+def test_a_batch_scans_stored_rows_only_if_its_stream_cannot_remember_them(spark, tmp_path):
+    table = dated_table(spark, str(tmp_path / "out"))
+
+    def scanned_for(hour, stream):
+        """A batch of new readings, of late ones from weeks ago, and of repeats of both kinds."""
+        inbox, progress = tmp_path / stream, StreamRun(str(tmp_path / f"{stream} progress"))
+        inbox.mkdir(exist_ok=True)
+        times = [f"2026-{day} {past:02d}:00:00" for day in ("03-20", "02-11") for past in (hour, hour - 1)]
+        rows = [(f"VIN{number:05d}", None, 1, None, None, time) for number in range(50) for time in times]
+        write_table(inbox, "telemetry", rows, f"{hour}.parquet")
+        readings = file_stream(spark, str(inbox), RAW_SCHEMAS["telemetry"], "parquet")
+        with rows_scanned(spark) as scanned:
+            ingest.deduplicate_readings(readings, table, progress).awaitTermination()
+        return scanned[0]
+
+    _, *later = (scanned_for(hour, "first") for hour in range(1, 5))
+    assert len(set(later)) == 1 and scanned_for(5, "second") > later[0]
+    assert table.read().count() == table.read().distinct().count() == 600
+
+
+def test_receipts_of_a_stopped_write_or_a_replaced_file_raise_no_alert(spark, run, tmp_path):
+    landing, job = run.lake.landing["fuel_transactions"], refuelling.RefuelGapAlerts(spark, str(tmp_path / "out"))
+
+    def land(name, minute):
+        receipt = (f"TXN_{minute:07d}", "AB123456", "10", "100", f"2026-01-01 10:{minute}:00")
+        landing.replace_where([name], feed_rows(spark, "fuel_transactions", {name: [receipt]}))
+
+    land("a", 10)
+    with stopped_before_commit(landing.path):
+        land("b", 20)
+    land("c", 30)
+    land("c", 40)
+    job.follow(landing, StreamRun(str(tmp_path / "checkpoint")), max_commits=2).awaitTermination()
+    assert rows_of(job.current(), "transaction_id", "previous_transaction_id") == [("TXN_0000040", "TXN_0000010")]
+
+
+def test_live_figures_of_some_days_are_read_from_those_days_alone(spark, awkward, tmp_path):
+    job, day = tracking.SpeedWindows(spark, str(tmp_path / "out")), date(2026, 2, 1)
+    job.start(RawTables(spark, awkward).stream("telemetry"), StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    expected = [row for row in rows_of(defined_result("stream_speed_windows", awkward)) if row[1].date() == day]
+    with rows_scanned(spark) as scanned:
+        assert_same_rows(job.current(day, day), expected)
+    assert scanned == [len(expected)] != [0]
