@@ -1,5 +1,6 @@
 """Connected components of a graph given as links."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -68,13 +69,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass merges nodes into the neighbour of least hash and rewrites the links between what is
     left. That removes a steady share of the nodes, so passes grow with the logarithm of the size,
     however long the chains. Tasks also merge everything that their own chunk of links connects,
-    which settles most graphs in a few passes. The links of a hub may lie in any number of chunks.
+    so the pass in which one chunk holds what is left is the last. The links of a hub may lie in many chunks.
     """
-    remaining = links.select(*_ENDS).distinct()
+    remaining = materialize(links.select(*_ENDS))
     passes: list[DataFrame] = []
-    while not passes or not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(passes)))
+    while True:
+        chunks = math.ceil(remaining.count() / CHUNK_LINKS.of(links.sparkSession))
+        leaders = materialize(_leaders(remaining.coalesce(max(chunks, 1)), seed=len(passes)))
         passes.append(leaders)
+        if chunks <= 1:
+            break
         for end in _ENDS:
             renamed = leaders.withColumnRenamed("node", end)
             remaining = remaining.join(renamed, end).drop(end).withColumnRenamed("leader", end)
