@@ -35,6 +35,14 @@ _ODD_SERVICES = [None, "AC Service", "Oil_Change", "?", "none"]
 _FAR_OFF_CLOCKS = ["1969-12-31 23:57:30.5", "2046-01-01", "1500-06-01"]
 _GRID = [-0.03125, 0.0, 0.01, 0.03125, 0.05, 0.0625]
 
+# One orderly vehicle. It wastes fuel for days, keeps a driver who is suspended on the 1st of March, and falls silent.
+_QUIET = "QUIET007"
+_QUIET_VEHICLE = {
+    "vehicle_registry": [(_QUIET, "Gamma", "Diesel", "10", "2020")],
+    "vehicle_assignment": [(_QUIET, "DRV_0777", "1770000000", None, "400", "North")],
+    "fuel_transactions": [(f"TXN_900000{day}", _QUIET, "200", f"{day}500", f"2026-03-0{day}") for day in range(2, 7)],
+}
+
 
 def write_table(folder: Path, name: str, rows: list[tuple], file_name: str | None = None) -> None:
     fields = (field.replace("`", "").split() for field in RAW_SCHEMAS[name].split(", "))
@@ -159,6 +167,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         "telemetry_messages": messages,
         "dim_date": [(int(f"{day:%Y%m%d}"), day, day.weekday() >= 5, day.day == 26) for day in days],
     }
+    for feed, lines in _QUIET_VEHICLE.items():
+        tables[feed] += [(10_000 + number, tables[feed][-1][1], *line) for number, line in enumerate(lines)]
+    tables["telemetry"] += [(_QUIET, "DRV_0777", 150, None, None, f"2026-03-01 0{hour}:00:00") for hour in range(10)]
     for name, rows in tables.items():
         write_table(folder, name, rows)
     return str(folder)

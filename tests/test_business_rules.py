@@ -92,6 +92,10 @@ def test_a_suspension_on_the_first_shows_only_in_the_register(spark):
     by_register = fleet.asset_history(history, strikes.suspensions(ledger), RUN_TIME)
     assert rows_of(by_status, "end_date", "status") == [(None, "IN-TRANSIT")]
     assert rows_of(by_register, "end_date", "status") == [(datetime(2026, 6, 1), "ARCHIVED")]
+    assert rows_of(fleet.still_assigned(by_status, strikes.suspensions(ledger))) == [
+        ("DRV_0001", "VIN00000", datetime(2026, 1, 30), date(2026, 2, 1))
+    ]
+    assert fleet.still_assigned(by_register, strikes.suspensions(ledger)).isEmpty()
 
 
 def test_overlapping_zones_can_count_as_one_strike(spark):
