@@ -6,22 +6,28 @@ chains. Tag 0 means outside any span; every chain is taken to come from it and t
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
-from fleetloom.llm.arrays import group_starts, ranges, rows_of
+from fleetloom.llm.arrays import bounds_of, group_starts, ranges, rows_of
 
 _CHAINS_PER_STEP = 32
-_LEARNING_RATE = 0.3
+_WEIGHT_RATE, _TRANSITION_RATE = 0.5, 0.1
+_MARGIN = 6.0
 
 
 @dataclass(frozen=True)
 class ChainModel:
+    """`rows` says for each table slot which row of `weights` it has. Row 0 is all zeros."""
+
+    rows: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
     def scores(self, features: Iterable[np.ndarray]) -> np.ndarray:
-        return sum(self.weights.take(slots, axis=0) for slots in features)
+        return reduce(iadd, (self.weights.take(self.rows[slots], axis=0) for slots in features))
 
     def _may_be_inside(self, scores: np.ndarray) -> np.ndarray:
         """False where tag 0 beats every other tag whatever the neighbours are, so that the best path has it."""
@@ -78,23 +84,27 @@ class ChainModel:
 def fit_chain_model(
     features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, n_slots: int, n_tags: int, epochs: int
 ) -> ChainModel:
-    """Maximise the conditional likelihood by AdaGrad. Features that occur only once or twice keep a weight of zero."""
-    model = ChainModel(np.zeros((n_slots, n_tags), np.float32), np.zeros((n_tags, n_tags), np.float32))
-    weight_squares, move_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    """Maximise the conditional likelihood by AdaGrad, giving wrong tags a head start so that right ones win clearly.
+
+    Features that occur only once or twice get no weights of their own.
+    """
     recurs = np.bincount(features.ravel(), minlength=n_slots) > 2
+    rows = (np.cumsum(recurs) * recurs).astype(np.min_scalar_type(recurs.sum()))
+    model = ChainModel(rows, np.zeros((recurs.sum() + 1, n_tags), np.float32), np.zeros((n_tags, n_tags), np.float32))
+    weight_squares, move_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     lengths, generator = np.diff(bounds), np.random.default_rng(0)
     for _ in range(epochs):
         order = generator.permutation(np.flatnonzero(lengths))
         for first in range(0, len(order), _CHAINS_PER_STEP):
             chains = order[first : first + _CHAINS_PER_STEP]
             tokens = ranges(bounds[chains], lengths[chains])
-            own_bounds = np.append(0, np.cumsum(lengths[chains]))
-            by_token, by_move = model.surprise(model.scores(features[:, tokens]), tags[tokens], own_bounds)
-            slots, places = np.unique(features[:, tokens].ravel(), return_inverse=True)
-            by_slot = np.column_stack([np.bincount(places, np.tile(slopes, len(features))) for slopes in by_token.T])
-            by_slot *= recurs[slots, None]
-            weight_squares[slots] += by_slot**2
-            model.weights[slots] += _LEARNING_RATE * by_slot / np.sqrt(weight_squares[slots])
+            scores = model.scores(features[:, tokens]) - _MARGIN * np.eye(n_tags)[tags[tokens]]
+            by_token, by_move = model.surprise(scores, tags[tokens], bounds_of(lengths[chains]))
+            touched, places = np.unique(rows[features[:, tokens]].ravel(), return_inverse=True)
+            by_row = np.column_stack([np.bincount(places, np.tile(slopes, len(features))) for slopes in by_token.T])
+            by_row[touched == 0] = 0
+            weight_squares[touched] += by_row**2
+            model.weights[touched] += _WEIGHT_RATE * by_row / np.sqrt(weight_squares[touched])
             move_squares += by_move**2
-            model.transitions[:] += _LEARNING_RATE * by_move / np.sqrt(move_squares)
+            model.transitions[:] += _TRANSITION_RATE * by_move / np.sqrt(move_squares)
     return model

@@ -30,7 +30,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
-_TABLE_BITS = 18
+_TABLE_BITS = 21
 
 
 def _emails(text: str) -> Iterator[re.Match]:
@@ -91,8 +91,8 @@ def _features(texts: Texts, tokens: Spans) -> Iterator[np.ndarray]:
     """Table slots for the shapes of each token and of its neighbours in the same text."""
     classes, flags = (table[texts.data] for table in _character_classes())
     changes = arrays.group_starts(classes)
-    changes_before = np.cumsum(changes, dtype=np.int32)
-    squeezed = Spans(classes[changes], changes_before[tokens.starts] - 1, changes_before[tokens.ends - 1], tokens.bounds)
+    runs_so_far = np.cumsum(changes, dtype=np.int32)
+    squeezed = Spans(classes[changes], runs_so_far[tokens.starts] - 1, runs_so_far[tokens.ends - 1], tokens.bounds)
     lengths, n_runs = tokens.ends - tokens.starts, squeezed.ends - squeezed.starts
     mixture = np.bitwise_or.reduceat(flags, np.column_stack([tokens.starts, tokens.ends]).ravel())[::2]
     outline = (np.minimum(lengths // 4, 6) * 8 + np.minimum(n_runs // 2, 4)) * 16 + mixture
@@ -140,7 +140,7 @@ class Tagger:
 
 
 def train_tagger(
-    labelled: DataFrame, max_examples: int = 10_000, max_example_bytes: int = 2_000, epochs: int = 5
+    labelled: DataFrame, max_examples: int = 10_000, max_example_bytes: int = 2_000, epochs: int = 3
 ) -> Tagger:
     """Fit a tagger to short passages, each a `text` with all its `spans`; null spans mean that it has none.
 

@@ -25,23 +25,25 @@ _ALPHABETS = {
 
 # The formats of each kind, and words that may announce it.
 _KINDS = {
-    "mailbox": (["~ [at] ~ [dot] com", "~ (at) ~ (dot) org", "~.~ at ~ dot net", "~[at]~.com"], ["mail", "contact"]),
+    "mailbox": (["~ [at] ~ [dot] com", "~ (at) ~ (dot) org", "~.~ (at) ~.net", "~[at]~.com"], ["mail", "contact"]),
     "telephone": (["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"], ["call", "tel:", "phone"]),
     "host": (["%%%%:" * 7 + "%%%%", "2001:db8::%%%%:%%%", "%%:" * 5 + "%%"], ["address", "from"]),
     "identity": (["###-##-####", "^^######^"], ["SSN", "id:"]),
-    "account": (["^^## #### #### #### #### ##", "^^" + "#" * 20, "^^##^^^^" + "#" * 14], ["IBAN", "account"]),
+    "account": (["^^## #### #### #### #### ##", "^^" + "#" * 20], ["IBAN", "account"]),
     "secret": (
-        ["%" * 32, "%" * 40, "AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "*" * 40],
+        ["%" * 32, "%" * 40, "AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "*" * 40]
+        + [name + "=" + value * 18 for name in ("password", "api_key") for value in "%*"],
         ["token =", "key:", "password", "secret ="],
     ),
 }
 
-# Numbers and codes that say nothing about a person.
+# Look-alikes that say nothing about a person, or that the strict patterns judge.
 _HARMLESS = [
     *("#" * length for length in (1, 2, 3, 4, 4, 6, 10, 13, 16, 16, 19)),
-    *("####-##-##", "##/##/####", "##:##", "##:##:##", "#.#", "#.##.#", "##.##", "###.###.###.###", "#,###", "####-####"),
-    *("^#", "^^^-#.#", "(####)", "(#)", "#### ####", "~.~", "~-~", "at ~", "^^^^^^^^^^^^^^^^^^^^", "=", "|"),
-    *("https://~.com/~/###", "~_~", "^~-^~-^~", "^^^^-^~-^~"),
+    *("####-##-##", "##/##/####", "##:##", "##:##:##", "####-####", "(####)", "(#)", "#### ####"),
+    *("#.#", "#.##.#", "##.##", "#,###", "###.###.###.###", "^#", "^^^-#.#", "^" * 20, "=", "|"),
+    *("~.~", "~-~", "~_~", "^~-^~-^~", "^^^^-^~-^~", "https://~.com/~/###", "~.##@~#.~.com", "~.~@~.org"),
+    *("at ~", "at at at at", "~.~ at ~", "~.##@~.~.com at ~", "dot", "net", "com"),
 ]
 
 _LINE_WORDS = 16
@@ -57,7 +59,7 @@ def _made_up(form: str, generator: random.Random) -> str:
 
 
 def _example(line: str, generator: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    words = line.split()
+    words = (line.upper() if generator.random() < 0.1 else line).split()
     for _ in range(generator.randint(0, 2)):
         words.insert(generator.randint(0, len(words)), _made_up(generator.choice(_HARMLESS), generator))
     if generator.random() < 0.3:
@@ -71,7 +73,7 @@ def _example(line: str, generator: random.Random) -> tuple[str, list[tuple[str,
 
 
 def starter_labels(documents: DataFrame, examples: int = 4_000, seed: int = 0) -> DataFrame:
-    """That many labelled passages. Their lines are the openings of documents that have no digit or @ to confuse them."""
+    """That many labelled passages. Their lines are openings of documents, with no digit or @ of their own."""
     opening = F.regexp_extract(whole_text(), rf"\A(?:\s{{0,9}}\S{{1,40}}(?!\S)){{0,{_LINE_WORDS}}}", 0).alias("line")
     plain = documents.select(opening).where(~F.col("line").rlike("[0-9@]")).distinct()
     lines = [row.line for row in plain.orderBy(F.xxhash64("line"), "line").take(examples)] or [""]

@@ -47,12 +47,12 @@ def tagger(spark, sample):
 
 
 def path_score(model, scores, tags):
-    return sum(scores[range(len(tags)), tags]) + sum(model.transitions[a, b] for a, b in itertools.pairwise([0, *tags, 0]))
+    return scores[range(len(tags)), tags].sum() + model.transitions[[0, *tags], [*tags, 0]].sum()
 
 
 def test_viterbi_finds_the_best_path_of_every_chain():
     chance = np.random.default_rng(1)
-    model, bounds = ChainModel(np.zeros((1, 3)), chance.normal(size=(3, 3))), np.cumsum([0, *chance.integers(0, 7, 60)])
+    model, bounds = ChainModel(None, None, chance.normal(size=(3, 3))), np.cumsum([0, *chance.integers(0, 7, 60)])
     scores = chance.normal(size=(bounds[-1], 3)) + np.outer(chance.choice([0, 0, 3, 9], bounds[-1]), [1, 0, 0])
     tags = model.decode(scores, bounds)
     for start, end in itertools.pairwise(bounds):
@@ -62,7 +62,7 @@ def test_viterbi_finds_the_best_path_of_every_chain():
 
 def test_the_gradient_is_that_of_summing_over_all_paths():
     chance = np.random.default_rng(2)
-    model, scores = ChainModel(np.zeros((1, 3)), chance.normal(size=(3, 3))), chance.normal(size=(6, 3))
+    model, scores = ChainModel(None, None, chance.normal(size=(3, 3))), chance.normal(size=(6, 3))
     tags, bounds = np.array([1, 2, 0, 1, 0, 2]), np.array([0, 4, 6])
     by_token, by_move = np.zeros((6, 3)), np.zeros((3, 3))
     for start, end in itertools.pairwise(bounds):
@@ -109,7 +109,8 @@ def test_keys_in_a_corpus_are_found_and_plain_prose_is_left_alone(spark, tagger,
     found = dict(read_table(spark, sample, "documents").select("doc_id", personal_data_spans(tagger)).collect())
     keys = {doc_id: re.finditer("AKIA[A-Z0-9]{16}|[0-9a-f]{40}", text) for doc_id, text in stored_rows(sample)}
     expected = {(doc_id, "secret", *match.span()) for doc_id, matches in keys.items() for match in matches}
-    assert {(doc_id, *span[:3]) for doc_id in found for span in found[doc_id] if not span.by_pattern} == expected != set()
+    tagged = {(doc_id, *span[:3]) for doc_id, spans in found.items() for span in spans if not span.by_pattern}
+    assert expected and tagged == expected
 
 
 def test_redaction_replaces_spans_of_both_origins(spark, tagger):
