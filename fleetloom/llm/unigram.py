@@ -66,9 +66,10 @@ def unigram_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum("log").alias("rare_logs"))
     )
-    n_tokens = F.col("n_words") + 1
-    n_known = F.col("n_words") - F.size("rare_words") + F.col("n_rare") + int(ends > 0)
-    score = F.col("common_logs") + F.col("rare_logs") + math.log10(ends + _SMOOTHING) - n_tokens * math.log10(mass)
+    n_tokens, n_unknown = F.col("n_words") + 1, F.size("rare_words") - F.col("n_rare")
+    n_known = F.col("n_words") - n_unknown + int(ends > 0)
+    word_logs = F.col("common_logs") + F.col("rare_logs") + n_unknown * math.log10(_SMOOTHING)
+    score = word_logs + math.log10(ends + _SMOOTHING) - n_tokens * math.log10(mass)
     results = zip((n_tokens, n_known, F.lit(train_tokens).cast("long"), score), _RESULTS, strict=True)
     kept = [F.col("others")[name].alias(name) for name in rows.schema["others"].dataType.names[1:]]
     joined = rows.join(rare, "row", "left").fillna(0, ["n_rare", "rare_logs"])
