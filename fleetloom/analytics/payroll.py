@@ -128,6 +128,24 @@ def suspension_register(ledger: DataFrame, shown: DataFrame) -> DataFrame:
     return suspensions(ledger).join(marks, "driver_id", "left").fillna({"shown_in_status": False})
 
 
+def restatement(issued: DataFrame, restated: DataFrame) -> DataFrame:
+    """The driver months that differ between two status tables. A negative `pay_difference` was paid in excess."""
+
+    def side(status: DataFrame, name: str) -> DataFrame:
+        values = F.struct("strike_count", "status", F.col("current_adjusted_rate").alias("pay"))
+        return status.select("driver_id", "month", values.alias(name))
+
+    both = side(issued, "old").join(side(restated, "new"), ["driver_id", "month"], "full")
+    new_pay, old_pay = (f"CAST(coalesce({name}.pay, 0) AS {MONEY})" for name in ("new", "old"))
+    return both.where("old IS DISTINCT FROM new").selectExpr(
+        "driver_id",
+        "month",
+        "CASE WHEN new IS NULL THEN 'WITHDRAWN' WHEN old IS NULL THEN 'ADDED' ELSE 'CHANGED' END AS change",
+        *(f"{age}.{value} AS {age}_{value}" for value in ("strike_count", "status", "pay") for age in ("old", "new")),
+        f"double({new_pay} - {old_pay}) AS pay_difference",
+    )
+
+
 def payroll_export(status: DataFrame) -> DataFrame:
     """The status rows with a gapless `line_no` in driver and month order."""
     lines = status.select("driver_id", "month", "strike_count", "current_adjusted_rate", "status")

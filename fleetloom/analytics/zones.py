@@ -3,19 +3,23 @@
 Readings are taken raw, so that ids and times are read only for rows in a zone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.analytics.movement import TRIP_GAP_SECONDS
+from fleetloom.analytics.movement import TRIP_GAP_SECONDS, legs
 from fleetloom.cleaning.telemetry import TIME, burst_skew, usable_readings
-from fleetloom.functions.geo import has_position, in_box
+from fleetloom.functions.geo import MAX_LONG, has_position, in_box
 from fleetloom.functions.rules import unless
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.geofence import BOUNDS, BoxGrid
 from fleetloom.operators.keyed import lookup
 from fleetloom.operators.tracks import collapse_runs, near, with_neighbours
+from fleetloom.policy import DEFAULT_POLICY, Policy
 from fleetloom.storage.scratch import materialize
 
+# A path that is inside for no longer than this merely touches the zone.
+_GRAZING_SECONDS = 0.001
+
 
 def zone_traffic(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Readings and vehicles in each zone, including zones that nobody enters."""
@@ -55,6 +59,39 @@ def zone_visits(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return visits.withColumnsRenamed({"run_start": "entered_at", "run_end": "last_inside_at"})
 
 
+def unseen_crossings(raw: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The legs that run through a zone although both of their ends lie outside it, with the time spent inside.
+
+    A leg is taken to be straight and driven at an even pace. Jumps and legs across the date line are left out.
+    """
+    track = legs(usable_readings(raw), burst_skew(raw), policy)
+    sound = track.where(f"NOT is_jump AND abs(long - previous.long) <= {MAX_LONG}")
+    extents = (
+        f"{pick}({axis}, previous.{axis}) AS {bound}_{axis}"
+        for axis in ("lat", "long")
+        for pick, bound in (("least", "min"), ("greatest", "max"))
+    )
+    boxes = sound.selectExpr("vin", "previous AS start", f"struct({TIME}, lat, long) AS end", "seconds", *extents)
+
+    def shares_at_edges(axis: str) -> list[Column]:
+        """How much of the leg is driven when it reaches either edge; null if it runs along them."""
+        start, end = F.col(f"other.start.{axis}"), F.col(f"other.end.{axis}")
+        return [F.try_divide(F.col(f"{bound}_{axis}") - start, end - start) for bound in ("min", "max")]
+
+    edges = [shares_at_edges(axis) for axis in ("lat", "long")]
+    enters = F.greatest(F.lit(0), *(F.least(*shares) for shares in edges))
+    leaves = F.least(F.lit(1), *(F.greatest(*shares) for shares in edges))
+    is_unseen = ~in_box("other.start.lat", "other.start.long") & ~in_box("other.end.lat", "other.end.long")
+    near_misses = BoxGrid(zones).touching(boxes).where(is_unseen)
+    return near_misses.select(
+        "other.vin",
+        "zone_name",
+        F.col(f"other.start.{TIME}").alias("leg_start"),
+        F.col(f"other.end.{TIME}").alias("leg_end"),
+        ((leaves - enters) * F.col("other.seconds")).alias("seconds_inside"),
+    ).where(F.col("seconds_inside") > _GRAZING_SECONDS)
+
+
 def zone_overlap_groups(zones: DataFrame) -> DataFrame:
     """Each zone with the connected area it belongs to and the number of zones it touches.
 

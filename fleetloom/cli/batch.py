@@ -120,6 +120,12 @@ def safety_status(call: Invocation) -> dict:
     return gold.build_safety_status(call.run)
 
 
+@jobs.taking(*_BATCH, *_WAREHOUSE)
+def restate_payroll(call: Invocation) -> dict:
+    """Correct the issued status and reports after late readings, and store the differences for payroll."""
+    return dict(gold.restate_payroll(call.run).groupBy("change").count().collect())
+
+
 @jobs.taking(*_BATCH, *_WAREHOUSE)
 def asset_history(call: Invocation) -> None:
     """Close the open assignments of suspended drivers."""

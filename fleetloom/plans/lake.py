@@ -65,6 +65,7 @@ class Lake:
 
         self.violations = table("gold/violation_events", "month", replace_by="month", sort_by=["strike_flag"])
         self.safety = table("gold/driver_safety_status", "month")
+        self.restatements = table("gold/payroll_restatements", replace_by="issued_version")
         self.assets = table("gold/asset_history")
         self.snapshots = table("gold/active_fleet_snapshot", "snapshot_date", replace_by="snapshot_date")
         self.fuel_audit = table("gold/fuel_efficiency_audit")

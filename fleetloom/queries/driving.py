@@ -43,6 +43,12 @@ def zone_visits(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_visits(fleet.raw("telemetry"), fleet.zones)
 
 
+def unseen_zone_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs that ran through a restricted zone between two readings outside it."""
+    fleet = open_fleet(spark, folder)
+    return zones.unseen_crossings(fleet.raw("telemetry"), fleet.zones, fleet.policy)
+
+
 def zone_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Restricted zones joined into the areas that they form by overlapping or touching."""
     return zones.zone_overlap_groups(open_fleet(spark, folder).zones)

@@ -1,5 +1,6 @@
 """Cases on the very edge of a rule, with results worked out by hand."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -100,3 +101,29 @@ def test_a_visit_on_the_run_date_is_still_to_come_and_fuel_of_the_last_visit_day
 def test_a_driver_is_in_two_vehicles_only_if_both_move_within_one_period(answer):
     rows = [reading(0), reading(299, vin=TRUCK), reading(300, vin=BUS), reading(301, speed=0), reading(600)]
     assert_same_rows(answer("drivers_in_two_vehicles", rows), [("DRV_0001", NOON.date(), 1, 2, NOON)])
+
+
+def test_a_leg_crosses_a_zone_unseen_unless_it_ends_in_it_or_touches_a_corner(answer):
+    def leg(vin, *ends):
+        return [reading(400 * step, 10 + y / 64, 10 + x / 64, vin) for step, (y, x) in enumerate(ends)]
+
+    zone = ("z", "Yard", *(str(10 + line / 64) for line in (1, 2, 1, 2)), None, None)
+    rows = leg("DIAGONAL", (4, 4), (0, 0)) + leg("ONEDGE01", (1, 0), (1, 5)) + leg("CORNER01", (0, 2), (2, 0))
+    rows += leg("ENDSIN01", (0, 0), (2, 2)) + leg("JUMPING1", (0, 0), (64, 64))
+    crossings = answer("unseen_zone_crossings", rows * 2, restricted_zones=[zone])
+    assert_same_rows(crossings, [("DIAGONAL", "Yard", NOON, at(400), 100.0), ("ONEDGE01", "Yard", NOON, at(400), 80.0)])
+
+
+def test_a_late_tenth_strike_cuts_its_month_short_and_withdraws_the_later_ones(answer):
+    strikes = [reading(seconds, speed=150) for seconds in range(10)]
+    fields = ("vin", "driver_id", "speed", "lat", "long", "event_timestamp")
+    late = [json.dumps(dict(zip(fields, row, strict=True))) for row in strikes[7:] * 2]
+    terms = [term(VAN, 1, 1, None, 1000), term(BUS, 2, 1, None)]
+    assert_same_rows(
+        answer("payroll_restatement", strikes[:9], late, vehicle_assignment=terms),
+        [
+            ("DRV_0001", "2026-03", "CHANGED", 9, 10, "ACTIVE", "SUSPENDED", 30550.0, 1000.0, -29550.0),
+            ("DRV_0001", "2026-04", "WITHDRAWN", 0, None, "ACTIVE", None, 30000.0, None, -30000.0),
+            ("DRV_0001", "2026-05", "WITHDRAWN", 0, None, "ACTIVE", None, 31000.0, None, -31000.0),
+        ],
+    )

@@ -226,6 +226,24 @@ def test_a_rerun_leaves_no_report_of_a_withdrawn_month(finished, run):
         assert found == rows_of(rows, "month", "driver_id")
 
 
+def test_a_stopped_restatement_stores_each_difference_once(finished, run):
+    lake, clean = run.lake, finished.lake.telemetry.read()
+    lake.zones.replace(finished.lake.zones.read())
+    lake.history.replace(finished.lake.history.read())
+    lake.telemetry.append(clean.where("month != '2026-01'"))
+    gold.build_violation_events(run)
+    gold.build_safety_status(run)
+    issued = lake.safety.read()
+    lake.telemetry.append(clean.where("month = '2026-01'"))
+    with stopped_before_commit(lake.safety.path):
+        gold.restate_payroll(run)
+    differences, again = (gold.restate_payroll(run) for _ in range(2))
+    assert_holds(lake.safety.read(), "driver_safety_status")
+    assert again.isEmpty() and lake.restatements.read().count() == differences.count() > 0
+    old, new = (rows.groupBy().sum("current_adjusted_rate").first()[0] for rows in (issued, lake.safety.read()))
+    assert differences.groupBy().sum("pay_difference").first()[0] == pytest.approx(new - old)
+
+
 FOLDERS = PUBLISHED | {"fact_asset_history": "asset_history"}
 
 
