@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of SplitMix64.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -68,6 +69,15 @@ def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
 
 
+def from_bytes(rows: pa.Array, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and bounds of rows of bytes. A null row is empty."""
+    rows = rows.fill_null(b"")
+    bounds = bounds_of(pc.binary_length(rows).to_numpy())
+    first = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset] if bounds[-1] else 0
+    values = np.frombuffer(rows.buffers()[2] or b"", np.uint8)[first : first + bounds[-1]].view(dtype)
+    return values, bounds // values.itemsize
+
+
 def sorted_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, with their bounds."""
     values = values.copy()

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from fleetloom.llm.arrays import as_lists, bounds_of, from_lists
 from fleetloom.llm.corpus import stored
 from fleetloom.llm.texts import Spans, Texts, is_letter, is_space
-from fleetloom.llm.tokenizer import load_tokenizer, read_definition
+from fleetloom.llm.tokenizer import load_tokenizer
 from fleetloom.llm.vocabulary import frequent_keys, partial_counts, summed
 
 # The last byte but one of every white space character beyond ASCII.
@@ -53,7 +53,7 @@ class _ChunkEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return load_tokenizer(self.definition)
+        return Tokenizer.from_str(self.definition)
 
     @cached_property
     def token_bytes(self) -> np.ndarray:
@@ -105,7 +105,7 @@ class ByteBpe:
 
 def encoder_for_corpus(documents: DataFrame, tokenizer_file: str) -> ByteBpe:
     """An encoder whose cache suits these texts. It gives the right ids for any others as well."""
-    encoder = _ChunkEncoder(read_definition(tokenizer_file))
+    encoder = _ChunkEncoder(load_tokenizer(tokenizer_file).to_str())
     _check_cuts_are_safe(encoder.definition)
     recurring = partial_counts(documents, lambda texts: _chunks(texts).strings(), "string").where("count > 1")
     counts = stored(summed(recurring))

@@ -17,7 +17,7 @@ from fleetloom.llm.substring_dedup import remove_repeated_passages
 from fleetloom.llm.token_files import read_token_files, write_token_files
 from fleetloom.llm.tokenizer import tokenizer_path
 from fleetloom.llm.unigram import unigram_scores
-from fleetloom.llm.word_bpe import decode_ids, encode_texts
+from fleetloom.llm.word_bpe import decoded_text, encode_texts
 from fleetloom.storage.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -90,19 +90,21 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_near_copies(read_table(spark, folder, "documents"))
 
 
-def round_trip(documents: DataFrame, *more: str) -> DataFrame:
-    """Encode and decode every row with the word tokenizer. `more` names columns of the encoding to keep."""
+def round_trip(documents: DataFrame) -> DataFrame:
+    """Every row's ids under the word tokenizer, with their number and digests of them and of their decoding."""
     tokenizer_file = tokenizer_path(WORD_TOKENIZER)
-    encoded = encode_texts(documents, tokenizer_file).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "ids", *more
+    return encode_texts(documents, tokenizer_file).select(
+        "doc_id",
+        F.expr("length(id_bytes) DIV 4 AS n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2(decoded_text("id_bytes", tokenizer_file), 256).alias("decoded_sha256"),
+        "id_bytes",
     )
-    decoded = decode_ids(encoded, tokenizer_file)
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256", *more)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's number of word-BPE tokens, with digests of the ids and of the text decoded from them."""
-    return round_trip(read_table(spark, folder, "documents"))
+    return round_trip(read_table(spark, folder, "documents")).drop("id_bytes")
 
 
 def standard_mix(documents: DataFrame) -> SourceMix:

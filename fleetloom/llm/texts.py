@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import as_bytes, bounds_of, group_starts, pair_hashes, runs
+from fleetloom.llm.arrays import as_bytes, bounds_of, from_bytes, group_starts, pair_hashes, runs
 
 BLOCK_BYTES = 1 << 20
 
@@ -60,8 +60,8 @@ class Spans:
             hashes[piece] = int.from_bytes(digest)
         return hashes
 
-    def strings(self) -> pa.StringArray:
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+    def strings(self, which: np.ndarray | slice = slice(None)) -> pa.StringArray:
+        edges = np.append(np.column_stack([self.starts[which], self.ends[which]]), len(self.data))
         pieces_and_gaps = as_bytes(self.data, edges)
         return pieces_and_gaps.take(np.arange(0, len(pieces_and_gaps), 2)).view(pa.string())
 
@@ -76,8 +76,7 @@ class Texts:
     @classmethod
     def of(cls, strings: pa.Array) -> "Texts":
         ended = pc.binary_join_element_wise(strings.cast(pa.string()).fill_null(""), "", "\n")
-        bounds = bounds_of(pc.binary_length(ended).to_numpy())
-        return cls(np.frombuffer(ended.buffers()[2] or b"", np.uint8)[: bounds[-1]], bounds)
+        return cls(*from_bytes(ended, np.uint8))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1

@@ -1,7 +1,6 @@
-"""A tokenizer file that travels with the tasks, so that executors needn't be able to open its path."""
+"""Opening tokenizer files. The tokenizers are then broadcast, so executors needn't be able to reach the files."""
 
 import os
-from pathlib import Path
 
 from tokenizers import Tokenizer
 
@@ -11,14 +10,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_definition(tokenizer_file: str) -> str:
-    return Path(tokenizer_file).read_text(encoding="utf-8")
-
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and keeps to the one core of its task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+def load_tokenizer(tokenizer_file: str) -> Tokenizer:
+    """The file's tokenizer, set to neither truncate nor pad."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def token_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    """The text's ids with no special tokens added, computed on the one core of the calling task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -3,14 +3,18 @@
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.texts import Texts, text_blocks
+from fleetloom.llm.arrays import from_bytes
+from fleetloom.llm.texts import Spans, Texts, text_blocks
 from fleetloom.operators.skew import BROADCAST_ROWS
 
+KeyIndex = tuple[pa.Array, np.ndarray, np.ndarray]
+
 _HELD_BYTES = 16 << 20
 _LONGEST_FREQUENT_KEY = 32
 _GRADES_PER_DOUBLING = 16
@@ -42,6 +46,36 @@ def summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def indexed(keys: pa.Array) -> KeyIndex:
+    """Distinct strings with their hashes and a hash table of their places, all plain arrays that can be broadcast."""
+    data, bounds = from_bytes(keys.cast(pa.binary()), np.uint8)
+    hashes = Spans(data, bounds[:-1], bounds[1:], np.array([0, len(keys)])).hashes()
+    table = np.full(4 << len(keys).bit_length(), -1, np.int32)
+    waiting, slots = np.arange(len(keys)), hashes.view(np.int64) & (len(table) - 1)
+    while len(waiting):
+        is_free = table[slots] < 0
+        table[slots[is_free]] = waiting[is_free]
+        moves_on = table[slots] != waiting
+        waiting, slots = waiting[moves_on], (slots[moves_on] + 1) & (len(table) - 1)
+    return keys, np.append(hashes, np.uint64(0)), table
+
+
+def places_among(words: Spans, index: KeyIndex) -> np.ndarray:
+    """Where each word stands among the keys, or -1. A match of hashes counts only if the bytes agree as well."""
+    (keys, key_hashes, table), hashes, strings = index, words.hashes(), words.strings()
+    slots = hashes.view(np.int64) & (len(table) - 1)
+    places = table[slots]
+    waiting = np.flatnonzero((places >= 0) & (key_hashes[places] != hashes))
+    while len(waiting):
+        slots[waiting] = (slots[waiting] + 1) & (len(table) - 1)
+        places[waiting] = found = table[slots[waiting]]
+        waiting = waiting[(found >= 0) & (key_hashes[found] != hashes[waiting])]
+    collided = np.flatnonzero(pc.not_equal(strings, keys.take(pa.array(places, mask=places < 0))).fill_null(False))
+    if len(collided):
+        places[collided] = pc.index_in(strings.take(collided), keys).fill_null(-1)
+    return places
+
+
 def frequent_keys(counts: DataFrame, key: str = "key") -> Column:
     """A condition on a table of string keys with their `count` that picks as many of the commonest as can be broadcast.
 

@@ -1,10 +1,11 @@
-"""BPE by a table of distinct words: Spark splits the texts, each word is encoded once, and joins do the rest.
+"""BPE by a table of distinct words: tasks split the texts, each word is encoded once, and joins do the rest.
 
-The commonest words are joined by broadcast, so no hot word is ever shuffled; a text carries only their
-small numbers until it meets its rare words, which take a shuffle join with their positions.
+The commonest words are joined by broadcast, so no hot word is ever shuffled. A text carries only their
+small numbers until it meets its rare words, which take a shuffle join with their positions. The two
+broadcast joins, to common words and from ids to pieces, run on Arrow lists, which spares Spark a row per token.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,104 +14,82 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
+from tokenizers import Tokenizer
 
-from fleetloom.llm.arrays import as_bytes, as_lists, bounds_of, from_lists, rows_of
-from fleetloom.llm.corpus import WHITE_SPACE, lookup_lists, named, stored, text_variant, whole_text
-from fleetloom.llm.tokenizer import load_tokenizer, read_definition
-from fleetloom.llm.vocabulary import frequent_keys
+from fleetloom.llm.arrays import as_bytes, as_lists, bounds_of, from_bytes, rows_of
+from fleetloom.llm.corpus import stored, text_variant
+from fleetloom.llm.texts import BLOCK_BYTES, block_ranges, text_blocks
+from fleetloom.llm.tokenizer import load_tokenizer, token_ids
+from fleetloom.llm.vocabulary import frequent_keys, indexed, partial_counts, places_among, summed
 from fleetloom.operators.keyed import lookup
 
-_KEY = ("doc_id", "variant")
-_WORDS_PER_CALL = 1000
-_REGROUPED_ELEMENTS = 1 << 18
+_KEY = ["doc_id", "variant"]
+_KEY_SCHEMA = "doc_id long, variant long"
+_WORDS_PER_CALL = 200
+# A word of one token that texts seldom hold. It marks where words end when many are encoded in one call.
+_SEPARATOR = "\x07"
 
 
-def _checked_definition(tokenizer_file: str) -> str:
-    definition = read_definition(tokenizer_file)
-    tokenizer = load_tokenizer(definition)
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (" of\n the ", "of", "the"))
+def _word_tokenizer(tokenizer_file: str) -> Tokenizer:
+    tokenizer = load_tokenizer(tokenizer_file)
+    whole, *words = (token_ids(tokenizer, text) for text in (" of\n the ", "of", "the"))
     if tokenizer.decoder or whole != words[0] + words[1]:
         raise ValueError("a tokenizer that drops white space and has no decoder of its own is needed")
-    return definition
+    return tokenizer
 
 
-def _regrouped(batches: list[pa.RecordBatch], finish: Callable[[pa.ListArray], pa.Array]) -> pa.RecordBatch:
-    elements = pa.concat_batches(batches)
-    firsts = np.flatnonzero(elements["row"].is_valid())
-    bounds = np.append(firsts, len(elements))
-    if (elements["position"].fill_null(0).to_numpy() != np.arange(len(elements)) - firsts[rows_of(bounds)]).any():
-        raise RuntimeError("a broadcast join changed the order of its rows")
-    is_real = np.asarray(elements["position"].is_valid())
-    lists = as_lists(elements["value"].filter(is_real), bounds_of(is_real)[bounds])
-    return pa.record_batch({"row": elements["row"].take(firsts), "value": finish(lists)})
+def _encoded(tokenizer: Tokenizer, words: list[str]) -> pa.BinaryArray:
+    separator = token_ids(tokenizer, _SEPARATOR)
+    ids = np.array(token_ids(tokenizer, f" {_SEPARATOR} ".join([*words, ""])), "<u4")
+    ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else []
+    if len(ends) != len(words):
+        return pa.array([np.array(token_ids(tokenizer, word), "<u4").tobytes() for word in words])
+    return as_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
-def _regroup(batches: Iterable[pa.RecordBatch], finish: Callable) -> Iterator[pa.RecordBatch]:
-    held, n_held = [], 0
+def _encode_words(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if n_held >= _REGROUPED_ELEMENTS and batch["row"].null_count < len(batch):
-            cut = int(np.argmax(batch["row"].is_valid()))
-            yield _regrouped([*held, batch[:cut]], finish)
-            held, n_held, batch = [], 0, batch[cut:]
-        held.append(batch)
-        n_held += len(batch)
-    if held:
-        yield _regrouped(held, finish)
-
-
-def _join_by_position(
-    rows: DataFrame, lists: str, table: DataFrame, name: str, returns: DataType, finish: Callable = lambda lists: lists
-) -> DataFrame:
-    """Replace a column of lists by the `value` that a table of bounded size has for each `element`, or null.
-
-    A broadcast join leaves a row's elements side by side, so they are gathered again without a shuffle.
-    """
-    others = F.struct(*(named(column) for column in rows.columns if column not in (lists, name)))
-    spread = rows.select(others.alias("row"), named(lists).alias("elements")).select(
-        "row", F.posexplode_outer("elements").alias("position", "element")
-    )
-    joined = spread.join(F.broadcast(table), "element", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "position", "value"
-    )
-    gathered = joined.mapInArrow(partial(_regroup, finish=finish), joined.select("row").schema.add("value", returns))
-    return gathered.select("row.*", F.col("value").alias(name))
+        words = batch["word"].to_pylist()
+        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        yield batch.append_column("id_bytes", pa.concat_arrays([_encoded(tokenizer.value, some) for some in calls]))
 
 
-def _words() -> Column:
-    return F.split(whole_text(), WHITE_SPACE)
+def word_table(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Every distinct `word` of the texts with its `count` and its `id_bytes`."""
+    counts = summed(partial_counts(documents, lambda texts: texts.words().strings(), "string")).toDF("word", "count")
+    tokenizer = documents.sparkSession.sparkContext.broadcast(_word_tokenizer(tokenizer_file))
+    encode = partial(_encode_words, tokenizer=tokenizer)
+    return stored(counts.mapInArrow(encode, "word string, count long, id_bytes binary"))
 
 
-def _encode_words(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = load_tokenizer(definition)
-    for batch in batches:
-        for first in range(0, len(batch), _WORDS_PER_CALL):
-            rows = batch.slice(first, _WORDS_PER_CALL)
-            encoded = tokenizer.encode_batch_fast(rows["word"].to_pylist(), add_special_tokens=False)
-            yield rows.append_column("ids", pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
+def _rare_words(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch, texts in text_blocks(batches):
+        words = texts.words()
+        rows, keys = rows_of(words.bounds), batch.select(_KEY)
+        # One of a block's repeats of a row asks for all of them.
+        asks = np.zeros(len(batch), bool)
+        asks[list({tuple(key.values()): row for row, key in enumerate(keys.to_pylist())}.values())] = True
+        rare = np.flatnonzero((places_among(words, common.value["words"]) < 0) & asks[rows])
+        placed = keys.take(rows[rare]).append_column("position", pa.array(rare - words.bounds[rows[rare]], pa.int32()))
+        yield placed.append_column("word", words.strings(rare))
 
 
-def word_table(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Every distinct `word` of the texts with its `count` and its `ids`."""
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    encode = partial(_encode_words, definition=_checked_definition(tokenizer_file))
-    return stored(counts.mapInArrow(encode, "word string, count long, ids array<int>"))
+def _word_numbers(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch, texts in text_blocks(batches):
+        words = texts.words()
+        numbers = places_among(words, common.value["words"])
+        yield batch.select(_KEY).append_column("numbers", as_bytes(numbers, words.bounds))
 
 
-def _assemble(batches: Iterable[pa.RecordBatch], common_ids: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers, word_bounds = from_lists(batch["numbers"])
-        places = numbers.fill_null(-1).to_numpy().copy()
-        rare_ids = batch["rare_ids"].flatten().cast(common_ids.value.type)
-        places[places < 0] = len(common_ids.value) + np.arange(len(rare_ids))
-        ids, id_bounds = from_lists(pa.concat_arrays([common_ids.value, rare_ids]).take(places))
-        bounds = id_bounds[word_bounds]
-        id_bytes = as_bytes(ids.to_numpy().astype("<u4"), bounds)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids, bounds), "id_bytes": id_bytes})
+def _assembled(numbers: pa.Array, rare_ids: pa.ListArray, common_ids: pa.Array) -> pa.Array:
+    places, bounds = from_bytes(numbers, np.int32)
+    places, known_ids = places.copy(), pa.concat_arrays([common_ids, rare_ids.flatten()])
+    places[places < 0] = np.arange(len(common_ids), len(known_ids))
+    return pc.binary_join(as_lists(known_ids.take(places), bounds), b"")
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """For every row, its `doc_id` and the `ids` of its text, also as `id_bytes` of little-endian 32-bit numbers.
+    """For every row, its `doc_id` and the ids of its text as `id_bytes`, which are little-endian 32-bit numbers.
 
     They equal the tokenizer's own for the whole text, with no special tokens added, no truncation and
     no padding. A null, empty or blank text has none. Repeated rows and null or shared ids are each
@@ -118,37 +97,38 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     table = word_table(documents, tokenizer_file)
     is_common = frequent_keys(table, "word")
-    by_count = table.where(is_common).repartition(1).sortWithinPartitions(F.desc("count"), "word")
-    common = stored(by_count.withColumn("number", F.monotonically_increasing_id().cast("int")))
-    numbers = common.selectExpr("word AS element", "number AS value")
-    split = documents.select("doc_id", text_variant().alias("variant"), _words().alias("words"))
-
-    placed = split.select(*_KEY, F.posexplode("words").alias("position", "element"))
-    rare_words = placed.join(F.broadcast(numbers), "element", "left_anti").withColumnRenamed("element", "word")
-    rare = stored(
-        lookup(rare_words, table.where(~is_common), ["word"], "inner")
-        .groupBy(*_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-    )
-
-    numbered = _join_by_position(split, "words", numbers, "numbers", ArrayType(IntegerType()))
-    common_ids = common.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
-    assemble = partial(_assemble, common_ids=documents.sparkSession.sparkContext.broadcast(common_ids))
-    return lookup_lists(numbered, rare, _KEY, F.flatten("rare_ids")).mapInArrow(
-        assemble, "doc_id long, ids array<int>, id_bytes binary"
-    )
-
-
-def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Replace the column `ids` by the `text` that the tokenizer decodes from it: its pieces, joined by spaces.
-
-    Special tokens are kept and unknown ids skipped. A null or empty list gives the empty text. Other columns stay.
-    """
-    vocabulary = load_tokenizer(_checked_definition(tokenizer_file)).get_vocab()
-    pieces = pa.table({"element": pa.array(vocabulary.values(), pa.int32()), "value": list(vocabulary)})
+    by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    words, id_bytes = (by_count[name].combine_chunks() for name in ("word", "id_bytes"))
+    common = documents.sparkSession.sparkContext.broadcast({"words": indexed(words), "id_bytes": id_bytes})
+
+    texts = documents.select("doc_id", text_variant().alias("variant"), "text")
+    placed = texts.mapInArrow(partial(_rare_words, common=common), f"{_KEY_SCHEMA}, position int, word string")
+    found = lookup(placed, table.where(~is_common), ["word"], "inner").select(*_KEY, "position", "id_bytes")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
+    rare = stored(found.repartition(*_KEY).distinct().groupBy(*_KEY).agg(in_order.alias("rare_ids")))
+
+    numbered = texts.mapInArrow(partial(_word_numbers, common=common), f"{_KEY_SCHEMA}, numbers binary")
+    assemble = F.arrow_udf(lambda numbers, ids: _assembled(numbers, ids, common.value["id_bytes"]), "binary")
+    joined = lookup(numbered, rare.hint("merge"), _KEY)
+    return joined.select("doc_id", assemble("numbers", "rare_ids").alias("id_bytes"))
 
-    def spaced(lists: pa.ListArray) -> pa.Array:
-        found, bounds = from_lists(lists)
-        return pc.binary_join(as_lists(found.drop_null(), bounds_of(np.asarray(found.is_valid()))[bounds]), " ")
 
-    return _join_by_position(rows, "ids", rows.sparkSession.createDataFrame(pieces), "text", StringType(), spaced)
+def decoded_text(id_bytes: Column | str, tokenizer_file: str) -> Column:
+    """The text that the tokenizer decodes from a column of ids: their pieces, joined by spaces.
+
+    Special tokens are kept and unknown ids skipped. Null gives the empty text.
+    """
+    tokenizer = _word_tokenizer(tokenizer_file)
+    pieces = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 2)), pa.string())
+
+    def decode(column: pa.Array) -> pa.Array:
+        texts = [pa.array([], pa.string())]
+        for block in block_ranges(pc.binary_length(column).fill_null(0).to_numpy(), BLOCK_BYTES):
+            ids, bounds = from_bytes(column.slice(*block), "<u4")
+            found = pieces.take(np.minimum(ids, len(pieces) - 1))
+            if found.null_count:
+                found, bounds = found.drop_null(), bounds_of(np.asarray(found.is_valid()))[bounds]
+            texts.append(pc.binary_join(as_lists(found, bounds), " "))
+        return pa.concat_arrays(texts)
+
+    return F.arrow_udf(decode, "string")(id_bytes)

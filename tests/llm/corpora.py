@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "one",
     "One",
     "one ",
-    "nul\x00inside \x00",
+    "nul\x00inside \x00 and a bell \x07",
     "it's  don't\n\nWe'LL ''s, a.b ,. x",
     "no break   wide   space　\n\u0085 next\x1c \x1f end \n ",
     "ΟΔΟΣ İstanbul é ́ straße 日本語のテキスト 😀👍🏽 ٣٤",

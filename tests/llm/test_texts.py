@@ -1,13 +1,17 @@
 """The byte-level helpers against plain Python."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetloom.llm.arrays import gram_hashes
-from fleetloom.llm.texts import Texts, text_blocks
-from tests.llm.corpora import ODD_TEXTS, lowered, words_of
+from fleetloom.llm.texts import Spans, Texts, text_blocks
+from fleetloom.llm.vocabulary import indexed, places_among
+from tests.llm.corpora import ODD_TEXTS, Prose, lowered, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAZ[é \t\n\x00\x0b\x1c ", max_size=30) | st.sampled_from(ODD_TEXTS))
 
@@ -36,3 +40,12 @@ def test_blocks_hold_whole_texts_and_lose_none():
     blocks = [texts for _, texts in text_blocks([batch[:0], batch[:3], batch[3:]], block_bytes=20)]
     found = [texts.bytes_of(row).decode() for texts in blocks for row in np.arange(len(texts))]
     assert len(blocks) > 4 and found == [text or "" for text in ODD_TEXTS]
+
+
+@pytest.mark.parametrize("kept_bits", [2**64 - 1, 3], ids=["distinct hashes", "colliding hashes"])
+def test_words_are_found_among_keys_by_their_bytes(kept_bits):
+    text, hashes = Prose(0).text(3000), Spans.hashes
+    keys = sorted(set(text.split()))[::2]
+    with patch.object(Spans, "hashes", lambda spans: hashes(spans) & kept_bits):
+        places = places_among(Texts.of(pa.array([text])).words(), indexed(pa.array(keys)))
+    assert places.tolist() == [keys.index(word) if word in keys else -1 for word in text.split()]

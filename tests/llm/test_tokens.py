@@ -17,11 +17,11 @@ from fleetloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from fleetloom.llm.texts import Texts
 from fleetloom.llm.token_files import TokenShard, read_token_files, write_token_files
 from fleetloom.llm.tokenizer import tokenizer_path
-from fleetloom.llm.word_bpe import decode_ids, encode_texts
+from fleetloom.llm.word_bpe import decoded_text, encode_texts
 from tests.llm.corpora import documents, sha256, stored_rows
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0    　.,'s7éß…", "'ll", "ab", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0    　.,'!#|\x00s7éß…", "'ll", "ab", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,7 @@ def test_the_word_table_gives_the_ids_and_decoding_of_whole_texts(odd_documents,
     encoded = encode_texts(odd_documents, tokenizer_path(WORD_TOKENIZER))
     ids = [(doc_id, ids_of(by_words, text)) for doc_id, text in odd_rows]
     expected = [(doc_id, packed(own), by_words.decode(own, skip_special_tokens=False)) for doc_id, own in ids]
-    assert_same_rows(decode_ids(encoded, tokenizer_path(WORD_TOKENIZER)), expected)
+    assert_same_rows(encoded.select("*", decoded_text("id_bytes", tokenizer_path(WORD_TOKENIZER))), expected)
 
 
 def test_the_round_trip_of_a_sample_matches_the_tokenizer(spark, sample, by_words):
@@ -113,10 +113,10 @@ def test_the_round_trip_of_a_sample_matches_the_tokenizer(spark, sample, by_word
     assert_same_rows(bpe_round_trip(spark, sample), expected)
 
 
-def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, by_words):
-    rows = spark.createDataFrame([(1, None), (2, []), (None, [320, 99_999, 49_407])], "row int, ids array<int>")
+def test_decoding_skips_unknown_ids_and_keeps_special_ones(spark, by_words):
+    rows = spark.createDataFrame([(1, None), (2, b""), (None, packed([320, 99_999, 49_407]))], "row int, ids binary")
     expected = [(1, ""), (2, ""), (None, by_words.decode([320, 99_999, 49_407], skip_special_tokens=False))]
-    assert_same_rows(decode_ids(rows, tokenizer_path(WORD_TOKENIZER)), expected)
+    assert_same_rows(rows.select("row", decoded_text("ids", tokenizer_path(WORD_TOKENIZER))), expected)
 
 
 def test_a_tokenizer_of_the_other_kind_is_refused(odd_documents):
