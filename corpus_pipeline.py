@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, copies included: its ids as `id_bytes`, their number, and digests of them and their decoding."""
     prepare_for_texts(spark)
-    return round_trip(docs, "id_bytes")
+    return round_trip(docs)
 
 
 STAGES = [
