@@ -55,7 +55,7 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the frame once and go on from the stored rows.
 
     Besides cutting the lineage, a Parquet copy tells Spark the true size, so later joins broadcast
@@ -63,5 +63,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
