@@ -1,16 +1,18 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from fleetloom.operators.keyed import lookup
 from fleetloom.session import Limit
 
 SLICE_ROWS = Limit("spark.fleetloom.minSliceRows", 25_000)
 BROADCAST_ROWS = Limit("spark.fleetloom.maxBroadcastRows", 500_000)
+BROADCAST_TEXT_BYTES = Limit("spark.fleetloom.maxBroadcastTextBytes", 64 << 20)
 
 _MIN_TASKS = 16
 _BUCKETS_PER_TASK = 8
@@ -54,6 +56,21 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     return Skew(tuple(keys), buckets, tuple(hot), sum(hot.values()) // slice_rows) if hot else EVEN
 
 
+def _text_lengths(schema: StructType, field_of: Callable[[str], Column]) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_lengths(field.dataType, field_of(field.name).getField)
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType)):
+            yield F.octet_length(field_of(field.name).cast("string"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table has few enough rows, and few enough bytes in its values of varying length."""
+    spark = table.sparkSession
+    rows, *lengths = table.agg(F.count("*"), *map(F.sum, _text_lengths(table.schema, F.col))).first()
+    return rows <= BROADCAST_ROWS.of(spark) and sum(filter(None, lengths)) <= BROADCAST_TEXT_BYTES.of(spark)
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
@@ -65,11 +82,11 @@ def spread_join(
     """A `lookup` for rows among which there may be a mass of copies. The table should be stored and narrow.
 
     Adaptive execution tells a hot partition by its compressed size, and so overlooks copies. Here the
-    table is counted and broadcast if it is short. Otherwise hot keys are salted: their rows stay as
+    table is measured and broadcast if it is small. Otherwise hot keys are salted: their rows stay as
     spread out as they are, and the table's rows for them are repeated. `row_keys` may give the
     rows' keys in a frame that is cheaper to count.
     """
-    if table.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+    if fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how, condition)
     skew = measure_skew(rows if row_keys is None else row_keys, keys)
     if skew == EVEN:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators import ordered
 from fleetloom.operators.keyed import first_per_key, last_per_key, lookup, most_frequent
-from fleetloom.operators.skew import EVEN, SLICE_ROWS, measure_skew, spread_join
+from fleetloom.operators.skew import BROADCAST_TEXT_BYTES, EVEN, SLICE_ROWS, fits_broadcast, measure_skew, spread_join
 from tests.support import assert_same_rows, rows_of
 
 
@@ -143,3 +143,9 @@ def test_a_spread_join_keeps_copies_apart_when_the_table_is_too_long_to_broadcas
     joined = spread_join(rows, spark.range(6000).toDF("key"), ["key"], "inner")
     tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert tasks.total() == 6000 and max(tasks.values()) < 600
+
+
+def test_a_short_table_with_much_text_is_not_broadcast(spark, settings):
+    settings({BROADCAST_TEXT_BYTES.setting: "1000"})
+    tables = (spark.range(2).selectExpr("id", f"struct(repeat('x', {size}) AS name) AS term") for size in (500, 501))
+    assert list(map(fits_broadcast, tables)) == [True, False]
