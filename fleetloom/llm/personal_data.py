@@ -67,14 +67,16 @@ def _pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _tokens(texts: Texts) -> Spans:
-    """The words without the punctuation around them, but for an opening bracket. Pure punctuation stays as it is."""
+    """The words without outer punctuation. Pure punctuation stays, and so does the opening bracket of (202) or [at]."""
     words = texts.words()
     run_starts, run_ends = arrays.runs(is_alphanumeric(texts.data))
     runs_before = np.searchsorted(run_starts, np.append(words.starts, len(texts.data)))
     has_run = np.diff(runs_before) > 0
     starts, ends = words.starts.copy(), words.ends.copy()
     starts[has_run], ends[has_run] = run_starts[runs_before[:-1][has_run]], run_ends[runs_before[1:][has_run] - 1]
-    starts -= (texts.data[starts - 1] == ord("(")) & (texts.data[ends] == ord(")")) & (ends - starts <= 4)
+    before, after = texts.data[starts - 1], texts.data[ends]
+    is_enclosed = ((before == ord("(")) & (after == ord(")"))) | ((before == ord("[")) & (after == ord("]")))
+    starts -= is_enclosed & (ends - starts <= 4)
     return texts.spans(starts, ends)
 
 

@@ -44,6 +44,7 @@ _HARMLESS = [
     *("#.#", "#.##.#", "##.##", "#,###", "###.###.###.###", "^#", "^^^-#.#", "^" * 20, "=", "|"),
     *("~.~", "~-~", "~_~", "^~-^~-^~", "^^^^-^~-^~", "https://~.com/~/###", "~.##@~#.~.com", "~.~@~.org"),
     *("at ~", "at at at at", "~.~ at ~", "~.##@~.~.com at ~", "dot", "net", "com"),
+    *(" ".join("~" * words) for words in range(1, 7)),
 ]
 
 _LINE_WORDS = 16
