@@ -89,7 +89,7 @@ def _with_tilts(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
     """
     sizes = stored(sized.where("size > 0").groupBy("source", "size").count())
     is_open = (F.col("target") > 0) & (F.col("target") < F.col("source_size") * max_copies)
-    state = stored(targets.select("source", "source_size", "target", F.lit(0.0).alias("tilt"), is_open.alias("is_open")))
+    state = stored(targets.drop("weight").withColumns({"tilt": F.lit(0.0), "is_open": is_open}))
     words = F.col("count") * F.col("size") * max_copies * _chance()
     for _ in range(_MAX_NEWTON_STEPS):
         unsolved = state.where("is_open")

@@ -115,4 +115,5 @@ def standard_mix(documents: DataFrame) -> SourceMix:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's size and target."""
     plan = standard_mix(read_table(spark, folder, "documents")).plan()
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")

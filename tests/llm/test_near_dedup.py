@@ -57,7 +57,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
 def test_no_link_is_lost_in_one_huge_bucket_of_mostly_unlike_sets(spark):
     chance = random.Random(4)
     sets = [set(chance.sample(range(14), chance.randint(4, 9))) for _ in range(150)]
-    table = spark.createDataFrame([(node, sorted(own)) for node, own in enumerate(sets)], "node long, elements array<long>")
+    table = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node long, elements array<long>")
     groups = dict(rows_of(linked_groups(table.selectExpr("node", "0L AS bucket"), lambda nodes: table, 75)))
     least = [min(other for other in groups if groups[other] == groups[node]) for node in range(len(sets))]
     assert least == components_by_hand(range(len(sets)), sets, 75) and 20 < len(set(least)) < 130

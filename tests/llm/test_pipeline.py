@@ -44,7 +44,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
         kept = dict(rows_of(defined_result(name, write_corpus(tmp_path, before)), "doc_id", "kept"))
         assert after == [row for row in before if kept[row[0]]] != before
     assert set(mixed) < set(unlike) and set(Counter(mixed).values()) == {1, 2}
-    assert sum(len(t.split()) for _, t in mixed) == pytest.approx(1.5 * sum(len(t.split()) for _, t in unlike), rel=0.01)
+    offered, taken = (sum(len(text.split()) for _, text in rows) for rows in (unlike, mixed))
+    assert taken == pytest.approx(1.5 * offered, rel=0.01)
 
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
     decoded = [(i, sha256(tokenizer.decode(tokenizer.encode(text).ids, False))) for i, text in mixed]

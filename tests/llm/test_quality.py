@@ -34,7 +34,8 @@ def test_odd_labels_are_survived_and_the_end_of_a_long_text_counts(spark, odd_ro
     examples = [(10_000 + i, prose.text(40) if i % 2 else prose.text(40).replace(" ", "!! ")) for i in range(60)]
     labels = [(doc_id, doc_id % 2) for doc_id, _ in examples] + [(None, 0), (10_001, 1), (10_002, None), (10_003, 7)]
     training = with_clashing_columns(documents(spark, examples * 2 + odd_rows))
-    model = train_quality_model(training, spark.createDataFrame(labels + [(-999, 0)], LABELS), Training(max_examples=50))
+    marks = spark.createDataFrame([*labels, (-999, 0)], LABELS)
+    model = train_quality_model(training, marks, Training(max_examples=50))
     assert all(0 <= score <= 1 for (score,) in rows_of(training.select(model.score())))
 
     long_rows = [(1, prose.text(30_000)), (1, prose.text(50)), (2, prose.text(3000) + " ba!!" * 100_000)]
