@@ -19,50 +19,64 @@ FAN_OUT = Limit("spark.fleetloom.llm.exchangeFanOut", 4096)
 
 # Arrays of equal length by field name. The field `bucket` says where a record goes.
 Records = dict[str, np.ndarray]
+Fields = Mapping[str, type]
+Sender = Callable[[Iterable[pa.RecordBatch]], Iterable[Records]]
 
 
 def chosen(records: Records, which: np.ndarray) -> Records:
     return {name: values[which] for name, values in records.items()}
 
 
-def _packed(records: Records, buckets_per_route: int) -> pa.RecordBatch:
+def _packed(records: Records, fields: Fields, buckets_per_route: int) -> pa.RecordBatch:
     routes = records["bucket"].astype(np.int64) // buckets_per_route
     in_order = np.sort(routes << 32 | np.arange(len(routes)))
     routes, order = in_order >> 32, in_order & 0xFFFFFFFF
-    firsts = np.flatnonzero(group_starts(routes))
-    columns = {name: as_bytes(values[order], np.append(firsts, len(order))) for name, values in records.items()}
-    return pa.record_batch({"route": routes[firsts], **columns})
+    bounds = np.append(np.flatnonzero(group_starts(routes)), len(order))
+    columns = {name: as_bytes(records[name][order].astype(kind), bounds) for name, kind in fields.items()}
+    return pa.record_batch({"route": routes[bounds[:-1]], **columns})
 
 
-def _unpacked(rows: pa.RecordBatch | pa.Table, fields: Mapping[str, type]) -> Records:
+def _unpacked(rows: pa.RecordBatch | pa.Table, fields: Fields) -> Records:
     return {name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in fields.items()}
 
 
-def exchange(
-    rows: DataFrame,
-    send: Callable[[Iterable[pa.RecordBatch]], Iterable[Records]],
-    receive: Callable[[Records], pa.Table],
-    fields: Mapping[str, type],
-    buckets: int,
-    returns: str,
-) -> DataFrame:
-    """Deliver the records that `send` makes of the rows, and call `receive` once with each bucket's records."""
-    fields = {"bucket": np.int32, **fields}
-    schema = ", ".join(["route long", *(f"{name} binary" for name in fields)])
-    fan_out, stride = FAN_OUT.of(rows.sparkSession), 1
-    while stride * fan_out < buckets:
-        stride *= fan_out
-
-    def pack(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
-        for records in send(batches):
-            yield _packed({name: records[name].astype(kind, copy=False) for name, kind in fields.items()}, stride)
-
-    def repack(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
-        return (_packed(_unpacked(batch, fields), stride) for batch in batches)
-
-    cells = rows.mapInArrow(partial(pack, stride=stride), schema)
-    while stride > 1:
-        stride //= fan_out
-        gathered = cells.hint("rebalance", "route").sortWithinPartitions("route")
-        cells = gathered.mapInArrow(partial(repack, stride=stride), schema)
-    return cells.groupBy("route").applyInArrow(lambda bucket: receive(_unpacked(bucket, fields)), returns)
+def _schema(fields: Fields) -> str:
+    return ", ".join(["route long", *(f"{name} binary" for name in fields)])
+
+
+def _strides(rows: DataFrame, buckets: int) -> list[int]:
+    """How many buckets share a route on each hop."""
+    fan_out, strides = FAN_OUT.of(rows.sparkSession), [1]
+    while strides[0] * fan_out < buckets:
+        strides.insert(0, strides[0] * fan_out)
+    return strides
+
+
+class Exchange:
+    """Records on their way to numbered buckets, each of which must fit in a task."""
+
+    def __init__(self, packed: DataFrame, fields: Fields, buckets: int):
+        def repack(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+            return (_packed(_unpacked(batch, fields), fields, stride) for batch in batches)
+
+        self._first_stride, *later_strides = _strides(packed, buckets)
+        for stride in later_strides:
+            gathered = packed.hint("rebalance", "route").sortWithinPartitions("route")
+            packed = gathered.mapInArrow(partial(repack, stride=stride), _schema(fields))
+        self._by_bucket, self._fields, self._buckets = packed.groupBy("route"), fields, buckets
+
+    @classmethod
+    def of(cls, rows: DataFrame, send: Sender, fields: Fields, buckets: int) -> "Exchange":
+        """The records that `send` makes of the rows."""
+        pack = partial(_packed, fields=fields, buckets_per_route=_strides(rows, buckets)[0])
+        return cls(rows.mapInArrow(lambda batches: map(pack, send(batches)), _schema(fields)), fields, buckets)
+
+    def deliver(self, receive: Callable[[Records], pa.Table | pa.RecordBatch], returns: str) -> DataFrame:
+        """The rows that `receive` makes of each bucket's records."""
+        fields = self._fields
+        return self._by_bucket.applyInArrow(lambda bucket: pa.table(receive(_unpacked(bucket, fields))), returns)
+
+    def forward(self, answer: Callable[[Records], Records], fields: Fields) -> "Exchange":
+        """The records that `answer` makes of each bucket's records."""
+        pack = partial(_packed, fields=fields, buckets_per_route=self._first_stride)
+        return Exchange(self.deliver(lambda records: pack(answer(records)), _schema(fields)), fields, self._buckets)

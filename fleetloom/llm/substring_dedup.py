@@ -10,7 +10,7 @@ In both steps a block of texts settles its own repeats and sends one of each, so
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,23 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm import arrays
-from fleetloom.llm.corpus import lookup_lists, shuffle_partitions, stored, text_variant
-from fleetloom.llm.exchange import Records, chosen, exchange
+from fleetloom.llm.corpus import shuffle_partitions, stored, text_variant
+from fleetloom.llm.exchange import Exchange, Records, chosen
 from fleetloom.llm.texts import Spans, Texts, over_texts, struct_of, text_blocks
+from fleetloom.operators.keyed import lookup
 from fleetloom.session import Limit
 
 SETTLED_BYTES = Limit("spark.fleetloom.llm.passageBlockBytes", 2 << 20)
 
+_KEY = ("doc_id", "variant")
 _TEXT_BYTES_PER_BUCKET = 6 << 20
-_PROBE_FIELDS = {"key": np.uint32, "doc_id": np.int64, "block": np.int32, "role": np.uint8}
-_WINDOW_FIELDS = {
-    "high": np.uint64,
-    "low": np.uint64,
-    "doc_id": np.int64,
-    "variant": np.int64,
-    "start": np.int32,
-    "is_settled": np.bool_,
-}
+_HIT_FIELDS = {"bucket": np.int32, "doc_id": np.int64, "block": np.int32}
+_PROBE_FIELDS = _HIT_FIELDS | {"key": np.uint32, "role": np.uint8}
+_PLACE_FIELDS = {"bucket": np.int32, "doc_id": np.int64, "variant": np.int64, "start": np.int32}
+_WINDOW_FIELDS = _PLACE_FIELDS | {"high": np.uint64, "low": np.uint64, "is_settled": np.bool_}
 _PROBE, _ANCHOR, _SETTLED = range(3)
 
 
@@ -50,6 +47,18 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, order[is_first]
 
 
+def _distinct(records: Records, *keys: str) -> Records:
+    """One record for each value of the keys, in their order."""
+    return chosen(records, _groups(*(records[key] for key in keys))[1])
+
+
+def _listed(records: Records, keys: Sequence[str], **lists: np.ndarray | pa.Array) -> pa.Table:
+    """A row for each run of equal keys, with its stretch of every list."""
+    firsts = np.flatnonzero(arrays.group_starts(*(records[key] for key in keys)))
+    gathered = {name: arrays.as_lists(values, np.append(firsts, len(values))) for name, values in lists.items()}
+    return pa.table({key: records[key][firsts] for key in keys} | gathered)
+
+
 def _has_earlier(windows: Records) -> np.ndarray:
     groups, firsts = _groups(windows["high"], windows["low"])
     earliest = windows["doc_id"][firsts]
@@ -97,12 +106,16 @@ class _Search:
             hits = chosen(hits, arrays.group_starts(hits["doc_id"], hits["block"]))
             yield hits | {"bucket": self._own_bucket(hits), "role": np.full(len(hits["key"]), _SETTLED)}
 
-    @staticmethod
-    def find_hits(probes: Records) -> pa.Table:
+    def find_hits(self, probes: Records) -> Records:
         groups, _ = _groups(probes["key"])
         meets_anchor = (np.bincount(groups) > 1) & (np.bincount(groups, probes["role"] == _ANCHOR) > 0)
-        hits = chosen(probes, meets_anchor[groups] | (probes["role"] == _SETTLED))
-        return pa.table({"doc_id": hits["doc_id"], "block": hits["block"]})
+        hits = _distinct(chosen(probes, meets_anchor[groups] | (probes["role"] == _SETTLED)), "doc_id", "block")
+        return hits | {"bucket": self._own_bucket(hits)}
+
+    @staticmethod
+    def list_hits(hits: Records) -> pa.Table:
+        hits = _distinct(hits, "doc_id", "block")
+        return _listed(hits, ["doc_id"], blocks=hits["block"])
 
     def send_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch, texts in text_blocks(batches, self.settled_bytes):
@@ -129,13 +142,16 @@ class _Search:
             windows["high"][is_settled] = windows["low"][is_settled] = 0
             yield windows
 
-    @staticmethod
-    def find_repeated(windows: Records) -> pa.Table:
+    def find_repeated(self, windows: Records) -> Records:
         repeated = chosen(windows, windows["is_settled"] | _has_earlier(windows))
-        repeated = chosen(repeated, _groups(repeated["doc_id"], repeated["variant"], repeated["start"])[1])
-        firsts = np.flatnonzero(arrays.group_starts(repeated["doc_id"], repeated["variant"]))
-        starts = arrays.as_lists(repeated["start"], np.append(firsts, len(repeated["start"])))
-        return pa.table({"doc_id": repeated["doc_id"][firsts], "variant": repeated["variant"][firsts], "starts": starts})
+        return repeated | {"bucket": self._own_bucket(repeated)}
+
+    def merge_repeats(self, repeated: Records) -> pa.Table:
+        repeated = _distinct(repeated, *_KEY, "start")
+        starts, opens = repeated["start"], arrays.group_starts(*(repeated[key] for key in _KEY))
+        opens[1:] |= np.diff(starts) > self.window
+        repeats = struct_of(start=starts[opens], end=starts[np.roll(opens, -1)] + self.window)
+        return _listed(chosen(repeated, opens), _KEY, repeats=repeats)
 
 
 def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
@@ -146,19 +162,13 @@ def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
     search = _Search(window, buckets, SETTLED_BYTES.of(spark))
 
     # What a block settles by itself depends on its rows. Sorted, they are the same when a task runs again.
-    ordered = texts.sortWithinPartitions("doc_id", "variant")
-    hits = exchange(ordered, search.send_probes, search.find_hits, _PROBE_FIELDS, buckets, "doc_id long, block int")
-    blocks = stored(hits.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
-
-    touched = lookup_lists(texts, blocks, ["doc_id"], "blocks", "inner").sortWithinPartitions("doc_id", "variant")
-    returns = "doc_id long, variant long, starts array<int>"
-    repeated = exchange(touched, search.send_windows, search.find_repeated, _WINDOW_FIELDS, buckets, returns)
-    gathered = repeated.groupBy("doc_id", "variant").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("at"))
+    probes = Exchange.of(texts.sortWithinPartitions(*_KEY), search.send_probes, _PROBE_FIELDS, buckets)
+    hits = probes.forward(search.find_hits, _HIT_FIELDS).deliver(search.list_hits, "doc_id long, blocks array<int>")
 
-    firsts = F.filter("at", lambda start, i: F.coalesce(F.get("at", i - 1) + window < start, F.lit(True)))
-    lasts = F.filter("at", lambda start, i: F.coalesce(start + window < F.get("at", i + 1), F.lit(True)))
-    repeats = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
-    return stored(gathered.select("doc_id", "variant", repeats.alias("repeats")))
+    touched = lookup(texts, stored(hits), ["doc_id"], "inner")
+    windows = Exchange.of(touched.sortWithinPartitions(*_KEY), search.send_windows, _WINDOW_FIELDS, buckets)
+    returns = "doc_id long, variant long, repeats array<struct<start: int, end: int>>"
+    return stored(windows.forward(search.find_repeated, _PLACE_FIELDS).deliver(search.merge_repeats, returns))
 
 
 def _cut(texts: Texts, repeats: pa.ListArray, keep_layout: bool) -> pa.StructArray:
@@ -169,12 +179,13 @@ def _cut(texts: Texts, repeats: pa.ListArray, keep_layout: bool) -> pa.StructArr
     if keep_layout:
         resumes_at = np.minimum(np.append(words.starts, len(texts.data))[end], texts.bounds[1:][rows] - 1)
         stays = np.ones(len(texts.data), bool)
-        stays[arrays.ranges(words.starts[first], resumes_at - words.starts[first])] = stays[texts.bounds[1:] - 1] = False
+        stays[arrays.ranges(words.starts[first], resumes_at - words.starts[first])] = False
+        stays[texts.bounds[1:] - 1] = False
         lengths = arrays.row_sums(stays, texts.bounds, np.int64)
         text = arrays.as_bytes(texts.data[stays], arrays.bounds_of(lengths)).view(pa.string())
     else:
         stays = ~arrays.covered(first, end, len(words.starts))
-        text = pc.binary_join(arrays.as_lists(words.strings().filter(stays), arrays.bounds_of(stays)[words.bounds]), " ")
+        text = pc.binary_join(arrays.as_lists(words.strings(stays), arrays.bounds_of(stays)[words.bounds]), " ")
     return struct_of(text=text, n_words=np.diff(words.bounds), n_removed=arrays.row_sums(end - first, bounds))
 
 
@@ -189,7 +200,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, keep_layout
     """
     texts = documents.select("doc_id", text_variant().alias("variant"), "text")
     repeats = _maximal_repeats(texts.where("doc_id IS NOT NULL"), window)
-    marked = lookup_lists(texts, repeats, ["doc_id", "variant"], "repeats")
+    marked = lookup(texts, repeats, _KEY)
     returns = "text string, n_words long, n_removed long"
     cut = over_texts(partial(_cut, keep_layout=keep_layout), "text", returns, "repeats")
     found = marked.select("doc_id", F.coalesce("repeats", F.array()).alias("repeats"), cut.alias("cut"))

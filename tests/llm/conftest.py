@@ -1,6 +1,5 @@
 import pytest
 
-from fleetloom.llm.corpus import BROADCAST_ELEMENTS
 from fleetloom.llm.exact_dedup import TRIE_BYTES
 from fleetloom.llm.exchange import FAN_OUT
 from fleetloom.llm.substring_dedup import SETTLED_BYTES
@@ -11,7 +10,6 @@ from tests.support import data_folder
 # Limits so low that a few hundred rows take the paths meant for a huge corpus.
 _HUGE_CORPUS = {
     BROADCAST_ROWS.setting: "6",
-    BROADCAST_ELEMENTS.setting: "1",
     SLICE_ROWS.setting: "8",
     TRIE_BYTES.setting: "20000",
     FAN_OUT.setting: "2",
