@@ -65,7 +65,7 @@ def stored(frame: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        return materialize(frame, compression="zstd")
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

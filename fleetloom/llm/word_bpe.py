@@ -21,7 +21,7 @@ from fleetloom.llm.corpus import stored, text_variant
 from fleetloom.llm.texts import BLOCK_BYTES, block_ranges, text_blocks
 from fleetloom.llm.tokenizer import load_tokenizer, token_ids
 from fleetloom.llm.vocabulary import frequent_keys, indexed, partial_counts, places_among, summed
-from fleetloom.operators.keyed import lookup
+from fleetloom.operators.keyed import groups_larger_than, lookup
 
 _KEY = ["doc_id", "variant"]
 _KEY_SCHEMA = "doc_id long, variant long"
@@ -101,7 +101,9 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     words, id_bytes = (by_count[name].combine_chunks() for name in ("word", "id_bytes"))
     common = documents.sparkSession.sparkContext.broadcast({"words": indexed(words), "id_bytes": id_bytes})
 
-    texts = documents.select("doc_id", text_variant().alias("variant"), "text")
+    # Every rare word carries its row's key through two shuffles, so the key is only as long as it must be.
+    ids_suffice = groups_larger_than(documents.select("doc_id"), ["doc_id"], 1).isEmpty()
+    texts = documents.select("doc_id", (F.expr("0L") if ids_suffice else text_variant()).alias("variant"), "text")
     placed = texts.mapInArrow(partial(_rare_words, common=common), f"{_KEY_SCHEMA}, position int, word string")
     found = lookup(placed, table.where(~is_common), ["word"], "inner").select(*_KEY, "position", "id_bytes")
     in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
