@@ -35,7 +35,7 @@ _MIXER_RATE, _MAP_RATE = 0.04, 0.03
 _WINDOWS_PER_STEP = 256
 _WINDOWS_PER_SHARD = 250_000
 _WINDOWS_PER_COUNTER = 1_000_000
-_WINDOWS_AT_ONCE = 4096
+_WINDOWS_AT_ONCE = 1024
 _PAGES = 64
 _MEMO_BITS = 21
 
@@ -126,7 +126,7 @@ class _Mixer:
 
     def gradient(self, prediction: _Prediction, bits: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """Of the log-likelihood. The mixer answers for its own prediction, and the map for the refined one."""
-        missed, left = ((bits - arrays.sigmoid(z)) * occurrences[:, None] for z in (prediction.mixed, prediction.logits))
+        missed, left = (bits - arrays.sigmoid(np.stack([prediction.mixed, prediction.logits]))) * occurrences[:, None]
         width = prediction.inputs.shape[-1]
         parts = (
             (width * prediction.gates[..., None] + np.arange(width), missed[..., None] * prediction.inputs),
@@ -151,6 +151,10 @@ def _learn_online(shard: pa.Table, contexts: Contexts, table: np.ndarray) -> pa.
     return pa.table({"place": np.arange(len(squares)), "value": mixer.values})
 
 
+def _memo_places(windows: np.ndarray) -> np.ndarray:
+    return arrays.table_slots(windows.byteswap(), _MEMO_BITS)
+
+
 @dataclass(frozen=True)
 class MixingModel:
     contexts: Contexts
@@ -175,11 +179,12 @@ class MixingModel:
 
     def _score(self, texts: Texts) -> pa.StructArray:
         windows, bounds = self.contexts.windows(texts)
-        (seen, seen_costs), places = self._memo, arrays.table_slots(windows >> 8 ^ windows >> 36, _MEMO_BITS)
+        (seen, seen_costs), places = self._memo, _memo_places(windows)
         costs, unseen = seen_costs[places], np.flatnonzero(seen[places] != windows)
         fresh, which = np.unique(windows[unseen], return_inverse=True)
-        costs[unseen] = self.costs(fresh)[which]
-        seen[places[unseen]], seen_costs[places[unseen]] = windows[unseen], costs[unseen]
+        fresh_costs, fresh_places = self.costs(fresh), _memo_places(fresh)
+        costs[unseen] = fresh_costs[which]
+        seen[fresh_places], seen_costs[fresh_places] = fresh, fresh_costs
         bits, n_bytes = arrays.row_sums(costs, bounds, np.float64), np.diff(bounds)
         return struct_of(bits=bits, n_bytes=n_bytes, bits_per_byte=bits / n_bytes)
 
@@ -197,7 +202,8 @@ def train_mixing_model(documents: DataFrame, contexts: Contexts = Contexts()) ->
     The windows are dealt by hash into shards, which learn side by side and are then averaged, so the model
     doesn't depend on how the input is partitioned. Without any text, every byte costs eight bits.
     """
-    windows = stored(summed(partial_counts(documents, lambda t: pa.array(contexts.windows(t)[0].view(np.int64)), "long")))
+    tallies = partial_counts(documents, lambda texts: pa.array(contexts.windows(texts)[0].view(np.int64)), "long")
+    windows = stored(summed(tallies))
     n_windows, n_bytes = windows.agg(F.count("*"), F.sum("count")).first()
     share, mixer = documents.sparkSession.sparkContext.broadcast, _Mixer(contexts)
     if not n_windows:

@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetloom.llm.arrays import as_lists, bounds_of, row_sums
 from fleetloom.llm.corpus import named, stored
 from fleetloom.llm.texts import Texts, over_texts, struct_of
-from fleetloom.llm.vocabulary import frequent_keys, partial_counts, summed
+from fleetloom.llm.vocabulary import frequent_keys, indexed, partial_counts, places_among, summed
 from fleetloom.operators.keyed import lookup
 
 _SMOOTHING = 0.5
@@ -21,20 +20,15 @@ _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
 def _look_up_common(texts: Texts, common: Broadcast) -> pa.StructArray:
-    keys, logs = common.value
+    index, logs = common.value
     words = texts.lowered().words()
-    strings = words.strings()
-    distinct = strings.dictionary_encode()
-    # Hashing a block's few words and streaming the long table past them is cheaper than the other way round.
-    places = pc.index_in(keys, distinct.dictionary)
-    distinct_logs = np.full(len(distinct.dictionary), np.nan)
-    distinct_logs[places.drop_null().to_numpy()] = logs[np.asarray(places.is_valid())]
-    word_logs = distinct_logs[distinct.indices.to_numpy()]
-    is_rare = np.isnan(word_logs)
+    places = places_among(words, index)
+    is_rare = places < 0
+    rare_bounds = bounds_of(is_rare)[words.bounds]
     return struct_of(
         n_words=np.diff(words.bounds),
-        common_logs=row_sums(np.where(is_rare, 0, word_logs), words.bounds),
-        rare_words=as_lists(strings.filter(is_rare), bounds_of(is_rare)[words.bounds]),
+        common_logs=row_sums(logs[places[~is_rare]], words.bounds - rare_bounds),
+        rare_words=as_lists(words.strings(is_rare), rare_bounds),
     )
 
 
@@ -54,7 +48,8 @@ def unigram_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     logs = counts.withColumn("log", F.log10(F.col("count") + _SMOOTHING))
     is_common = frequent_keys(counts)
     table = logs.where(is_common).select("key", "log").toArrow()
-    common = documents.sparkSession.sparkContext.broadcast((table["key"].combine_chunks(), table["log"].to_numpy()))
+    index = indexed(table["key"].combine_chunks())
+    common = documents.sparkSession.sparkContext.broadcast((index, table["log"].to_numpy()))
 
     others = F.struct(F.lit(0), *(named(name) for name in documents.columns if name not in ("text", *_RESULTS)))
     returns = "n_words long, common_logs double, rare_words array<string>"

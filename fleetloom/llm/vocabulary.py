@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import from_bytes
+from fleetloom.llm.arrays import from_bytes, group_starts
 from fleetloom.llm.texts import Spans, Texts, text_blocks
 from fleetloom.operators.skew import BROADCAST_ROWS
 
@@ -20,15 +20,28 @@ _LONGEST_FREQUENT_KEY = 32
 _GRADES_PER_DOUBLING = 16
 
 
+def _counted(keys: pa.Array) -> pa.Table:
+    """Numbers are counted fastest by sorting, and strings by hashing."""
+    if pa.types.is_integer(keys.type):
+        return pa.table(list(np.unique(keys.to_numpy(), return_counts=True)), ["key", "count"])
+    return pa.table(pc.value_counts(keys).flatten(), ["key", "count"])
+
+
 def _merged(tallies: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tallies).group_by("key", use_threads=False).aggregate([("count", "sum")])
+    tally = pa.concat_tables(tallies)
+    if pa.types.is_integer(tally["key"].type):
+        keys, counts = (column.to_numpy() for column in tally.columns)
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(group_starts(keys[order]))
+        return pa.table({"key": keys[order[firsts]], "count": np.add.reduceat(counts[order], firsts)})
+    summed = tally.group_by("key", use_threads=False).aggregate([("count", "sum")])
     return summed.select(["key", "count_sum"]).rename_columns(["key", "count"])
 
 
 def _tally(batches: Iterable[pa.RecordBatch], keys_of: Callable[[Texts], pa.Array]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
     for _, texts in text_blocks(batches):
-        held.append(pa.table(pc.value_counts(keys_of(texts)).flatten(), ["key", "count"]))
+        held.append(_counted(keys_of(texts)))
         if sum(tally.nbytes for tally in held) > _HELD_BYTES:
             held = [_merged(held)]
             if 4 * held[0].nbytes > 3 * _HELD_BYTES:
