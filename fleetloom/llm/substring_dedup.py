@@ -165,7 +165,8 @@ def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
     probes = Exchange.of(texts.sortWithinPartitions(*_KEY), search.send_probes, _PROBE_FIELDS, buckets)
     hits = probes.forward(search.find_hits, _HIT_FIELDS).deliver(search.list_hits, "doc_id long, blocks array<int>")
 
-    touched = lookup(texts, stored(hits), ["doc_id"], "inner")
+    # Lists compress so well that the size of their files says too little to broadcast them by.
+    touched = lookup(texts, stored(hits).hint("merge"), ["doc_id"], "inner")
     windows = Exchange.of(touched.sortWithinPartitions(*_KEY), search.send_windows, _WINDOW_FIELDS, buckets)
     returns = "doc_id long, variant long, repeats array<struct<start: int, end: int>>"
     return stored(windows.forward(search.find_repeated, _PLACE_FIELDS).deliver(search.merge_repeats, returns))
@@ -200,7 +201,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, keep_layout
     """
     texts = documents.select("doc_id", text_variant().alias("variant"), "text")
     repeats = _maximal_repeats(texts.where("doc_id IS NOT NULL"), window)
-    marked = lookup(texts, repeats, _KEY)
+    marked = lookup(texts, repeats.hint("merge"), _KEY)
     returns = "text string, n_words long, n_removed long"
     cut = over_texts(partial(_cut, keep_layout=keep_layout), "text", returns, "repeats")
     found = marked.select("doc_id", F.coalesce("repeats", F.array()).alias("repeats"), cut.alias("cut"))
