@@ -3,75 +3,77 @@
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fleetloom.llm.arrays import as_lists, bounds_of, from_lists
+from fleetloom.llm.arrays import as_bytes, bounds_of, from_bytes
 from fleetloom.llm.corpus import stored
 from fleetloom.llm.texts import Spans, Texts, is_letter, is_space
-from fleetloom.llm.tokenizer import load_tokenizer
-from fleetloom.llm.vocabulary import frequent_keys, partial_counts, summed
+from fleetloom.llm.tokenizer import load_tokenizer, token_ids
+from fleetloom.llm.vocabulary import frequent_keys, indexed, partial_counts, places_among, summed
 
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
+_CHUNKS_PER_PIECE = 128
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes no token can reach across: white space after a word, or other ASCII after a letter.
+
+    A bar is exempt, since special tokens such as <|endoftext|> must stay whole.
+    """
+    before, at = data[:-1], data[1:]
+    is_cut = is_space(at) & (before > ord(" "))
+    after_wide = np.flatnonzero(is_cut & (before >= 0x80))
+    is_cut[after_wide] = ~np.isin(data[after_wide - 1], _WIDE_SPACE_BYTES)
+    is_cut |= is_letter(before) & ~is_letter(at) & (at < 0x80) & (at != ord("|"))
+    return np.concatenate([[True], is_cut, [True]])
 
 
 def _chunks(texts: Texts) -> Spans:
-    """The texts cut where no token can reach across: before white space, and between a letter and a stop or comma."""
-    before, at = texts.data[:-1], texts.data[1:]
-    ends_word = (is_space(at) & (before > ord(" "))) | (is_letter(before) & ((at == ord(".")) | (at == ord(","))))
-    after_wide = np.flatnonzero(ends_word & (before >= 0x80))
-    ends_word[after_wide] = ~np.isin(texts.data[after_wide - 1], _WIDE_SPACE_BYTES)
-    is_cut = np.concatenate([[True], ends_word, [True]])
+    is_cut = _safe_cuts(texts.data)
     is_cut[texts.bounds] = is_cut[texts.bounds[1:] - 1] = True
     cuts = np.flatnonzero(is_cut)
     line_feeds = np.searchsorted(cuts, texts.bounds[1:] - 1)
     return texts.spans(np.delete(cuts[:-1], line_feeds), np.delete(cuts[1:], line_feeds))
 
 
-def _check_cuts_are_safe(definition: str) -> None:
-    parts = json.loads(definition)
+def _check_cuts_are_safe(tokenizer: Tokenizer) -> None:
+    parts = json.loads(tokenizer.to_str())
     splitter = parts["pre_tokenizer"] or {}
     splits_plainly = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    added_tokens_stay_whole = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
-        for token in parts["added_tokens"]
-    )
-    if parts["normalizer"] or not splits_plainly or not added_tokens_stay_whole:
+    added = parts["added_tokens"]
+    n_chunks = len(_chunks(Texts.of(pa.array([token["content"] for token in added], pa.string()))).starts)
+    depends_on_neighbours = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    if parts["normalizer"] or not splits_plainly or depends_on_neighbours or n_chunks != len(added):
         raise ValueError("a byte-level BPE tokenizer with the usual split pattern and no normaliser is needed")
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(added.content.encode()) for number, added in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class _ChunkEncoder:
-    definition: str
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
-    @cached_property
-    def token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for."""
-        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            lengths[number] = len(added.content.encode())
-        return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
-
-    def encode(self, chunks: pa.Array) -> pa.ListArray:
-        groups = [chunks[first : first + 256].to_pylist() for first in range(0, len(chunks), 256)]
-        parts = [np.zeros(0, np.int32)]
-        for group in groups:
-            [encoded] = self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, np.int32))
-        ids = np.concatenate(parts)
-        chunk_ends = bounds_of(pc.binary_length(chunks).to_numpy())
-        return as_lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), chunk_ends))
+    tokenizer: Broadcast
+    token_bytes: np.ndarray
+
+    def encode(self, chunks: pa.Array) -> pa.BinaryArray:
+        """The ids of each chunk. Chunks that the tokenizer would cut apart anyway are given to it in one piece."""
+        data, bounds = from_bytes(chunks.cast(pa.binary()), np.uint8)
+        is_cut = ~_safe_cuts(data)[bounds]
+        is_cut[::_CHUNKS_PER_PIECE] = is_cut[-1] = True
+        pieces = as_bytes(data, bounds[is_cut]).view(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(token_ids(self.tokenizer.value, piece) for piece in pieces), np.int32)
+        return as_bytes(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
 
     def encode_keys(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,24 +93,23 @@ class ByteBpe:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
-        common, common_ids = self._common.value
+        index, common_ids = self._common.value
         chunks = _chunks(texts)
-        strings = chunks.strings()
-        places = pc.index_in(strings, common).fill_null(-1).to_numpy().copy()
+        places = places_among(chunks, index)
         is_rare = places < 0
-        rare = strings.filter(is_rare).dictionary_encode()
-        places[is_rare] = len(common) + rare.indices.to_numpy()
-        rare_ids = self._encoder.encode(rare.dictionary).cast(common_ids.type)
-        ids, bounds = from_lists(pa.concat_arrays([common_ids, rare_ids]).take(places))
-        return ids.to_numpy(), bounds[chunks.bounds]
+        rare = chunks.strings(is_rare).dictionary_encode()
+        places[is_rare] = len(common_ids) + rare.indices.to_numpy()
+        known_ids = pa.concat_arrays([common_ids, self._encoder.encode(rare.dictionary)])
+        ids, bounds = from_bytes(known_ids.take(places), np.int32)
+        return ids, bounds[chunks.bounds]
 
 
 def encoder_for_corpus(documents: DataFrame, tokenizer_file: str) -> ByteBpe:
     """An encoder whose cache suits these texts. It gives the right ids for any others as well."""
-    encoder = _ChunkEncoder(load_tokenizer(tokenizer_file).to_str())
-    _check_cuts_are_safe(encoder.definition)
+    tokenizer, share = load_tokenizer(tokenizer_file), documents.sparkSession.sparkContext.broadcast
+    _check_cuts_are_safe(tokenizer)
+    encoder = _ChunkEncoder(share(tokenizer), _token_bytes(tokenizer))
     recurring = partial_counts(documents, lambda texts: _chunks(texts).strings(), "string").where("count > 1")
     counts = stored(summed(recurring))
-    common = counts.where(frequent_keys(counts)).mapInArrow(encoder.encode_keys, "key string, ids array<int>")
-    columns = [column.combine_chunks() for column in common.toArrow().columns]
-    return ByteBpe(encoder, documents.sparkSession.sparkContext.broadcast(columns))
+    common = counts.where(frequent_keys(counts)).mapInArrow(encoder.encode_keys, "key string, ids binary").toArrow()
+    return ByteBpe(encoder, share((indexed(common["key"].combine_chunks()), common["ids"].combine_chunks())))

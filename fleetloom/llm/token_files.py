@@ -34,7 +34,6 @@ from fleetloom.storage.files import Folder
 _MAGIC = b"FLTOKEN1"
 _HEADER = "<8sIIQQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_ENCODED_BYTES = 4 << 20
 _MOST_DOCUMENTS = 1 << 17
 
 
@@ -87,7 +86,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
     held, n_tokens, n_documents, number = [], 0, 0, 0
-    for rows, texts in text_blocks(batches, min(_ENCODED_BYTES, shard_tokens)):
+    for rows, texts in text_blocks(batches, min(2 * BLOCK_BYTES, shard_tokens)):
         ids, bounds = encoder.encode(texts)
         doc_ids = rows["doc_id"].drop_null().to_numpy().copy()
         held.append((doc_ids, np.insert(ids, bounds[1:], end_id).astype(id_type), np.diff(bounds) + 1))
