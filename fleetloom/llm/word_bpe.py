@@ -26,6 +26,8 @@ from fleetloom.operators.keyed import groups_larger_than, lookup
 _KEY = ["doc_id", "variant"]
 _KEY_SCHEMA = "doc_id long, variant long"
 _WORDS_PER_CALL = 200
+# Common words are numbered from 1, and 0 stands for a rare one. Numbers take two bytes; this one means "listed apart".
+_LARGE = 0xFFFF
 # A word of one token that texts seldom hold. It marks where words end when many are encoded in one call.
 _SEPARATOR = "\x07"
 
@@ -77,13 +79,17 @@ def _rare_words(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterato
 def _word_numbers(batches: Iterable[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches):
         words = texts.words()
-        numbers = places_among(words, common.value["words"])
-        yield batch.select(_KEY).append_column("numbers", as_bytes(numbers, words.bounds))
+        numbers = places_among(words, common.value["words"]) + 1
+        is_large = numbers >= _LARGE
+        small = as_bytes(np.minimum(numbers, _LARGE).astype(np.uint16), words.bounds)
+        large = as_bytes(numbers[is_large], bounds_of(is_large)[words.bounds])
+        yield batch.select(_KEY).append_column("numbers", small).append_column("large_numbers", large)
 
 
-def _assembled(numbers: pa.Array, rare_ids: pa.ListArray, common_ids: pa.Array) -> pa.Array:
-    places, bounds = from_bytes(numbers, np.int32)
-    places, known_ids = places.copy(), pa.concat_arrays([common_ids, rare_ids.flatten()])
+def _assembled(numbers: pa.Array, large_numbers: pa.Array, rare_ids: pa.ListArray, common_ids: pa.Array) -> pa.Array:
+    small, bounds = from_bytes(numbers, np.uint16)
+    places, known_ids = small.astype(np.int32) - 1, pa.concat_arrays([common_ids, rare_ids.flatten()])
+    places[small == _LARGE] = from_bytes(large_numbers, np.int32)[0] - 1
     places[places < 0] = np.arange(len(common_ids), len(known_ids))
     return pc.binary_join(as_lists(known_ids.take(places), bounds), b"")
 
@@ -109,10 +115,11 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
     rare = stored(found.repartition(*_KEY).distinct().groupBy(*_KEY).agg(in_order.alias("rare_ids")))
 
-    numbered = texts.mapInArrow(partial(_word_numbers, common=common), f"{_KEY_SCHEMA}, numbers binary")
-    assemble = F.arrow_udf(lambda numbers, ids: _assembled(numbers, ids, common.value["id_bytes"]), "binary")
+    returns = f"{_KEY_SCHEMA}, numbers binary, large_numbers binary"
+    numbered = texts.mapInArrow(partial(_word_numbers, common=common), returns)
+    assemble = F.arrow_udf(lambda *columns: _assembled(*columns, common.value["id_bytes"]), "binary")
     joined = lookup(numbered, rare.hint("merge"), _KEY)
-    return joined.select("doc_id", assemble("numbers", "rare_ids").alias("id_bytes"))
+    return joined.select("doc_id", assemble("numbers", "large_numbers", "rare_ids").alias("id_bytes"))
 
 
 def decoded_text(id_bytes: Column | str, tokenizer_file: str) -> Column:

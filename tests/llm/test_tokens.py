@@ -113,6 +113,12 @@ def test_the_round_trip_of_a_sample_matches_the_tokenizer(spark, sample, by_word
     assert_same_rows(bpe_round_trip(spark, sample), expected)
 
 
+def test_more_common_words_than_two_bytes_can_number(spark, by_words):
+    rows = [(step, " ".join(map(str, range(0, 70_000, step)))) for step in (1, 7)] + [(9, None)]
+    expected = [(doc_id, packed(ids_of(by_words, text))) for doc_id, text in rows]
+    assert_same_rows(encode_texts(documents(spark, rows), tokenizer_path(WORD_TOKENIZER)), expected)
+
+
 def test_decoding_skips_unknown_ids_and_keeps_special_ones(spark, by_words):
     rows = spark.createDataFrame([(1, None), (2, b""), (None, packed([320, 99_999, 49_407]))], "row int, ids binary")
     expected = [(1, ""), (2, ""), (None, by_words.decode([320, 99_999, 49_407], skip_special_tokens=False))]
