@@ -65,8 +65,8 @@ def filter_quality(documents: DataFrame, given: argparse.Namespace) -> DataFrame
 
 def score_language(documents: DataFrame, given: argparse.Namespace) -> DataFrame:
     """Add how many bits per byte each text takes under a model of the whole corpus."""
-    code = context_mixing.train_mixing_model(documents).code_length()
-    return documents.withColumn("bits_per_byte", code["bits_per_byte"])
+    coded = context_mixing.train_mixing_model(documents).with_code_length(documents, "bits_per_byte")
+    return coded.withColumn("bits_per_byte", coded["bits_per_byte"]["bits_per_byte"])
 
 
 def mix(documents: DataFrame, given: argparse.Namespace) -> DataFrame:

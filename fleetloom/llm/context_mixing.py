@@ -1,19 +1,20 @@
 """A byte-level language model by logistic context mixing, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
-Every bit is predicted from several hashed contexts: the bits of its byte so far, with none, one, two or
+Every bit is predicted from several contexts: the bits of its byte so far, with none, one, two or
 more bytes before them. A mixer adds up the predictions' logits, with weights that a gate picks by the
 bit's place and by how well the longest context is known. An adaptive probability map refines the sum.
 Mixer and map learn online, by a gradient step after every few bytes.
 
 A byte and its longest context form a window. Spark counts the distinct windows of all training text,
 and everything is learnt from that table, so a passage with a million copies costs no more than one.
+Every context has counts of its own (`context_counts`), so the model grows with the corpus.
 Scoring leaves the model as it is: a text's score doesn't depend on which texts were scored before it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm import arrays
-from fleetloom.llm.corpus import stored
+from fleetloom.llm.context_counts import ShortCounts, bits_and_nodes, with_long_counts
+from fleetloom.llm.corpus import stored, wrapped
 from fleetloom.llm.texts import Texts, eight_bytes_from, is_space, over_texts, struct_of
 from fleetloom.llm.vocabulary import partial_counts, summed
+from fleetloom.operators.keyed import lookup
+from fleetloom.session import Limit
+
+COMMON_WINDOWS = Limit("spark.fleetloom.llm.commonWindows", 2_000_000)
 
 _PRIOR_COUNT = np.float32(0.4)
 _CONFIDENCE_LEVELS = 8
@@ -34,24 +40,16 @@ _MIXER_RATE, _MAP_RATE = 0.04, 0.03
 
 _WINDOWS_PER_STEP = 256
 _WINDOWS_PER_SHARD = 250_000
-_WINDOWS_PER_COUNTER = 1_000_000
 _WINDOWS_AT_ONCE = 1024
-_PAGES = 64
-_MEMO_BITS = 21
-
-
-def _bits_and_nodes(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the last byte's eight bits, its value and a number from 1 to 255 for the bits before it."""
-    marked = (windows >> 56).astype(np.int64)[:, None] | 256
-    return (marked >> np.arange(7, -1, -1)) & 1, marked >> np.arange(8, 0, -1)
+_LOOKUPS_AT_ONCE = 1 << 16
+_GRADES_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """Contexts of 0 to `longest` bytes, at most 7, which share a table of 2**table_bits pairs of bit counts."""
+    """Contexts of 0 to `longest` bytes, at most 7."""
 
     longest: int = 5
-    table_bits: int = 22
 
     def windows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each byte, as the highest of a number whose lower bytes are its context, and the texts' bounds.
@@ -72,36 +70,15 @@ class Contexts:
             windows[early] = windows[early] >> 8 * (7 - known) << 8 * (7 - known)
         return windows, bounds
 
-    def slots(self, windows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Where the counts are, by window, bit and context."""
-        orders = np.arange(self.longest + 1, dtype=np.uint64)
-        contexts = arrays.pair_hashes(windows[:, None] << 8 >> 8 >> 8 * (7 - orders), orders)
-        return arrays.table_slots(contexts[:, None, :] + nodes.view(np.uint64)[:, :, None], self.table_bits)
-
-    def count_bits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << self.table_bits, np.int64)
-        for batch in batches:
-            windows = batch["key"].to_numpy().view(np.uint64)
-            bits, nodes = _bits_and_nodes(windows)
-            cells = 2 * self.slots(windows, nodes) + bits[:, :, None]
-            np.add.at(counts, cells.ravel(), np.repeat(batch["count"].to_numpy(), 8 * (self.longest + 1)))
-        for number, page in enumerate(np.split(counts, _PAGES)):
-            yield pa.record_batch({"page": [number], "counts": [page.tobytes()]})
-
-
-def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        total += sum(np.frombuffer(page.as_buffer(), np.int64) for page in batch["counts"])
-    yield pa.record_batch({"page": batch["page"][:1], "counts": [total.astype(np.float32).tobytes()]})
-
 
 class _Prediction:
     """One pass from the counts of some windows' contexts to the `logits` of their bits."""
 
-    def __init__(self, counts: np.ndarray, nodes: np.ndarray, weights: np.ndarray, corrections: np.ndarray):
-        self.inputs = np.log((counts[..., 1] + _PRIOR_COUNT) / (counts[..., 0] + _PRIOR_COUNT))
-        confidence = np.minimum(np.frexp(counts[:, :, -1].sum(-1))[1], _CONFIDENCE_LEVELS - 1)
+    def __init__(self, windows: np.ndarray, same: np.ndarray, other: np.ndarray, *learnt: np.ndarray):
+        (self.bits, nodes), (weights, corrections) = bits_and_nodes(windows), learnt
+        signs = (2 * self.bits - 1).astype(np.float32)[:, :, None]
+        self.inputs = signs * np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
+        confidence = np.minimum(np.frexp(same[:, :, -1] + other[:, :, -1])[1], _CONFIDENCE_LEVELS - 1)
         self.gates = _CONFIDENCE_LEVELS * np.arange(8) + confidence
         self.mixed = np.einsum("wbc,wbc->wb", weights[self.gates], self.inputs).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         place = (self.mixed + _LOGIT_LIMIT) * ((_MAP_KNOTS - 1) / (2 * _LOGIT_LIMIT))
@@ -120,13 +97,14 @@ class _Mixer:
         self.rates = np.where(np.arange(len(self.values)) < n_weights, _MIXER_RATE, _MAP_RATE)
         self._n_weights = n_weights
 
-    def predict(self, counts: np.ndarray, nodes: np.ndarray) -> _Prediction:
+    def predict(self, windows: np.ndarray, same: np.ndarray, other: np.ndarray) -> _Prediction:
         weights, corrections = np.split(self.values, [self._n_weights])
-        return _Prediction(counts, nodes, weights.reshape(8 * _CONFIDENCE_LEVELS, -1), corrections)
+        return _Prediction(windows, same, other, weights.reshape(8 * _CONFIDENCE_LEVELS, -1), corrections)
 
-    def gradient(self, prediction: _Prediction, bits: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    def gradient(self, prediction: _Prediction, occurrences: np.ndarray) -> np.ndarray:
         """Of the log-likelihood. The mixer answers for its own prediction, and the map for the refined one."""
-        missed, left = (bits - arrays.sigmoid(np.stack([prediction.mixed, prediction.logits]))) * occurrences[:, None]
+        chances = arrays.sigmoid(np.stack([prediction.mixed, prediction.logits]))
+        missed, left = (prediction.bits - chances) * occurrences[:, None]
         width = prediction.inputs.shape[-1]
         parts = (
             (width * prediction.gates[..., None] + np.arange(width), missed[..., None] * prediction.inputs),
@@ -136,64 +114,128 @@ class _Mixer:
         return sum(np.bincount(places.ravel(), slopes.ravel(), len(self.values)) for places, slopes in parts)
 
 
-def _learn_online(shard: pa.Table, contexts: Contexts, table: np.ndarray) -> pa.Table:
-    shard = shard.sort_by("draw")
+def _learn_online(shard: pa.Table, contexts: Contexts, short: ShortCounts) -> pa.Table:
+    (rows,) = shard.combine_chunks().to_batches()
+    order = np.argsort(rows["draw"].to_numpy())
     mixer = _Mixer(contexts)
     squares = np.ones(len(mixer.values))
-    for step in shard.combine_chunks().to_batches(_WINDOWS_PER_STEP):
+    for first in range(0, len(rows), _WINDOWS_PER_STEP):
+        step = rows.take(order[first : first + _WINDOWS_PER_STEP])
         windows = step["key"].to_numpy().view(np.uint64)
-        bits, nodes = _bits_and_nodes(windows)
+        same, other = short.with_long(step)
         # Without the bit's own count, its contexts look as they will for text that is new to the model.
-        counts = table[contexts.slots(windows, nodes)] - np.eye(2, dtype=np.float32)[bits][:, :, None]
-        gradient = mixer.gradient(mixer.predict(counts, nodes), bits, step["occurrences"].to_numpy())
+        gradient = mixer.gradient(mixer.predict(windows, same - 1, other), step["occurrences"].to_numpy())
         squares += gradient**2
         mixer.values += mixer.rates * gradient / np.sqrt(squares)
     return pa.table({"place": np.arange(len(squares)), "value": mixer.values})
 
 
-def _memo_places(windows: np.ndarray) -> np.ndarray:
-    return arrays.table_slots(windows.byteswap(), _MEMO_BITS)
+def _price(counted: pa.RecordBatch, short: Broadcast, mixer: _Mixer) -> pa.Table:
+    costs = np.zeros(len(counted), np.float32)
+    for first in range(0, len(counted), _WINDOWS_AT_ONCE):
+        some = counted.slice(first, _WINDOWS_AT_ONCE)
+        made = mixer.predict(some["key"].to_numpy().view(np.uint64), *short.value.with_long(some))
+        costs[first : first + len(some)] = np.log2(1 + np.exp((1 - 2 * made.bits) * made.logits)).sum(1)
+    return pa.table({"key": counted["key"], "count": counted["count"], "cost": costs})
+
+
+class _CostTable:
+    """Windows and their costs, hashed with linear probing. A free slot's cost is NaN."""
+
+    def __init__(self, priced: pa.Table):
+        # Of the windows that want a slot the last one gets it, so the commonest are found at the first probe.
+        priced = priced.sort_by("count")
+        windows, costs = priced["key"].to_numpy().view(np.uint64), priced["cost"].to_numpy()
+        self._bits = (4 * len(windows) // 3 + 1).bit_length()
+        self._windows, self._costs = np.zeros(1 << self._bits, np.uint64), np.full(1 << self._bits, np.nan, np.float32)
+        slots = self._first_slots(windows)
+        while len(windows):
+            is_free = np.isnan(self._costs[slots])
+            self._windows[slots[is_free]] = windows[is_free]
+            stays = is_free & (self._windows[slots] == windows)
+            self._costs[slots[stays]] = costs[stays]
+            windows, costs, slots = windows[~stays], costs[~stays], (slots[~stays] + 1) % len(self._costs)
+
+    def _first_slots(self, windows: np.ndarray) -> np.ndarray:
+        return arrays.table_slots(windows.byteswap(), self._bits)
+
+    def costs(self, windows: np.ndarray) -> np.ndarray:
+        """Each window's cost, or NaN if it isn't here."""
+        slots = self._first_slots(windows)
+        costs, waiting = self._costs[slots], np.flatnonzero(self._windows[slots] != windows)
+        while len(waiting := waiting[~np.isnan(costs[waiting])]):
+            slots[waiting] = tried = (slots[waiting] + 1) % len(self._costs)
+            costs[waiting] = self._costs[tried]
+            waiting = waiting[self._windows[tried] != windows[waiting]]
+        return costs
+
+
+def _look_up_common(texts: Texts, contexts: Contexts, common: Broadcast) -> pa.StructArray:
+    windows, bounds = contexts.windows(texts)
+    costs = np.concatenate(list(map(common.value.costs, np.array_split(windows, len(windows) // _LOOKUPS_AT_ONCE + 1))))
+    rare = np.flatnonzero(np.isnan(costs))
+    costs[rare] = 0
+    return struct_of(
+        n_bytes=np.diff(bounds),
+        common_bits=arrays.row_sums(costs, bounds, np.float64),
+        rare_windows=arrays.as_lists(windows[rare].view(np.int64), rare.searchsorted(bounds)),
+    )
 
 
 @dataclass(frozen=True)
 class MixingModel:
+    """The costs of common windows are broadcast and those of all others are joined, so it may have any size."""
+
     contexts: Contexts
-    table: Broadcast
+    windows: DataFrame
+    n_windows: int
+    short: Broadcast
     mixer: _Mixer
 
-    def costs(self, windows: np.ndarray) -> np.ndarray:
-        """How many bits the last byte of each window takes."""
-        parts = [np.zeros(0)]
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = windows[first : first + _WINDOWS_AT_ONCE]
-            bits, nodes = _bits_and_nodes(some)
-            logits = self.mixer.predict(self.table.value.take(self.contexts.slots(some, nodes), axis=0), nodes).logits
-            parts.append(np.log2(1 + np.exp((1 - 2 * bits) * logits)).sum(1))
-        return np.concatenate(parts).astype(np.float32)
-
-    @cached_property
-    def _memo(self) -> tuple[np.ndarray, np.ndarray]:
-        """The window that a task saw last under each hash, and its cost."""
-        windows = np.zeros(1 << _MEMO_BITS, np.uint64)
-        return windows, np.full(len(windows), self.costs(windows[:1])[0])
-
-    def _score(self, texts: Texts) -> pa.StructArray:
-        windows, bounds = self.contexts.windows(texts)
-        (seen, seen_costs), places = self._memo, _memo_places(windows)
-        costs, unseen = seen_costs[places], np.flatnonzero(seen[places] != windows)
-        fresh, which = np.unique(windows[unseen], return_inverse=True)
-        fresh_costs, fresh_places = self.costs(fresh), _memo_places(fresh)
-        costs[unseen] = fresh_costs[which]
-        seen[fresh_places], seen_costs[fresh_places] = fresh, fresh_costs
-        bits, n_bytes = arrays.row_sums(costs, bounds, np.float64), np.diff(bounds)
-        return struct_of(bits=bits, n_bytes=n_bytes, bits_per_byte=bits / n_bytes)
-
-    def code_length(self, text: Column | str = "text") -> Column:
-        """A struct of the `bits` that the whole text takes, its `n_bytes` as modelled, and `bits_per_byte`.
+    def _priced(self, windows: DataFrame, n_windows: int) -> DataFrame:
+        price = partial(_price, short=self.short, mixer=self.mixer)
+        return with_long_counts(windows, n_windows, self.contexts.longest, price, "key long, count long, cost float")
+
+    def _is_common(self) -> Column:
+        grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+        grades = self.windows.groupBy(grade).agg(F.min("count"), F.count("*")).collect()
+        room, condition = COMMON_WINDOWS.of(self.windows.sparkSession), F.lit(False)
+        for _, least, size in sorted(grades, reverse=True):
+            room -= size
+            if room >= 0:
+                condition = F.col("count") >= least
+        return condition
+
+    def costs(self, windows: DataFrame) -> DataFrame:
+        """For each distinct window (`key`), known or not, how many bits its last byte takes (`cost`)."""
+        wanted = stored(windows.select("key").distinct()).selectExpr("key", "0L AS count", "true AS is_wanted")
+        together = self.windows.withColumn("is_wanted", F.lit(False)).unionByName(wanted)
+        return self._priced(together, self.n_windows + wanted.count()).drop("count")
+
+    def partial_code(self, text: Column | str = "text") -> Column:
+        """All that `completed` needs of a text: the bits that its common windows take, and its other windows."""
+        priced = self._priced(self.windows.withColumn("is_wanted", self._is_common()), self.n_windows)
+        common = self.windows.sparkSession.sparkContext.broadcast(_CostTable(stored(priced).toArrow()))
+        look_up = partial(_look_up_common, contexts=self.contexts, common=common)
+        return over_texts(look_up, text, "n_bytes long, common_bits double, rare_windows array<long>")
+
+    def completed(self, rows: DataFrame, name: str = "code") -> DataFrame:
+        """Turn the column with each row's `partial_code` into the struct that `with_code_length` describes."""
+        numbered, code = stored(wrapped(rows, number=F.monotonically_increasing_id())), F.col("row")[name]
+        rare = numbered.select("number", F.explode(code["rare_windows"]).alias("key"))
+        priced = lookup(rare, stored(self.costs(rare)), ["key"], "inner")
+        sums = stored(priced.groupBy("number").agg(F.sum("cost").alias("rare_bits")))
+        bits, n_bytes = code["common_bits"] + F.coalesce("rare_bits", F.lit(0.0)), code["n_bytes"]
+        whole = F.struct(bits.alias("bits"), n_bytes.alias("n_bytes"), (bits / n_bytes).alias("bits_per_byte"))
+        columns = ((whole if column == name else F.col("row")[column]).alias(column) for column in rows.columns)
+        return numbered.join(sums, "number", "left").select(*columns)
+
+    def with_code_length(self, documents: DataFrame, name: str = "code") -> DataFrame:
+        """Add a struct of the `bits` that the whole text takes, its `n_bytes` as modelled, and `bits_per_byte`.
 
         The text's probability is 2 ** -bits. A null or blank text is the final line feed alone.
         """
-        return over_texts(self._score, text, "bits double, n_bytes long, bits_per_byte double")
+        return self.completed(documents.withColumn(name, self.partial_code()), name)
 
 
 def train_mixing_model(documents: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
@@ -203,26 +245,26 @@ def train_mixing_model(documents: DataFrame, contexts: Contexts = Contexts()) ->
     doesn't depend on how the input is partitioned. Without any text, every byte costs eight bits.
     """
     tallies = partial_counts(documents, lambda texts: pa.array(contexts.windows(texts)[0].view(np.int64)), "long")
-    windows = stored(summed(tallies))
+    windows, longest = stored(summed(tallies)), contexts.longest
     n_windows, n_bytes = windows.agg(F.count("*"), F.sum("count")).first()
-    share, mixer = documents.sparkSession.sparkContext.broadcast, _Mixer(contexts)
+    short, mixer = documents.sparkSession.sparkContext.broadcast(ShortCounts.of(windows, longest)), _Mixer(contexts)
     if not n_windows:
-        return MixingModel(contexts, share(np.zeros((1 << contexts.table_bits, 2), np.float32)), mixer)
-
-    pages = "page long, counts binary"
-    counted = windows.coalesce(math.ceil(n_windows / _WINDOWS_PER_COUNTER)).mapInArrow(contexts.count_bits, pages)
-    totals = counted.groupBy("page").applyInArrow(_add_pages, pages).toArrow().sort_by("page")
-    table = share(np.frombuffer(b"".join(totals["counts"].to_pylist()), np.float32).reshape(-1, 2))
+        return MixingModel(contexts, windows, n_windows, short, mixer)
 
     # A frequent window is dealt out in many light parts, so that no shard or step is ruled by it.
     parts = F.ceil(F.col("count") / (n_bytes / n_windows))
-    dealt = windows.select("key", (F.col("count") / parts).alias("occurrences"), F.explode(F.sequence(F.lit(1), parts)))
+    dealt = with_long_counts(windows.withColumn("is_wanted", F.lit(True)), n_windows, longest).select(
+        "key", "long_counts", (F.col("count") / parts).alias("occurrences"), F.explode(F.sequence(F.lit(1), parts))
+    )
+    # Counts take far more memory than their compressed size suggests, so each shard gets a task of its own.
+    shards = math.ceil(2 * n_windows / _WINDOWS_PER_SHARD)
     learnt = (
-        dealt.select("key", "occurrences", F.xxhash64("key", "col").alias("draw"))
-        .withColumn("shard", F.pmod("draw", F.lit(math.ceil(2 * n_windows / _WINDOWS_PER_SHARD))))
+        dealt.select("key", "long_counts", "occurrences", F.xxhash64("key", "col").alias("draw"))
+        .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _learn_online(shard, contexts, table.value), "place long, value float")
+        .applyInArrow(lambda shard: _learn_online(shard, contexts, short.value), "place long, value float")
     )
     averaged = learnt.groupBy("place").agg(F.avg(F.col("value").cast("decimal(18, 9)")).cast("float").alias("value"))
-    mixer.values[:] = averaged.toArrow().sort_by("place")["value"].to_numpy()
-    return MixingModel(contexts, table, mixer)
+    mixer.values[:] = stored(averaged).toArrow().sort_by("place")["value"].to_numpy()
+    return MixingModel(contexts, windows, n_windows, short, mixer)

@@ -52,8 +52,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log10 probability by word counts and by context mixing. Neither learns from the held-out fifth."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", in_fold(_LANGUAGE_FOLDS))
     training = documents.where("NOT held_out")
-    code = train_mixing_model(training).code_length()
-    scores = unigram_scores(documents.select("doc_id", "held_out", "text", code.alias("code")), training)
+    model = train_mixing_model(training)
+    coded = documents.select("doc_id", "held_out", "text", model.partial_code().alias("code"))
+    scores = model.completed(unigram_scores(coded, training))
     mixed = {"score": -math.log10(2) * F.col("code.bits"), "bits_per_byte": F.col("code.bits_per_byte")}
     return scores.withColumns(mixed).drop("code")
 

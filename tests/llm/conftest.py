@@ -1,5 +1,7 @@
 import pytest
 
+from fleetloom.llm.context_counts import BUCKET_WINDOWS
+from fleetloom.llm.context_mixing import COMMON_WINDOWS
 from fleetloom.llm.exact_dedup import TRIE_BYTES
 from fleetloom.llm.exchange import FAN_OUT
 from fleetloom.llm.substring_dedup import SETTLED_BYTES
@@ -12,6 +14,8 @@ _HUGE_CORPUS = {
     BROADCAST_ROWS.setting: "6",
     SLICE_ROWS.setting: "8",
     TRIE_BYTES.setting: "20000",
+    BUCKET_WINDOWS.setting: "2000",
+    COMMON_WINDOWS.setting: "500",
     FAN_OUT.setting: "2",
     SETTLED_BYTES.setting: "3000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

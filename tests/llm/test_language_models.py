@@ -1,6 +1,7 @@
 """Word counts against plain counting, and context mixing against the laws of probability and held-out text."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -16,8 +17,6 @@ from fleetloom.llm.unigram import unigram_scores
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, lowered, stored_rows, words_of, write_corpus
 from tests.support import assert_same_rows, rows_of
 
-SMALL = Contexts(table_bits=16)
-
 
 def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 1
@@ -64,26 +63,61 @@ def test_windows_hold_each_byte_with_the_bytes_before_it_in_its_own_text():
 
 @pytest.fixture(scope="module")
 def model(odd_documents):
-    return train_mixing_model(odd_documents, SMALL)
+    return train_mixing_model(odd_documents)
+
+
+def costs_of(spark, model, windows):
+    keys = windows.view(np.int64)
+    costs = dict(model.costs(spark.createDataFrame(pa.table({"key": keys}))).collect())
+    return np.array([costs[key] for key in keys.tolist()])
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark, model):
     for context in (b"the b", b"\0\0\0\0\0", b"q#7\xffz"):
         windows = np.frombuffer(b"".join(bytes(2) + context + bytes([byte]) for byte in range(256)), np.uint64)
-        assert (2.0 ** -model.costs(windows)).sum() == pytest.approx(1, abs=1e-4)
+        assert (2.0 ** -costs_of(spark, model, windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_a_score_is_the_sum_over_all_bytes_whatever_else_is_scored(model, odd_documents, odd_rows):
-    def alone(text):
-        return float(model.costs(SMALL.windows(Texts.of(pa.array([text], pa.string())))[0]).sum(dtype=np.float64))
-
-    scored = odd_documents.repartition(3).select("doc_id", model.code_length()["bits"])
-    assert_same_rows(scored, [(doc_id, alone(text)) for doc_id, text in odd_rows])
+def test_a_score_is_the_sum_over_all_bytes_whatever_else_is_scored(spark, model, odd_documents, odd_rows, either_scale):
+    alone = [Contexts().windows(Texts.of(pa.array([text], pa.string())))[0] for _, text in odd_rows]
+    costs = np.split(costs_of(spark, model, np.concatenate(alone)), np.cumsum([len(own) for own in alone])[:-1])
+    scored = model.with_code_length(odd_documents.repartition(3)).select("doc_id", "code.bits")
+    assert_same_rows(scored, [(doc_id, float(own.sum())) for (doc_id, _), own in zip(odd_rows, costs, strict=True)])
 
 
 def test_longer_contexts_help_and_scrambled_text_costs_more(spark, model, odd_documents):
     fresh = Prose(99).text(2000)
     rows = documents(spark, [(1, fresh), (2, fresh[::-1])])
-    costs = (m.code_length()["bits_per_byte"] for m in (model, train_mixing_model(odd_documents, Contexts(0, 16))))
+    rows = train_mixing_model(odd_documents, Contexts(0)).with_code_length(model.with_code_length(rows), "plain")
+    costs = "code.bits_per_byte", "plain.bits_per_byte"
     (mixed, plain), (scrambled, _) = rows.orderBy(F.col("doc_id")).select(*costs).collect()
     assert mixed < 0.5 * plain and mixed < 0.5 * scrambled
+
+
+def bit_contexts(text):
+    data = bytes(5) + text.encode() + b"\n"
+    for place in range(5, len(data)):
+        bits = f"{data[place]:08b}"
+        for known in range(8):
+            yield from ((data[place - order : place], bits[:known], int(bits[known])) for order in range(6))
+
+
+def test_no_context_is_given_the_counts_of_another(spark, either_scale):
+    # Random strings, made up for the test, in which most long contexts occur once or never.
+    chance = random.Random(1)
+    *training, unseen = ("".join(chance.choices("abcdefghij0123456789é", k=3000)) for _ in range(4))
+    training.append(training[0])
+    counts = Counter(seen for text in training for seen in bit_contexts(text))
+    model = train_mixing_model(documents(spark, list(enumerate(training))))
+    texts = [training[0], unseen]
+    windows = Contexts().windows(Texts.of(pa.array(texts)))[0]
+    by_hand = [[counts[*seen, bit], counts[*seen, 1 - bit]] for text in texts for *seen, bit in bit_contexts(text)]
+    exact = model.mixer.predict(windows, *np.array(by_hand, np.float32).T.reshape(2, -1, 8, 6))
+    expected = np.log2(1 + np.exp((1 - 2 * exact.bits) * exact.logits)).sum(1)
+    assert costs_of(spark, model, windows) == pytest.approx(expected, abs=1e-4)
+
+
+def test_without_training_text_every_byte_takes_eight_bits(spark):
+    rows = documents(spark, [(1, "abc"), (2, None)])
+    scored = train_mixing_model(rows.limit(0)).with_code_length(rows)
+    assert_same_rows(scored.select("doc_id", "code.bits"), [(1, 32.0), (2, 8.0)])
