@@ -1,8 +1,9 @@
 """Document fingerprints from spot signatures (Theobald et al., "SpotSigs", 2008).
 
 Common words mark running prose. Each occurrence of one, with the chain of content words that follows
-it, is a signature, and a text's fingerprint is the set of them. Menus, tables and other frames around
-an article have few common words and hardly change it.
+it, is a signature, and a text's fingerprint is the set of them. Short menus and other frames around
+an article have few common words and hardly change it. In a long stretch without one, such as a list or a
+table, every word starts a chain, so that no large part of a text is missing from its fingerprint.
 """
 
 import math
@@ -31,6 +32,16 @@ def _terms(texts: Texts) -> Spans:
     return texts.lowered().spans(*arrays.runs(is_alphanumeric(texts.data)))
 
 
+def _terms_and_symbols(texts: Texts) -> Spans:
+    """The terms, and between them the words that consist of punctuation alone."""
+    terms, words = _terms(texts), texts.words()
+    places = terms.starts.searchsorted(words.starts)
+    is_bare = np.diff(places, append=len(terms.starts)) == 0
+    starts = np.insert(terms.starts, places[is_bare], words.starts[is_bare])
+    ends = np.insert(terms.ends, places[is_bare], words.ends[is_bare])
+    return Spans(terms.data, starts, ends, starts.searchsorted(texts.bounds))
+
+
 def commonest_words(documents: DataFrame, count: int = 64) -> tuple[str, ...]:
     """The most frequent short words of all texts, ties in code point order. They serve as anchors in any language."""
     counts = partial_counts(documents, lambda texts: _terms(texts).strings(), "string")
@@ -40,11 +51,15 @@ def commonest_words(documents: DataFrame, count: int = 64) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain is `chain_words` content words after an anchor, taking every `spot_distance`-th."""
+    """A chain is `chain_words` content words after an anchor, taking every `spot_distance`-th.
+
+    Where `stretch_words` or more words in a row hold no anchor, each of them stands in for one.
+    """
 
     anchors: tuple[str, ...]
     chain_words: int = 2
     spot_distance: int = 1
+    stretch_words: int = 20
 
     @cached_property
     def _anchor_hashes(self) -> np.ndarray:
@@ -61,23 +76,26 @@ class SpotSigs:
             signatures = arrays.pair_hashes(signatures, content[np.where(places < end, places, -1)])
         return np.stack([rows, arrays.table_slots(signatures, _SIGNATURE_BITS)])
 
+    def _stand_ins(self, words: Spans, is_anchor: np.ndarray) -> np.ndarray:
+        """Which words lie in a stretch without anchors that is long or is all of its text."""
+        rows = arrays.rows_of(words.bounds)
+        stretches = np.cumsum(is_anchor | arrays.group_starts(rows))
+        lengths = np.bincount(stretches, ~is_anchor)[stretches]
+        return ~is_anchor & (lengths >= np.minimum(np.diff(words.bounds), self.stretch_words)[rows])
+
     def _signatures(self, texts: Texts) -> pa.ListArray:
-        terms = _terms(texts)
-        hashes = terms.hashes()
+        words = _terms_and_symbols(texts)
+        hashes = words.hashes()
         is_anchor = np.isin(hashes, self._anchor_hashes)
-        found = self._chains(terms, hashes, is_anchor, ~is_anchor)
-        lacks_anchors = np.bincount(found[0], minlength=len(texts)) == 0
-        if lacks_anchors.any():
-            words = texts.lowered().words()
-            stands_in = lacks_anchors[arrays.rows_of(words.bounds)]
-            found = np.hstack([found, self._chains(words, words.hashes(), stands_in, stands_in)])
+        anchored = self._chains(words, hashes, is_anchor, ~is_anchor & is_alphanumeric(words.data[words.starts]))
+        found = np.hstack([anchored, self._chains(words, hashes, self._stand_ins(words, is_anchor), ~is_anchor)])
         rows, signatures = found[:, np.argsort(found[0], kind="stable")]
         return arrays.as_lists(*arrays.sorted_sets(signatures, arrays.row_bounds(rows, len(texts))))
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The distinct signatures of the whole text in ascending order.
 
-        In a text without anchors every word starts a chain, so only null and blank texts have none.
+        In a text without anchors, however short, every word starts a chain, so only null and blank texts have none.
         """
         return over_texts(self._signatures, text, "array<long>")
 

@@ -1,5 +1,6 @@
 """Spot signatures against building the chains by hand."""
 
+import itertools
 import re
 
 import pytest
@@ -16,12 +17,15 @@ def signatures_by_hand(text, spots):
     def chain(first, content):
         return first, *content[spots.spot_distance - 1 :: spots.spot_distance][: spots.chain_words]
 
-    terms, found = re.findall(r"[a-z0-9\x80-\U0010ffff]+", lowered(text)), set()
-    for place, term in enumerate(terms):
-        if term in spots.anchors:
-            found.add(chain(term, [later for later in terms[place + 1 : place + 99] if later not in spots.anchors]))
-    words = words_of(lowered(text))
-    return found or {chain(word, words[place + 1 :]) for place, word in enumerate(words)}
+    term = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
+    words, found = [part for word in words_of(lowered(text)) for part in term.findall(word) or [word]], set()
+    for is_anchor, run in itertools.groupby(range(len(words)), lambda place: words[place] in spots.anchors):
+        places = list(run)
+        if is_anchor or len(places) >= min(spots.stretch_words, len(words)):
+            for place in places:
+                later = [word for word in words[place + 1 : place + 99] if word not in spots.anchors]
+                found.add(chain(words[place], list(filter(term.match, later)) if is_anchor else later))
+    return found
 
 
 def test_the_anchors_are_the_commonest_words(spark, odd_documents):
@@ -51,6 +55,16 @@ def test_a_frame_without_common_words_leaves_the_fingerprint_alone(spark):
     assert rows.select(SpotSigs(ANCHORS).fingerprint()).distinct().count() == 1
 
 
+@pytest.mark.parametrize("marks", ["abc", "#$%"])
+def test_a_stray_anchor_does_not_hide_the_rest_of_a_list(spark, marks):
+    # Lists made up for the test, of words or of bare punctuation.
+    items = ["".join(item) for item in itertools.product(marks, repeat=5)]
+    both = [(" ".join(items), " ".join([*items[:200], "the", *items[200:]]))]
+    plain, strayed = map(SpotSigs(ANCHORS).fingerprint, "ab")
+    size, share = spark.createDataFrame(both, ["a", "b"]).select(F.size(strayed), likeness(plain, strayed)).first()
+    assert (size, share) == (244, 243 / 244)
+
+
 @pytest.mark.parametrize("percent", [60, 90])
 def test_groups_are_those_of_comparing_all_pairs(odd_documents, odd_rows, percent):
     spots, ids = SpotSigs(ANCHORS), [doc_id for doc_id, _ in odd_rows]
