@@ -3,8 +3,8 @@
 Positions are snapped to a grid. Two cells are joined by a road if some vehicle went from one to the
 other between two readings, and the speeds seen there give its travel time. Roads that come near a
 restricted zone are closed. A route is first sought around its origin, and in ever wider areas for as
-long as a faster one could lie outside. The roads that a task holds therefore depend on geography and
-not on the number of readings.
+long as a faster one could lie outside. Once an area has more roads than a task should hold, its routes
+are found by joins over the whole network instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from fleetloom.cleaning.telemetry import READING_KEY, TIME, burst_skew, usable_r
 from fleetloom.functions.geo import MAX_LAT, MAX_LONG, great_circle_km
 from fleetloom.functions.times import seconds_between
 from fleetloom.operators.geofence import BoxGrid
-from fleetloom.operators.keyed import lookup, union_all
-from fleetloom.operators.paths import cheapest_paths
+from fleetloom.operators.keyed import groups_larger_than, lookup, union_all
+from fleetloom.operators.paths import AREA_LINKS, cheapest_paths, cheapest_paths_by_joins
 from fleetloom.operators.skew import Skew
 from fleetloom.operators.tracks import collapse_runs
 from fleetloom.policy import DEFAULT_POLICY, Policy
@@ -112,12 +112,18 @@ def _past_trips(track: DataFrame, zones: BoxGrid, skew: Skew) -> DataFrame:
     ).where("source != target")
 
 
-def _search_around_origins(pairs: DataFrame, links: DataFrame, cells_per_tile: int) -> DataFrame:
-    """Search each pair on the roads of its origin's tile and of the eight tiles around that."""
+def _search_around_origins(pairs: DataFrame, links: DataFrame, cells_per_tile: int) -> tuple[DataFrame, DataFrame]:
+    """Search each pair on the roads of its origin's tile and of the eight tiles around that.
+
+    Pairs for which those roads are too many for a task aren't searched, and are returned beside the answers.
+    """
     for name, line in _tile("source", cells_per_tile).items():
         pairs, links = pairs.withColumn(name, line), links.withColumn(name, F.explode(F.sequence(line - 1, line + 1)))
     tiles_away = F.greatest(*(F.abs(line - F.col(name)) for name, line in _tile("target", cells_per_tile).items()))
-    return materialize(cheapest_paths(pairs, links.withColumn("leaves", tiles_away > 1), _AREA))
+    crowded = materialize(groups_larger_than(links, _AREA, AREA_LINKS.of(links.sparkSession)))
+    fitting, too_wide = (lookup(pairs, crowded, _AREA, how) for how in ("left_anti", "left_semi"))
+    answers = materialize(cheapest_paths(fitting, links.withColumn("leaves", tiles_away > 1), _AREA))
+    return answers, too_wide.select(*_ENDS)
 
 
 def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
@@ -129,9 +135,14 @@ def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     # No search, however wide, reaches a cell that no road leads to.
     pairs = lookup(wanted.select(*_ENDS).distinct(), links.select("target"), ["target"], "left_semi")
     passes: list[DataFrame] = []
+    set_aside: list[DataFrame] = []
     while not passes or not pairs.isEmpty():
-        passes.append(_search_around_origins(pairs, links, _CELLS_PER_TILE << len(passes)))
-        pairs = passes[-1].where("NOT is_final").select(*_ENDS)
+        answers, too_wide = _search_around_origins(pairs, links, _CELLS_PER_TILE << len(passes))
+        passes.append(answers)
+        set_aside.append(too_wide)
+        pairs = answers.where("NOT is_final").select(*_ENDS)
+    if not (remaining := union_all(set_aside)).isEmpty():
+        passes.append(cheapest_paths_by_joins(remaining, links))
     centres = F.transform("path", lambda cell: F.concat_ws(",", _centre(cell).lat, _centre(cell).long))
     found = union_all(passes).where("is_final AND cost IS NOT NULL")
     return found.select(

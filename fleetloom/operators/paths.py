@@ -1,4 +1,4 @@
-"""Cheapest paths between many pairs of nodes, searched area by area."""
+"""Cheapest paths between many pairs of nodes, searched area by area, or by joins where an area is too large."""
 
 from collections.abc import Sequence
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetloom.operators.keyed import lookup
-from fleetloom.session import ship_with_tasks
+from fleetloom.session import Limit, ship_with_tasks
 from fleetloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
+AREA_LINKS = Limit("spark.fleetloom.maxAreaLinks", 500_000)
+
 # A task searches from as many origins at once as keep its table of origins by nodes within this size.
 _MAX_TABLE_CELLS = 2_000_000
 
@@ -114,3 +116,36 @@ def cheapest_paths(pairs: DataFrame, links: DataFrame, area: Sequence[str]) -> D
     origins = shared_out(pairs, F.expr("coalesce(pmod(xxhash64(source), _n), 0)"), "source", "target")
     copies = shared_out(links, F.expr("explode(sequence(0, _n - 1))"), "source", "target", "cost", "length", "leaves")
     return origins.cogroup(copies).applyInArrow(_search_area, _RESULT)
+
+
+def cheapest_paths_by_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The final answers of `cheapest_paths` for distinct pairs, over a network that needn't fit in a task.
+
+    Each pass extends by one link the ways that have just become cheaper, as long as they are cheaper than the
+    dearest goal of their origin, and keeps the least per origin and node. It ends when none is left to extend.
+    """
+    exits = links.selectExpr("source AS node", "target AS head", "cost AS link_cost", "length AS link_length")
+    goals = pairs.selectExpr("source", "target AS node", "double('inf') AS cost", "false AS is_new", "true AS is_goal")
+    starts = pairs.selectExpr("source", "source AS node", "0D AS cost", "true AS is_new", "false AS is_goal")
+    ways = goals.union(starts).selectExpr("*", "0D AS length", "array(bigint(node)) AS path")
+    while True:
+        # At equal cost the way already known wins, so it isn't extended again.
+        least = F.min(F.struct("cost", "is_new", "length", "path")).alias("way")
+        grouped = ways.groupBy("source", "node").agg(least, F.max("is_goal").alias("is_goal"))
+        best = materialize(grouped.select("source", "node", "is_goal", "way.*"))
+        if best.where("is_new").isEmpty():
+            found = best.where("is_goal").withColumn("cost", F.expr("nullif(cost, double('inf'))"))
+            return found.selectExpr("source", "node AS target", "cost", "length", "path", "true AS is_final")
+        bounds = best.where("is_goal").groupBy("source").agg(F.max("cost").alias("bound"))
+        frontier = lookup(best.where("is_new"), bounds, ["source"], "inner").where("cost < bound")
+        extended = lookup(frontier, exits, ["node"], "inner").selectExpr(
+            "source",
+            "head AS node",
+            "false AS is_goal",
+            "cost + link_cost AS cost",
+            "true AS is_new",
+            "length + link_length AS length",
+            "array_append(path, bigint(head)) AS path",
+        )
+        known = best.withColumns({"is_new": F.lit(False), "path": F.expr("if(is_goal, path, NULL)")})
+        ways = known.unionByName(extended)

@@ -169,6 +169,26 @@ def test_a_detour_far_from_the_straight_line_is_found_and_beats_a_slow_direct_ro
         assert rows_of(found, "route_seconds") == [(141.0,)]
 
 
+def test_areas_with_too_many_roads_reach_no_task_and_give_the_same_routes(spark, settings, monkeypatch):
+    highway = [(0, 0), (0, 40), (0, 80), (0, 160), (0, 320)]
+    links = dict.fromkeys(itertools.pairwise(highway), 1.0)
+    links |= {((0, 0), (0, 320)): 9.0, ((0, 80), (0, 0)): 1.0, ((900, 0), (900, 1)): 2.0}
+    pairs = [((0, 0), (0, 320)), ((0, 40), (0, 320)), ((0, 0), (900, 1)), ((900, 0), (900, 1))]
+    wanted, roads = between_cells(spark, pairs), roads_between(spark, links)
+    expected, search, held = rows_of(routes.fastest_routes(wanted, roads)), routes.cheapest_paths, []
+
+    def watched(pairs, links, area):
+        held.extend(row["count"] for row in links.join(pairs, area, "left_semi").groupBy(*area).count().collect())
+        return search(pairs, links, area)
+
+    monkeypatch.setattr(routes, "cheapest_paths", watched)
+    settings({"spark.fleetloom.maxAreaLinks": "3"})
+    found = routes.fastest_routes(wanted, roads)
+    assert_same_rows(found, expected)
+    assert rows_of(found, "route_seconds") == [(2.0,), (3.0,), (4.0,)]
+    assert max(held) <= 3
+
+
 def centre(cell):
     return (cell + 0.5) / routes.CELLS_PER_DEGREE
 
