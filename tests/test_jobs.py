@@ -226,6 +226,14 @@ def test_a_rerun_leaves_no_report_of_a_withdrawn_month(finished, run):
         assert found == rows_of(rows, "month", "driver_id")
 
 
+def test_the_next_months_run_stores_no_second_copy_of_unchanged_reports(finished, run):
+    status = finished.lake.safety.read()
+    for rows in (status.where("month < '2026-05'"), status):
+        run.lake.safety.replace(rows)
+        assert gold.write_monthly_reports(run) == rows.count()
+    assert len(list(Path(run.lake.root).rglob("*.txt"))) == status.count()
+
+
 def test_a_stopped_restatement_stores_each_difference_once(finished, run):
     lake, clean = run.lake, finished.lake.telemetry.read()
     lake.zones.replace(finished.lake.zones.read())

@@ -18,7 +18,7 @@ from fleetloom.storage.increments import COMPACTED_BATCHES, append_once
 from fleetloom.storage.plain_folders import PlainFolder
 from fleetloom.storage.scratch import materialize, scratch_path, scratch_scope
 from fleetloom.storage.tables import MissingTableError, Table
-from fleetloom.storage.text_files import listed_files, write_text_files
+from fleetloom.storage.text_files import listed_files, swap_text_files, write_text_files
 from fleetloom.storage.warehouse import PROPERTY_PREFIX, URL_SETTING, PublishError, Warehouse
 from fleetloom.streaming.live_table import latest_version
 from tests.support import Stopped, assert_same_rows, rows_of, stopped_before_commit, utc
@@ -146,6 +146,33 @@ def test_text_files_round_trip_and_are_replaced_by_name(spark, tmp_path):
         write_text_files(files(("../outside.txt", "")), str(folder))
 
 
+def texts_in(folder):
+    return {path.relative_to(folder).as_posix(): path.read_text(encoding="utf-8") for path in folder.glob("*/*")}
+
+
+def test_only_changed_text_files_are_superseded_even_after_a_stop_or_a_retry(spark, tmp_path):
+    def publish(texts):
+        files = spark.createDataFrame(list(texts.items()), "name string, text string")
+        PlainFolder(spark, str(tmp_path / "plain")).replace_text_files(files)
+
+    def swap_twice(*arguments):
+        for _ in range(2):
+            swap_text_files(*arguments)
+
+    old = {"a/same": "é", "a/empty": "", "a/edited": "old", "a/withdrawn": "gone", "b/last": "also gone"}
+    new = {"a/same": "é", "a/empty": "", "a/edited": "new", "a/added": "", "c/first": "more"}
+    publish(old)
+    with patch("fleetloom.storage.plain_folders.write_text_files", side_effect=Stopped), pytest.raises(Stopped):
+        publish(new)
+    assert texts_in(tmp_path / "plain") == old
+    with patch("fleetloom.storage.plain_folders.swap_text_files", side_effect=Stopped), pytest.raises(Stopped):
+        publish(new)
+    with patch("fleetloom.storage.plain_folders.swap_text_files", swap_twice):
+        publish(new)
+    assert texts_in(tmp_path / "plain") == new and not (tmp_path / "plain" / "b").exists()
+    assert sorted(path.read_text() for path in tmp_path.glob("_plain/*/superseded/*/*")) == ["also gone", "gone", "old"]
+
+
 def test_the_warehouse_keeps_nulls_text_and_instants_and_can_be_emptied(spark):
     warehouse = Warehouse.embedded(spark, "storage_test")
     schema = "month string, long double, ratio float, day date, timestamp timestamp, count bigint"
