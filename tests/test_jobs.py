@@ -252,6 +252,22 @@ def test_a_stopped_restatement_stores_each_difference_once(finished, run):
     assert differences.groupBy().sum("pay_difference").first()[0] == pytest.approx(new - old)
 
 
+def test_a_restatement_keeps_earlier_texts_of_only_the_reports_that_it_corrects(finished, run):
+    lake, clean = run.lake, finished.lake.telemetry.read()
+    lake.zones.replace(finished.lake.zones.read())
+    lake.history.replace(finished.lake.history.read())
+    lake.telemetry.append(clean.where("month != '2026-01'"))
+    gold.build_violation_events(run)
+    gold.build_safety_status(run)
+    gold.write_monthly_reports(run)
+    lake.telemetry.append(clean.where("month = '2026-01'"))
+    corrected = rows_of(gold.restate_payroll(run).where("change != 'ADDED'"), "month", "driver_id")
+    earlier = Path(lake.reports).with_name("_driver_monthly_reports").rglob("*.txt")
+    assert corrected and sorted((path.parent.name, path.stem) for path in earlier) == corrected
+    found = [(path.stem, path.parent.name, path.read_text(encoding="utf-8")) for path in Path(lake.reports).glob("*/*")]
+    assert sorted(found) == sorted(rows_of(defined_result("driver_monthly_reports", FOLDER)))
+
+
 FOLDERS = PUBLISHED | {"fact_asset_history": "asset_history"}
 
 
