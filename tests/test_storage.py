@@ -146,6 +146,25 @@ def test_text_files_round_trip_and_are_replaced_by_name(spark, tmp_path):
         write_text_files(files(("../outside.txt", "")), str(folder))
 
 
+def test_tasks_write_text_files_into_different_subfolders(spark, tmp_path):
+    def count_subfolders(batches, location):
+        subfolders = {name.partition("/")[0] for batch in batches for name in batch["name"].to_pylist()}
+        yield pyarrow.record_batch({"files": [len(subfolders)]})
+
+    files = spark.range(1200).selectExpr("concat(id % 12, '/', id, '.txt') AS name", "'' AS text")
+    with patch("fleetloom.storage.text_files._write", count_subfolders):
+        assert write_text_files(files, str(tmp_path)) < 12 + spark.sparkContext.defaultParallelism
+
+
+def test_full_neighbouring_subfolders_are_listed_by_several_tasks(spark, tmp_path):
+    names = [f"{month:02d}/{number}.txt" for month in range(48) for number in range(50 if month >= 36 else 1)]
+    write_text_files(spark.createDataFrame([(name, "") for name in names], "name string, text string"), str(tmp_path))
+    with patch("fleetloom.storage.text_files._NAMES_PER_BATCH", 7, create=True):
+        listed = listed_files(spark, str(tmp_path))
+    assert_same_rows(listed, [(name,) for name in names])
+    assert max(count for _, count in listed.groupBy(F.spark_partition_id()).count().collect()) < len(names) / 2
+
+
 def texts_in(folder):
     return {path.relative_to(folder).as_posix(): path.read_text(encoding="utf-8") for path in folder.glob("*/*")}
 
