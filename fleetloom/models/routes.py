@@ -4,7 +4,7 @@ Positions are snapped to a grid. Two cells are joined by a road if some vehicle
 other between two readings, and the speeds seen there give its travel time. Roads that come near a
 restricted zone are closed. A route is first sought around its origin, and in ever wider areas for as
 long as a faster one could lie outside. Once an area has more roads than a task should hold, its routes
-are found by joins over the whole network instead.
+are handed on by joins from one smaller area to the next instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from fleetloom.functions.geo import MAX_LAT, MAX_LONG, great_circle_km
 from fleetloom.functions.times import seconds_between
 from fleetloom.operators.geofence import BoxGrid
 from fleetloom.operators.keyed import groups_larger_than, lookup, union_all
-from fleetloom.operators.paths import AREA_LINKS, cheapest_paths, cheapest_paths_by_joins
+from fleetloom.operators.paths import AREA_LINKS, cheapest_paths, cheapest_paths_by_joins, connected_pairs
 from fleetloom.operators.skew import Skew
 from fleetloom.operators.tracks import collapse_runs
 from fleetloom.policy import DEFAULT_POLICY, Policy
@@ -112,28 +112,46 @@ def _past_trips(track: DataFrame, zones: BoxGrid, skew: Skew) -> DataFrame:
     ).where("source != target")
 
 
+def _by_area(links: DataFrame, cells_per_tile: int) -> DataFrame:
+    """Each road under the nine areas that hold it. An area is a tile and the eight tiles around that."""
+    for name, line in _tile("source", cells_per_tile).items():
+        links = links.withColumn(name, F.explode(F.sequence(line - 1, line + 1)))
+    tiles_away = F.greatest(*(F.abs(line - F.col(name)) for name, line in _tile("target", cells_per_tile).items()))
+    return links.withColumn("leaves", tiles_away > 1)
+
+
+def _crowded_areas(links: DataFrame, cells_per_tile: int) -> DataFrame:
+    return groups_larger_than(_by_area(links, cells_per_tile), _AREA, AREA_LINKS.of(links.sparkSession))
+
+
 def _search_around_origins(pairs: DataFrame, links: DataFrame, cells_per_tile: int) -> tuple[DataFrame, DataFrame]:
-    """Search each pair on the roads of its origin's tile and of the eight tiles around that.
+    """Search each pair on the roads of the area around its origin.
 
     Pairs for which those roads are too many for a task aren't searched, and are returned beside the answers.
     """
-    for name, line in _tile("source", cells_per_tile).items():
-        pairs, links = pairs.withColumn(name, line), links.withColumn(name, F.explode(F.sequence(line - 1, line + 1)))
-    tiles_away = F.greatest(*(F.abs(line - F.col(name)) for name, line in _tile("target", cells_per_tile).items()))
-    crowded = materialize(groups_larger_than(links, _AREA, AREA_LINKS.of(links.sparkSession)))
+    pairs = pairs.withColumns(_tile("source", cells_per_tile))
+    crowded = materialize(_crowded_areas(links, cells_per_tile))
     fitting, too_wide = (lookup(pairs, crowded, _AREA, how) for how in ("left_anti", "left_semi"))
-    answers = materialize(cheapest_paths(fitting, links.withColumn("leaves", tiles_away > 1), _AREA))
+    answers = materialize(cheapest_paths(fitting, _by_area(links, cells_per_tile), _AREA))
     return answers, too_wide.select(*_ENDS)
 
 
+def _search_across_areas(pairs: DataFrame, links: DataFrame, cells_per_tile: int) -> DataFrame:
+    """Hand each pair's ways on from area to area, with tiles halved until every area's roads fit in a task."""
+    while cells_per_tile > 1 and not _crowded_areas(links, cells_per_tile).isEmpty():
+        cells_per_tile //= 2
+    return cheapest_paths_by_joins(pairs, _by_area(links, cells_per_tile), _tile("target", cells_per_tile))
+
+
 def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     """For each distinct pair of cells that open roads connect, the fastest way of all and its cell centres.
 
     Tiles double in size with every pass, and only pairs whose answer could still change go on to the next.
     """
     links = materialize(roads.withColumnsRenamed({"seconds": "cost", "km": "length"}))
-    # No search, however wide, reaches a cell that no road leads to.
+    # No search, however wide, reaches a cell that no road leads to, or one in another network.
     pairs = lookup(wanted.select(*_ENDS).distinct(), links.select("target"), ["target"], "left_semi")
+    pairs = materialize(connected_pairs(pairs, links))
     passes: list[DataFrame] = []
     set_aside: list[DataFrame] = []
     while not passes or not pairs.isEmpty():
@@ -142,7 +160,7 @@ def fastest_routes(wanted: DataFrame, roads: DataFrame) -> DataFrame:
         set_aside.append(too_wide)
         pairs = answers.where("NOT is_final").select(*_ENDS)
     if not (remaining := union_all(set_aside)).isEmpty():
-        passes.append(cheapest_paths_by_joins(remaining, links))
+        passes.append(_search_across_areas(remaining, links, _CELLS_PER_TILE << (len(passes) - 1)))
     centres = F.transform("path", lambda cell: F.concat_ws(",", _centre(cell).lat, _centre(cell).long))
     found = union_all(passes).where("is_final AND cost IS NOT NULL")
     return found.select(

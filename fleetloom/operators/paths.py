@@ -1,12 +1,13 @@
 """Cheapest paths between many pairs of nodes, searched area by area, or by joins where an area is too large."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy
 import pyarrow
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from fleetloom.operators.components import connected_components
 from fleetloom.operators.keyed import lookup
 from fleetloom.session import Limit, ship_with_tasks
 from fleetloom.storage.scratch import materialize
@@ -15,12 +16,14 @@ ship_with_tasks(__name__)
 
 AREA_LINKS = Limit("spark.fleetloom.maxAreaLinks", 500_000)
 
-# A task searches from as many origins at once as keep its table of origins by nodes within this size.
-_MAX_TABLE_CELLS = 2_000_000
+# A task searches from as many origins at once as keep its table of origins by nodes within the processor's cache.
+_MAX_TABLE_CELLS = 250_000
 
-_ORIGINS_PER_TASK = 32
+_MIN_ORIGINS_PER_SHARE = 32
+_SHARES_PER_CORE = 8
 
-_RESULT = "source long, target long, cost double, length double, path array<long>, is_final boolean"
+_ENDS = ("source", "target")
+_WAY = "source long, target long, cost double, length double, path array<long>"
 
 
 class _Network:
@@ -34,66 +37,128 @@ class _Network:
         self.first_exit = self.tail.searchsorted(numpy.arange(len(nodes) + 1))
         self.outside = numpy.unique(self.head[links["leaves"].to_numpy()])
 
-    def search(self, origins: numpy.ndarray, goals: numpy.ndarray) -> tuple[numpy.ndarray, numpy.ndarray]:
-        """The least cost and the last link of each slot, which is an origin's number times nodes plus a node.
+    def search(self, best: numpy.ndarray, frontier: numpy.ndarray, goals: numpy.ndarray) -> numpy.ndarray:
+        """Lower the costs in `best`, and return the last link of each slot: an origin's number times nodes plus a node.
 
         Only slots that have just become cheaper are expanded, and only while they are cheaper than
         the dearest goal of their origin.
         """
-        size = len(self.nodes)
-        best, via = numpy.full(len(origins) * size, numpy.inf), numpy.full(len(origins) * size, -1)
-        frontier = numpy.arange(len(origins)) * size + origins
-        best[frontier] = 0
+        size, via = len(self.nodes), numpy.full(len(best), -1)
         while len(frontier):
-            bound = numpy.zeros(len(origins))
+            bound = numpy.zeros(len(best) // size)
             numpy.maximum.at(bound, goals // size, best[goals])
             frontier = frontier[best[frontier] < bound[frontier // size]]
-            first, stop = self.first_exit[frontier % size], self.first_exit[frontier % size + 1]
-            start = frontier.repeat(stop - first)
-            link = (stop - (stop - first).cumsum()).repeat(stop - first) + numpy.arange(len(start))
-            slot, cost = start - self.tail[link] + self.head[link], best[start] + self.cost[link]
-            cheaper = cost < best[slot]
+            node = frontier % size
+            stop = self.first_exit[node + 1]
+            exits = stop - self.first_exit[node]
+            link = (stop - exits.cumsum()).repeat(exits) + numpy.arange(exits.sum())
+            slot = (frontier - node).repeat(exits) + self.head[link]
+            cost = best[frontier].repeat(exits) + self.cost[link]
+            cheaper = numpy.flatnonzero(cost < best[slot])
             slot, cost, link = slot[cheaper], cost[cheaper], link[cheaper]
             numpy.minimum.at(best, slot, cost)
-            cheapest = cost == best[slot]
-            via[slot[cheapest]] = link[cheapest]
+            cheapest = numpy.flatnonzero(cost == best[slot])
+            slot, link = slot[cheapest], link[cheapest]
+            via[slot] = link
             frontier = slot[via[slot] == link]
-        return best, via
+        return via
 
-    def paths(self, sources: numpy.ndarray, targets: numpy.ndarray) -> pyarrow.Table:
+    def walk_back(self, via: numpy.ndarray, ends: numpy.ndarray) -> dict:
+        """The `length` and `path` that lead to each of those slots."""
         size = len(self.nodes)
-        origins, number = numpy.unique(sources, return_inverse=True)
-        goals = number * size + targets
-        best, via = self.search(origins, goals)
-        cheapest_way_out = best.reshape(len(origins), size)[:, self.outside].min(axis=1, initial=numpy.inf)
         # All paths are walked back together; a path that has arrived is padded with -1.
-        slot, length, steps = goals.copy(), numpy.zeros(len(goals)), [goals % size]
+        slot, length, steps = ends.copy(), numpy.zeros(len(ends)), [ends % size]
         while (walking := via[slot] >= 0).any():
             link = via[slot[walking]]
             length[walking] += self.length[link]
             slot[walking] += self.tail[link] - self.head[link]
             steps.append(numpy.where(walking, slot % size, -1))
         walked = numpy.column_stack(steps[::-1])
-        offsets = numpy.concatenate([[0], (walked >= 0).sum(axis=1).cumsum()])
+        offsets = numpy.concatenate([[0], (walked >= 0).sum(axis=1).cumsum()]).astype(numpy.int32)
+        return {"length": length, "path": pyarrow.ListArray.from_arrays(offsets, self.nodes[walked[walked >= 0]])}
+
+    def slots(self, rows: pyarrow.Table) -> tuple[numpy.ndarray, numpy.ndarray]:
+        """The rows' distinct sources, and the slot of each row's target."""
+        origins, number = numpy.unique(rows["source"].to_numpy(), return_inverse=True)
+        return origins, number * len(self.nodes) + self.nodes.searchsorted(rows["target"].to_numpy())
+
+    def paths(self, pairs: pyarrow.Table) -> pyarrow.Table:
+        size = len(self.nodes)
+        origins, goals = self.slots(pairs)
+        starts = numpy.arange(len(origins)) * size + self.nodes.searchsorted(origins)
+        best = numpy.full(len(origins) * size, numpy.inf)
+        best[starts] = 0
+        via = self.search(best, starts, goals)
+        cheapest_way_out = best.reshape(len(origins), size)[:, self.outside].min(axis=1, initial=numpy.inf)
         return pyarrow.table(
             {
-                "source": self.nodes[origins[goals // size]],
+                "source": origins[goals // size],
                 "target": self.nodes[goals % size],
                 "cost": pyarrow.array(best[goals], mask=numpy.isinf(best[goals])),
-                "length": length,
-                "path": pyarrow.ListArray.from_arrays(offsets.astype(numpy.int32), self.nodes[walked[walked >= 0]]),
-                "is_final": best[goals] <= cheapest_way_out[number],
+                **self.walk_back(via, goals),
+                "is_final": best[goals] <= cheapest_way_out[goals // size],
             }
         )
 
+    def crossings(self, ways: pyarrow.Table) -> pyarrow.Table:
+        """The stretches by which the ways go on to a goal that they make cheaper, or out of the area."""
+        size, is_goal = len(self.nodes), ways["is_goal"].to_numpy()
+        origins, slots = self.slots(ways)
+        best = numpy.full(len(origins) * size, numpy.inf)
+        best[slots] = ways["cost"].to_numpy()
+        via = self.search(best, slots[~is_goal], slots[is_goal])
+        ends = numpy.union1d(slots[is_goal], numpy.arange(len(origins))[:, None] * size + self.outside)
+        ends = ends[via[ends] >= 0]
+        return pyarrow.table(
+            {
+                "source": origins[ends // size],
+                "target": self.nodes[ends % size],
+                "cost": best[ends],
+                **self.walk_back(via, ends),
+                "leaves": numpy.isin(ends % size, self.outside),
+            }
+        )
 
-def _search_area(pairs: pyarrow.Table, links: pyarrow.Table) -> pyarrow.Table:
-    ends = [table[end].to_numpy() for table in (pairs, links) for end in ("source", "target")]
-    network = _Network(numpy.unique(numpy.concatenate(ends)), links)
-    sources, targets = map(network.nodes.searchsorted, ends[:2])
-    turn = numpy.unique(sources, return_inverse=True)[1] * len(network.nodes) // _MAX_TABLE_CELLS
-    turns = (turn == number for number in range(turn.max(initial=0) + 1))
-    return pyarrow.concat_tables(network.paths(sources[taken], targets[taken]) for taken in turns)
+
+def _search_areas(
+    rows: DataFrame, links: DataFrame, area: Sequence[str], search: Callable[..., pyarrow.Table], schema: str
+) -> DataFrame:
+    """Give each area's rows to a method of its network. Rows of one `source` stay together.
+
+    An area with many origins is shared among tasks, each with a copy of its links. Shares grow with the
+    number of origins, so the further copies of all areas together are a few per core at most.
+    """
+    spark = rows.sparkSession
+    # Searching costs far more than the size of its input suggests, so Spark mustn't merge these tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(*area).agg(F.count_distinct("source").alias("_origins")))
+    total = counts.agg(F.sum("_origins")).first()[0] or 0
+    per_share = max(_MIN_ORIGINS_PER_SHARE, total / (_SHARES_PER_CORE * spark.sparkContext.defaultParallelism))
+    shares = counts.select(*area, F.ceil(F.col("_origins") / per_share).alias("_n"))
+
+    def shared_out(frame: DataFrame, share: str) -> GroupedData:
+        dealt = lookup(frame, shares, area, "inner").withColumn("_share", F.expr(share))
+        by_task = dealt.select(F.struct(*area, "_share").alias("_task"), *frame.drop(*area).columns)
+        return by_task.repartition(tasks, "_task").groupBy("_task")
+
+    def in_turns(asked: pyarrow.Table, own_links: pyarrow.Table) -> pyarrow.Table:
+        ends = [table[end].to_numpy() for table in (asked, own_links) for end in _ENDS]
+        network = _Network(numpy.unique(numpy.concatenate(ends)), own_links)
+        turn = numpy.unique(ends[0], return_inverse=True)[1] * len(network.nodes) // _MAX_TABLE_CELLS
+        turns = (asked.filter(turn == number) for number in range(turn.max(initial=0) + 1))
+        return pyarrow.concat_tables(search(network, taken) for taken in turns)
+
+    origins = shared_out(rows, "coalesce(pmod(xxhash64(source), _n), 0)")
+    copies = shared_out(links.select(*area, *_ENDS, "cost", "length", "leaves"), "explode(sequence(0, _n - 1))")
+    return origins.cogroup(copies).applyInArrow(in_turns, schema)
+
+
+def connected_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The `source`/`target` pairs whose ends lie in one component of the links. No other pair has a way."""
+    components = materialize(connected_components(links))
+    placed = lookup(pairs, components.withColumnRenamed("node", "source"), ["source"], "inner")
+    targets = components.withColumnRenamed("node", "target")
+    return lookup(placed, targets, ["target", "component"], "left_semi").drop("component")
 
 
 def cheapest_paths(pairs: DataFrame, links: DataFrame, area: Sequence[str]) -> DataFrame:
@@ -104,48 +169,45 @@ def cheapest_paths(pairs: DataFrame, links: DataFrame, area: Sequence[str]) -> D
     An answer `is_final` if leaving the area costs at least as much, so that no wider search can change it.
     An area's links must fit in a task. Its origins are shared among as many tasks as their number calls for.
     """
-    # Searching costs far more than the size of its input suggests, so Spark mustn't merge these tasks.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = materialize(pairs.groupBy(*area).agg(F.ceil(F.count_distinct("source") / _ORIGINS_PER_TASK).alias("_n")))
-
-    def shared_out(rows: DataFrame, share: Column, *columns: str) -> GroupedData:
-        dealt = lookup(rows, shares, area, "inner").withColumn("_share", share)
-        by_task = dealt.select(F.struct(*area, "_share").alias("_task"), *columns)
-        return by_task.repartition(tasks, "_task").groupBy("_task")
-
-    origins = shared_out(pairs, F.expr("coalesce(pmod(xxhash64(source), _n), 0)"), "source", "target")
-    copies = shared_out(links, F.expr("explode(sequence(0, _n - 1))"), "source", "target", "cost", "length", "leaves")
-    return origins.cogroup(copies).applyInArrow(_search_area, _RESULT)
+    asked = pairs.select(*area, *(F.col(end).cast("long") for end in _ENDS))
+    return _search_areas(asked, links, area, _Network.paths, f"{_WAY}, is_final boolean")
 
 
-def cheapest_paths_by_joins(pairs: DataFrame, links: DataFrame) -> DataFrame:
+def cheapest_paths_by_joins(pairs: DataFrame, links: DataFrame, area_of_target: Mapping[str, Column]) -> DataFrame:
     """The final answers of `cheapest_paths` for distinct pairs, over a network that needn't fit in a task.
 
-    Each pass extends by one link the ways that have just become cheaper, as long as they are cheaper than the
-    dearest goal of their origin, and keeps the least per origin and node. It ends when none is left to extend.
+    Links are listed by area as there, and `area_of_target` gives an area that has all exits of the node `target`.
+    Each pass joins the ways that have just become cheaper to the area around their end and takes them across
+    it, as long as they are cheaper than the dearest goal of their origin. The least is kept per origin and
+    goal or border node, until none is left to extend.
     """
-    exits = links.selectExpr("source AS node", "target AS head", "cost AS link_cost", "length AS link_length")
-    goals = pairs.selectExpr("source", "target AS node", "double('inf') AS cost", "false AS is_new", "true AS is_goal")
-    starts = pairs.selectExpr("source", "source AS node", "0D AS cost", "true AS is_new", "false AS is_goal")
-    ways = goals.union(starts).selectExpr("*", "0D AS length", "array(bigint(node)) AS path")
+    goals = pairs.selectExpr(*_ENDS, "double('inf') AS cost", "false AS is_new", "true AS is_goal")
+    starts = pairs.selectExpr("source", "source AS target", "0D AS cost", "true AS is_new", "false AS is_goal")
+    ways = goals.union(starts).selectExpr("*", "0D AS length", "array(bigint(target)) AS path")
+    area = list(area_of_target)
     while True:
         # At equal cost the way already known wins, so it isn't extended again.
         least = F.min(F.struct("cost", "is_new", "length", "path")).alias("way")
-        grouped = ways.groupBy("source", "node").agg(least, F.max("is_goal").alias("is_goal"))
-        best = materialize(grouped.select("source", "node", "is_goal", "way.*"))
-        if best.where("is_new").isEmpty():
-            found = best.where("is_goal").withColumn("cost", F.expr("nullif(cost, double('inf'))"))
-            return found.selectExpr("source", "node AS target", "cost", "length", "path", "true AS is_final")
-        bounds = best.where("is_goal").groupBy("source").agg(F.max("cost").alias("bound"))
-        frontier = lookup(best.where("is_new"), bounds, ["source"], "inner").where("cost < bound")
-        extended = lookup(frontier, exits, ["node"], "inner").selectExpr(
-            "source",
-            "head AS node",
+        grouped = ways.groupBy(*_ENDS).agg(least, F.max("is_goal").alias("is_goal"))
+        best = materialize(grouped.select(*_ENDS, "is_goal", "way.*"))
+        goals = best.where("is_goal")
+        bounds = goals.groupBy("source").agg(F.max("cost").alias("bound"))
+        frontier = lookup(best.where("is_new"), bounds, ["source"], "left_semi", F.expr("cost < bound"))
+        if frontier.isEmpty():
+            return goals.selectExpr(*_ENDS, "nullif(cost, double('inf')) AS cost", "length", "path", "true AS is_final")
+        entering = frontier.withColumns({**area_of_target, "is_goal": F.lit(False)})
+        sought = lookup(goals, entering.select("source", *area).distinct(), ["source"], "inner")
+        asked = materialize(entering.unionByName(sought).select(*area, *_ENDS, "cost", "is_goal"))
+        stretches = _search_areas(asked, links, area, _Network.crossings, f"{_WAY}, leaves boolean")
+        before = frontier.selectExpr("source", "target AS entry", "length AS length_before", "path AS path_before")
+        joined = lookup(stretches.withColumn("entry", F.col("path")[0]), before, ["source", "entry"], "inner")
+        extended = joined.selectExpr(
+            *_ENDS,
             "false AS is_goal",
-            "cost + link_cost AS cost",
-            "true AS is_new",
-            "length + link_length AS length",
-            "array_append(path, bigint(head)) AS path",
+            "cost",
+            "leaves AS is_new",
+            "length_before + length AS length",
+            "concat(path_before, slice(path, 2, size(path))) AS path",
         )
         known = best.withColumns({"is_new": F.lit(False), "path": F.expr("if(is_goal, path, NULL)")})
         ways = known.unionByName(extended)

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from fleetloom.operators import paths
 from fleetloom.operators.components import connected_components
 from fleetloom.operators.paths import cheapest_paths
 from fleetloom.operators.rivals import with_rivals
@@ -170,6 +171,15 @@ def test_the_searches_of_one_area_use_many_tasks(spark):
     assert sum(shares) == 1000 and max(shares) < 500
 
 
+def test_more_origins_make_no_more_copies_of_an_areas_links(spark, monkeypatch):
+    search = paths._Network.paths
+    monkeypatch.setattr(paths._Network, "paths", lambda *arguments: search(*arguments)[:1])
+    pairs = spark.range(100).selectExpr("id AS area", "explode(sequence(0L, 319L)) AS source", "source + 1 AS target")
+    links = pairs.where("source = 0").selectExpr("*", "1D AS cost", "1D AS length", "false AS leaves")
+    one_per_copy = cheapest_paths(pairs, links, ["area"])
+    assert 100 <= one_per_copy.count() < 200
+
+
 def test_conflicts_that_no_claim_bridges_are_separate_episodes(spark):
     spans = [(0, 2), (1, 3), (3, 5), (4, 4), (9, 8), (10, None), (90, 91)]
     days = [[None if day is None else START + timedelta(days=day) for day in span] for span in spans]

@@ -15,6 +15,7 @@ from fleetloom.analytics.refuelling import plausible_legs
 from fleetloom.analytics.workshop import workshop_visits
 from fleetloom.cleaning.telemetry import usable_readings
 from fleetloom.models import crewing, driving, fuel_use, routes, service_interval
+from fleetloom.operators import paths
 from fleetloom.queries import forecasts
 from fleetloom.queries.driving import approx_active_vehicles
 from fleetloom.queries.lineage import Fleet
@@ -189,6 +190,36 @@ def test_areas_with_too_many_roads_reach_no_task_and_give_the_same_routes(spark,
     assert max(held) <= 3
 
 
+def test_a_target_in_another_network_starts_no_search(spark, monkeypatch):
+    links = dict.fromkeys(itertools.pairwise((0, 30 * step) for step in range(9)), 1.0) | {((5, 0), (5, 1)): 1.0}
+    wanted, search, searched = between_cells(spark, [((0, 0), (5, 1)), ((0, 0), (0, 30))]), routes.cheapest_paths, []
+
+    def watched(pairs, links, area):
+        searched.append(pairs.count())
+        return search(pairs, links, area)
+
+    monkeypatch.setattr(routes, "cheapest_paths", watched)
+    assert rows_of(routes.fastest_routes(wanted, roads_between(spark, links)), "route_seconds") == [(1.0,)]
+    assert searched == [1]
+
+
+def test_long_routes_over_crowded_roads_are_exact_and_take_no_pass_per_road(spark, settings, monkeypatch):
+    chance, cells = random.Random(4), list(itertools.product(range(3), range(150)))
+    links = {pair: chance.uniform(1, 9) for pair in itertools.permutations(cells, 2) if math.dist(*pair) < 1.5}
+    wanted = between_cells(spark, itertools.permutations([(0, 0), (1, 64), (2, 90), (2, 149)], 2))
+    roads, store, stored = roads_between(spark, links), paths.materialize, itertools.count()
+    expected = rows_of(routes.fastest_routes(wanted, roads))
+
+    def counted(frame):
+        assert next(stored) < 40
+        return store(frame)
+
+    monkeypatch.setattr(paths, "materialize", counted)
+    settings({paths.AREA_LINKS.setting: "1800"})
+    assert_same_rows(routes.fastest_routes(wanted, roads), expected)
+    assert len(expected) == 12
+
+
 def centre(cell):
     return (cell + 0.5) / routes.CELLS_PER_DEGREE
 
